@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import PLANS, session_settings
+from tests.tables import AwkwardRows, write_tables
 from vicinage.session import build_session
 
 
@@ -22,9 +23,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(spark, tmp_path_factory) -> dict[str, str]:
+    """Data folders by name: two scales of the sample tables, and three that the tests make up."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(samples / "sf0.01"),
+        "small_sample": str(samples / "sf0.001"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **AwkwardRows(400).tables()),
+        "one_row": write_tables(tmp_path_factory.mktemp("one_row"), **AwkwardRows(1, 0).tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(params=PLANS)

@@ -28,7 +28,7 @@ class Setting(NamedTuple):
     method: str = "rank"
     weights: Sequence[float] | None = None
     run: int = 0
-    name: str | int = ""
+    name: str = ""
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,8 @@ class Experiment:
         """
         variants = defaultdict(list)
         for number, setting in enumerate(settings):
-            if setting.k < 1 or setting.method not in METHODS:
-                raise ValueError(f"a setting needs k >= 1 and a method among {list(METHODS)}")
+            if setting.k < 1 and self.n_train.get(setting.run):
+                raise ValueError("k must be at least 1")
             weights = tuple(setting.weights or [1.0] * self.index.width)
             variants[setting.run, weights].append((number, setting.k, setting.method))
         searches = small_table(
@@ -76,20 +76,21 @@ class Experiment:
         )
 
     def regression_errors(self, settings: Sequence[Setting]) -> DataFrame:
-        """Per setting: ``name, run, k, method, n_train, n_test, mae, mape``."""
+        """Per ``setting``: ``name, run, k, method, n_train, n_test, mae, mape``."""
         errors = self.predictions(settings).groupBy("setting").agg(*error_columns("n_test"))
         return self._beside_settings(errors, settings)
 
     def classification_report(self, settings: Sequence[Setting]) -> DataFrame:
-        """Per setting: ``name, run, k, method, n_train, n_test`` and the classification scores."""
+        """Per ``setting``: ``name, run, k, method, n_train, n_test`` and the classification scores."""
         scores = classification_report(self.predictions(settings), ["setting"])
         return self._beside_settings(scores.withColumnRenamed("n_pairs", "n_test"), settings)
 
     def errors_of_weights(
         self, candidates: Sequence[Sequence[float]], k: int
     ) -> list[tuple[float | None, float | None]]:
-        """(mae, mape) of the rank-weighted mean under each list of feature weights."""
-        predictions = self.predictions([Setting(k, weights=weights) for weights in candidates])
+        """(mae, mape) of the rank-weighted mean under each list of weights, in the only run."""
+        [run] = self.n_train
+        predictions = self.predictions([Setting(k, "rank", weights, run) for weights in candidates])
         rows = predictions.groupBy("setting").agg(*error_columns("n_test")).collect()
         errors = {row.setting: (row.mae, row.mape) for row in rows}
         return [errors.get(number, (None, None)) for number in range(len(candidates))]
@@ -98,7 +99,7 @@ class Experiment:
         grid = small_table(
             scores.sparkSession,
             [
-                (number, str(name), run, k, method, self.n_train.get(run, 0))
+                (number, name, run, k, method, self.n_train.get(run, 0))
                 for number, (k, method, _, run, name) in enumerate(settings)
             ],
             "setting int, name string, run int, k int, method string, n_train bigint",

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 def join_by_value(
     rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns of equal names and types, with null equal to null.
+    """Join on columns of equal names, with null equal to null.
 
     ``others`` is typically an aggregate over ``on``. Spark would reuse its partitioning, and then
     adaptive execution could not split a hot value of ``rows``. Keying on the hash as well gives
     each side the shuffle of its own that splitting needs, and sorts by a number.
     """
-    key = {"value_hash": F.xxhash64(*on), "joined_value": F.struct(*on)}
+    common_types = rows.select(*on).union(others.select(*on)).schema
+    value = F.struct(*(F.col(field.name).cast(field.dataType) for field in common_types))
+    key = {"value_hash": F.xxhash64(value), "joined_value": value}
     joined = rows.withColumns(key).join(others.withColumns(key).drop(*on), list(key), how)
     return joined.drop(*key)
 

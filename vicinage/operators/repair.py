@@ -11,6 +11,7 @@ from vicinage.operators.joins import as_of_join, join_by_value
 from vicinage.sources.folders import materialize
 
 ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+WELL_FORMED = rf'\A(?:{FIELD},)*+(?:{FIELD}|"{QUOTED_TEXT})\z'
 LEAVES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\z'
 LINES_PER_STRETCH = 1 << 16
 
@@ -33,7 +34,7 @@ def repair_records(
     - ``restored``: it was cut off, and a whole record elsewhere starts with the same text.
     - ``salvaged``: it was cut off and is padded, and all fields of ``spec`` are there.
     - ``cut_off``: it is padded too, but some of those fields are lost.
-    - ``stray``: a header, a blank line or other text that belongs to no record; unchanged.
+    - ``stray``: a header, a blank line, or other text that is no CSV record; unchanged.
 
     Text that would exceed ``max_record_bytes`` is not taken for one record: its lines stay apart.
     """
@@ -42,9 +43,8 @@ def repair_records(
     )
     rows = materialize(_rejoin(marked, max_record_bytes))
     whole = F.col("line_text").rlike(rf"\A(?:{FIELD},){{{n_fields - 1},}}+{FIELD}\z")
-    repair = (
-        F.when(~F.col("starts"), "stray").when(F.col("n_lines") > 1, "rejoined").when(whole, "intact")
-    )
+    is_record = F.col("starts") & F.col("line_text").rlike(WELL_FORMED)
+    repair = F.when(~is_record, "stray").when(F.col("n_lines") > 1, "rejoined").when(whole, "intact")
     rows = rows.withColumn("repair", repair).drop("starts")
     sound = rows.where(F.isnotnull("repair"))
     broken = rows.where(F.isnull("repair"))
@@ -95,16 +95,12 @@ def _mend(broken: DataFrame, sound: DataFrame, spec: RecordSpec, n_fields: int)
         .groupBy("subject")
         .agg(F.min_by(text, "line_id").alias("copy"))
     )
-    open_quote = text.rlike(ENDS_IN_QUOTES)
-    last = _trusted_last_field(spec)
-    cut_in_plain_text = F.array_join("fields", ",") == text
-    fields = (
-        F.when(open_quote, quoted_fields(F.concat(text, F.lit('"'))))
-        .when(cut_in_plain_text, F.array_compact(F.array_append(_all_but_last("fields"), last)))
-        .otherwise(F.col("fields"))
-    )
-    padding = F.array_repeat(F.lit(""), n_fields - F.size("fields"))
     has_all = F.size("fields") > max(field.position for field in spec.fields)
+    # Quoted text after the fields that matter is worth keeping even if its end is missing.
+    if_quoted = F.when(has_all, quoted_fields(F.concat(text, F.lit('"')))).otherwise(F.col("fields"))
+    if_plain = F.array_append(F.slice("fields", 1, F.size("fields") - 1), _trusted_last_field(spec))
+    fields = F.when(text.rlike(ENDS_IN_QUOTES), if_quoted).otherwise(F.array_compact(if_plain))
+    padding = F.array_repeat(F.lit(""), n_fields - F.size("fields"))
     restorable = F.col("copy").startswith(text)
     mended = {
         "line_text": F.when(restorable, F.col("copy")).otherwise(
@@ -130,7 +126,3 @@ def _trusted_last_field(spec: RecordSpec) -> Column:
         unique = (position == field.position) & (stump != "") & (F.size(fitting) == 1)
         trusted = F.when(unique, F.get(fitting, 0)).otherwise(trusted)
     return trusted
-
-
-def _all_but_last(column: str) -> Column:
-    return F.slice(column, 1, F.size(column) - 1)

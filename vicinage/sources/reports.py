@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting. Spark's defaults would treat backslashes as escapes and trim spaces.
+# RFC 4180 quoting. Spark's defaults would escape by backslash, trim spaces and drop NUL characters.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
