@@ -22,7 +22,8 @@ PROBES = 12
 
 
 class Case:
-    def __init__(self, seed, count, width, rule, weighting="plain", scale=1.0, offset=0.0):
+    def __init__(self, seed, count, width, rule, gridded, weighting="plain", scale=1, offset=0):
+        self.gridded = gridded
         random = np.random.default_rng(seed)
         vectors = np.array(lumpy_vectors(count + PROBES, width, seed)) * scale + offset
         self.vectors, self.queries = vectors[:count].tolist(), vectors[count:].tolist()
@@ -40,7 +41,9 @@ class Case:
     def block(self):
         rules = [self.rule] if self.rule else []
         tags = self.tags[None][: len(rules)]
-        return Block(Points(self.ids, self.labels, np.array(self.vectors).T, tags), rules)
+        block = Block(Points(self.ids, self.labels, np.array(self.vectors).T, tags), rules)
+        assert not self.gridded or block.grid
+        return block
 
     def probes(self, bound=NO_KEY):
         terms = self.terms[: 2 * bool(self.rule)]
@@ -58,9 +61,10 @@ class Case:
 
 SHAPES = {
     "seed": st.integers(0, 10**6),
-    "count": st.sampled_from([1, 2, 65, 700, 2500]),
+    "count": st.sampled_from([1, 2, 65, 700, 4500]),
     "width": st.sampled_from([1, 3, 7, 20]),
     "rule": st.sampled_from(sorted(RULES)),
+    "gridded": st.booleans(),
 }
 
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 from vicinage.operators.neighbors.rules import Rule
 
+# Matrices of this many numbers stay in the processor's cache.
+CACHED = 1 << 15
 NO_KEY = complex(np.inf, np.inf)
 _OVERFLOWED = np.finfo(float).max
 
@@ -118,7 +120,10 @@ def to_keys(distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def to_distances(keys: np.ndarray) -> np.ndarray:
     """The distances that ``to_keys`` was given."""
-    return np.select([keys.real < _OVERFLOWED, keys.real < np.inf], [keys.real, np.inf], np.nan)
+    distances = keys.real.copy()
+    distances[distances == np.inf] = np.nan
+    distances[distances == _OVERFLOWED] = np.inf
+    return distances
 
 
 def chunks(items, size: int) -> Iterator:

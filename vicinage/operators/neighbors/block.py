@@ -7,195 +7,72 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-from vicinage.operators.neighbors.batches import (
-    NO_KEY,
-    Points,
-    Probes,
-    chunks,
-    list_array,
-    to_distances,
-    to_keys,
-)
-from vicinage.operators.neighbors.regions import FAN_OUT, NOWHERE, Regions
+from vicinage.operators.neighbors.batches import NO_KEY, Points, Probes, list_array, to_distances
+from vicinage.operators.neighbors.grid import Grid
 from vicinage.operators.neighbors.rules import Rule
+from vicinage.operators.neighbors.screening import screened_search
 
-# Regions rule out little among vectors wider than this, so matrix products take over.
-NARROW_FEATURES = 16
-NARROW_REGION_POINTS = 64
-WIDE_REGION_POINTS = 2048
-# Matrices of this many numbers stay in the processor's cache.
-CACHED = 1 << 15
+# A grid rules out little among wider vectors, and does not repay its making with fewer probes.
+GRID_MAX_FEATURES = 16
+GRID_MIN_PROBES = 400
 
 
 class Block:
-    """Points in order of id. Inside the block, a point's position stands in for its id."""
+    """Points in order of id. Inside the block, a point's place in that order stands for its id."""
 
     def __init__(self, points: Points, rules: Sequence[Rule]):
-        self.rules = rules
-        self.points = points.take(np.argsort(points.ids, kind="stable"))
-        self.wide = len(points.features) > NARROW_FEATURES
-        self.capacity = WIDE_REGION_POINTS if self.wide else NARROW_REGION_POINTS
-        self.regions: Regions | None = None
+        points = points.take(np.argsort(points.ids, kind="stable"))
+        self.ids, self.rules = points.ids, rules
+        self.points = points._replace(ids=np.arange(len(points.ids)))
+        self._grid: Grid | None = None
+
+    @property
+    def grid(self) -> Grid:
+        if self._grid is None:
+            self._grid = Grid(self.points, self.rules)
+        return self._grid
 
     def nearest(self, probes: Probes, exact_share: float = 1.0) -> dict[str, pa.Array]:
         """The k nearest points of every probe that lie within its bound, nearest first."""
-        probes, position = self._prepare(probes)
-        if self.wide and not len(probes.weights):
-            best = self._screened_search(probes)
-        else:
-            best = self._widening_search(probes, exact_share)
-        found = (best <= probes.bound[:, None]) & (np.arange(best.shape[1]) < probes.k[:, None])
+        probes, position = self._distinct(probes)
+        length = np.clip(probes.k.max(), 1, len(self.ids) + 1)
+        best, settled = np.full((len(probes.k), length), NO_KEY), probes.k < 1
+        rows = np.flatnonzero(~settled & (probes.weights >= 0).all(axis=0))
+        # An approximate answer must not depend on its batch, so it always comes from the grid.
+        worthwhile = self._grid or len(rows) >= GRID_MIN_PROBES or exact_share < 1
+        if worthwhile and len(probes.features) <= GRID_MAX_FEATURES:
+            best[rows], settled[rows] = self.grid.search(probes.take(rows), length, exact_share)
+        if len(rows := np.flatnonzero(~settled)):
+            rest = probes.take(rows)
+            rest = rest._replace(bound=np.minimum(rest.bound, best[rows, rest.k.clip(0, length) - 1]))
+            best[rows] = screened_search(self.points, self.rules, rest, length)
+
+        found = (best <= probes.bound[:, None]) & (np.arange(length) < probes.k[:, None])
         keys, lengths = best[found], found.sum(axis=1)
         chosen = keys.imag.astype(int)
         lists = {
-            "neighbor_ids": self.points.ids[chosen],
+            "neighbor_ids": self.ids[chosen],
             "distances": to_distances(keys),
             "labels": self.points.labels[chosen],
         }
         return {name: list_array(values, lengths).take(position) for name, values in lists.items()}
 
     def within(self, probes: Probes) -> dict[str, pa.Array]:
-        """Totals over all points within each probe's bound.
-
-        A node that lies wholly inside adds its totals at once, so the cost follows the border of
-        the ball and not the number of points in it.
-        """
-        probes, position = self._prepare(probes)
+        """Totals over all points within each probe's bound; null where there are none."""
+        probes, position = self._distinct(probes)
         measures = {
-            "n_close": (np.add, self.filled.astype(int), 0),
-            "label_sum": (np.add, self.grid.labels, 0.0),
-            "lowest_label": (np.minimum, self.grid.labels, np.inf),
-            "highest_label": (np.maximum, self.grid.labels, -np.inf),
-            "lowest_id": (np.minimum, self.points.ids[self.grid.ids], np.iinfo(np.int64).max),
+            "n_close": (np.add, np.ones_like(self.ids), 0),
+            "label_sum": (np.add, self.points.labels, 0.0),
+            "lowest_label": (np.minimum, self.points.labels, np.inf),
+            "highest_label": (np.maximum, self.points.labels, -np.inf),
+            "lowest_id": (np.minimum, self.ids, self.ids[-1]),
         }
-        totals, by_node = {}, {}
-        for name, (combine, values, start) in measures.items():
-            totals[name] = np.full(len(probes.k), start)
-            by_region = combine.reduce(np.where(self.filled, values, start), axis=1)
-            by_node[name] = self.regions.fold(combine, by_region)
-
-        rows = np.flatnonzero(probes.k)
-        waiting = list(chunks(np.column_stack([rows, np.zeros_like(rows)]), CACHED // 8))
-        while waiting:
-            rows, nodes = waiting.pop().T
-            some, column = probes.take(rows), nodes[:, None]
-            touched = self.regions.best_keys(some, column)[:, 0] < NO_KEY
-            farthest = np.sqrt(self.regions.extreme_sums(some, column, highest=True)[:, 0])
-            inside = touched & (farthest <= some.bound.real) & (not self.rules)
-            border = np.flatnonzero(touched & ~inside & (self.regions.extent[nodes] == 1))
-            regions = self.regions.first[nodes[border]]
-            close = self._keys(some.take(border), regions[:, None]) <= some.bound[border, None]
-            for name, (combine, values, start) in measures.items():
-                combine.at(totals[name], rows[inside], by_node[name][nodes[inside]])
-                partial = combine.reduce(np.where(close, values[regions], start), axis=1)
-                combine.at(totals[name], rows[border], partial)
-            opened = touched & ~inside & (self.regions.extent[nodes] > 1)
-            below = [rows[opened].repeat(FAN_OUT), self.regions.branches[nodes[opened]].ravel()]
-            waiting.extend(chunks(np.column_stack(below), CACHED // 8))
+        totals = dict(zip(measures, self.grid.totals(probes, list(measures.values()))))
         empty = totals["n_close"][position] == 0
         return {name: pa.array(values[position], mask=empty) for name, values in totals.items()}
 
-    def _prepare(self, probes: Probes) -> tuple[Probes, np.ndarray]:
-        if self.regions is None:
-            self._arrange()
+    def _distinct(self, probes: Probes) -> tuple[Probes, np.ndarray]:
+        """The different probes, with bounds that admit every id at their distance."""
         probes, position = probes.distinct()
-        probes.bound.imag = len(self.points.ids)
+        probes.bound.imag = len(self.ids)
         return probes, position
-
-    def _arrange(self) -> None:
-        """Lay the points out as a grid with one row per region, on first use by a worker."""
-        numbered = self.points._replace(ids=np.arange(len(self.points.ids)))
-        regions = Regions(numbered, self.rules, self.capacity)
-        region = regions.locate(numbered)
-        sizes = np.bincount(region)[:, None]
-        slots = np.arange(sizes.max())
-        members = sizes.cumsum(axis=0) - sizes + np.minimum(slots, sizes - 1)
-        self.grid = numbered.take(np.argsort(region, kind="stable")[members])
-        self.filled = slots < sizes
-        regions.enclose(
-            Points(*(values.min(axis=-1) for values in self.grid)),
-            Points(*(values.max(axis=-1) for values in self.grid)),
-        )
-        self.regions = regions
-
-    def _empty_lists(self, probes: Probes) -> np.ndarray:
-        longest = np.clip(probes.k.max(), 1, len(self.points.ids) + 1)
-        return np.full((len(probes.k), longest), NO_KEY)
-
-    def _widening_search(self, probes: Probes, exact_share: float) -> np.ndarray:
-        """Search a few regions, and ever more for probes whose horizon leaves room for doubt."""
-        best = self._empty_lists(probes)
-        k = np.minimum(probes.k, best.shape[1])
-        to_prove = np.minimum(np.ceil(exact_share * probes.k).astype(int), k)
-        widths = np.where(k > 0, 2 + 3 * to_prove // self.capacity, 0)
-        while widths.any():
-            width = widths[widths > 0].min()
-            for rows in chunks(np.flatnonzero(widths == width), CACHED // (FAN_OUT * width)):
-                regions, horizon = self.regions.most_promising(probes.take(rows), width)
-                for part in chunks(np.arange(len(rows)), CACHED // self.capacity // len(regions.T)):
-                    keys = self._keys(probes.take(rows[part]), regions[part])
-                    kept = min(k[rows[part]].max(), keys.shape[1])
-                    keys.partition(kept - 1, axis=1)
-                    best[rows[part], :kept] = np.sort(keys[:, :kept], axis=1)
-                    best[rows[part], kept:] = NO_KEY
-                last = best[rows, k[rows] - 1]
-                proven = best[rows, to_prove[rows] - 1] < horizon
-                settled = (horizon == NO_KEY) | (proven & (last <= probes.bound[rows]))
-                probes.bound[rows] = np.minimum(probes.bound[rows], last)
-                widths[rows] = np.where(settled, 0, 3 * width)
-        return best
-
-    def _keys(self, probes: Probes, regions: np.ndarray) -> np.ndarray:
-        """The keys of all points in each probe's regions."""
-        shape = (len(regions), regions.shape[1] * self.filled.shape[1])
-
-        def gather(grid: np.ndarray) -> np.ndarray:
-            return grid.take(regions, axis=-2).reshape(grid.shape[:-2] + shape)
-
-        distances = np.sqrt(probes.sum_of_squares(map(gather, self.grid.features)))
-        keys = to_keys(distances, gather(self.grid.ids))
-        present = (self.filled[regions] & (regions != NOWHERE)[:, :, None]).reshape(shape)
-        tags = gather(self.grid.tags)
-        np.putmask(keys, ~(present & probes.admit(self.rules, tags, tags)), NO_KEY)
-        return keys
-
-    def _screened_search(self, probes: Probes) -> np.ndarray:
-        """Go through the regions, measuring exactly only what a matrix product lets pass."""
-        best = self._empty_lists(probes)
-        everyone, k = np.arange(len(best)), np.minimum(probes.k, best.shape[1])
-        for region, node in enumerate(np.flatnonzero(self.regions.extent == 1)):
-            points = Points(*(values[..., region, self.filled[region]] for values in self.grid))
-            tag_range = self.regions.low.tags[:, node], self.regions.high.tags[:, node]
-            visitors = np.flatnonzero(probes.admit(self.rules, *tag_range) & (k[:, None] > 0))
-            for rows in chunks(visitors, 32 * CACHED // len(points.ids)):
-                some = probes.take(rows)
-                admitted = some.admit(self.rules, points.tags, points.tags)
-                row, point = _screen(some, points.features, admitted)
-                squares = some.take(row).sum_of_squares(x[point, None] for x in points.features)
-                slot = np.arange(len(row)) - np.searchsorted(row, row)
-                passed = np.full((len(rows), slot.max(initial=0) + 1), NO_KEY)
-                passed[row, slot] = to_keys(np.sqrt(squares[:, 0]), points.ids[point])
-                best[rows] = np.sort(np.hstack([best[rows], passed]), axis=1)[:, : best.shape[1]]
-            np.minimum(probes.bound, best[everyone, k - 1], out=probes.bound)
-        return best
-
-
-def _screen(probes: Probes, features: np.ndarray, admitted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The (probe, point) pairs that can still be among the nearest.
-
-    |p|^2 - 2 p.q + |q|^2 is quick but inexact, so every comparison leaves room for its worst
-    rounding error. A norm that overflows becomes NaN, and a pair with NaN always passes.
-    """
-    error = 8 * len(features) * np.finfo(float).eps
-    norms, own = (np.square(values).sum(axis=0) for values in (features, probes.features))
-    norms[np.isinf(4 * norms)], own[np.isinf(4 * own)] = np.nan, np.nan
-    scores = (-2 * probes.features.T) @ features
-    scores += norms * (1 - error)
-    ceiling = np.square(probes.bound.real)
-    k = probes.k.max()
-    if np.isinf(ceiling).any() and k <= len(norms):
-        worst = np.where(admitted, scores + 2 * error * norms, np.inf)
-        worst.partition(k - 1, axis=1)
-        ceiling = np.fmin(ceiling, worst[:, k - 1] + own * (1 + error))
-    allowed = ceiling * (1 + error) - own * (1 - error) + np.finfo(float).tiny
-    return np.divmod(np.flatnonzero(admitted & ~(scores > allowed[:, None])), len(norms))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinage.operators.neighbors.batches import Points, Probes, chunks, list_array, to_distances
-from vicinage.operators.neighbors.block import CACHED, Block
+from vicinage.operators.neighbors.block import Block
 from vicinage.operators.neighbors.broadcasts import broadcast
 from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import NEIGHBOR_BYTES, Question
@@ -26,6 +26,7 @@ from vicinage.operators.neighbors.rules import Rule
 from vicinage.sources.folders import materialize
 
 SAMPLED_PER_CELL = 48
+VISITS_AT_ONCE = 1 << 17
 TILE = ("cell", "shard", "salt")
 
 
@@ -103,10 +104,10 @@ class Cells:
         )
 
     def _route(self, probes: DataFrame, reach: int) -> DataFrame:
-        outline = self.outline
+        outline, at_once = self.outline, VISITS_AT_ONCE // reach
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in (part for batch in batches for part in chunks(batch, 4 * CACHED // reach)):
+            for rows in (part for batch in batches for part in chunks(batch, at_once)):
                 with np.errstate(invalid="ignore", over="ignore"):
                     cells, horizon = outline.value.most_promising(Probes.from_arrow(rows), reach)
                 # A probe that no cell can serve fetches its empty answer from the first one.

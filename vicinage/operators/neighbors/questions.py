@@ -45,7 +45,7 @@ class Question(NamedTuple):
 
     def answer(self, block: Block, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``rows`` with the answer's columns added, in batches of a bounded size."""
-        longest = min(rows["probe"].field("k").to_numpy().max(initial=1), len(block.points.ids))
+        longest = min(rows["probe"].field("k").to_numpy().max(initial=1), len(block.ids))
         for batch in chunks(rows, BATCH_NEIGHBORS // longest):
             with np.errstate(invalid="ignore", over="ignore"):
                 answer = self.ask(block, Probes.from_arrow(batch))

@@ -67,16 +67,22 @@ def approx_knn_regress(
     return priced.drop("features")
 
 
-def knn_regress_corr(spark: SparkSession, data_dir: str, *, averaging: str = "plain") -> DataFrame:
-    """Price every request with features weighted by their signed correlation with price."""
+def knn_regress_corr(
+    spark: SparkSession, data_dir: str, *, averaging: str = "plain", signed: bool = False
+) -> DataFrame:
+    """Price every request with the default k, weighting features by their correlation with price.
+
+    With ``signed`` the weights keep their sign. Distant sales can then rank first, so the search
+    must look at most of the archive for every request.
+    """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    weights = knn.label_correlations(index, signed=True)
+    weights = knn.label_correlations(index, signed=signed)
     return knn.knn_regress(asking, index, averaging=averaging, weights=weights).drop("features")
 
 
-def knn_regress_corr_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every request under signed correlation weights, with nearer sales counting more."""
-    return knn_regress_corr(spark, data_dir, averaging="rank")
+def knn_regress_corr_rank(spark: SparkSession, data_dir: str, *, signed: bool = False) -> DataFrame:
+    """Price every request under correlation weights, with nearer sales counting more."""
+    return knn_regress_corr(spark, data_dir, averaging="rank", signed=signed)
 
 
 def knn_regress_abs_corr(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:

@@ -35,15 +35,15 @@ SELECT id AS request_id, predicted, prices[(m + 9) // 10] AS low_price,
     prices[(m + 1) // 2] AS median_price, prices[(9 * m + 9) // 10] AS high_price
 FROM requests LEFT JOIN found USING (id)"""
 
-_UNDER_SIGNED_WEIGHTS = f"""{REQUESTS},
-asking AS (FROM requests, (SELECT {_SIZE}, {correlation_weights()} AS w FROM sales)),
+_WEIGHTED = f"""{REQUESTS},
+asking AS (FROM requests, (SELECT {_SIZE}, {correlation_weights("abs")} AS w FROM sales)),
 found AS (FROM requests LEFT JOIN {near("asking", "sales", "k", weights="w")} USING (id))"""
 
 KNN_REGRESS_CORR = f"""
-WITH {_UNDER_SIGNED_WEIGHTS} SELECT id AS request_id, avg(value) AS predicted FROM found GROUP BY id"""
+WITH {_WEIGHTED} SELECT id AS request_id, avg(value) AS predicted FROM found GROUP BY id"""
 
 KNN_REGRESS_CORR_RANK = f"""
-WITH {_UNDER_SIGNED_WEIGHTS} SELECT id AS request_id, {RANK_MEAN} AS predicted FROM found GROUP BY id"""
+WITH {_WEIGHTED} SELECT id AS request_id, {RANK_MEAN} AS predicted FROM found GROUP BY id"""
 
 KNN_REGRESS_ABS_CORR = f"""
 WITH {REQUESTS},
