@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The name of an array column, or constant values.
+Vector = str | Sequence[float]
+
 
 def is_complete(column: str, width: int) -> Column:
     """True if the list has exactly ``width`` values and all are finite. Never null."""
@@ -16,17 +20,21 @@ def is_complete(column: str, width: int) -> Column:
 
 
 def elements(column: str, width: int) -> list[Column]:
-    return [F.expr(f"`{column}`[{position}]") for position in range(width)]
+    return [F.expr(_element(column, place)) for place in range(width)]
 
 
-def distance(first: str, second: str, width: int, weights: str | None = None) -> Column:
-    """Euclidean distance between two SQL expressions, each square times its weight if given.
+def distance(first: Vector, second: Vector, width: int, weights: Vector | None = None) -> Column:
+    """Euclidean distance, with each square times its weight if there are weights.
 
     It is NaN where negative weights make the sum negative. The sum is written out, which keeps it
     in generated code, and runs in feature order, so it equals the neighbour search bit for bit.
     """
     terms = ["0D"]
-    for position in range(width):
-        gap = f"({first}[{position}] - {second}[{position}])"
-        terms.append(f"{gap} * {gap}" + (f" * {weights}[{position}]" if weights else ""))
+    for place in range(width):
+        gap = f"({_element(first, place)} - {_element(second, place)})"
+        terms.append(f"{gap} * {gap}" + (f" * {_element(weights, place)}" if weights else ""))
     return F.expr(f"sqrt({' + '.join(terms)})")
+
+
+def _element(vector: Vector, place: int) -> str:
+    return f"`{vector}`[{place}]" if isinstance(vector, str) else f"double('{float(vector[place])}')"

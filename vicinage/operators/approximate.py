@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vicinage.operators.knn import IDS_AND_DISTANCES, without_itself
 from vicinage.operators.neighbors import NeighborIndex, same
 from vicinage.operators.neighbors.batches import chunks, list_array, matrix
+from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import merge_lists
 from vicinage.sources.folders import materialize
 
@@ -28,7 +29,7 @@ SCORES_AT_ONCE = 1 << 22
 
 
 def approx_nearest_others(
-    vectors: DataFrame, id_column: str, k: int, max_excess: float = 0.025
+    vectors: DataFrame, id_column: str, k: int, max_excess: float = 0.03
 ) -> DataFrame:
     """``id_column``, and ``neighbor_ids`` and true ``distances`` of k near other vectors.
 
@@ -38,8 +39,8 @@ def approx_nearest_others(
     vectors = vectors.select(
         F.col(id_column).cast("bigint").alias("id"), F.col("features").cast("array<double>")
     )
-    size = vectors.count()
-    landmarks = _choose_landmarks(vectors, size)
+    size, width = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
+    landmarks = _choose_landmarks(vectors, size, width)
     filed = materialize(_visit_buckets(vectors, landmarks, 1).drop("order"))
     sizes = np.zeros(len(landmarks), int)
     for bucket, count in filed.groupBy("bucket").count().collect():
@@ -69,11 +70,13 @@ def _buckets_needed(
     return min((b for b in mean if mean[b] <= (1 + max_excess) * mean[count]), default=count)
 
 
-def _choose_landmarks(vectors: DataFrame, size: int) -> np.ndarray:
-    """Centres from a few k-means steps on a sample whose size MAX_BUCKETS bounds."""
+def _choose_landmarks(vectors: DataFrame, size: int, width: int) -> np.ndarray:
+    """Centres from a few k-means steps on a sample that keeps to the session's sample limit."""
     if not size:
         return np.zeros((1, 0))
-    count = min(math.ceil(math.sqrt(size) / 2), MAX_BUCKETS)
+    affordable = Limits.of(vectors.sparkSession).sample_bytes / (SAMPLED_PER_BUCKET * 8 * width)
+    # Buckets are large, since sending a vector to one costs as much as thousands of comparisons.
+    count = math.ceil(min(math.sqrt(size) / 8, affordable, MAX_BUCKETS))
     fraction = min(max(count, 4) * SAMPLED_PER_BUCKET / size, 1.0)
     sample = vectors.sample(fraction, seed=0).select("features").distinct().toArrow()
     sample = np.unique(matrix(sample["features"]).T, axis=0)

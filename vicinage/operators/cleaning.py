@@ -90,9 +90,12 @@ def project_fields(
     """
     positions = {field.name: field.position for field in fields}
     needed = max(positions.values()) + 1
-    split = quoted_fields(column) if quoted else F.split(column, ",", needed + 1)
+    split = F.split(column, ",", needed + 1)
     texts = {name: F.get("split_fields", position) for name, position in positions.items()}
     if quoted:
+        # Most lines quote none of the wanted fields, and the plain split is far quicker.
+        has_quotes = F.substring_index(column, ",", needed).contains('"')
+        split = F.when(has_quotes, quoted_fields(column)).otherwise(split)
         texts = {name: unquote(text) for name, text in texts.items()}
     return (
         _computed_once(lines, {"split_fields": split})
@@ -139,6 +142,15 @@ def judge_lines(lines: DataFrame, spec: RecordSpec, *, quoted: bool = False) ->
     return converted.withColumn("outcome", outcome).drop("is_short")
 
 
+def sort_out_lines(
+    lines: DataFrame, spec: RecordSpec, *, quoted: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The kept lines with their converted fields, and the others unchanged with a ``reason``."""
+    judged, kept = judge_lines(lines, spec, quoted=quoted), F.col("outcome") == KEPT
+    rejected = judged.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
+    return judged.where(kept).drop("outcome"), rejected
+
+
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns``, except that later filters cannot copy the expressions into themselves.
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.vectors import distance, elements
@@ -38,16 +38,18 @@ def k_means(
     if not clusters:
         return clusters
     points = materialize(points.select(F.xxhash64(id_column).alias("mark"), label, "features"))
+    width = len(starts[0])
+    nearest = (F.array_position("distances", F.array_min("distances")) - 1).alias("number")
     measures = (
         F.count("*").alias("n_points"),
         F.avg(label).alias("mean_label"),
-        F.array(*map(F.avg, elements("features", len(starts[0])))).alias("centre"),
+        F.array(*map(F.avg, elements("features", width))).alias("centre"),
         F.bit_xor("mark").alias("checksum"),
     )
     members = None
     for _ in range(max_iterations):
-        number = _nearest_centre([cluster.centre for cluster in clusters])
-        rows = points.groupBy(number.alias("number")).agg(*measures).collect()
+        distances = F.array(*(distance("features", cluster.centre, width) for cluster in clusters))
+        rows = points.withColumn("distances", distances).groupBy(nearest).agg(*measures).collect()
         clusters = [Cluster(0, None, cluster.centre) for cluster in clusters]
         for row in rows:
             clusters[row.number] = Cluster(row.n_points, row.mean_label, row.centre)
@@ -57,12 +59,6 @@ def k_means(
     return clusters
 
 
-def _nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
-    literals = [f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres]
-    distances = F.array(*(distance("features", centre, len(centres[0])) for centre in literals))
-    return F.array_position(distances, F.array_min(distances)) - 1
-
-
 def choose_prototypes(points: DataFrame, id_column: str, reach: float, spacing: float) -> DataFrame:
     """Add ``prototype_id`` and ``distance``: a chosen point no further away than ``reach``.
 
@@ -74,7 +70,7 @@ def choose_prototypes(points: DataFrame, id_column: str, reach: float, spacing:
     if not 0 <= spacing <= reach or reach <= 0:
         raise ValueError("reach must be positive and spacing no greater")
     side = reach / 2
-    cube = F.transform("features", lambda x: F.rint(x / side))
+    cube = F.xxhash64(F.transform("features", lambda x: F.rint(x / side)))
     off_centre = F.aggregate(
         "features", F.lit(0.0), lambda total, x: total + F.abs(x / side - F.rint(x / side))
     )

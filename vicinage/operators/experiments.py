@@ -157,6 +157,8 @@ def cross_validation(
     points: DataFrame, id_column: str, label: str, folds: int, seed: int = SEED
 ) -> Experiment:
     """One run that predicts each point from the other folds, unless those hold a twin of it."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
     folded = points.withColumn("fold", draw(id_column, 0, seed) % folds)
     # Twins are counted, not joined. Many twins never share one fold, so the repeats stay few.
     tests = (

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinage.session import task_count
+
+SHARES_PER_TASK = 16
+
 
 def join_by_value(
     rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "inner"
@@ -24,6 +28,35 @@ def join_by_value(
     return joined.drop(*key)
 
 
+def salted_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Column | str,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """An inner join that yields far more than it reads, which adaptive execution cannot foresee.
+
+    A value of ``on[0]`` that holds several shares of ``rows`` gets a salt, and a copy of its
+    ``others``, for each share. The number of shares bounds the broadcast table of such values.
+    ``counts`` may supply ``rows`` already counted by ``on``.
+    """
+    counts = rows.groupBy(on[0]).count() if counts is None else counts
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    share = max(total / (SHARES_PER_TASK * task_count(rows.sparkSession)), 1)
+    salts = F.ceil(F.sum("count") / share).alias("salts")
+    hot = F.broadcast(counts.where(F.col("count") > share).groupBy(on[0]).agg(salts))
+    one_salt = F.nvl2("salts", F.pmod(F.xxhash64(spread_by), "salts"), F.lit(0))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1))
+    rows, others = (
+        side.join(hot, on[0], "left").withColumn("salt", salt).drop("salts")
+        for side, salt in ((rows, one_salt), (others, every_salt))
+    )
+    # Spark's estimate of a generated side can be far too low, so it is told not to broadcast.
+    return rows.join(others.hint("merge"), [*on, "salt"]).drop("salt")
+
+
 def subtract_rows(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose values in ``on`` occur nowhere in ``others``.
 
@@ -44,23 +77,23 @@ def as_of_join(
     carries the answer from earlier stretches.
     """
     values = [name for name in right.columns if name not in (*keys, time)]
-    marks = right.groupBy(*keys, time).agg(F.max(F.struct(time, *values)).alias("latest"))
-    events = (
-        left.withColumn("is_left", F.lit(True))
-        .unionByName(marks, allowMissingColumns=True)
-        .withColumn("stretch", F.floor(F.col(time) / period))
-    )
+    stretch = F.floor(F.col(time) / period)
+    asking = left.withColumns({"stretch": stretch, "is_left": F.lit(True)})
+    latest = F.max(F.struct(time, *values)).alias("latest")
+    marks = right.groupBy(time, *keys).agg(latest).withColumn("stretch", stretch)
     before = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        events.groupBy(*keys, "stretch")
+        marks.unionByName(asking.select("stretch", *keys).distinct(), allowMissingColumns=True)
+        .groupBy("stretch", *keys)
         .agg(F.max("latest").alias("latest"))
         .withColumn("latest", F.max("latest").over(before))
         .where(F.isnotnull("latest"))
     )
     # Nulls sort first, so the carried row opens its stretch and right rows precede left ones.
-    so_far = Window.partitionBy(*keys, "stretch").orderBy(time, "is_left")
+    so_far = Window.partitionBy("stretch", *keys).orderBy(time, "is_left")
     return (
-        events.unionByName(carried, allowMissingColumns=True)
+        asking.unionByName(marks, allowMissingColumns=True)
+        .unionByName(carried, allowMissingColumns=True)
         .withColumn("latest", F.max("latest").over(so_far))
         .where("is_left")
         .select(*left.columns, "latest")

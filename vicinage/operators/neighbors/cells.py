@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +27,7 @@ from vicinage.sources.folders import materialize
 
 SAMPLED_PER_CELL = 48
 VISITS_AT_ONCE = 1 << 17
-TILE = ("cell", "shard", "salt")
+MAX_PARTITIONS_PER_TASK = 16
 
 
 class Cells:
@@ -51,7 +51,7 @@ class Cells:
         contents = (
             self.points.groupBy("cell")
             .agg(
-                F.ceil(F.count("*") * self.point_bytes / limits.task_bytes).alias("shards"),
+                F.count("*").alias("size"),
                 _corner(F.min, width, len(rules)).alias("low"),
                 _corner(F.max, width, len(rules)).alias("high"),
             )
@@ -62,8 +62,7 @@ class Cells:
         outline.enclose(*map(Points.from_arrow, corners))
         self.outline = broadcast(spark, outline)
         self.count = outline.count
-        self.shards = spark.createDataFrame(contents.select(["cell", "shards"]))
-        self.max_shards = int(contents["shards"].to_numpy().max())
+        self.shards = _parts(contents["size"].to_numpy() * self.point_bytes, limits.task_bytes)
 
     def ask(self, probes: DataFrame, question: Question, reach: int) -> DataFrame:
         """Partial answers from the ``reach`` most promising cells, with each probe's horizon.
@@ -73,12 +72,9 @@ class Cells:
         """
         routed = materialize(self._route(probes, reach))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        load = F.sum(F.col("probe.k").cast("bigint") * NEIGHBOR_BYTES + self.point_bytes)
-        salts = visits.groupBy("cell").agg(F.ceil(load / self.limits.task_bytes).alias("salts"))
-        # One row per visited cell, and the sample limit bounds the number of cells.
-        tiles = F.broadcast(salts.join(self.shards, "cell"))
-        visitors = self._tiled(visits.join(tiles, "cell"), "salt", "probe_hash", "shard")
-        residents = self._tiled(self.points.join(tiles, "cell"), "shard", "id", "salt")
+        tiles, partitions = self._plan_tiles(visits)
+        visitors = _tiled(visits.join(tiles, "cell"), "salt", "probe_hash", "shard", partitions)
+        residents = _tiled(self.points.join(tiles, "cell"), "shard", "id", "salt", partitions)
         asked, rules = visits.drop("cell"), self.rules
         names = asked.columns
 
@@ -93,15 +89,20 @@ class Cells:
 
         return visitors.cogroup(residents).applyInArrow(answer, question.schema_after(asked))
 
-    def _tiled(self, rows: DataFrame, divided: str, by: str, copied: str):
-        """Group rows by tile: divided along one axis of their cell, copied along the other."""
-        return (
-            rows.withColumn(divided, F.pmod(F.xxhash64(by), f"{divided}s"))
-            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
-            .drop("shards", "salts")
-            .repartition(4 * self.limits.tasks, *TILE)
-            .groupBy(*TILE)
-        )
+    def _plan_tiles(self, visits: DataFrame) -> tuple[DataFrame, int]:
+        """The tiles of every visited cell, to broadcast, and the number of tasks to run them in.
+
+        That is one row per cell at most, and the sample limit bounds the number of cells.
+        """
+        answer_bytes = F.sum(F.col("probe.k").cast("bigint") * NEIGHBOR_BYTES + self.point_bytes)
+        visited = visits.groupBy("cell").agg(answer_bytes.alias("load")).toArrow()
+        cells, loads = (part.to_numpy() for part in visited.sort_by([("load", "descending")]))
+        salts = _parts(loads, min(self.limits.task_bytes, loads.sum() / self.limits.tasks))
+        counts = salts * self.shards[cells]
+        tiles = {"cell": cells, "shards": self.shards[cells], "salts": salts}
+        tiles = pa.table({**tiles, "first_tile": counts.cumsum() - counts})
+        partitions = np.clip(counts.sum(), 1, MAX_PARTITIONS_PER_TASK * self.limits.tasks)
+        return F.broadcast(visits.sparkSession.createDataFrame(tiles)), int(partitions)
 
     def _route(self, probes: DataFrame, reach: int) -> DataFrame:
         outline, at_once = self.outline, VISITS_AT_ONCE // reach
@@ -127,6 +128,25 @@ def point_bytes(width: int, rules: Sequence[Rule]) -> int:
     return 8 * (2 + width + len(rules))
 
 
+def _parts(sizes: np.ndarray, limit: float) -> np.ndarray:
+    return np.ceil(sizes / limit).astype(np.int64)
+
+
+def _tiled(rows: DataFrame, divided: str, by: str, copied: str, partitions: int) -> GroupedData:
+    """Group rows by tile: divided along one axis of their cell, copied along the other.
+
+    Tiles are dealt out to tasks in turn, heaviest first. Hashing so few would pile some up.
+    """
+    return (
+        rows.withColumn(divided, F.pmod(F.xxhash64(by), f"{divided}s"))
+        .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
+        .withColumn("tile", F.expr("int(first_tile + shard * salts + salt)"))
+        .drop("cell", "first_tile", "shard", "shards", "salt", "salts")
+        .repartitionById(partitions, "tile")
+        .groupBy("tile")
+    )
+
+
 def _with_cells(points: DataFrame, outline: Regions) -> DataFrame:
     borders = broadcast(points.sparkSession, outline)
 

@@ -10,9 +10,9 @@ from vicinage.operators.neighbors.batches import CACHED, NO_KEY, Points, Probes,
 from vicinage.operators.neighbors.regions import FAN_OUT, NOWHERE, Regions
 from vicinage.operators.neighbors.rules import Rule
 
-REGION_POINTS = 64
+REGION_POINTS = 96
 # Screening this many points costs about as much as searching one more region.
-SCREENED_PER_REGION = 3000
+SCREENED_PER_REGION = 4000
 
 
 class Grid:

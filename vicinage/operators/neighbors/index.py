@@ -31,6 +31,7 @@ from vicinage.operators.neighbors.broadcasts import (
     broadcast,
 )
 from vicinage.operators.neighbors.cells import Cells, point_bytes
+from vicinage.operators.neighbors.distinct import PROBE_KEY, DistinctProbes
 from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import (
     LISTS,
@@ -44,8 +45,6 @@ from vicinage.operators.neighbors.questions import (
 from vicinage.operators.neighbors.rules import Rule
 from vicinage.sources.folders import materialize
 
-# The hash adds nothing to the identity of a probe, but lets shuffles sort by a number.
-PROBE_KEY = ["probe_hash", "probe"]
 # Cells that a probe may visit in the first and second pass. A last pass visits all it needs.
 REACHES = (1, 16)
 
@@ -109,17 +108,15 @@ class NeighborIndex:
             return answered.select(*queries.columns, *results)
 
         question = nearest_question(["distances", "neighbor_ids", *lists], exact_share)
-        asking, probes = _distinct_probes(asking)
-        count, total_k, max_k = probes.agg(F.count("*"), F.sum("probe.k"), F.max("probe.k")).first()
-        answer_bytes = count * self._point_bytes + (total_k or 0) * NEIGHBOR_BYTES
+        probes = DistinctProbes(asking)
+        answer_bytes = probes.count * self._point_bytes + probes.total_k * NEIGHBOR_BYTES
         if answer_bytes <= self.limits.broadcast_bytes:
-            found = self._nearest_by_scan(probes, question, max_k or 0)
-            answers = F.broadcast(found.select(*PROBE_KEY, *results))
+            found = self._nearest_by_scan(probes.rows, question, probes.max_k)
+            answered = probes.hand_back(found.select(*PROBE_KEY, *results), small=True)
         else:
-            # Spark cannot estimate the size of the lists, so it is told not to broadcast them.
-            answers = self._nearest_by_cells(probes, question, max_k, exact_share, results)
-            answers = answers.hint("merge")
-        return asking.join(answers, PROBE_KEY, "left").select(*queries.columns, *outputs)
+            found = self._nearest_by_cells(probes.rows, question, probes.max_k, exact_share, results)
+            answered = probes.hand_back(found)
+        return answered.select(*queries.columns, *outputs)
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """Every query with totals over all points at a distance of ``radius`` or less.
@@ -131,10 +128,9 @@ class NeighborIndex:
         if self._is_small:
             answered = self._ask_in_place(asking, question)
         else:
-            asking, probes = _distinct_probes(asking)
-            parts = self._cells.ask(probes, question, self._cells.count)
-            totals = merge_totals(parts, ["probe"]).withColumn("probe_hash", F.xxhash64("probe"))
-            answered = asking.join(totals, PROBE_KEY, "left")
+            probes = DistinctProbes(asking)
+            parts = self._cells.ask(probes.rows, question, self._cells.count)
+            answered = probes.hand_back(merge_totals(parts, PROBE_KEY))
         return answered.select(*queries.columns, *question.columns).fillna({"n_close": 0})
 
     @property
@@ -194,8 +190,11 @@ class NeighborIndex:
         return ask_broadcast_points(asking.repartition(self.limits.tasks), self._block, question)
 
     def _nearest_by_scan(self, probes: DataFrame, question: Question, max_k: int) -> DataFrame:
-        block_points = max(self.limits.task_bytes // self._point_bytes, 1)
-        parts = ask_with_broadcast_probes(probes, self.points, self.rules, question, block_points)
+        block_points, points = max(self.limits.task_bytes // self._point_bytes, 1), self.points
+        if self.size < block_points * self.limits.tasks:
+            # So few points may lie in fewer files or row groups than there are cores.
+            points = points.repartition(self.limits.tasks, "id")
+        parts = ask_with_broadcast_probes(probes, points, self.rules, question, block_points)
         blocks = self.size // min(block_points, self.limits.cell_points) + self.limits.tasks
         return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=max_k, max_parts=blocks)
 
@@ -216,7 +215,7 @@ class NeighborIndex:
         answers = []
         for reach in (*(reach for reach in REACHES if reach < cells.count), cells.count):
             found = cells.ask(pending, question, reach)
-            if (parts := reach * cells.max_shards) > 1:
+            if (parts := reach * int(cells.shards.max())) > 1:
                 keys = [*PROBE_KEY, "bound", "horizon"]
                 found = merge_lists(found, keys, k, max_k=max_k, max_parts=parts)
             found = materialize(found.select(*PROBE_KEY, next_bound.alias("bound"), *results))
@@ -227,11 +226,6 @@ class NeighborIndex:
         return reduce(DataFrame.unionByName, answers)
 
 
-def _distinct_probes(asking: DataFrame) -> tuple[DataFrame, DataFrame]:
-    asking = asking.withColumn("probe_hash", F.xxhash64("probe"))
-    return asking, materialize(asking.select(*PROBE_KEY, "bound").distinct())
-
-
 def _all_present(names: Sequence[str]) -> Column:
     return reduce(lambda present, name: present & F.isnotnull(name), names, F.lit(True))
 

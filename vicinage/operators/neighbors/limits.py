@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from vicinage.session import task_count
+
 
 class Limits(NamedTuple):
     """Each can be set on the session as ``spark.vicinage.<name>``.
@@ -20,13 +22,12 @@ class Limits(NamedTuple):
     broadcast_bytes: int = 32 << 20
     sample_bytes: int = 256 << 20
     cell_points: int = 50_000
-    task_bytes: int = 96 << 20
+    task_bytes: int = 48 << 20
     tasks: int = 0
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
-        chosen_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-        defaults = cls(tasks=max(spark.sparkContext.defaultParallelism, chosen_partitions))
+        defaults = cls(tasks=task_count(spark))
         return cls._make(
             int(spark.conf.get(f"spark.vicinage.{name}", str(default)))
             for name, default in defaults._asdict().items()

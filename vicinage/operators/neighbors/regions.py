@@ -46,16 +46,13 @@ class Regions:
         self.axis, self.cut, self.halves, self.first, self.extent = map(np.array, zip(*nodes))
         self.branches = self._branches()
 
-    def region_of(self, nodes: np.ndarray) -> np.ndarray:
-        return np.where(nodes == NOWHERE, NOWHERE, self.first[nodes])
-
     def locate(self, points: Points) -> np.ndarray:
         """The region of every point."""
-        coordinates = _coordinates(points)
-        columns = np.arange(len(points.ids))
-        nodes = np.zeros_like(columns)
-        while self.extent[nodes].max() > 1:
-            upper = coordinates[self.axis[nodes], columns] > self.cut[nodes]
+        coordinates = _coordinates(points).T.copy()
+        rows = np.arange(0, coordinates.size, coordinates.shape[1])
+        nodes = np.zeros_like(rows)
+        while self.extent.take(nodes).max() > 1:
+            upper = coordinates.take(rows + self.axis.take(nodes)) > self.cut.take(nodes)
             nodes = self.halves.take(2 * nodes + upper)
         return self.first[nodes]
 
@@ -89,7 +86,7 @@ class Regions:
             if useful > width:
                 horizon = np.minimum(horizon, keys[rows, order[:, width]])
             nodes = nodes[rows[:, None], order[:, : np.clip(useful, 1, width)]]
-        return self.region_of(nodes), horizon
+        return np.where(nodes == NOWHERE, NOWHERE, self.first[nodes]), horizon
 
     def best_keys(self, probes: Probes, nodes: np.ndarray) -> np.ndarray:
         """The lowest key that each node can hold, or NO_KEY if it holds nothing of interest."""

@@ -11,7 +11,7 @@ from vicinage.operators.joins import as_of_join, join_by_value
 from vicinage.sources.folders import materialize
 
 ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-WELL_FORMED = rf'\A(?:{FIELD},)*+(?:{FIELD}|"{QUOTED_TEXT})\z'
+WELL_FORMED = rf"\A(?:{FIELD},)*+{FIELD}\z"
 LEAVES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\z'
 LINES_PER_STRETCH = 1 << 16
 
@@ -38,60 +38,57 @@ def repair_records(
 
     Text that would exceed ``max_record_bytes`` is not taken for one record: its lines stay apart.
     """
-    marked = lines.select(
-        "line_id", "file_name", "line_text", F.col("line_text").rlike(record_start).alias("starts")
+    text = F.col("line_text")
+    kind = (
+        F.when(~text.rlike(record_start), "loose")
+        .when(text.rlike(rf"\A(?:{FIELD},){{{n_fields - 1},}}+{FIELD}\z"), "intact")
+        .when(text.rlike(ENDS_IN_QUOTES), "open")
+        .when(text.rlike(WELL_FORMED), "short")
+        .otherwise("stray")
     )
-    rows = materialize(_rejoin(marked, max_record_bytes))
-    whole = F.col("line_text").rlike(rf"\A(?:{FIELD},){{{n_fields - 1},}}+{FIELD}\z")
-    is_record = F.col("starts") & F.col("line_text").rlike(WELL_FORMED)
-    repair = F.when(~is_record, "stray").when(F.col("n_lines") > 1, "rejoined").when(whole, "intact")
-    rows = rows.withColumn("repair", repair).drop("starts")
-    sound = rows.where(F.isnotnull("repair"))
-    broken = rows.where(F.isnull("repair"))
-    return sound.unionByName(_mend(broken, sound.where("repair != 'stray'"), spec, n_fields))
+    marked = materialize(lines.select("line_id", "file_name", text, kind.alias("kind")))
+    intact = marked.where("kind = 'intact'").withColumn("n_lines", F.lit(1))
+    others = materialize(_rejoin(marked, max_record_bytes))
+    is_broken = F.col("kind").isin("open", "short")
+    mended = _mend(others.where(is_broken), intact, spec, n_fields)
+    unchanged = others.where(~is_broken).replace("loose", "stray", "kind")
+    records = intact.unionByName(unchanged).unionByName(mended)
+    return records.select("line_id", "file_name", text, "n_lines", F.col("kind").alias("repair"))
 
 
 def _rejoin(marked: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Append to each line that ends inside quotes the lines up to the one that closes them."""
-    text = F.col("line_text")
-    opens = F.col("starts") & text.rlike(ENDS_IN_QUOTES)
-    closes = ~F.col("starts") & text.rlike(LEAVES_QUOTES)
+    """The lines that are not intact, each open one extended up to the line that closes its quote."""
+    text, is_loose = F.col("line_text"), F.col("kind") == "loose"
+    closes = is_loose & text.rlike(LEAVES_QUOTES)
+    suspects = materialize(marked.where("kind != 'intact'"))
     # A line that starts or closes a record decides the fate of the loose lines after it.
-    borders = marked.where(F.col("starts") | closes).select(
-        "file_name", (F.col("line_id") + 1).alias("line_id"), opens.alias("opens")
-    )
-    loose = marked.where("NOT starts").withColumn("closes", closes)
+    borders = marked.where(~is_loose | closes).selectExpr("file_name", "line_id + 1 line_id", "kind")
     continuing = materialize(
-        as_of_join(loose, borders, ["file_name"], "line_id", LINES_PER_STRETCH)
-        .where("latest.opens")
+        as_of_join(suspects.where(is_loose), borders, ["file_name"], "line_id", LINES_PER_STRETCH)
+        .where("latest.kind = 'open'")
         .withColumn("head_id", F.col("latest.line_id") - 1)
     )
-    joinable = F.bool_or("closes") & (F.sum(F.octet_length(text) + 1) <= max_record_bytes)
+    joinable = F.bool_or(closes) & (F.sum(F.octet_length(text) + 1) <= max_record_bytes)
     heads = continuing.groupBy("head_id").agg(joinable.alias("joinable")).where("joinable")
-    joined = join_by_value(continuing, heads, ["head_id"], "left_semi")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text"))).alias("tail")
-    tails = materialize(joined.groupBy("head_id").agg(in_order).toDF("line_id", "tail"))
-    absorbed = tails.select(F.explode("tail.line_id").alias("line_id"))
-    return (
-        marked.join(absorbed, "line_id", "left_anti")
-        .join(tails, "line_id", "left")
-        .select(
-            "line_id",
-            "file_name",
-            F.concat_ws("\n", text, "tail.line_text").alias("line_text"),
-            (1 + F.coalesce(F.array_size("tail"), F.lit(0))).alias("n_lines"),
-            "starts",
-        )
-    )
+    absorbed = join_by_value(continuing, heads, ["head_id"], "left_semi")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    tails = absorbed.groupBy("head_id").agg(in_order).toDF("line_id", "tail")
+    rejoined = {
+        "line_text": F.concat_ws("\n", text, "tail"),
+        "n_lines": 1 + F.coalesce(F.array_size("tail"), F.lit(0)),
+        "kind": F.nvl2("tail", F.lit("rejoined"), "kind"),
+    }
+    rest = suspects.join(absorbed.select("line_id"), "line_id", "left_anti")
+    return rest.join(tails, "line_id", "left").withColumns(rejoined).drop("tail")
 
 
-def _mend(broken: DataFrame, sound: DataFrame, spec: RecordSpec, n_fields: int) -> DataFrame:
+def _mend(broken: DataFrame, intact: DataFrame, spec: RecordSpec, n_fields: int) -> DataFrame:
     """Restore cut-off records from a whole copy, or keep what can be trusted of them."""
     text, subject = F.col("line_text"), F.substring_index("line_text", ",", 1)
     broken = broken.withColumns({"subject": subject, "fields": quoted_fields(text)})
     wanted = broken.select("subject").distinct()
     copies = (
-        join_by_value(sound.withColumn("subject", subject), wanted, ["subject"], "left_semi")
+        join_by_value(intact.withColumn("subject", subject), wanted, ["subject"], "left_semi")
         .groupBy("subject")
         .agg(F.min_by(text, "line_id").alias("copy"))
     )
@@ -99,17 +96,17 @@ def _mend(broken: DataFrame, sound: DataFrame, spec: RecordSpec, n_fields: int)
     # Quoted text after the fields that matter is worth keeping even if its end is missing.
     if_quoted = F.when(has_all, quoted_fields(F.concat(text, F.lit('"')))).otherwise(F.col("fields"))
     if_plain = F.array_append(F.slice("fields", 1, F.size("fields") - 1), _trusted_last_field(spec))
-    fields = F.when(text.rlike(ENDS_IN_QUOTES), if_quoted).otherwise(F.array_compact(if_plain))
+    fields = F.when(F.col("kind") == "open", if_quoted).otherwise(F.array_compact(if_plain))
     padding = F.array_repeat(F.lit(""), n_fields - F.size("fields"))
     restorable = F.col("copy").startswith(text)
     mended = {
         "line_text": F.when(restorable, F.col("copy")).otherwise(
             F.array_join(F.concat("fields", padding), ",")
         ),
-        "repair": F.when(restorable, "restored").when(has_all, "salvaged").otherwise("cut_off"),
+        "kind": F.when(restorable, "restored").when(has_all, "salvaged").otherwise("cut_off"),
     }
     with_copies = join_by_value(broken, copies, ["subject"], "left")
-    return with_copies.withColumn("fields", fields).withColumns(mended).select(sound.columns)
+    return with_copies.withColumn("fields", fields).withColumns(mended).select(intact.columns)
 
 
 def _trusted_last_field(spec: RecordSpec) -> Column:

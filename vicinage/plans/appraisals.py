@@ -9,8 +9,9 @@ from vicinage.functions import aggregates
 from vicinage.functions.numbers import is_finite
 from vicinage.functions.times import HOUR_MICROS, epoch_micros
 from vicinage.operators import metrics
-from vicinage.operators.joins import as_of_join
+from vicinage.operators.joins import as_of_join, salted_join
 from vicinage.plans.inputs import quotes
+from vicinage.sources.folders import materialize
 from vicinage.sources.tables import read_table
 from vicinage.vehicles import VEHICLE, is_scorable_quote, price_band
 
@@ -71,7 +72,7 @@ def score_quotes_on_deals(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("time", epoch_micros("quoted_at"))
         .select("listing_id", "appraiser", "time", "quote_id", "quoted_price")
     )
-    deals = (
+    deals = materialize(
         read_table(spark, data_dir, "closed_deals")
         .where(VEHICLE.in_bounds("final_price"))
         .dropna(subset=["listing_id", "closed_at"])
@@ -79,7 +80,8 @@ def score_quotes_on_deals(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     keys = ["listing_id", "appraiser"]
-    wanted = deals.join(estimates.select(keys).distinct(), "listing_id")
+    appraisers = estimates.select(keys).distinct()
+    wanted = materialize(salted_join(deals, appraisers, ["listing_id"], spread_by="deal_id"))
     return (
         as_of_join(wanted, estimates, keys, "time", HOUR_MICROS)
         .dropna(subset="latest")

@@ -65,7 +65,7 @@ def cluster_around_guides(
 ) -> DataFrame:
     """Divide the sales into market segments by k-means, starting from the guide vehicles."""
     starts = dict(sorted(collect_small(guides(spark, data_dir))))
-    points = sales(spark, data_dir)
+    points = sales(spark, data_dir, spread=True)
     clusters = k_means(points, "point_id", "price", list(starts.values()), max_iterations)
     return small_table(
         spark,
@@ -86,7 +86,7 @@ def condense_points(
 
     Every sale lies within ``reach`` of its prototype, and prototypes are over ``spacing`` apart.
     """
-    points = sales(spark, data_dir).select("point_id", "price", "features")
+    points = sales(spark, data_dir, spread=True).select("point_id", "price", "features")
     assigned = choose_prototypes(points, "point_id", reach, spacing)
     totals = assigned.groupBy("prototype_id").agg(
         F.count("*").alias("n_points"), F.avg("price").alias("prototype_price")

@@ -13,7 +13,7 @@ from vicinage.operators.neighbors import NeighborIndex, between, same
 from vicinage.plans.inputs import guides, requests, sales, sales_index, weight_profiles, with_each
 from vicinage.sources.folders import output_folder
 from vicinage.sources.stored import VersionedTable
-from vicinage.sources.tables import read_spread
+from vicinage.sources.tables import read_table
 from vicinage.vehicles import PRICE_K, VOTE_K, WIDTH, has_all_features
 
 SALE_NAMES = {"neighbor_id": "point_id", "neighbor_label": "price"}
@@ -62,7 +62,7 @@ def pairwise_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where negative weights make the sum of squares negative, the weighted distance is NaN.
     """
-    vehicles = read_spread(spark, data_dir, "vehicle_points").where(has_all_features())
+    vehicles = read_table(spark, data_dir, "vehicle_points", spread=True).where(has_all_features())
     pairs = with_each(vehicles, guides(spark, data_dir))
     pairs = pairs.withColumn("distance", distance("guide_features", "features", WIDTH))
     weighted = distance("guide_features", "features", WIDTH, "weights").alias("weighted_distance")
@@ -77,8 +77,8 @@ def pairwise_weighted_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     weights = knn.label_correlations(sales_index(spark, data_dir), signed=True) or [0.0] * WIDTH
     pairs = with_each(requests(spark, data_dir), guides(spark, data_dir))
-    weighted = distance("guide_features", "features", WIDTH, "weights").alias("weighted_distance")
-    return pairs.withColumn("weights", F.lit(weights)).select("guide_id", "request_id", weighted)
+    weighted = distance("guide_features", "features", WIDTH, weights).alias("weighted_distance")
+    return pairs.select("guide_id", "request_id", weighted)
 
 
 def radius_neighbors(spark: SparkSession, data_dir: str, *, radius: float = 1 / 30) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.operators import cleaning
-from vicinage.operators.cleaning import KEPT, judge_lines, names
+from vicinage.operators.cleaning import judge_lines, names
 from vicinage.operators.repair import repair_records
 from vicinage.plans.inputs import crawled_lines, vehicle_spec
 from vicinage.sources.folders import output_folder
@@ -61,11 +61,9 @@ def clean_records(
     unchanged beside the ``reason``.
     """
     folder, lines = output_folder(spark, output, "clean_records"), crawled_lines(spark, source)
-    judged = judge_lines(lines, vehicle_spec(spark, source), quoted=quoted)
-    kept = F.col("outcome") == KEPT
-    rejected = judged.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
+    kept, rejected = cleaning.sort_out_lines(lines, vehicle_spec(spark, source), quoted=quoted)
     store(rejected, f"{folder}/quarantine")
-    clean = judged.where(kept).select("line_id", *names(VEHICLE.fields))
+    clean = kept.select("line_id", *names(VEHICLE.fields))
     return store(clean.withColumnsRenamed(CODE_COLUMNS), f"{folder}/clean")
 
 

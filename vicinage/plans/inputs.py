@@ -22,7 +22,7 @@ from vicinage.operators.neighbors import NeighborIndex
 from vicinage.operators.scaling import Ranges, as_ranges, fit_ranges, minmax_scale
 from vicinage.sources.folders import materialize
 from vicinage.sources.small import as_literal
-from vicinage.sources.tables import has_table, read_spread, read_table
+from vicinage.sources.tables import has_table, read_table
 from vicinage.sources.text import read_numbered_lines
 from vicinage.vehicles import PRICE_BANDS, VEHICLE, WIDTH, has_all_features, is_usable_sale
 
@@ -37,7 +37,7 @@ def vehicle_spec(spark: SparkSession, data_dir: str) -> RecordSpec:
 def crawled_lines(spark: SparkSession, source: str) -> DataFrame:
     """The ``listing_lines`` of a data folder; any other path is read as raw text files."""
     if has_table(spark, source, "listing_lines"):
-        return read_spread(spark, source, "listing_lines")
+        return read_table(spark, source, "listing_lines", spread=True)
     return read_numbered_lines(spark, source)
 
 
@@ -99,9 +99,9 @@ def priced_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFr
     return filter_outliers(rows, VEHICLE)
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The archive's sold vehicles that have a plausible price and all features."""
-    return read_spread(spark, data_dir, "vehicle_points").where(is_usable_sale())
+    return read_table(spark, data_dir, "vehicle_points", spread=spread).where(is_usable_sale())
 
 
 def sales_index(spark: SparkSession, data_dir: str) -> NeighborIndex:

@@ -18,7 +18,7 @@ def linear_price_model(
 ) -> DataFrame:
     """Store a ridge regression of the log price, a baseline, and price every request with it."""
     folder = output_folder(spark, output, "linear_model")
-    fit_linear(sales(spark, data_dir), "price", WIDTH, penalty).save(spark, folder)
+    fit_linear(sales(spark, data_dir, spread=True), "price", WIDTH, penalty).save(spark, folder)
     predicted = LogLinearModel.load(spark, folder).predicted()
     return requests(spark, data_dir).select("request_id", predicted.alias("predicted"))
 
@@ -28,7 +28,7 @@ def learned_price_model(
 ) -> DataFrame:
     """Store a compact curved model, and set its prices for held-out sales beside the neighbours'."""
     folder = output_folder(spark, output, "curved_model")
-    splits = Splits.draw(sales(spark, data_dir), "point_id", "price")
+    splits = Splits.draw(sales(spark, data_dir, spread=True), "point_id", "price")
     fit_curved(splits.training(), "price", WIDTH).save(spark, folder)
     experiment = splits.experiment()
     return knn_regress(experiment.tests, experiment.index, k, averaging="rank").select(

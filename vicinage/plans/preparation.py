@@ -13,7 +13,7 @@ from vicinage.plans.inputs import Crawl, crawled_lines, line_ranges, parsed_line
 from vicinage.sources.folders import output_folder
 from vicinage.sources.small import small_table
 from vicinage.sources.stored import store
-from vicinage.sources.tables import read_spread
+from vicinage.sources.tables import read_table
 from vicinage.vehicles import VEHICLE
 
 POINTS_SCHEMA = "line_id bigint, price double, band int, features array<double>"
@@ -41,7 +41,7 @@ def approx_feature_quantiles(
 
     An estimate is one of the n values and lies within n / ``accuracy`` places of the true one.
     """
-    fields = project_fields(read_spread(spark, data_dir, "listing_lines"), VEHICLE.numbers)
+    fields = project_fields(read_table(spark, data_dir, "listing_lines", spread=True), VEHICLE.numbers)
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     return (

@@ -75,7 +75,7 @@ def sweep_vote_k(
     spark: SparkSession, data_dir: str, *, first_k: int = 5, last_k: int = VOTE_K, step: int = 5
 ) -> DataFrame:
     """Score a range of k for the vote on price bands, on one holdout."""
-    banded = sales(spark, data_dir).withColumn("band", price_band())
+    banded = sales(spark, data_dir, spread=True).withColumn("band", price_band())
     settings = [Setting(k, "vote") for k in range(first_k, last_k + 1, step)]
     report = Splits.draw(banded, "point_id", "band").experiment().classification_report(settings)
     return report.select("k", "n_test", "macro_recall", "micro_precision", "f1")
@@ -150,4 +150,4 @@ def learn_feature_weights(
 
 
 def _price_holdout(spark: SparkSession, data_dir: str) -> Splits:
-    return Splits.draw(sales(spark, data_dir), "point_id", "price")
+    return Splits.draw(sales(spark, data_dir, spread=True), "point_id", "price")

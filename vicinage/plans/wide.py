@@ -9,7 +9,7 @@ from vicinage.operators.approximate import approx_nearest_others
 from vicinage.operators.experiments import Splits
 from vicinage.operators.knn import knn_classify, nearest_others, unnest_lists
 from vicinage.operators.splitting import Holdout
-from vicinage.sources.tables import read_spread
+from vicinage.sources.tables import read_table
 
 
 def knn_join_wide(spark: SparkSession, data_dir: str, *, width: int = 64, k: int = 10) -> DataFrame:
@@ -19,7 +19,7 @@ def knn_join_wide(spark: SparkSession, data_dir: str, *, width: int = 64, k: int
 
 
 def approx_knn_wide(
-    spark: SparkSession, data_dir: str, *, width: int = 64, k: int = 10, max_excess: float = 0.025
+    spark: SparkSession, data_dir: str, *, width: int = 64, k: int = 10, max_excess: float = 0.03
 ) -> DataFrame:
     """Find k near other vectors of every vector, about ``max_excess`` farther than the nearest."""
     vectors = _vectors(spark, data_dir, width)
@@ -36,5 +36,6 @@ def evaluate_wide_classification(
 
 
 def _vectors(spark: SparkSession, data_dir: str, width: int, *columns: str) -> DataFrame:
-    rows = read_spread(spark, data_dir, "embeddings").where(is_complete("embedding", width))
-    return rows.selectExpr("vec_id", "embedding AS features", *columns)
+    rows = read_table(spark, data_dir, "embeddings", spread=True)
+    complete = rows.where(is_complete("embedding", width))
+    return complete.selectExpr("vec_id", "embedding AS features", *columns)

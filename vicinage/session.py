@@ -24,3 +24,9 @@ def build_session(
     """Start or join a session. Without ``master``, the launcher or Spark's defaults decide."""
     builder = SparkSession.builder.appName("vicinage").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if set higher."""
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
+    return max(spark.sparkContext.defaultParallelism, chosen)

@@ -34,7 +34,7 @@ SCHEMAS = {
 
 # Per core: below the first size a shuffle costs more than it gains, above the second the scan
 # keeps every core busy by itself.
-SPREAD_BYTES = (1 << 20, 128 << 20)
+SPREAD_BYTES = (1 << 18, 128 << 20)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,19 +45,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, table_path(data_dir, name))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """A table under its declared schema, which saves the job that would infer it.
 
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is costly per row, spread out if a few row groups may hold it all."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    per_core = size_in_bytes(spark, table_path(data_dir, name)) / cores
-    worthwhile = SPREAD_BYTES[0] < per_core < SPREAD_BYTES[1]
-    return table.repartition(cores, table.columns[0]) if worthwhile else table
+    ``spread`` is for work that is costly per row. It deals a table of few, modest files out to all
+    cores, since Parquet cannot divide a row group among tasks. Large tables are left alone.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _spread(rows, table_path(data_dir, name)) if spread else rows
 
 
 def stream_table(
@@ -69,3 +64,12 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, whereas a pattern may also match a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    worthwhile = SPREAD_BYTES[0] < size_in_bytes(spark, path) / cores < SPREAD_BYTES[1]
+    return rows.repartition(cores, rows.columns[0]) if worthwhile else rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.operators.cleaning import KEPT, judge_lines, names
+from vicinage.operators.cleaning import names, sort_out_lines
 from vicinage.plans.inputs import vehicle_spec
 from vicinage.sources.folders import output_folder
 from vicinage.sources.stored import VersionedTable
@@ -25,28 +25,24 @@ def stream_clean_records(
     """Append arriving lines to ``clean`` as typed listings, or to ``quarantine`` with a reason."""
     folder, spec = output_folder(spark, output, "clean_stream"), vehicle_spec(spark, data_dir)
     lines = stream_table(spark, data_dir, "listing_lines", files_per_batch)
-    judged, kept = judge_lines(lines, spec), F.col("outcome") == KEPT
+    codes = F.array(*names(spec.categories)).alias("codes")
 
-    def accepted(rows: DataFrame) -> DataFrame:
-        codes = F.array(*names(spec.categories)).alias("codes")
-        return rows.where(kept).select("line_id", "file_name", *names(spec.numbers), codes)
+    def sort_out(rows: DataFrame) -> dict[str, DataFrame]:
+        kept, rejected = sort_out_lines(rows, spec)
+        clean = kept.select("line_id", "file_name", *names(spec.numbers), codes)
+        return {"quarantine": rejected, "clean": clean}
 
-    def rejected(rows: DataFrame) -> DataFrame:
-        return rows.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
-
-    clean = VersionedTable(spark, f"{folder}/clean", accepted(judged).schema)
-    quarantine = VersionedTable(spark, f"{folder}/quarantine", rejected(judged).schema)
+    tables = {
+        name: VersionedTable(spark, f"{folder}/{name}", rows.schema)
+        for name, rows in sort_out(lines).items()
+    }
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            quarantine.add(rejected(batch), number)
-            clean.add(accepted(batch), number)
-        finally:
-            batch.unpersist()
+        for name, rows in sort_out(batch).items():
+            tables[name].add(rows, number)
 
-    run(judged, write_batch, folder, interval)
-    return clean.read()
+    run(lines, write_batch, folder, interval)
+    return tables["clean"].read()
 
 
 def stream_upsert_listings(

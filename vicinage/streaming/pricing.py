@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions.aggregates import pearson
-from vicinage.functions.vectors import distance, elements
-from vicinage.operators.knn import knn_regress
-from vicinage.plans.inputs import guides, sales_index, with_each
+from vicinage.functions.vectors import elements
+from vicinage.operators.knn import knn_join, knn_regress
+from vicinage.operators.neighbors import NeighborIndex, same
+from vicinage.plans.comparables import SALE_NAMES
+from vicinage.plans.inputs import guides, sales_index
 from vicinage.sources.folders import materialize, output_folder
+from vicinage.sources.small import as_literal
 from vicinage.sources.stored import VersionedTable
 from vicinage.sources.tables import stream_table
 from vicinage.streaming.running import once_each, run
@@ -98,21 +101,19 @@ def stream_guide_neighbors(
     """
     folder = output_folder(spark, output, "guide_neighbors")
     table = VersionedTable(spark, f"{folder}/comparables", COMPARABLES_SCHEMA)
-    sold = stream_table(spark, data_dir, "vehicle_points", files_per_batch)
-    candidates = (
-        with_each(sold.where(is_usable_sale()).dropna(subset="market_id"), guides(spark, data_dir))
-        .withColumn("distance", distance("guide_features", "features", WIDTH))
-        .select("guide_id", "market_id", "point_id", "distance", "price")
-    )
-    # Spark applies the rank limit in every task before the shuffle, so a hot market stays small.
+    standards = as_literal(guides(spark, data_dir).toDF("guide_id", "features"))
     rank = F.row_number().over(
         Window.partitionBy("guide_id", "market_id").orderBy("distance", "point_id")
     )
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        rivals = batch.unionByName(table.read(before=number).drop("neighbor_rank"))
+        index = NeighborIndex(batch, "point_id", "price", rules=[same("market_id")])
+        asking = batch.select("market_id").distinct().select(F.inline(standards), "market_id")
+        challengers = knn_join(asking, index, k).withColumnsRenamed(SALE_NAMES).drop("features")
+        rivals = challengers.unionByName(table.read(before=number))
         best = rivals.withColumn("neighbor_rank", rank).where(F.col("neighbor_rank") <= k)
         table.replace(best, number)
 
-    run(candidates, write_batch, folder, interval)
+    sold = stream_table(spark, data_dir, "vehicle_points", files_per_batch)
+    run(sold.where(is_usable_sale()), write_batch, folder, interval)
     return table.read()
