@@ -12,7 +12,6 @@ from vicinage.session import build_session
 def spark():
     # A zone with summer time exposes any code that lets the session's zone touch a timestamp.
     settings = {
-        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -94,9 +94,11 @@ class AwkwardRows:
 
     def line(self):
         price, year, *rest = (text or "" for text in self.vehicle())
-        place = self.sometimes(['"Falls, Upper"', '"a ""b"""', '"open', 'in"side', '""', '"a"b'], "Town")
+        odd_places = ['"Falls, Upper"', '"a ""b"""', '"open', 'in"side', '""', '"a"b']
+        place = self.sometimes(odd_places, "Town")
         text = ",".join(["1234567", "s", "u", place, "u", price, year, "m", "n", *rest, '"x, y'])
-        return self.sometimes(["", "﻿id,a,b,c,d,price" + ",x" * 15, text[:50], text[:-6]], text)
+        header = "\N{BOM}id,a,b,c,d,price" + ",x" * 15
+        return self.sometimes(["", header, text[:50], text[:-6]], text)
 
     def offer(self):
         return [self.market(), self.hot(self.NAMES), self.hot(self.NAMES[::4]), *self.vehicle()]
@@ -125,6 +127,12 @@ class AwkwardRows:
         def deal():
             return self.sometimes([None], listing()), self.maybe_time(), self.time(), self.price()
 
+        def crawled():
+            return self.market(), self.hot("abc"), self.time(), self.line()
+
+        def embedding():
+            return self.features(64), self.sometimes([None], self.hot([3, -1, 0]))
+
         def sale():
             return self.market(), self.maybe_time(), self.price(), self.features()
 
@@ -143,7 +151,7 @@ class AwkwardRows:
         }
         guides = [[0.0] * 7, [0.0] * 7, [0.5] + [0.03] * 6, [9.0] * 7, None, [NAN] * 7]
         return {
-            "listing_lines": once(lambda: (self.market(), self.hot("abc"), self.time(), self.line())),
+            "listing_lines": once(crawled),
             "listings": self.delivered(lambda: (*self.offer(), self.maybe_time())),
             "listing_updates": self.delivered(update),
             "vehicle_points": once(sale),
@@ -154,5 +162,5 @@ class AwkwardRows:
             "category_codes": [*CODES, ("paint", "red", 0), ("fuel", "Gas", 3)],
             "weight_profiles": list(weights.items()),
             "guide_points": [(9 - number, "g", vector) for number, vector in enumerate(guides)],
-            "embeddings": once(lambda: (self.features(64), self.sometimes([None], self.hot([3, -1, 0])))),
+            "embeddings": once(embedding),
         }

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from vicinage.functions.text import finite_decimal
-from vicinage.operators.cleaning import Field, RecordSpec, clean_records, judge_lines
+from vicinage.operators.cleaning import (
+    Field,
+    RecordSpec,
+    assess_lines,
+    clean_records,
+    sort_out_lines,
+)
 from vicinage.operators.repair import repair_records
 from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
 from vicinage.plans import ingest
@@ -46,15 +52,16 @@ def text_file(tmp_path):
 def test_only_plain_finite_decimals_are_numbers(spark):
     numbers = {"2014.0": 2014, " 85\t\n": 85, "1.25e4": 12500, "+.5": 0.5, "-5.": -5, "1e-999": 0}
     others = ["", ".", "e5", "1e", "1e999", "NaN", "inf", "1d", "0x1p3", "1_0", "１", "1 2", "\xa01"]
-    expected = [*numbers.items(), *((text, None) for text in [*others, "1\0", "9" * 10**5 + "x", None])]
+    others += ["1\0", "9" * 10**5 + "x", None]
+    expected = [*numbers.items(), *((text, None) for text in others)]
     texts = small_table(spark, [[text] for text, _ in expected], "text string")
     assert texts.select("text", finite_decimal("text")).collect() == expected
 
 
 def test_each_line_gets_its_first_objection(spark):
     lines = small_table(spark, [[line] for line in LINES], "line_text string")
-    assert dict(judge_lines(lines, VEHICLE).select("line_text", "outcome").collect()) == LINES
-    with_quotes = judge_lines(lines, VEHICLE, quoted=True).where("outcome = 'kept'").collect()
+    assert dict(assess_lines(lines, VEHICLE).select("line_text", "outcome").collect()) == LINES
+    with_quotes = assess_lines(lines, VEHICLE, quoted=True).where("outcome = 'kept'").collect()
     assert [row.line_text[0] for row in with_quotes] == ["1", "2", "3", "9"]
 
 
@@ -85,8 +92,9 @@ def test_with_compat_rejected_lines_stretch_scales_and_bands(spark, text_file):
 
 
 def test_the_operators_serve_other_records_and_a_constant_scales_to_zero(spark):
-    rows = [("900", "50", "oil"), ("700", "50.0", "geothermal"), ("0", "60", "gas"), ("1", "2", None)]
-    records = clean_records(small_table(spark, rows, "rent string, area string, heating string"), FLAT)
+    rows = [("900", "50", "oil"), ("700", "5e1", "geothermal"), ("0", "6", "gas"), ("1", "2", None)]
+    flats = small_table(spark, rows, "rent string, area string, heating string")
+    records = clean_records(flats, FLAT)
     ranges = as_ranges(fit_ranges(records, ["area"]).collect())
     assert ranges == {"area": (50, 50)}
     scaled = minmax_scale(records, FLAT, ranges).select("rent", "features")
@@ -141,5 +149,5 @@ def test_repair_accounts_for_every_sample_line_and_saves_some(spark, folders):
     assert records.agg(F.sum("n_lines")).first()[0] == lines.count()
     assert records.where("repair = 'rejoined'").count() > 0
     assert records.where("repair = 'stray' AND contains(line_text, '\"')").count() == 0
-    before, after = (judge_lines(rows, VEHICLE).where("outcome = 'kept'") for rows in (lines, records))
+    before, after = (sort_out_lines(rows, VEHICLE)[0] for rows in (lines, records))
     assert set(before.select("line_id").collect()) <= set(after.select("line_id").collect())

@@ -57,7 +57,8 @@ class Tables:
 def distances(first, second, weights=None):
     total = np.zeros((len(first), len(second)))
     for place in range(first.shape[1]):
-        total += (first[:, place, None] - second[:, place]) ** 2 * (weights[place] if weights else 1)
+        gaps = first[:, place, None] - second[:, place]
+        total += gaps * gaps * (weights[place] if weights else 1)
     return np.sqrt(total)
 
 
@@ -187,7 +188,8 @@ def test_prototypes_cover_all_points_and_keep_apart(spark, tables, tmp_path):
         assert row.distance == apart[place, own[place]] <= 0.1
         assert row.prototype_price == pytest.approx(tables.prices[own == own[place]].mean())
     stored = spark.read.parquet(str(tmp_path)).select("prototype_id", "features", "n_points")
-    expected = [(int(tables.ids[p]), tables.features[p].tolist(), int(sum(own == p))) for p in chosen]
+    sizes = np.bincount(own)[chosen].tolist()
+    expected = zip(tables.ids[chosen].tolist(), tables.features[chosen].tolist(), sizes)
     assert_same_rows(stored.collect(), expected)
 
 

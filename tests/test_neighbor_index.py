@@ -78,7 +78,8 @@ def test_few_queries_search_a_large_table_without_partitioning_it(spark, queries
     many = make_rows(2000, seed=4)
     limits = {"spark.vicinage.broadcast_bytes": "20000", "spark.vicinage.task_bytes": "3000"}
     with session_settings(spark, {**limits, "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = NeighborIndex(spark.createDataFrame(many, SCHEMA), "id", "label").nearest(queries, 7)
+        index = NeighborIndex(spark.createDataFrame(many, SCHEMA), "id", "label")
+        found = index.nearest(queries, 7)
         assert "BroadcastHashJoin" in found._jdf.queryExecution().toString()
         check(found, many)
 

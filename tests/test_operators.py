@@ -30,7 +30,8 @@ FIVE_POINTS = [
 
 @pytest.fixture(scope="module")
 def points(spark):
-    return small_table(spark, FIVE_POINTS, "id int, features array<double>, price double, class int")
+    schema = "id int, features array<double>, price double, class int"
+    return small_table(spark, FIVE_POINTS, schema)
 
 
 @pytest.fixture(scope="module")
@@ -127,7 +128,8 @@ def test_as_of_join_equals_a_scan_for_any_period(spark, period):
     found = as_of_join(*tables, ["key"], "time", period).collect()
     assert_same_rows([row[:3] for row in found], left)
     for key, time, _, latest in found:
-        assert latest == max((row[1:] for row in right if row[0] == key and row[1] <= time), default=None)
+        earlier = [row[1:] for row in right if row[0] == key and row[1] <= time]
+        assert latest == max(earlier, default=None)
 
 
 def test_exact_quantiles_equal_positions_in_the_sorted_values(spark):
@@ -155,7 +157,8 @@ def test_a_split_ignores_partitioning_and_no_test_row_has_a_training_twin(spark,
     monkeypatch.setattr("vicinage.operators.splitting.MAX_BROADCAST_ROWS", 0)
     assert_same_rows(holdout_split(rows.repartition(5), "id", ["value"], holdout).collect(), split)
     train, test, dropped = (
-        {row.value for row in split if row.split_role == role} for role in ("train", "test", "dropped")
+        {row.value for row in split if row.split_role == role}
+        for role in ("train", "test", "dropped")
     )
     assert len(split) == 600
     assert test and not test & train
@@ -187,5 +190,6 @@ def test_prototypes_keep_their_spacing_over_several_passes(spark):
     rows = choose_prototypes(points, "id", reach=0.1, spacing=0.09).collect()
     chosen = {row.prototype_id for row in rows}
     assert sorted(row.id for row in rows) == list(vectors)
-    assert all(row.distance == distance(row.features, vectors[row.prototype_id]) <= 0.1 for row in rows)
+    for row in rows:
+        assert row.distance == distance(row.features, vectors[row.prototype_id]) <= 0.1
     assert all(distance(vectors[a], vectors[b]) > 0.09 for a in chosen for b in chosen - {a})

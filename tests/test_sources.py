@@ -13,7 +13,7 @@ from vicinage.plans.ingest import scan_delimited
 from vicinage.sources.folders import shared_folder
 from vicinage.sources.reports import read_results_csv, write_results_csv
 from vicinage.sources.small import as_literal, collect_small, small_table
-from vicinage.sources.stored import VersionedTable
+from vicinage.sources.stored import VersionedTable, store
 from vicinage.sources.text import read_numbered_lines
 
 PAIRS = "name string, value int"
@@ -47,7 +47,7 @@ def test_line_ids_count_through_the_files_however_they_are_split(spark, tmp_path
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     # Deliberately awkward text, made up for the test: every short mix of special characters.
-    pieces = [",", '"', "\\", "\n", "\r", " ", "\t", "\0", "#", "﻿", " ", "é🚗", "a", ""]
+    pieces = [",", '"', "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "é🚗", "a", ""]
     texts = [None, "null", "\\N", "x" * 70000, *map("".join, itertools.product(pieces, repeat=3))]
     rows = [(text, number, text, number / 7, text) for number, text in enumerate(texts)]
     table = small_table(spark, rows, "a string, id bigint, b string, x double, c string")
@@ -65,6 +65,14 @@ def test_an_export_is_replaced_unless_its_header_is_refused(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["Name,A B\na,2\n"]
 
 
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ValueError, match="something other"):
+            store(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(VersionedTable, "MAX_CHANGES", 2)
     table, expected = VersionedTable(spark, str(tmp_path), PAIRS, key=["name"]), {}

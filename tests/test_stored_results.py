@@ -35,7 +35,7 @@ def test_text_files_give_the_same_errors_and_pairs_as_the_table(spark, folders,
     assert_same_rows(spark.read.parquet(pairs).collect(), table.sql(PREDICTION_PAIRS).fetchall())
 
 
-def test_a_sweep_replaces_its_report_and_a_shared_holdout_equals_single_runs(spark, folders, tmp_path):
+def test_sweep_reports_for_separate_and_for_shared_holdouts(spark, folders, tmp_path):
     source, output = folders["small_sample"], str(tmp_path)
     many = evaluation.sweep_k(spark, source, first_k=1, last_k=33, step=1, trials=2, output=output)
     assert [int(row[0]) for row in report_rows(tmp_path)[1:]] == sorted([*range(1, 34)] * 2)
@@ -109,7 +109,8 @@ def test_a_feed_may_be_merged_in_parts_in_any_order_and_again(spark, folders, tm
 
 def test_repeating_a_refresh_changes_nothing(spark, folders, tmp_path):
     def refresh():
-        return comparables.refresh_neighbors(spark, folders["awkward"], output=str(tmp_path)).collect()
+        lists = comparables.refresh_neighbors(spark, folders["awkward"], output=str(tmp_path))
+        return lists.collect()
 
     assert_same_rows(refresh(), refresh(), tolerance=0)
 
@@ -119,7 +120,7 @@ def test_rerunning_a_month_of_the_guide_replaces_only_that_month(spark, tmp_path
         sold = [(month, 1, datetime(2024, month, 1), price, [0.0] * 7) for month, price in prices]
         fixed = {"markets": [(1, "m", "North")], "guide_points": [(1, "g", [0.5] * 7)]}
         folder = data_folder(tmp_path, name, vehicle_points=sold, **fixed)
-        guide = pricing.monthly_price_guide(spark, folder, output=str(tmp_path / "guide"), **options)
+        guide = pricing.monthly_price_guide(spark, folder, output=f"{tmp_path}/guide", **options)
         return {row.sale_month.month: row.predicted for row in guide.collect()}
 
     assert publish("first", [(1, 5e3), (2, 6e3)]) == {1: 5e3, 2: 6e3}

@@ -53,7 +53,7 @@ def test_a_crash_and_restarts_lose_and_repeat_nothing(spark, folders, tmp_path,
     landing = Landing(folders["awkward"], tmp_path / "data", STREAMED_TABLES[name])
 
     def run_job():
-        return JOBS[name](spark, str(landing.folder), output=str(tmp_path / "out"), files_per_batch=1)
+        return JOBS[name](spark, str(landing.folder), output=f"{tmp_path}/out", files_per_batch=1)
 
     def write_then_crash(table, rows, version, kind, write=VersionedTable._write):
         write(table, rows, version, kind)

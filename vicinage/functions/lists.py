@@ -16,7 +16,10 @@ def plain_mean(labels: Column | str, k: int | None = None) -> Column:
 def rank_weighted_mean(labels: Column | str, k: int | None = None) -> Column:
     """The mean in which rank r of k weighs k - r + 1. ``k`` defaults to the list's length."""
     length = _length(labels, k)
-    filled = labels if k is None else F.concat(labels, F.array_repeat(F.lit(0.0), k - F.size(labels)))
+    filled = labels
+    if k is not None:
+        filled = F.concat(labels, F.array_repeat(F.lit(0.0), k - F.size(labels)))
+    # Reversed, a weight needs only its position; the list's size would be recomputed per element.
     weighted = F.transform(F.reverse(filled), lambda label, position: label * (position + 1))
     return F.when(F.size(labels) > 0, _total(weighted) / (length * (length + 1) / 2))
 

@@ -41,5 +41,5 @@ def draw(id_column: str, number: int, seed: int = SEED) -> Column:
     It comes from the MD5 of ``seed:number:id``. Unlike a sample, it is the same after a retry,
     under another partitioning and in any other tool.
     """
-    text = F.concat(F.lit(f"{seed}:{number}:"), F.col(id_column).cast("string"))
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    digest = f"md5(concat('{seed:d}:{number:d}:', string(`{id_column}`)))"
+    return F.expr(f"bigint(conv(left({digest}, 8), 16, 10))")

@@ -37,4 +37,6 @@ def distance(first: Vector, second: Vector, width: int, weights: Vector | None =
 
 
 def _element(vector: Vector, place: int) -> str:
-    return f"`{vector}`[{place}]" if isinstance(vector, str) else f"double('{float(vector[place])}')"
+    if isinstance(vector, str):
+        return f"`{vector}`[{place}]"
+    return f"double('{float(vector[place])}')"

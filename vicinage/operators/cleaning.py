@@ -63,6 +63,11 @@ class RecordSpec:
     def categories(self) -> list[Field]:
         return [field for field in self.fields if field.codes is not None]
 
+    @property
+    def fitted(self) -> list[Field]:
+        """The features whose scaling range comes from the data."""
+        return [field for field in self.features if field.scale is None]
+
     def in_bounds(self, column: str | None = None) -> Column:
         return strictly_between(column or self.label.name, self.floor, self.ceiling)
 
@@ -129,7 +134,7 @@ def clean_records(records: DataFrame, spec: RecordSpec) -> DataFrame:
     return filter_outliers(cast_numeric(encode_ordinal(records, spec), spec), spec)
 
 
-def judge_lines(lines: DataFrame, spec: RecordSpec, *, quoted: bool = False) -> DataFrame:
+def assess_lines(lines: DataFrame, spec: RecordSpec, *, quoted: bool = False) -> DataFrame:
     """All lines with their converted fields and an ``outcome``: KEPT, or the first objection.
 
     That is ``short``, the name of a bad number, the name of an unknown category, or ``outlier``.
@@ -146,9 +151,9 @@ def sort_out_lines(
     lines: DataFrame, spec: RecordSpec, *, quoted: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The kept lines with their converted fields, and the others unchanged with a ``reason``."""
-    judged, kept = judge_lines(lines, spec, quoted=quoted), F.col("outcome") == KEPT
-    rejected = judged.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
-    return judged.where(kept).drop("outcome"), rejected
+    assessed, kept = assess_lines(lines, spec, quoted=quoted), F.col("outcome") == KEPT
+    rejected = assessed.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
+    return assessed.where(kept).drop("outcome"), rejected
 
 
 def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -161,4 +166,5 @@ def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         return rows
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     computed = rows.withColumn("computed", F.explode(F.array(values)))
-    return computed.withColumns({name: F.col("computed")[name] for name in columns}).drop("computed")
+    unpacked = {name: F.col("computed")[name] for name in columns}
+    return computed.withColumns(unpacked).drop("computed")

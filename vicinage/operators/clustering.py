@@ -82,7 +82,8 @@ def choose_prototypes(points: DataFrame, id_column: str, reach: float, spacing:
         nominees = materialize(nominees.select(f"nominee.{id_column}", "nominee.features"))
         rivals = NeighborIndex(nominees, id_column).within(nominees, spacing)
         elected = NeighborIndex(materialize(rivals.where(f"lowest_id = {id_column}")), id_column)
-        found = materialize(elected.nearest(waiting, 1, lists=IDS_AND_DISTANCES, summary=assignment))
+        found = elected.nearest(waiting, 1, lists=IDS_AND_DISTANCES, summary=assignment)
+        found = materialize(found)
         assigned.append(found.where(F.col("distance") <= reach))
         waiting = found.where(F.col("distance") > reach).select(points.columns)
     return reduce(DataFrame.unionByName, assigned)

@@ -15,8 +15,8 @@ from vicinage.functions.numbers import SEED, draw
 from vicinage.operators.knn import AVERAGES
 from vicinage.operators.metrics import classification_report, error_columns
 from vicinage.operators.neighbors import NeighborIndex, bit_unset, different, same
-from vicinage.operators.splitting import Holdout, draw_holdouts
-from vicinage.sources.small import small_table
+from vicinage.operators.splitting import Splits
+from vicinage.sources.small import collect_small, small_table
 
 METHODS = {**AVERAGES, "vote": vote}
 
@@ -81,7 +81,7 @@ class Experiment:
         return self._beside_settings(errors, settings)
 
     def classification_report(self, settings: Sequence[Setting]) -> DataFrame:
-        """Per ``setting``: ``name, run, k, method, n_train, n_test`` and the classification scores."""
+        """Like ``regression_errors``, with the classification scores in place of the errors."""
         scores = classification_report(self.predictions(settings), ["setting"])
         return self._beside_settings(scores.withColumnRenamed("n_pairs", "n_test"), settings)
 
@@ -107,50 +107,23 @@ class Experiment:
         return grid.join(F.broadcast(scores), "setting", "left").fillna({"n_test": 0})
 
 
-@dataclass(frozen=True)
-class Splits:
-    """Holdouts of labelled points, one per run, that share a single copy of the table."""
-
-    flagged: DataFrame
-    tests: DataFrame
-    id_column: str
-    label: str
-    runs: range
-
-    @classmethod
-    def draw(
-        cls,
-        points: DataFrame,
-        id_column: str,
-        label: str,
-        holdout: Holdout = Holdout(),
-        runs: range = range(1),
-    ) -> Splits:
-        """Tests are the held-out points that equal no training point in label and features."""
-        points = points.select(id_column, label, "features")
-        flagged, held = draw_holdouts(points, id_column, [label, "features"], holdout, runs)
-        tests = _by_run(held, runs).where(F.getbit("tested", "run_bit") == 1)
-        tests = tests.select(id_column, F.col(label).alias("expected"), "features", "run", "run_bit")
-        return cls(flagged, tests, id_column, label, runs)
-
-    def training(self) -> DataFrame:
-        """Every point once for each ``run`` in which it trains."""
-        rows = _by_run(self.flagged, self.runs).where(F.getbit("held_out", "run_bit") == 0)
-        return rows.drop("held_out", "run_bit")
-
-    def experiment(self) -> Experiment:
-        if len(self.runs) == 1:
-            index = NeighborIndex(self.flagged.where("held_out = 0"), self.id_column, self.label)
-            return Experiment(index, self.tests, {self.runs[0]: index.size})
-        rule = bit_unset("held_out", "run_bit")
-        index = NeighborIndex(self.flagged, self.id_column, self.label, rules=[rule])
-        return Experiment(index, self.tests, _count_by_run(self.training()))
+def on_holdouts(splits: Splits, label: str) -> Experiment:
+    """An experiment that predicts ``label`` for the tests of each run from that run's training."""
+    tests = splits.tests().withColumnRenamed(label, "expected")
+    if len(splits.runs) == 1:
+        points, size, rules = splits.training(), splits.n_train[splits.runs[0]], []
+    else:
+        points, size, rules = splits.flagged, splits.size, [bit_unset("held_out", "run_bit")]
+    index = NeighborIndex(points, splits.id_column, label, rules=rules, size=size)
+    return Experiment(index, tests, splits.n_train)
 
 
 def side_by_side(training: DataFrame, tests: DataFrame, id_column: str, label: str) -> Experiment:
     """An experiment whose runs bring training points of their own, marked by ``run``."""
-    index = NeighborIndex(training, id_column, label, rules=[same("run")])
-    return Experiment(index, tests, _count_by_run(training))
+    n_train = dict(collect_small(training.groupBy("run").count()))
+    size = sum(n_train.values())
+    index = NeighborIndex(training, id_column, label, rules=[same("run")], size=size)
+    return Experiment(index, tests, n_train)
 
 
 def cross_validation(
@@ -170,11 +143,3 @@ def cross_validation(
     )
     index = NeighborIndex(folded, id_column, label, rules=[different("fold")])
     return Experiment(index, tests, {0: index.size})
-
-
-def _by_run(rows: DataFrame, runs: range) -> DataFrame:
-    return rows.select("*", F.posexplode(F.lit(list(runs))).alias("run_bit", "run"))
-
-
-def _count_by_run(training: DataFrame) -> dict[int, int]:
-    return dict(training.groupBy("run").count().collect())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vicinage.functions.vectors import elements
 from vicinage.sources.small import collect_small, small_table
+from vicinage.sources.stored import store
 
 INTERCEPT = "1D"
 MODEL_SCHEMA = "position int, term string, coefficient double"
@@ -36,7 +37,7 @@ class LogLinearModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = zip(range(len(self.terms)), self.terms, self.coefficients)
-        small_table(spark, rows, MODEL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        store(small_table(spark, rows, MODEL_SCHEMA).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogLinearModel:
@@ -74,7 +75,11 @@ def fit_curved(points: DataFrame, label: str, width: int, reweightings: int = 2)
 
 
 def fit_terms(
-    points: DataFrame, label: str, terms: Sequence[str], penalty: float, weight: Column | None = None
+    points: DataFrame,
+    label: str,
+    terms: Sequence[str],
+    penalty: float,
+    weight: Column | None = None,
 ) -> LogLinearModel:
     """Minimise the mean squared error of ln(label) plus ``penalty`` times the squared coefficients.
 

@@ -44,7 +44,8 @@ class Block:
             best[rows], settled[rows] = self.grid.search(probes.take(rows), length, exact_share)
         if len(rows := np.flatnonzero(~settled)):
             rest = probes.take(rows)
-            rest = rest._replace(bound=np.minimum(rest.bound, best[rows, rest.k.clip(0, length) - 1]))
+            last_met = best[rows, np.minimum(rest.k, length) - 1]
+            rest = rest._replace(bound=np.minimum(rest.bound, last_met))
             best[rows] = screened_search(self.points, self.rules, rest, length)
 
         found = (best <= probes.bound[:, None]) & (np.arange(length) < probes.k[:, None])

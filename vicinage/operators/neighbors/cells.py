@@ -23,18 +23,27 @@ from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import NEIGHBOR_BYTES, Question
 from vicinage.operators.neighbors.regions import NOWHERE, Regions
 from vicinage.operators.neighbors.rules import Rule
-from vicinage.sources.folders import materialize
+from vicinage.sources.folders import materialize, output_folder
+from vicinage.sources.stored import store
 
 SAMPLED_PER_CELL = 48
 VISITS_AT_ONCE = 1 << 17
 MAX_PARTITIONS_PER_TASK = 16
+# Up to this many visited cells are named in a filter, which lets a stored table skip the others.
+MAX_LISTED_CELLS = 4096
 
 
 class Cells:
     """The points of an index with their cells, and the broadcast outline of those cells."""
 
     def __init__(
-        self, points: DataFrame, size: int, width: int, rules: Sequence[Rule], limits: Limits
+        self,
+        points: DataFrame,
+        size: int,
+        width: int,
+        rules: Sequence[Rule],
+        limits: Limits,
+        clustered: bool,
     ):
         self.rules, self.limits = rules, limits
         self.point_bytes = point_bytes(width, rules)
@@ -45,7 +54,13 @@ class Cells:
         sample = points.sample(min(wanted, affordable, size) / size, seed=0).toArrow()
         capacity = min(SAMPLED_PER_CELL, limits.cell_points)
         outline = Regions(Points.from_arrow(sample), rules, capacity)
-        self.points = materialize(_with_cells(points, outline))
+        placed = _with_cells(points, outline)
+        if clustered:
+            files = max(math.ceil(size * self.point_bytes / limits.task_bytes), limits.tasks)
+            placed = placed.repartition(files, "cell").sortWithinPartitions("cell")
+            self.points = store(placed, output_folder(spark, None, "cells"))
+        else:
+            self.points = materialize(placed)
 
         # Every cell holds a sampled point, so row i of this table describes cell i.
         contents = (
@@ -72,9 +87,14 @@ class Cells:
         """
         routed = materialize(self._route(probes, reach))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
-        tiles, partitions = self._plan_tiles(visits)
+        plan = self._plan_tiles(visits)
+        n_tiles = np.dot(plan["shards"].to_numpy(), plan["salts"].to_numpy())
+        partitions = int(np.clip(n_tiles, 1, MAX_PARTITIONS_PER_TASK * self.limits.tasks))
+        points, tiles = self.points, F.broadcast(probes.sparkSession.createDataFrame(plan))
+        if len(plan) <= MAX_LISTED_CELLS:
+            points = points.where(F.col("cell").isin(plan["cell"].to_pylist()))
         visitors = _tiled(visits.join(tiles, "cell"), "salt", "probe_hash", "shard", partitions)
-        residents = _tiled(self.points.join(tiles, "cell"), "shard", "id", "salt", partitions)
+        residents = _tiled(points.join(tiles, "cell"), "shard", "id", "salt", partitions)
         asked, rules = visits.drop("cell"), self.rules
         names = asked.columns
 
@@ -89,8 +109,8 @@ class Cells:
 
         return visitors.cogroup(residents).applyInArrow(answer, question.schema_after(asked))
 
-    def _plan_tiles(self, visits: DataFrame) -> tuple[DataFrame, int]:
-        """The tiles of every visited cell, to broadcast, and the number of tasks to run them in.
+    def _plan_tiles(self, visits: DataFrame) -> pa.Table:
+        """The ``shards``, ``salts`` and ``first_tile`` of every visited cell, busiest first.
 
         That is one row per cell at most, and the sample limit bounds the number of cells.
         """
@@ -100,9 +120,7 @@ class Cells:
         salts = _parts(loads, min(self.limits.task_bytes, loads.sum() / self.limits.tasks))
         counts = salts * self.shards[cells]
         tiles = {"cell": cells, "shards": self.shards[cells], "salts": salts}
-        tiles = pa.table({**tiles, "first_tile": counts.cumsum() - counts})
-        partitions = np.clip(counts.sum(), 1, MAX_PARTITIONS_PER_TASK * self.limits.tasks)
-        return F.broadcast(visits.sparkSession.createDataFrame(tiles)), int(partitions)
+        return pa.table({**tiles, "first_tile": counts.cumsum() - counts})
 
     def _route(self, probes: DataFrame, reach: int) -> DataFrame:
         outline, at_once = self.outline, VISITS_AT_ONCE // reach

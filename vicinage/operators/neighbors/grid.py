@@ -85,7 +85,8 @@ class Grid:
             close = self._keys(some.take(border), region[:, None]) <= some.bound[border, None]
             for add, neutral, by_point, by_node, total in tables:
                 add.at(total, rows[inside], by_node[nodes[inside]])
-                add.at(total, rows[border], add.reduce(np.where(close, by_point[region], neutral), 1))
+                of_close_points = np.where(close, by_point[region], neutral)
+                add.at(total, rows[border], add.reduce(of_close_points, axis=1))
             opened = touched & ~inside & (regions.extent[nodes] > 1)
             below = [rows[opened].repeat(FAN_OUT), regions.branches[nodes[opened]].ravel()]
             waiting.extend(chunks(np.column_stack(below), CACHED // 8))

@@ -54,6 +54,8 @@ class NeighborIndex:
 
     ``id_column`` holds unique whole numbers, and ``features`` equally long lists of finite numbers
     in points and queries alike. ``label`` is a number to hand back with each neighbour.
+    ``size`` saves counting the points again. ``serving`` prepares a large table for many small
+    searches: it is stored once in order of cell, and a search reads only the cells that it visits.
     """
 
     def __init__(
@@ -64,8 +66,10 @@ class NeighborIndex:
         *,
         features: str = "features",
         rules: Sequence[Rule] = (),
+        size: int | None = None,
+        serving: bool = False,
     ):
-        self.features, self.rules = features, tuple(rules)
+        self.features, self.rules, self.serving = features, tuple(rules), serving
         self.limits = Limits.of(points.sparkSession)
         tags = [rule.tag for rule in rules]
         self.points = points.where(_all_present(tags)).select(
@@ -74,7 +78,10 @@ class NeighborIndex:
             F.col(features).cast("array<double>").alias("features"),
             F.array(*tags).cast("array<bigint>").alias("tags"),
         )
-        size, width = self.points.agg(F.count("*"), F.max(F.size("features"))).first()
+        if size is None:
+            size, width = self.points.agg(F.count("*"), F.max(F.size("features"))).first()
+        else:
+            width = size and self.points.select(F.size("features")).first()[0]
         self.size: int = size
         self.width: int = width or 0
 
@@ -110,13 +117,12 @@ class NeighborIndex:
         question = nearest_question(["distances", "neighbor_ids", *lists], exact_share)
         probes = DistinctProbes(asking)
         answer_bytes = probes.count * self._point_bytes + probes.total_k * NEIGHBOR_BYTES
-        if answer_bytes <= self.limits.broadcast_bytes:
-            found = self._nearest_by_scan(probes.rows, question, probes.max_k)
-            answered = probes.hand_back(found.select(*PROBE_KEY, *results), small=True)
+        few = answer_bytes <= self.limits.broadcast_bytes
+        if few and not self.serving:
+            answers = self._nearest_by_scan(probes, question).select(*PROBE_KEY, *results)
         else:
-            found = self._nearest_by_cells(probes.rows, question, probes.max_k, exact_share, results)
-            answered = probes.hand_back(found)
-        return answered.select(*queries.columns, *outputs)
+            answers = self._nearest_by_cells(probes, question, exact_share, results)
+        return probes.hand_back(answers, small=few).select(*queries.columns, *outputs)
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """Every query with totals over all points at a distance of ``radius`` or less.
@@ -148,7 +154,7 @@ class NeighborIndex:
 
     @cached_property
     def _cells(self) -> Cells:
-        return Cells(self.points, self.size, self.width, self.rules, self.limits)
+        return Cells(self.points, self.size, self.width, self.rules, self.limits, self.serving)
 
     def _with_probes(
         self,
@@ -189,20 +195,19 @@ class NeighborIndex:
         # Searching costs far more than reading, so the size of the input says little about it.
         return ask_broadcast_points(asking.repartition(self.limits.tasks), self._block, question)
 
-    def _nearest_by_scan(self, probes: DataFrame, question: Question, max_k: int) -> DataFrame:
+    def _nearest_by_scan(self, probes: DistinctProbes, question: Question) -> DataFrame:
         block_points, points = max(self.limits.task_bytes // self._point_bytes, 1), self.points
         if self.size < block_points * self.limits.tasks:
             # So few points may lie in fewer files or row groups than there are cores.
             points = points.repartition(self.limits.tasks, "id")
-        parts = ask_with_broadcast_probes(probes, points, self.rules, question, block_points)
+        parts = ask_with_broadcast_probes(probes.rows, points, self.rules, question, block_points)
         blocks = self.size // min(block_points, self.limits.cell_points) + self.limits.tasks
-        return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=max_k, max_parts=blocks)
+        return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=probes.max_k, max_parts=blocks)
 
     def _nearest_by_cells(
         self,
-        pending: DataFrame,
+        probes: DistinctProbes,
         question: Question,
-        max_k: int,
         exact_share: float,
         results: Sequence[Column],
     ) -> DataFrame:
@@ -212,12 +217,12 @@ class NeighborIndex:
         proven = full & (_key_at(F.ceil(exact_share * k)) < F.col("horizon"))
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
         next_bound = F.when(~settled, F.least("bound", F.when(full, _key_at(k))))
-        answers = []
+        answers, pending = [], probes.rows
         for reach in (*(reach for reach in REACHES if reach < cells.count), cells.count):
             found = cells.ask(pending, question, reach)
             if (parts := reach * int(cells.shards.max())) > 1:
                 keys = [*PROBE_KEY, "bound", "horizon"]
-                found = merge_lists(found, keys, k, max_k=max_k, max_parts=parts)
+                found = merge_lists(found, keys, k, max_k=probes.max_k, max_parts=parts)
             found = materialize(found.select(*PROBE_KEY, next_bound.alias("bound"), *results))
             answers.append(found.where(F.isnull("bound")).drop("bound"))
             pending = found.where(F.isnotnull("bound")).select(*PROBE_KEY, "bound")

@@ -114,7 +114,7 @@ class Regions:
         return probes.sum_of_squares(positions())
 
     def _branches(self) -> np.ndarray:
-        """FAN_OUT descendants that cover each node, found by opening the largest again and again."""
+        """FAN_OUT descendants that cover each node, found by always opening the largest."""
         rows, branches = np.arange(len(self.halves)), self.halves.copy()
         while branches.shape[1] < FAN_OUT:
             largest = self.extent[branches].argmax(axis=1)

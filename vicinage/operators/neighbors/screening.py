@@ -20,7 +20,7 @@ EPSILON, TINY = np.finfo(float).eps, np.finfo(float).tiny
 def screened_search(
     points: Points, rules: Sequence[Rule], probes: Probes, length: int
 ) -> np.ndarray:
-    """A row of the ``length`` lowest keys for each probe, exact in its first k. Ids are positions."""
+    """A row of ``length`` keys for each probe, whose first k are the lowest. Ids are positions."""
     probes = probes._replace(k=np.minimum(probes.k, length), bound=probes.bound.copy())
     best = np.full((len(probes.k), length), NO_KEY)
     passed, count, enough = [], 0, probes.k.sum()

@@ -57,12 +57,13 @@ def repair_records(
 
 
 def _rejoin(marked: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The lines that are not intact, each open one extended up to the line that closes its quote."""
+    """The lines that are not intact, each open one extended to the line that closes its quote."""
     text, is_loose = F.col("line_text"), F.col("kind") == "loose"
     closes = is_loose & text.rlike(LEAVES_QUOTES)
     suspects = materialize(marked.where("kind != 'intact'"))
     # A line that starts or closes a record decides the fate of the loose lines after it.
-    borders = marked.where(~is_loose | closes).selectExpr("file_name", "line_id + 1 line_id", "kind")
+    next_line = (F.col("line_id") + 1).alias("line_id")
+    borders = marked.where(~is_loose | closes).select("file_name", next_line, "kind")
     continuing = materialize(
         as_of_join(suspects.where(is_loose), borders, ["file_name"], "line_id", LINES_PER_STRETCH)
         .where("latest.kind = 'open'")
@@ -94,7 +95,8 @@ def _mend(broken: DataFrame, intact: DataFrame, spec: RecordSpec, n_fields: int)
     )
     has_all = F.size("fields") > max(field.position for field in spec.fields)
     # Quoted text after the fields that matter is worth keeping even if its end is missing.
-    if_quoted = F.when(has_all, quoted_fields(F.concat(text, F.lit('"')))).otherwise(F.col("fields"))
+    closed = quoted_fields(F.concat(text, F.lit('"')))
+    if_quoted = F.when(has_all, closed).otherwise(F.col("fields"))
     if_plain = F.array_append(F.slice("fields", 1, F.size("fields") - 1), _trusted_last_field(spec))
     fields = F.when(F.col("kind") == "open", if_quoted).otherwise(F.array_compact(if_plain))
     padding = F.array_repeat(F.lit(""), n_fields - F.size("fields"))

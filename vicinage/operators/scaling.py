@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from vicinage.operators.cleaning import RecordSpec
+from vicinage.operators.cleaning import Field, RecordSpec
 
 Ranges = Mapping[str, tuple[float | None, float | None]]
 
@@ -40,13 +40,20 @@ def as_ranges(fitted: Iterable[Row]) -> Ranges:
 
 
 def minmax_scale(records: DataFrame, spec: RecordSpec, ranges: Ranges) -> DataFrame:
-    """Add ``features``: each as (x - low) / (high - low) over its declared or its fitted range.
+    """Add ``features``, the vector of ``scaled_features``."""
+    return records.withColumn("features", scaled_features(spec, ranges))
+
+
+def scaled_features(spec: RecordSpec, ranges: Ranges) -> Column:
+    """Each feature as (x - low) / (high - low), over its declared or else its fitted range.
 
     Values beyond a range are not clamped, and a range without width scales everything to 0.
     """
-    scaled = []
-    for field in spec.features:
+
+    def scaled(field: Field) -> Column:
         low, high = field.scale or ranges[field.name]
-        value = F.col(field.name).cast("double")
-        scaled.append(F.when(value.isNotNull(), 0.0) if low == high else (value - low) / (high - low))
-    return records.withColumn("features", F.array(*scaled))
+        if low == high:
+            return F.when(F.isnotnull(field.name), 0.0)
+        return (F.col(field.name) - float(low)) / (high - low)
+
+    return F.array(*map(scaled, spec.features))

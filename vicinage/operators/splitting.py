@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.numbers import DRAW_RANGE, SEED, draw
@@ -14,7 +14,7 @@ from vicinage.sources.folders import materialize
 
 # One bit of a 64-bit number stands for each run.
 MAX_RUNS = 63
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 65_000
 
 
 @dataclass(frozen=True)
@@ -32,42 +32,80 @@ class Holdout:
         if not 0 < self.fraction < 1 or (self.test_rows is not None and self.test_rows < 1):
             raise ValueError("a holdout needs at least one row and a fraction between 0 and 1")
 
-    def chance(self, size: int) -> float:
-        """The probability that a row of ``size`` rows is held out."""
-        return min(self.test_rows / size, self.fraction) if self.test_rows and size else self.fraction
+    def takes(self, id_column: str, run: int, size: int) -> Column:
+        """Whether a row, one of ``size``, is held out in the given run."""
+        chance = self.fraction
+        if self.test_rows and size:
+            chance = min(self.test_rows / size, chance)
+        return draw(id_column, run, self.seed) < chance * DRAW_RANGE
 
 
-def draw_holdouts(
-    rows: DataFrame, id_column: str, on: Sequence[str], holdout: Holdout, runs: range
-) -> tuple[DataFrame, DataFrame]:
-    """Draw one holdout per run without copying the table; bit i stands for ``runs[i]``.
+class Splits:
+    """One holdout of a table for each run, without a copy of the table for each.
 
-    Returns all rows with the bits ``held_out``, and the rows that are ever held out with the bits
-    ``tested`` too. A row is tested if every row equal to it in ``on`` is held out as well: a twin
-    among the training rows would give the answer away.
+    ``flagged`` has all rows, and bit i of their ``held_out`` stands for ``runs[i]``. A held-out
+    row is tested only if every row equal to it in ``on`` is held out too, since a twin among the
+    training rows would give the answer away. ``size`` saves counting the rows again.
     """
-    if not 1 <= len(runs) <= MAX_RUNS:
-        raise ValueError(f"between 1 and {MAX_RUNS} holdouts can be drawn at once")
-    size = rows.count()
-    chance = holdout.chance(size)
-    bits = (
-        F.when(draw(id_column, run, holdout.seed) < chance * DRAW_RANGE, 1 << bit).otherwise(0)
-        for bit, run in enumerate(runs)
-    )
-    flagged = materialize(rows.withColumn("held_out", sum(bits, F.lit(0).cast("bigint"))))
-    held = flagged.where("held_out != 0")
-    few = chance * size * len(runs) <= MAX_BROADCAST_ROWS
-    hinted = F.broadcast if few else lambda side: side
-    twins = join_by_value(flagged, hinted(held.select(*on)), on, "left_semi") if few else flagged
-    tested = twins.groupBy(*on).agg(F.bit_and("held_out").alias("tested"))
-    return flagged, join_by_value(held, hinted(tested), on)
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        id_column: str,
+        on: Sequence[str],
+        holdout: Holdout = Holdout(),
+        runs: range = range(1),
+        size: int | None = None,
+    ):
+        if not 1 <= len(runs) <= MAX_RUNS:
+            raise ValueError(f"between 1 and {MAX_RUNS} holdouts can be drawn at once")
+        self.id_column, self.on, self.runs = id_column, list(on), runs
+        self.size = rows.count() if size is None else size
+        bits = (
+            F.shiftleft(holdout.takes(id_column, run, self.size).cast("bigint"), bit)
+            for bit, run in enumerate(runs)
+        )
+        flagged = rows.withColumn("held_out", sum(bits))
+        # One hash per row is cheaper to repeat than to store; many are not.
+        self.flagged = materialize(flagged) if len(runs) > 1 else flagged
+        self._held = materialize(self.flagged.where("held_out != 0"))
+        by_run = (f"count_if(getbit(held_out, {bit}) = 1)" for bit in range(len(runs)))
+        self._n_held, *counts = self._held.selectExpr("count(*)", *by_run).first()
+        self.n_train = {run: self.size - count for run, count in zip(runs, counts)}
+
+    def training(self) -> DataFrame:
+        """Every row once for each ``run`` in which it trains."""
+        rows = self._by_run(self.flagged).where("getbit(held_out, run_bit) = 0")
+        return rows.drop("held_out", "run_bit")
+
+    def tests(self) -> DataFrame:
+        """Every row once for each ``run`` in which it is tested, with that run's ``run_bit``."""
+        rows = self._by_run(self._screened_for_twins()).where("getbit(tested, run_bit) = 1")
+        return materialize(rows.drop("held_out", "tested"))
+
+    def roles(self) -> DataFrame:
+        """Every row with its ``split_role`` in the first run: train, test, or dropped as a twin."""
+        role = F.expr("if(getbit(tested, 0) = 1, 'test', 'dropped')")
+        held = self._screened_for_twins().where("getbit(held_out, 0) = 1")
+        held = materialize(held.withColumn("split_role", role).drop("tested"))
+        training = self.flagged.where("getbit(held_out, 0) = 0")
+        return training.withColumn("split_role", F.lit("train")).unionByName(held).drop("held_out")
+
+    def _screened_for_twins(self) -> DataFrame:
+        """The held-out rows with the bits ``tested``. If they are few, the rest is not shuffled."""
+        few, twins = self._n_held <= MAX_BROADCAST_ROWS, self.flagged
+        if few:
+            values = F.broadcast(self._held.select(self.on))
+            twins = join_by_value(twins, values, self.on, "left_semi")
+        tested = twins.groupBy(self.on).agg(F.bit_and("held_out").alias("tested"))
+        return join_by_value(self._held, F.broadcast(tested) if few else tested, self.on)
+
+    def _by_run(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode(F.lit(list(self.runs))).alias("run_bit", "run"))
 
 
 def holdout_split(
     rows: DataFrame, id_column: str, on: Sequence[str], holdout: Holdout = Holdout(), run: int = 0
 ) -> DataFrame:
     """Add ``split_role``: ``train``, ``test``, or ``dropped`` for a twin of a training row."""
-    flagged, held = draw_holdouts(rows, id_column, on, holdout, range(run, run + 1))
-    role = F.when(F.col("tested") == 1, "test").otherwise("dropped")
-    training = flagged.where("held_out = 0").select(*rows.columns, F.lit("train").alias("split_role"))
-    return training.union(materialize(held.select(*rows.columns, role)))
+    return Splits(rows, id_column, on, holdout, range(run, run + 1)).roles()

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
 
 from vicinage.operators.experiments import Experiment
-from vicinage.sources.folders import materialize
 
 
 def select_features(experiment: Experiment, k: int) -> list[tuple[int, float, float]]:
@@ -15,7 +13,6 @@ def select_features(experiment: Experiment, k: int) -> list[tuple[int, float, fl
 
     Returns the feature's position, the mae and the mape for each one added.
     """
-    experiment = replace(experiment, tests=materialize(experiment.tests))
     features = range(experiment.index.width)
     added, error_to_beat = [], math.inf
     while unused := [feature for feature in features if feature not in {f for f, *_ in added}]:
@@ -39,7 +36,6 @@ def learn_weights(
     Returns weights that add up to 1, their mae, and the mae with all weights 1. Each step also
     tries the helpful moves of the step before all at once, which saves most of the steps.
     """
-    experiment = replace(experiment, tests=materialize(experiment.tests))
     plain = (1.0,) * width
     errors: dict[tuple[float, ...], float] = {}
 

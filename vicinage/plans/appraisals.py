@@ -42,7 +42,7 @@ def regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count by appraiser and price band how often it was expected, predicted and predicted right."""
+    """Count how often each appraiser's price bands were expected, predicted and predicted right."""
     counts = metrics.class_counts(_band_pairs(spark, data_dir), ["appraiser"])
     return counts.withColumnRenamed("class", "band")
 
@@ -55,12 +55,14 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the recall of each appraiser's price bands, in both definitions."""
-    return classification_report(spark, data_dir)["appraiser", "macro_recall", "compat_recall"]
+    report = classification_report(spark, data_dir)
+    return report.select("appraiser", "macro_recall", "compat_recall")
 
 
 def precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the precision of each appraiser's price bands, in both definitions."""
-    return classification_report(spark, data_dir)["appraiser", "micro_precision", "compat_precision"]
+    report = classification_report(spark, data_dir)
+    return report.select("appraiser", "micro_precision", "compat_precision")
 
 
 def score_quotes_on_deals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from vicinage.plans.inputs_sql import ERRORS, QUOTES, band, class_scores, plausible
 
-_BY_APPRAISER = f"(SELECT appraiser, count(*) AS n_quotes, {ERRORS} FROM scorable GROUP BY appraiser)"
+_BY_APPRAISER = f"(SELECT appraiser, count(*) AS n_quotes, {ERRORS} FROM scorable GROUP BY 1)"
 
 MEAN_ABS_ERROR = f"WITH {QUOTES} SELECT appraiser, mae FROM {_BY_APPRAISER}"
 

@@ -32,7 +32,9 @@ def knn_graph(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     return knn.knn_graph(sales(spark, data_dir), "point_id", k)
 
 
-def isolated_points(spark: SparkSession, data_dir: str, *, k: int = 10, top: int = 100) -> DataFrame:
+def isolated_points(
+    spark: SparkSession, data_dir: str, *, k: int = 10, top: int = 100
+) -> DataFrame:
     """Find the ``top`` sales farthest from their k-th neighbour: typing errors, or rarities."""
     points = sales(spark, data_dir).select("point_id", "price", "features")
     order = F.desc("isolation_distance"), F.asc("point_id")
@@ -93,6 +95,6 @@ def condense_points(
     )
     prototypes = assigned.where("point_id = prototype_id").select("prototype_id", "features")
     folder = output_folder(spark, output, "prototypes")
-    prices = store(prototypes.join(totals, "prototype_id"), folder)["prototype_id", "prototype_price"]
+    prices = store(prototypes.join(totals, "prototype_id"), folder).drop("features", "n_points")
     priced = join_by_value(assigned, prices, ["prototype_id"])
     return priced.select("point_id", "prototype_id", "distance", "prototype_price")

@@ -94,7 +94,7 @@ def radius_neighbors(spark: SparkSession, data_dir: str, *, radius: float = 1 /
 
 
 def neighbor_influence(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
-    """Add up the weight each sale has in all predictions, so that weighty prices get checked first."""
+    """Add up each sale's weight in all predictions, so that weighty prices get checked first."""
     index = sales_index(spark, data_dir)
     k = max(min(k, index.size), 1)
     weight = F.sum(k + 1 - F.col("neighbor_rank")) / (k * (k + 1) / 2)

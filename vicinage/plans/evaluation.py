@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.functions.numbers import SEED
-from vicinage.operators.cleaning import KEPT
-from vicinage.operators.experiments import Experiment, Setting, Splits, side_by_side
+from vicinage.operators.cleaning import KEPT, names
+from vicinage.operators.experiments import Setting, on_holdouts, side_by_side
 from vicinage.operators.knn import default_k, knn_regress
 from vicinage.operators.metrics import CLASSIFICATION_SCORES, error_columns
-from vicinage.operators.scaling import minmax_scale
-from vicinage.operators.splitting import MAX_RUNS, Holdout, holdout_split
+from vicinage.operators.scaling import scaled_features
+from vicinage.operators.splitting import MAX_RUNS, Holdout, Splits
 from vicinage.operators.statistics import correlation_weights, exact_quantiles
 from vicinage.plans.inputs import Crawl
 from vicinage.sources.folders import materialize, output_folder
-from vicinage.sources.reports import write_results_csv
+from vicinage.sources.reports import check_header, write_results_csv
 from vicinage.sources.small import collect_small
 from vicinage.sources.stored import VersionedTable, store
 from vicinage.vehicles import PRICE_BANDS, PRICE_K, VEHICLE, VOTE_K, WIDTH
@@ -90,9 +90,8 @@ def evaluate_classification(
 ) -> DataFrame:
     """Report recall, precision and F1 of a vote of k similar listings on a listing's price band."""
     crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
-    holdout = Holdout(test_rows, fraction, seed)
-    experiment = Splits.draw(crawl.points(bands=bands), "line_id", "band", holdout).experiment()
-    report = experiment.classification_report([Setting(k, "vote")])
+    splits = crawl.splits(Holdout(test_rows, fraction, seed), label="band", bands=bands)
+    report = on_holdouts(splits, "band").classification_report([Setting(k, "vote")])
     return report.select("n_train", "n_test", *CLASSIFICATION_SCORES)
 
 
@@ -107,6 +106,7 @@ def sweep_k(
     resample: bool = True,
     test_rows: int | None = 1000,
     compat: bool = False,
+    header: tuple[str, ...] = K_HEADER,
     output: str | None = None,
 ) -> DataFrame:
     """Measure the price error for a range of k and write it as a CSV report, a row per trial.
@@ -114,10 +114,11 @@ def sweep_k(
     With ``resample`` every row draws a holdout of its own. Without, all k of a trial share one,
     which keeps sampling noise out of the comparison and needs one search per trial.
     """
+    check_header(header, len(K_HEADER))
     rows = list(product(range(first_k, last_k + 1, step), range(trials)))
     settings = [Setting(k, run=row if resample else trial) for row, (k, trial) in enumerate(rows)]
     errors = _score_runs(Crawl(spark, source, compat=compat), Holdout(test_rows), settings)
-    _write_report(errors, "k", ["k", "run"], K_HEADER, output_folder(spark, output, "sweep_k"))
+    _write_report(errors, "k", ["k", "run"], header, output_folder(spark, output, "sweep_k"))
     return errors.select("k", "n_train", "n_test", "mae", "mape")
 
 
@@ -130,6 +131,7 @@ def compare_weightings(
     signed: bool = True,
     test_rows: int | None = 1000,
     compat: bool = False,
+    header: tuple[str, ...] = WEIGHTING_HEADER,
     output: str | None = None,
 ) -> DataFrame:
     """Compare four ways to weigh neighbours and features, and write the errors as a CSV report.
@@ -137,19 +139,20 @@ def compare_weightings(
     k is the root of a run's number of training lines, and correlations come from those lines only.
     They keep their sign unless ``signed`` is off. ``resample`` is as in ``sweep_k``.
     """
+    check_header(header, len(WEIGHTING_HEADER))
     settings = [
         Setting(1, SCHEMES[scheme][0], run=row if resample else trial, name=scheme)
         for row, (trial, scheme) in enumerate(product(range(trials), SCHEMES))
     ]
 
-    def fit(splits: Splits, experiment: Experiment, drafts: list[Setting]) -> list[Setting]:
+    def fit(splits: Splits, drafts: list[Setting]) -> list[Setting]:
         weighted_runs = [draft.run for draft in drafts if SCHEMES[draft.name][1]]
         training = splits.training().where(F.col("run").isin(weighted_runs))
         fitted = correlation_weights(training, "price", WIDTH, signed=signed, by=["run"])
         weights = dict(fitted.collect())
         return [
             draft._replace(
-                k=default_k(experiment.n_train.get(draft.run, 0)),
+                k=default_k(splits.n_train[draft.run]),
                 weights=weights.get(draft.run) if SCHEMES[draft.name][1] else None,
             )
             for draft in drafts
@@ -157,7 +160,7 @@ def compare_weightings(
 
     errors = _score_runs(Crawl(spark, source, compat=compat), Holdout(test_rows), settings, fit)
     folder = output_folder(spark, output, "compare_weightings")
-    _write_report(errors, "name", ["run", "setting"], WEIGHTING_HEADER, folder)
+    _write_report(errors, "name", ["run", "setting"], header, folder)
     trial = F.floor(F.col("run") / (len(SCHEMES) if resample else 1)).cast("int").alias("trial")
     scheme = F.col("name").alias("scheme")
     return errors.select(trial, scheme, "k", "n_train", "n_test", "mae", "mape")
@@ -181,10 +184,10 @@ def resume_sweep(
     ks = range(first_k, last_k + 1)
     stored = set(collect_small(table.read().select("trial", "k")))
     missing = [trial for trial in range(trials) if any((trial, k) not in stored for k in ks)]
-    points = Crawl(spark, source).points() if missing else None
+    crawl = Crawl(spark, source) if missing else None
     for trial in missing[:stop_after]:
-        splits = Splits.draw(points, "line_id", "price", runs=range(trial, trial + 1))
-        errors = splits.experiment().regression_errors([Setting(k, run=trial) for k in ks])
+        experiment = on_holdouts(crawl.splits(runs=range(trial, trial + 1)), "price")
+        errors = experiment.regression_errors([Setting(k, run=trial) for k in ks])
         table.add(errors.selectExpr("run AS trial", "k", "n_test", "mae", "mape").coalesce(1))
     return table.read()
 
@@ -203,23 +206,20 @@ def compare_scalings(spark: SparkSession, source: str, *, k: int = PRICE_K) -> D
     first and last percentile of the kept lines.
     """
     crawl = Crawl(spark, source)
-    fitted = [field.name for field in crawl.spec.features if not field.scale]
-    values = crawl.records.unpivot([], fitted, "field_name", "value")
+    values = crawl.records.unpivot([], names(crawl.spec.fitted), "field_name", "value")
     ends = {"lowest": Fraction(1, 100), "highest": Fraction(99, 100)}
     trimmed = dict(crawl.ranges[KEPT])
     for name, *limits in exact_quantiles(values, "value", ends, ["field_name"]).collect():
         trimmed[name] = limits
     scalings = {**crawl.ranges, "trimmed": trimmed}
 
-    records = minmax_scale(crawl.records, crawl.spec, scalings[KEPT])
-    split = holdout_split(records, "line_id", ["price", "features"])
-    rescaled = (
-        minmax_scale(split, crawl.spec, ranges).withColumn("run", F.lit(run))
-        for run, ranges in enumerate(scalings.values())
-    )
-    points = reduce(DataFrame.unionByName, rescaled)
-    tests = points.where("split_role = 'test'").selectExpr("run", "price AS expected", "features")
-    experiment = side_by_side(points.where("split_role = 'train'"), tests, "line_id", "price")
+    scaled = F.array(*(scaled_features(crawl.spec, ranges) for ranges in scalings.values()))
+    each_scaling = F.posexplode(scaled).alias("run", "features")
+    records = crawl.records.withColumn("features", scaled_features(crawl.spec, scalings[KEPT]))
+    splits = Splits(records, "line_id", ["price", "features"], size=crawl.size)
+    training = splits.training().select("line_id", "price", each_scaling)
+    tests = splits.tests().select(F.col("price").alias("expected"), each_scaling)
+    experiment = side_by_side(training, tests, "line_id", "price")
     settings = [Setting(k, run=run, name=name) for run, name in enumerate(scalings)]
     errors = experiment.regression_errors(settings)
     return errors.select(F.col("name").alias("scaling"), "n_test", "mae", "mape")
@@ -229,7 +229,7 @@ def _predict_holdout(
     crawl: Crawl, holdout: Holdout, k: int, compat: bool = False
 ) -> tuple[DataFrame, int]:
     """``line_id, expected, predicted`` for the test lines, and the number of training lines."""
-    experiment = Splits.draw(crawl.points(), "line_id", "price", holdout).experiment()
+    experiment = on_holdouts(crawl.splits(holdout), "price")
     pairs = knn_regress(experiment.tests, experiment.index, k, averaging="rank", compat=compat)
     return pairs.select("line_id", "expected", "predicted"), experiment.index.size
 
@@ -238,18 +238,17 @@ def _score_runs(
     crawl: Crawl,
     holdout: Holdout,
     settings: list[Setting],
-    fit: Callable[[Splits, Experiment, list[Setting]], list[Setting]] | None = None,
+    fit: Callable[[Splits, list[Setting]], list[Setting]] | None = None,
 ) -> DataFrame:
     """The errors of all settings, as many runs to a search as fit. ``fit`` may complete them."""
     if not settings:
         raise ValueError("there is nothing to run: no k or no trials")
-    points, n_runs, scores = crawl.points(), max(setting.run for setting in settings) + 1, []
-    for first in range(0, n_runs, MAX_RUNS):
-        runs = range(n_runs)[first : first + MAX_RUNS]
-        splits = Splits.draw(points, "line_id", "price", holdout, runs)
-        experiment = splits.experiment()
-        chosen = [setting for setting in settings if setting.run in runs]
-        scores.append(experiment.regression_errors(fit(splits, experiment, chosen) if fit else chosen))
+    runs, scores = range(max(setting.run for setting in settings) + 1), []
+    for first in runs[::MAX_RUNS]:
+        splits = crawl.splits(holdout, runs[first : first + MAX_RUNS])
+        chosen = [setting for setting in settings if setting.run in splits.runs]
+        chosen = fit(splits, chosen) if fit else chosen
+        scores.append(on_holdouts(splits, "price").regression_errors(chosen))
     return materialize(reduce(DataFrame.unionByName, scores))
 
 

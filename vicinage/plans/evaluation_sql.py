@@ -15,7 +15,8 @@ from vicinage.plans.inputs_sql import (
 )
 
 _PAIRS = f"""{LINE_POINTS}, {holdouts("points")},
-pairs AS (SELECT id, label, {RANK_MEAN} AS predicted FROM {near("test", "train", 105)} GROUP BY ALL)"""
+pairs AS (
+    SELECT id, label, {RANK_MEAN} AS predicted FROM {near("test", "train", 105)} GROUP BY ALL)"""
 
 EVALUATE_REGRESSION = f"""
 WITH {_PAIRS}
@@ -82,4 +83,5 @@ known AS (FROM rescaled SEMI JOIN train USING (id)),
 found AS {near("asking", "known", 105, on="q.scaling = p.scaling", per="q.scaling, q.id")},
 pairs AS (SELECT scaling, id, label, {RANK_MEAN} AS predicted FROM found GROUP BY ALL)
 SELECT scaling, n_test, mae, mape
-FROM (FROM runs, scalings) LEFT JOIN (SELECT scaling, {ERRORS} FROM pairs GROUP BY ALL) USING (scaling)"""
+FROM (FROM runs, scalings)
+LEFT JOIN (SELECT scaling, {ERRORS} FROM pairs GROUP BY ALL) USING (scaling)"""

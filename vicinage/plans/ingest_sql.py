@@ -23,15 +23,16 @@ SELECT line_id, price, model_year, vehicle_condition AS condition_code, cylinder
 FROM kept"""
 
 _OBJECTIONS = " ".join(
-    f"WHEN {name} IS NULL THEN '{name}'" for name in ("price", "model_year", "odometer", *CATEGORIES)
+    f"WHEN {name} IS NULL THEN '{name}'"
+    for name in ("price", "model_year", "odometer", *CATEGORIES)
 )
 AUDIT_REJECTED_LINES = f"""
 WITH {LINES},
-judged AS (
+assessed AS (
     SELECT file_name, line_id, CASE WHEN n_fields < 15 THEN 'short' {_OBJECTIONS}
         WHEN {plausible("price")} THEN 'kept' ELSE 'outlier' END AS outcome
     FROM typed)
 SELECT file_name, outcome, count(*) AS n_lines,
     count(*) / sum(count(*)) OVER (PARTITION BY file_name) AS file_share,
     min(line_id) AS first_line_id
-FROM judged GROUP BY file_name, outcome"""
+FROM assessed GROUP BY file_name, outcome"""

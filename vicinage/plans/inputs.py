@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,12 @@ from vicinage.operators.cleaning import (
     RecordSpec,
     convert_fields,
     filter_outliers,
-    judge_lines,
+    assess_lines,
     names,
 )
 from vicinage.operators.neighbors import NeighborIndex
-from vicinage.operators.scaling import Ranges, as_ranges, fit_ranges, minmax_scale
+from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
+from vicinage.operators.splitting import Holdout, Splits
 from vicinage.sources.folders import materialize
 from vicinage.sources.small import as_literal
 from vicinage.sources.tables import has_table, read_table
@@ -43,8 +43,8 @@ def crawled_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def parsed_lines(lines: DataFrame, spec: RecordSpec, quoted: bool = False) -> DataFrame:
     """The converted fields of lines whose numbers parse, and ``kept`` if they are clean too."""
-    judged = judge_lines(lines, spec, quoted=quoted).dropna(subset=names(spec.numbers))
-    return judged.select("line_id", *names(spec.fields), (F.col("outcome") == KEPT).alias("kept"))
+    assessed = assess_lines(lines, spec, quoted=quoted).dropna(subset=names(spec.numbers))
+    return assessed.select("line_id", *names(spec.fields), (F.col("outcome") == KEPT).alias("kept"))
 
 
 def line_ranges(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -71,23 +71,34 @@ class Crawl:
     ):
         self.spec = replace(vehicle_spec(spark, source), floor=floor, ceiling=ceiling)
         self.scope = "parsed" if compat else KEPT
-        self.parsed = materialize(parsed_lines(crawled_lines(spark, source), self.spec, quoted))
-        self.records = self.parsed.where("kept").drop("kept")
-
-    @cached_property
-    def ranges(self) -> dict[str, Ranges]:
-        rows = line_ranges(self.parsed, self.spec).collect()
-        scopes = {row.scope for row in rows}
-        return {scope: as_ranges(row for row in rows if row.scope == scope) for scope in scopes}
-
-    def points(self, ranges: Ranges | None = None, bands: int = PRICE_BANDS) -> DataFrame:
+        parsed = materialize(parsed_lines(crawled_lines(spark, source), self.spec, quoted))
+        self.records = parsed.where("kept").drop("kept")
+        fitted = line_ranges(parsed, self.spec).collect()
+        self.size: int = next(row.n_rows for row in fitted if row.scope == KEPT)
+        self.ranges = {
+            scope: as_ranges(row for row in fitted if row.scope == scope)
+            for scope in (KEPT, "parsed")
+        }
+
+    def points(self, bands: int = PRICE_BANDS) -> DataFrame:
         """``line_id, price, band, features`` of the kept lines."""
         seen = (price for price in self.ranges[self.scope]["price"] if price is not None)
         limits = [self.spec.floor, self.spec.ceiling, *seen]
         band = equal_width_band("price", min(limits), max(limits), bands)
-        scaled = minmax_scale(self.records, self.spec, ranges or self.ranges[self.scope])
+        scaled = minmax_scale(self.records, self.spec, self.ranges[self.scope])
         return scaled.select("line_id", "price", band.alias("band"), "features")
 
+    def splits(
+        self,
+        holdout: Holdout = Holdout(),
+        runs: range = range(1),
+        label: str = "price",
+        bands: int = PRICE_BANDS,
+    ) -> Splits:
+        """Holdouts of the points, in which twins are equal in ``label`` and features."""
+        points = self.points(bands).select("line_id", label, "features")
+        return Splits(points, "line_id", [label, "features"], holdout, runs, self.size)
+
 
 def listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "listings").select("listing_id", *columns).distinct()
@@ -104,9 +115,15 @@ def sales(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFr
     return read_table(spark, data_dir, "vehicle_points", spread=spread).where(is_usable_sale())
 
 
-def sales_index(spark: SparkSession, data_dir: str) -> NeighborIndex:
+def sales_index(spark: SparkSession, data_dir: str, *, serving: bool = False) -> NeighborIndex:
     """The sold vehicles, ready to be searched, with their price as the label."""
-    return NeighborIndex(sales(spark, data_dir), "point_id", "price")
+    return NeighborIndex(sales(spark, data_dir), "point_id", "price", serving=serving)
+
+
+def sales_splits(points: DataFrame, label: str = "price", run: int = 0) -> Splits:
+    """A holdout of sold vehicles, in which twins are equal in ``label`` and features."""
+    values = [label, "features"]
+    return Splits(points.select("point_id", *values), "point_id", values, runs=range(run, run + 1))
 
 
 def requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -27,7 +27,8 @@ def number(text: str) -> str:
 
 
 def code(field: str) -> str:
-    return f"(SELECT code FROM category_codes WHERE field_name = '{field}' AND category = t.{field})"
+    entry = f"field_name = '{field}' AND category = t.{field}"
+    return f"(SELECT code FROM category_codes WHERE {entry})"
 
 
 def plausible(price: str) -> str:
@@ -39,7 +40,8 @@ def band(price: str) -> str:
 
 
 def complete(vector: str, width: int = 7) -> str:
-    return f"len({vector}) = {width} AND len(list_filter({vector}, lambda x: isfinite(x))) = {width}"
+    finite = f"list_filter({vector}, lambda x: isfinite(x))"
+    return f"len({vector}) = {width} AND len({finite}) = {width}"
 
 
 def lot(draw: str | int, row_id: str = "id") -> str:
@@ -51,7 +53,8 @@ def pearson(x: str, y: str) -> str:
 
 
 def correlation_weights(transform: str = "") -> str:
-    each = (f"coalesce({transform}(round({pearson(f'f[{i}]', 'label')}, 6)), 0)" for i in range(1, 8))
+    correlations = (pearson(f"f[{i}]", "label") for i in range(1, 8))
+    each = (f"coalesce({transform}(round({r}, 6)), 0)" for r in correlations)
     return f"[{', '.join(each)}]"
 
 
@@ -102,7 +105,8 @@ def holdouts(points: str, test_rows: int = 1000, runs: int = 1) -> str:
     return f"""
 drawn AS (
     SELECT id, label, f, run::INTEGER AS run,
-        {lot("run")} / 4294967296 < least({test_rows} / count(*) OVER (PARTITION BY run), 0.2) AS held
+        count(*) OVER (PARTITION BY run) AS n,
+        {lot("run")} / 4294967296 < least({test_rows} / n, 0.2) AS held
     FROM {points}, range({runs}) t(run)),
 train AS (FROM drawn WHERE NOT held),
 test AS (FROM drawn ANTI JOIN train USING (run, label, f) WHERE held),
@@ -115,7 +119,8 @@ runs AS (
 def winners(neighbors: str, per: str) -> str:
     """The most frequent value of each group as ``predicted``, with its ``share``."""
     return f"""(
-    SELECT {per}, value::INTEGER AS predicted, count(*) / sum(count(*)) OVER (PARTITION BY {per}) AS share
+    SELECT {per}, value::INTEGER AS predicted,
+        count(*) / sum(count(*)) OVER (PARTITION BY {per}) AS share
     FROM {neighbors} GROUP BY {per}, value
     QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY count(*) DESC, value) = 1)"""
 
@@ -126,7 +131,8 @@ def class_scores(pairs: str) -> str:
 counts AS (
     SELECT grp, class, sum(e)::BIGINT AS n_expected, sum(p)::BIGINT AS n_predicted,
         sum(hit)::BIGINT AS n_correct
-    FROM (SELECT grp, label AS class, 1 AS e, 0 AS p, (label = predicted)::INTEGER AS hit FROM {pairs}
+    FROM (
+        SELECT grp, label AS class, 1 AS e, 0 AS p, (label = predicted)::INTEGER AS hit FROM {pairs}
         UNION ALL SELECT grp, predicted, 0, 1, 0 FROM {pairs})
     GROUP BY ALL),
 rates AS (
@@ -137,7 +143,8 @@ rates AS (
     FROM (SELECT *, count(*) FILTER (n_correct > 0) OVER (PARTITION BY grp) AS m FROM counts)
     GROUP BY grp),
 scores AS (
-    SELECT grp, n, r AS macro_recall, p AS micro_precision, if(r * p = 0, 0, 2 / (1 / r + 1 / p)) AS f1,
+    SELECT grp, n, r AS macro_recall, p AS micro_precision,
+        if(r * p = 0, 0, 2 / (1 / r + 1 / p)) AS f1,
         cr AS compat_recall, cp AS compat_precision,
         if(cr * cp = 0, 0, 2 / (1 / cr + 1 / cp)) AS compat_f1
     FROM rates)"""
@@ -147,7 +154,8 @@ RANK_MEAN = "sum(value * (m - r + 1)) / sum(m - r + 1)"
 ERRORS = """avg(abs(label - predicted)) AS mae,
     100 * avg(abs(label - predicted) / nullif(label, 0)) AS mape"""
 CONVERTED = ", ".join(
-    f"{code(name) if name in CATEGORIES else number(f't.{name}')} AS {name}" for name in FIELD_POSITIONS
+    f"{code(name) if name in CATEGORIES else number(f't.{name}')} AS {name}"
+    for name in FIELD_POSITIONS
 )
 IS_CLEAN = " AND ".join([plausible("price"), *(f"{name} NOT NULL" for name in FIELD_POSITIONS)])
 SPLIT_FIELDS = ", ".join(f"parts[{place + 1}] AS {name}" for name, place in FIELD_POSITIONS.items())
@@ -164,7 +172,9 @@ LINE_POINTS = f"""{LINES},
 points AS {scaled("kept", extremes("kept"), "line_id")}"""
 
 LISTINGS = f"""
-offers AS (SELECT listing_id, market_id, make, model_name, {CONVERTED} FROM (SELECT DISTINCT * FROM listings) t),
+offers AS (
+    SELECT listing_id, market_id, make, model_name, {CONVERTED}
+    FROM (SELECT DISTINCT * FROM listings) t),
 priced AS (FROM offers WHERE {plausible("price")})"""
 
 SALES = f"""
@@ -178,7 +188,9 @@ requests AS (
     SELECT DISTINCT request_id AS id, features AS f, market_id, requested_at
     FROM price_requests WHERE {complete("features")})"""
 
-GUIDES = f"guides AS (SELECT guide_id AS id, features AS f FROM guide_points WHERE {complete('features')})"
+GUIDES = f"""
+guides AS (SELECT guide_id AS id, features AS f FROM guide_points WHERE {complete("features")})"""
+
 PROFILES = f"profiles AS (FROM weight_profiles WHERE {complete('weights')})"
 
 QUOTES = f"""

@@ -21,7 +21,7 @@ LISTING_FIELDS = ["market_id", "make", "model_name", *names(VEHICLE.fields)]
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the listings whose price, year and odometer are finite decimals, with those as numbers."""
+    """Keep the listings whose price, year and odometer are finite decimals, as numbers."""
     return cleaning.cast_numeric(listings(spark, data_dir, *names(VEHICLE.numbers)), VEHICLE)
 
 
@@ -54,8 +54,13 @@ def unknown_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def filter_outliers_by_model(spark: SparkSession, data_dir: str, *, reach: float = 1.5) -> DataFrame:
-    """Find prices beyond their model's quartiles by more than ``reach`` times the gap between them."""
+def filter_outliers_by_model(
+    spark: SparkSession, data_dir: str, *, reach: float = 1.5
+) -> DataFrame:
+    """Find the prices that pass the fixed bounds but are implausible for their make and model.
+
+    They lie beyond the model's quartiles by more than ``reach`` times the gap between those.
+    """
     model = ["make", "model_name"]
     rows = materialize(priced_listings(spark, data_dir, *model).dropna(subset=model))
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
@@ -130,7 +135,9 @@ def merge_listing_updates(
     return table.read().where("is_live").select("listing_id", *LISTING_FIELDS, last_update)
 
 
-def bucket_equal_width(spark: SparkSession, data_dir: str, *, bands: int = PRICE_BANDS) -> DataFrame:
+def bucket_equal_width(
+    spark: SparkSession, data_dir: str, *, bands: int = PRICE_BANDS
+) -> DataFrame:
     """Show how each market's listings spread over the equal-width price bands."""
     band_low = VEHICLE.floor + (VEHICLE.ceiling - VEHICLE.floor) / bands * F.col("band")
     market_listings = F.sum("n_listings").over(Window.partitionBy("market_id"))
@@ -155,7 +162,7 @@ def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate price with odometer for each make, around its own means and the overall ones."""
     rows = priced_listings(spark, data_dir, "make", "odometer")
     rows = convert_fields(rows, [field for field in VEHICLE.numbers if field.name == "odometer"])
-    rows = materialize(rows.dropna(subset="odometer").fillna("").select("make", "odometer", "price"))
+    rows = materialize(rows.dropna(subset="odometer").fillna("").drop("listing_id"))
     pair = F.col("odometer"), F.col("price")
     # Rounding could move the mean of a constant column off that constant.
     centres = rows.agg(*(F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in pair)).first()

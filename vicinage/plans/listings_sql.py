@@ -41,12 +41,14 @@ WHERE change_kind = 'upsert' AND NOT EXISTS (FROM listings l WHERE {_SAME_VALUES
 
 WRITE_RESULTS_CSV = f"""
 WITH {LISTINGS}
-SELECT listing_id, nullif(make, '') AS make, nullif(model_name, '') AS model_name, price FROM offers"""
+SELECT listing_id, nullif(make, '') AS make, nullif(model_name, '') AS model_name, price
+FROM offers"""
 
 LATEST_UPDATES = """
 latest AS (
     FROM listing_updates WHERE change_kind IN ('upsert', 'delete')
-    QUALIFY row_number() OVER (PARTITION BY listing_id ORDER BY changed_at DESC, update_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY listing_id ORDER BY changed_at DESC, update_id DESC) = 1)"""
 
 MERGE_LISTING_UPDATES = f"""
 WITH {LATEST_UPDATES}

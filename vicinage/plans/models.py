@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.operators.experiments import Splits
+from vicinage.operators.experiments import on_holdouts
 from vicinage.operators.knn import knn_regress
 from vicinage.operators.models import LogLinearModel, fit_curved, fit_linear
-from vicinage.plans.inputs import requests, sales
-from vicinage.sources.folders import output_folder
+from vicinage.plans.inputs import requests, sales, sales_splits
+from vicinage.sources.folders import materialize, output_folder
 from vicinage.vehicles import PRICE_K, WIDTH
 
 
@@ -26,11 +26,11 @@ def linear_price_model(
 def learned_price_model(
     spark: SparkSession, data_dir: str, *, k: int = PRICE_K, output: str | None = None
 ) -> DataFrame:
-    """Store a compact curved model, and set its prices for held-out sales beside the neighbours'."""
+    """Store a compact curved model and set its prices for held-out sales beside the neighbours'."""
     folder = output_folder(spark, output, "curved_model")
-    splits = Splits.draw(sales(spark, data_dir, spread=True), "point_id", "price")
+    splits = sales_splits(materialize(sales(spark, data_dir, spread=True)))
     fit_curved(splits.training(), "price", WIDTH).save(spark, folder)
-    experiment = splits.experiment()
+    experiment = on_holdouts(splits, "price")
     return knn_regress(experiment.tests, experiment.index, k, averaging="rank").select(
         "point_id",
         "expected",

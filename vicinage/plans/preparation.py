@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.functions.numbers import SEED
-from vicinage.operators import splitting
 from vicinage.operators.cleaning import convert_fields, names, project_fields
-from vicinage.operators.splitting import Holdout
+from vicinage.operators.splitting import Holdout, Splits
 from vicinage.plans.inputs import Crawl, crawled_lines, line_ranges, parsed_lines, vehicle_spec
 from vicinage.sources.folders import output_folder
 from vicinage.sources.small import small_table
@@ -41,11 +40,11 @@ def approx_feature_quantiles(
 
     An estimate is one of the n values and lies within n / ``accuracy`` places of the true one.
     """
-    fields = project_fields(read_table(spark, data_dir, "listing_lines", spread=True), VEHICLE.numbers)
+    lines = read_table(spark, data_dir, "listing_lines", spread=True)
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates"))
     return (
-        convert_fields(fields, VEHICLE.numbers)
+        convert_fields(project_fields(lines, VEHICLE.numbers), VEHICLE.numbers)
         .unpivot("market_id", names(VEHICLE.numbers), "field_name", "value")
         .dropna(subset="value")
         .groupBy("market_id", "field_name")
@@ -63,8 +62,7 @@ def minmax_scale(
     Writes ``points``, which is returned, and the fitted ``ranges``. Together they are a model.
     """
     folder, crawl = output_folder(spark, output, "model"), Crawl(spark, source, compat=compat)
-    fitted = [field.name for field in crawl.spec.features if not field.scale]
-    ranges = [(name, *crawl.ranges[crawl.scope][name]) for name in fitted]
+    ranges = [(name, *crawl.ranges[crawl.scope][name]) for name in names(crawl.spec.fitted)]
     store(small_table(spark, ranges, RANGES_SCHEMA).coalesce(1), f"{folder}/ranges")
     return store(crawl.points(), f"{folder}/points")
 
@@ -83,8 +81,8 @@ def holdout_split(
     Returns each line's role. A held-out line that equals a training line is ``dropped``.
     """
     folder, holdout = output_folder(spark, output, "split"), Holdout(test_rows, fraction, seed)
-    records = Crawl(spark, source).records
-    split = splitting.holdout_split(records, "line_id", names(VEHICLE.fields), holdout)
+    crawl, values = Crawl(spark, source), names(VEHICLE.fields)
+    split = Splits(crawl.records, "line_id", values, holdout, size=crawl.size).roles()
     for role in ("train", "test"):
         store(split.where(F.col("split_role") == role).drop("split_role"), f"{folder}/{role}")
     return split.select("line_id", "split_role")

@@ -16,7 +16,8 @@ SELECT id AS line_id, label AS price, {band("label")} AS band, f AS features FRO
 HOLDOUT_SPLIT = f"""
 WITH {LINES},
 drawn AS (
-    SELECT *, {lot(0, "line_id")} / 4294967296 < least(1000 / count(*) OVER (), 0.2) AS held FROM kept)
+    SELECT *, {lot(0, "line_id")} / 4294967296 < least(1000 / count(*) OVER (), 0.2) AS held
+    FROM kept)
 SELECT line_id, CASE WHEN NOT held THEN 'train'
     WHEN bool_and(held) OVER (PARTITION BY {FIELDS}) THEN 'test' ELSE 'dropped' END AS split_role
 FROM drawn"""

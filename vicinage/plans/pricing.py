@@ -26,7 +26,7 @@ from vicinage.plans.inputs import (
     vehicle_spec,
     with_each,
 )
-from vicinage.sources.folders import materialize, output_folder
+from vicinage.sources.folders import materialize, output_folder, replacing
 from vicinage.sources.small import collect_small
 from vicinage.sources.stored import store
 from vicinage.sources.tables import read_table
@@ -86,9 +86,12 @@ def knn_regress_corr_rank(spark: SparkSession, data_dir: str, *, signed: bool =
 
 
 def knn_regress_abs_corr(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
-    """Price every request with features weighted by the strength of their correlation with price."""
+    """Price every request by both means, weighting features by how strongly price follows them."""
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    summary = {"predicted_mean": plain_mean("labels"), "predicted_rank": rank_weighted_mean("labels")}
+    summary = {
+        "predicted_mean": plain_mean("labels"),
+        "predicted_rank": rank_weighted_mean("labels"),
+    }
     weights = knn.label_correlations(index)
     priced = index.nearest(asking, k, weights=weights, lists=["labels"], summary=summary)
     return priced.drop("features")
@@ -96,7 +99,8 @@ def knn_regress_abs_corr(spark: SparkSession, data_dir: str, *, k: int = PRICE_K
 
 def knn_classify(spark: SparkSession, data_dir: str, *, k: int = VOTE_K) -> DataFrame:
     """Put every request into a price band by a vote of its k nearest sales."""
-    index = NeighborIndex(sales(spark, data_dir).withColumn("band", price_band()), "point_id", "band")
+    banded = sales(spark, data_dir).withColumn("band", price_band())
+    index = NeighborIndex(banded, "point_id", "band")
     voted = knn.knn_classify(requests(spark, data_dir), index, k)
     return voted.select("request_id", F.col("predicted").alias("predicted_band"), "vote_share")
 
@@ -126,7 +130,8 @@ def knn_regress_partial(spark: SparkSession, data_dir: str, *, k: int = PRICE_K)
         .withColumn("n_known", F.size(F.array_remove(known, 0.0)))
         .where("n_known > 0")
     )
-    priced = knn.knn_regress(partial, sales_index(spark, data_dir), k, averaging="rank", weights=known)
+    index = sales_index(spark, data_dir)
+    priced = knn.knn_regress(partial, index, k, averaging="rank", weights=known)
     return priced.drop("features")
 
 
@@ -217,6 +222,5 @@ def monthly_price_guide(
     if first_day:
         store(by_month.drop("sale_month"), f"{folder}/sale_month={first_day}")
     else:
-        writer = by_month.write.option("partitionOverwriteMode", "static").mode("overwrite")
-        writer.partitionBy("sale_month").parquet(folder)
+        replacing(by_month, folder, "sale_month=*").partitionBy("sale_month").parquet(folder)
     return spark.read.schema(guide.schema).parquet(folder).select(guide.columns)

@@ -58,7 +58,8 @@ FROM requests LEFT JOIN {winners(near("requests", "banded", 50), "id")} USING (i
 
 KNN_REGRESS_BY_MARKET = f"""
 WITH {REQUESTS},
-asking AS (FROM requests LEFT JOIN (SELECT market_id, {_SIZE} FROM sales GROUP BY 1) USING (market_id)),
+asking AS (
+    FROM requests LEFT JOIN (SELECT market_id, {_SIZE} FROM sales GROUP BY 1) USING (market_id)),
 found AS {near("asking", "sales", "k", on="q.market_id = p.market_id")}
 SELECT id AS request_id, coalesce(n_points, 0) AS n_points, coalesce(k, 0) AS k, predicted
 FROM asking LEFT JOIN (SELECT id, {RANK_MEAN} AS predicted FROM found GROUP BY id) USING (id)"""
@@ -71,7 +72,8 @@ asking AS (
         list_transform(features, lambda x: if(isfinite(x), 1, 0)) AS w
     FROM price_requests WHERE len(features) = 7 AND n_known BETWEEN 1 AND 6)
 SELECT id AS request_id, n_known::INTEGER AS n_known, {RANK_MEAN} AS predicted
-FROM asking LEFT JOIN {near("asking", "sales", 105, weights="w")} USING (id, n_known) GROUP BY ALL"""
+FROM asking LEFT JOIN {near("asking", "sales", 105, weights="w")} USING (id, n_known)
+GROUP BY ALL"""
 
 PRICE_LISTINGS = f"""
 WITH {LINE_POINTS}, {LISTINGS},
@@ -92,7 +94,8 @@ _IN_GROUP = "q.territory = p.territory AND q.sale_month = p.sale_month"
 MONTHLY_PRICE_GUIDE = f"""
 WITH {SALES}, {GUIDES},
 placed AS (
-    SELECT *, date_trunc('month', sold_at)::DATE AS sale_month FROM sales JOIN markets USING (market_id)),
+    SELECT *, date_trunc('month', sold_at)::DATE AS sale_month
+    FROM sales JOIN markets USING (market_id)),
 asking AS (FROM guides, (SELECT territory, sale_month, {_SIZE} FROM placed GROUP BY 1, 2))
 SELECT id AS guide_id, territory, sale_month, n_points, k, {RANK_MEAN} AS predicted
 FROM {near("asking", "placed", "k", on=_IN_GROUP, per="q.id, q.territory, q.sale_month")}

@@ -1,4 +1,4 @@
-"""Experiments on the archive of sold vehicles: which k, which features, which weights, how much data."""
+"""Experiments on the archive of sales: which k, which features, which weights, how much data."""
 
 from __future__ import annotations
 
@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from vicinage.functions.lists import vote
 from vicinage.functions.numbers import DRAW_RANGE, draw
 from vicinage.functions.times import month_start
-from vicinage.operators.experiments import Setting, Splits, cross_validation, side_by_side
+from vicinage.operators.experiments import (
+    Experiment,
+    Setting,
+    cross_validation,
+    on_holdouts,
+    side_by_side,
+)
 from vicinage.operators.knn import knn_regress, nearest_others
 from vicinage.operators.metrics import error_columns
 from vicinage.operators.neighbors import NeighborIndex, between
 from vicinage.operators.tuning import learn_weights, select_features
-from vicinage.plans.inputs import sales, weight_profiles
+from vicinage.plans.inputs import sales, sales_splits, weight_profiles
 from vicinage.sources.folders import output_folder
 from vicinage.sources.small import collect_small, small_table
 from vicinage.sources.stored import store
@@ -29,18 +35,18 @@ def feature_ablation(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) ->
         Setting(k, weights=[float(place + 1 != left_out) for place in range(WIDTH)])
         for left_out in range(WIDTH + 1)
     ]
-    errors = _price_holdout(spark, data_dir).experiment().regression_errors(settings)
+    errors = _price_experiment(spark, data_dir).regression_errors(settings)
     return errors.select(F.col("setting").alias("left_out"), *ERRORS)
 
 
 def compare_weight_profiles(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
-    """Score the analysts' feature weights on one shared holdout, by plain and rank-weighted mean."""
+    """Score the analysts' feature weights on one shared holdout, by plain and by ranked mean."""
     settings = [
         Setting(k, averaging, profile.weights, name=profile.profile_name)
         for profile in collect_small(weight_profiles(spark, data_dir))
         for averaging in ("plain", "rank")
     ]
-    errors = _price_holdout(spark, data_dir).experiment().regression_errors(settings)
+    errors = _price_experiment(spark, data_dir).regression_errors(settings)
     return errors.selectExpr("name AS profile_name", "method AS averaging", *ERRORS)
 
 
@@ -48,7 +54,7 @@ def learning_curve(
     spark: SparkSession, data_dir: str, *, k: int = PRICE_K, halvings: int = 5
 ) -> DataFrame:
     """Score one holdout on nested training sets that keep one sale in 1, 2, 4 and so on."""
-    splits, one_in = _price_holdout(spark, data_dir), [2**step for step in range(halvings + 1)]
+    splits, one_in = sales_splits(sales(spark, data_dir)), [2**step for step in range(halvings + 1)]
     each_run = F.explode(F.lit(one_in))
     training = (
         splits.training()
@@ -56,15 +62,20 @@ def learning_curve(
         .withColumn("run", each_run)
         .where(F.col("lot") * F.col("run") < DRAW_RANGE)
     )
-    experiment = side_by_side(training, splits.tests.withColumn("run", each_run), "point_id", "price")
+    tests = splits.tests().withColumn("run", each_run).withColumnRenamed("price", "expected")
+    experiment = side_by_side(training, tests, "point_id", "price")
     errors = experiment.regression_errors([Setting(k, run=run) for run in one_in])
     return errors.select(F.col("run").alias("one_in"), "n_train", *ERRORS)
 
 
 def cross_validate_k(
-    spark: SparkSession, data_dir: str, *, ks: tuple[int, ...] = (5, 10, 15, 50, 105), folds: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ks: tuple[int, ...] = (5, 10, 15, 50, 105),
+    folds: int = 5,
 ) -> DataFrame:
-    """Score several k by cross-validation, in which every sale is predicted from the other folds."""
+    """Score several k by cross-validation, which predicts every sale from the other folds."""
     experiment = cross_validation(sales(spark, data_dir), "point_id", "price", folds)
     errors = experiment.regression_errors([Setting(k) for k in ks])
     # If all sales share one fold there is nothing to predict them from, and none counts as tested.
@@ -75,9 +86,9 @@ def sweep_vote_k(
     spark: SparkSession, data_dir: str, *, first_k: int = 5, last_k: int = VOTE_K, step: int = 5
 ) -> DataFrame:
     """Score a range of k for the vote on price bands, on one holdout."""
-    banded = sales(spark, data_dir, spread=True).withColumn("band", price_band())
+    banded = sales(spark, data_dir).withColumn("band", price_band())
     settings = [Setting(k, "vote") for k in range(first_k, last_k + 1, step)]
-    report = Splits.draw(banded, "point_id", "band").experiment().classification_report(settings)
+    report = on_holdouts(sales_splits(banded, "band"), "band").classification_report(settings)
     return report.select("k", "n_test", "macro_recall", "micro_precision", "f1")
 
 
@@ -96,6 +107,7 @@ def backtest_by_month(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -
         {"expected": F.col("price"), "ever": F.lit(-(2**31)), "before": F.col("month") - 1}
     )
     ratio = (F.sum("predicted") / F.sum("expected")).alias("price_ratio")
+    # This window runs over one row per month.
     sold_earlier = F.sum("n_test").over(Window.orderBy("month")) - F.col("n_test")
     return (
         knn_regress(tests, index, k, averaging="rank")
@@ -103,7 +115,8 @@ def backtest_by_month(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -
         .agg(*error_columns("n_test"), ratio)
         .withColumn("n_train", sold_earlier)
         .where("n_train > 0")
-        .select(F.date_from_unix_date("month").alias("sale_month"), "n_train", *ERRORS, "price_ratio")
+        .withColumn("sale_month", F.date_from_unix_date("month"))
+        .select("sale_month", "n_train", *ERRORS, "price_ratio")
     )
 
 
@@ -123,7 +136,7 @@ def leave_one_out_confusion(spark: SparkSession, data_dir: str, *, k: int = VOTE
 
 def forward_feature_selection(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
     """Add the most helpful feature again and again, for as long as the error falls."""
-    added = select_features(_price_holdout(spark, data_dir).experiment(), k)
+    added = select_features(_price_experiment(spark, data_dir), k)
     rows = [(step + 1, feature + 1, *errors) for step, (feature, *errors) in enumerate(added)]
     return small_table(spark, rows, "round_no int, feature_no int, mae double, mape double")
 
@@ -135,12 +148,13 @@ def learn_feature_weights(
 
     They are stored as the profile ``learned``, in the layout of the ``weight_profiles`` table.
     """
-    outer = _price_holdout(spark, data_dir)
-    inner = Splits.draw(outer.training(), "point_id", "price", runs=range(1, 2))
-    weights, tuned, plain_tuned = learn_weights(inner.experiment(), WIDTH, k)
+    splits = sales_splits(sales(spark, data_dir))
+    inner = on_holdouts(sales_splits(splits.training(), run=1), "price")
+    weights, tuned, plain_tuned = learn_weights(inner, WIDTH, k)
     profile = small_table(spark, [("learned", weights)], SCHEMAS["weight_profiles"])
     store(profile, output_folder(spark, output, "learned_weights"))
-    tested, plain_tested = outer.experiment().errors_of_weights([weights, [1.0] * WIDTH], k)
+    outer = on_holdouts(splits, "price")
+    tested, plain_tested = outer.errors_of_weights([weights, [1.0] * WIDTH], k)
     return small_table(
         spark,
         [(weights, tuned, tested[0], plain_tuned, plain_tested[0])],
@@ -149,5 +163,5 @@ def learn_feature_weights(
     )
 
 
-def _price_holdout(spark: SparkSession, data_dir: str) -> Splits:
-    return Splits.draw(sales(spark, data_dir, spread=True), "point_id", "price")
+def _price_experiment(spark: SparkSession, data_dir: str) -> Experiment:
+    return on_holdouts(sales_splits(sales(spark, data_dir)), "price")

@@ -20,7 +20,8 @@ masks AS (
 found AS {near("(FROM test, masks)", "train", 105, per="left_out, q.id", weights="w")},
 pairs AS (SELECT left_out, id, label, {RANK_MEAN} AS predicted FROM found GROUP BY ALL)
 SELECT left_out, n_test, mae, mape
-FROM (FROM runs, masks) LEFT JOIN (SELECT left_out, {ERRORS} FROM pairs GROUP BY 1) USING (left_out)"""
+FROM (FROM runs, masks)
+LEFT JOIN (SELECT left_out, {ERRORS} FROM pairs GROUP BY 1) USING (left_out)"""
 
 COMPARE_WEIGHT_PROFILES = f"""
 WITH {SALES}, {PROFILES}, {holdouts("sales")},
@@ -38,16 +39,19 @@ LEARNING_CURVE = f"""
 WITH {SALES}, {holdouts("sales")},
 steps AS (SELECT unnest([1, 2, 4, 8, 16, 32]) AS one_in),
 thinned AS (FROM train, steps WHERE {lot(1)} / 4294967296 < 1 / one_in),
-found AS {near("(FROM test, steps)", "thinned", 105, on="q.one_in = p.one_in", per="q.one_in, q.id")},
+asking AS (FROM test, steps),
+found AS {near("asking", "thinned", 105, on="q.one_in = p.one_in", per="q.one_in, q.id")},
 pairs AS (SELECT one_in, id, label, {RANK_MEAN} AS predicted FROM found GROUP BY ALL)
 SELECT one_in, (SELECT count(*) FROM thinned WHERE one_in = s.one_in) AS n_train, n_test, mae, mape
-FROM (FROM runs, steps) s LEFT JOIN (SELECT one_in, {ERRORS} FROM pairs GROUP BY 1) USING (one_in)"""
+FROM (FROM runs, steps) s
+LEFT JOIN (SELECT one_in, {ERRORS} FROM pairs GROUP BY 1) USING (one_in)"""
 
 CROSS_VALIDATE_K = f"""
 WITH {SALES},
 ks AS (SELECT unnest([5, 10, 15, 50, 105]) AS k),
 folded AS (SELECT id, label, f, {lot(0)} % 5 AS fold FROM sales),
-tested AS (FROM folded q ANTI JOIN folded p ON q.label = p.label AND q.f = p.f AND q.fold != p.fold),
+tested AS (
+    FROM folded q ANTI JOIN folded p ON q.label = p.label AND q.f = p.f AND q.fold != p.fold),
 found AS {near("tested", "folded", 105, on="q.fold != p.fold")},
 pairs AS (
     SELECT k, id, label, {RANK_MEAN} AS predicted

@@ -1,4 +1,4 @@
-"""The same searches on a table of wide vectors. Rows without ``width`` finite values are ignored."""
+"""The same searches on wide vectors. Rows without ``width`` finite values are ignored."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.functions.vectors import is_complete
 from vicinage.operators.approximate import approx_nearest_others
-from vicinage.operators.experiments import Splits
+from vicinage.operators.experiments import on_holdouts
 from vicinage.operators.knn import knn_classify, nearest_others, unnest_lists
-from vicinage.operators.splitting import Holdout
+from vicinage.operators.splitting import Holdout, Splits
 from vicinage.sources.tables import read_table
 
 
@@ -31,7 +31,8 @@ def evaluate_wide_classification(
 ) -> DataFrame:
     """Predict the label of each held-out vector by a vote of its k nearest training vectors."""
     labelled = _vectors(spark, data_dir, width, "label").dropna(subset="label")
-    experiment = Splits.draw(labelled, "vec_id", "label", Holdout(test_rows)).experiment()
+    splits = Splits(labelled, "vec_id", ["label", "features"], Holdout(test_rows))
+    experiment = on_holdouts(splits, "label")
     return knn_classify(experiment.tests, experiment.index, k)["vec_id", "expected", "predicted"]
 
 

@@ -26,7 +26,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if set higher."""
-    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1)
-    return max(spark.sparkContext.defaultParallelism, chosen)
+    """How many tasks keep the cluster busy: its cores, or the shuffle partitions if those are more.
+
+    On one machine Spark's default of 200 partitions only adds overhead, so it does not count there.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(partitions))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from vicinage.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -17,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vicinage-"))
     return context.getCheckpointDir()
@@ -34,6 +36,18 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def replacing(rows: DataFrame, path: str, own_entries: str = "part-*") -> DataFrameWriter:
+    """A writer that takes the place of an earlier result at ``path``, and of nothing else.
+
+    Overwriting empties the folder first, so a mistyped path must not get that far.
+    """
+    file_system, location = _resolve(rows.sparkSession, path)
+    visible, own = (len(_glob(rows.sparkSession, f"{path}/{p}")) for p in ("[!_.]*", own_entries))
+    if visible > own or file_system.isFile(location):
+        raise ValueError(f"{path} holds something other than an earlier result")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -46,8 +60,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` that a Spark write has marked as complete."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+    return [marker.getPath().getParent().getName() for marker in _glob(spark, f"{path}/*/_SUCCESS")]
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location)
 
 
 def _resolve(spark: SparkSession, path: str):

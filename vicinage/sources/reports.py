@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vicinage.sources.folders import replacing
+
 # RFC 4180 quoting. Spark's defaults would escape by backslash, trim spaces and drop NUL characters.
 DIALECT = {
     "header": True,
@@ -19,11 +21,15 @@ DIALECT = {
 }
 
 
+def check_header(header: Sequence[str], width: int) -> None:
+    if len(header) != width:
+        raise ValueError(f"the header has {len(header)} names for {width} columns")
+
+
 def write_results_csv(results: DataFrame, header: Sequence[str], path: str) -> None:
     """Replace the CSV folder at ``path``. A header of the wrong width leaves it untouched."""
-    if len(header) != len(results.columns):
-        raise ValueError(f"the header has {len(header)} names for {len(results.columns)} columns")
-    results.toDF(*header).write.mode("overwrite").options(**DIALECT).csv(path)
+    check_header(header, len(results.columns))
+    replacing(results.toDF(*header), path).options(**DIALECT).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinage.operators.joins import subtract_rows
-from vicinage.sources.folders import finished_folders
+from vicinage.sources.folders import finished_folders, replacing
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -25,7 +25,7 @@ def stream_rolling_errors(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each appraiser's errors over windows that start every midnight; late quotes correct them."""
+    """Keep each appraiser's errors over windows that start every midnight, late quotes included."""
     folder = output_folder(spark, output, "rolling_errors")
     pairs = (
         stream_table(spark, data_dir, "price_quotes", files_per_batch)

@@ -57,7 +57,8 @@ def stream_upsert_listings(
 
     The latest change decides, then the highest update id. Deleted listings stay, as not live.
     """
-    folder, is_live = output_folder(spark, output, "listing_states"), F.col("change_kind") == "upsert"
+    folder = output_folder(spark, output, "listing_states")
+    is_live = F.col("change_kind") == "upsert"
     change = F.struct(
         "changed_at",
         F.col("update_id").alias("last_update_id"),

@@ -5,7 +5,8 @@ from vicinage.plans.listings_sql import LATEST_UPDATES
 
 STREAM_CLEAN_RECORDS = f"""
 WITH {LINES}
-SELECT line_id, file_name, price, model_year, odometer, [{", ".join(CATEGORIES)}] AS codes FROM kept"""
+SELECT line_id, file_name, price, model_year, odometer, [{", ".join(CATEGORIES)}] AS codes
+FROM kept"""
 
 STREAM_UPSERT_LISTINGS = f"""
 WITH {LATEST_UPDATES}

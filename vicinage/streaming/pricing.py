@@ -37,7 +37,8 @@ def stream_price_requests(
 
     The archive is prepared for searching once, and every batch uses it.
     """
-    folder, index = output_folder(spark, output, "answers"), sales_index(spark, data_dir)
+    folder = output_folder(spark, output, "answers")
+    index = sales_index(spark, data_dir, serving=True)
     answers = VersionedTable(spark, f"{folder}/answers", ANSWERS_SCHEMA)
     outcome = F.when(F.isnull("predicted"), "refused").otherwise("priced").alias("outcome")
 

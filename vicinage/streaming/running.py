@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.functions.times import as_instant
+from vicinage.session import task_count
 
 
 def once_each(stream: DataFrame, id_column: str, time: str, lateness: str | None) -> DataFrame:
@@ -37,14 +39,24 @@ def run(
 ) -> None:
     """Feed the stream to ``write_batch``, which sees a batch again if the job stopped within it."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    with _state_sized_for_the_cluster(stream.sparkSession):
+        query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_sized_for_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partitions of its first start for good, so they are not left to chance."""
+    setting = "spark.sql.shuffle.partitions"
+    unchosen = spark.conf.get(setting, None) is None
+    if unchosen:
+        spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        if unchosen:
+            spark.conf.unset(setting)

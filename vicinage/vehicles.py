@@ -47,7 +47,7 @@ def has_all_features() -> Column:
 
 
 def is_usable_sale() -> Column:
-    """A sold vehicle can serve as a neighbour if its price is plausible and no feature is missing."""
+    """A sale can serve as a neighbour if its price is plausible and no feature is missing."""
     return VEHICLE.in_bounds() & has_all_features()
 
 
