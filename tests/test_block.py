@@ -1,10 +1,14 @@
 """The search inside one task against sorting all points, on generated inputs."""
 
+import json
 import math
+import subprocess
+import sys
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from tests.support import distance, lumpy_vectors, nearest, same_value
 from vicinage.operators.neighbors import between, bit_unset, different, same
@@ -115,3 +119,15 @@ def test_totals_within_a_radius_equal_a_full_scan(radius, **shape):
         if close:
             expected = [len(close), sum(labels), min(labels), max(labels), min(close)]
         assert same_value([column[probe].as_py() for column in answer.values()], expected)
+
+
+def test_a_block_works_where_the_package_is_not_installed(tmp_path):
+    case = Case(seed=0, count=65, width=3, rule="same", gridded=True)
+    script = (
+        "import pickle, sys; sys.modules['vicinage'] = None;"
+        "block, probes = pickle.load(sys.stdin.buffer);"
+        "print(block.nearest(probes)['neighbor_ids'].to_pylist())"
+    )
+    parcel = cloudpickle.dumps((case.block(), case.probes()))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=parcel, cwd=tmp_path)
+    assert json.loads(printed) == [[i for i, _ in case.expected(n)] for n in range(PROBES)]

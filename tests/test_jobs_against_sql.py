@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -34,10 +35,15 @@ def check(spark, name, folder):
     assert_same_rows(found.collect(), expected.fetchall())
 
 
-@pytest.mark.parametrize("folder", ["sample", "awkward", "one_row", "empty"])
 @pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
-def test_job_equals_its_sql(spark, folders, name, folder):
-    check(spark, name, folders[folder])
+def test_job_equals_its_sql(spark, folders, name):
+    kinds = ("sample", "awkward", "one_row", "empty")
+    with ThreadPoolExecutor(len(kinds)) as pool:
+        checks = {kind: pool.submit(check, spark, name, folders[kind]) for kind in kinds}
+    for kind, finished in checks.items():
+        if failure := finished.exception():
+            failure.add_note(f"on the {kind} tables")
+            raise failure
 
 
 @pytest.mark.parametrize(

@@ -17,17 +17,21 @@ def mean_abs_pct_error(expected: str = "expected", predicted: str = "predicted")
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r, or null if either column is constant, where ``corr`` would fail the job."""
-    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    return F.when(varied, _cosine(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))
+    return correlation_from(F.covar_pop(x, y), deviation(x), deviation(y))
 
 
 def pearson_around(x: Column, y: Column, x_centre: float, y_centre: float) -> Column:
     """Pearson's r around given centres, or null if either column never leaves its centre."""
     dx, dy = x - x_centre, y - y_centre
-    return _cosine(F.sum(dx * dy), F.sum(dx * dx), F.sum(dy * dy))
+    return correlation_from(F.sum(dx * dy), F.sqrt(F.sum(dx * dx)), F.sqrt(F.sum(dy * dy)))
 
 
-def _cosine(products: Column, x_squares: Column, y_squares: Column) -> Column:
-    """The normalised product, kept from straying beyond 1 in its last bit."""
-    value = F.try_divide(products, F.sqrt(x_squares) * F.sqrt(y_squares))
+def deviation(x: Column) -> Column:
+    """The standard deviation; null for a constant, whose computed one need not be exactly 0."""
+    return F.when(F.min(x) < F.max(x), F.stddev_pop(x))
+
+
+def correlation_from(covariance: Column, x_deviation: Column, y_deviation: Column) -> Column:
+    """The quotient that defines r, kept from straying beyond 1 in its last bit."""
+    value = F.try_divide(covariance, x_deviation * y_deviation)
     return F.signum(value) * F.least(F.abs(value), F.lit(1.0))

@@ -41,11 +41,11 @@ def approx_nearest_others(
     )
     size, width = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
     landmarks = _choose_landmarks(vectors, size, width)
-    filed = materialize(_visit_buckets(vectors, landmarks, 1).drop("order"))
+    filed = _visit_buckets(vectors, landmarks, 1)
     sizes = np.zeros(len(landmarks), int)
     for bucket, count in filed.groupBy("bucket").count().collect():
         sizes[bucket] = count
-    index = NeighborIndex(filed, "id", rules=[same("bucket")])
+    index = NeighborIndex(filed, "id", rules=[same("bucket")], size=size)
 
     sample = vectors.sample(min(TRIAL_VECTORS / max(size, 1), 1.0), seed=1)
     needed = _buckets_needed(index, sample, landmarks, k + 1, max_excess)
@@ -108,7 +108,8 @@ def _visit_buckets(
                 taken = (np.arange(len(landmarks)) < count) | (held.cumsum(1) - held < min_points)
                 yield rows.append_column("buckets", list_array(order[taken], taken.sum(axis=1)))
 
-    visiting = vectors.mapInArrow(visit, "id bigint, features array<double>, buckets array<bigint>")
+    schema = "id bigint, features array<double>, buckets array<bigint>"
+    visiting = materialize(vectors.mapInArrow(visit, schema))
     return visiting.select("id", "features", F.posexplode("buckets").alias("order", "bucket"))
 
 

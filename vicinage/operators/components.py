@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.operators.joins import join_by_value
-from vicinage.sources.folders import materialize
+from vicinage.sources.folders import materialize, output_folder
+from vicinage.sources.stored import store
 
 
 def connected_components(links: DataFrame, remainder_links: int = 1_000_000) -> DataFrame:
@@ -29,7 +30,8 @@ def connected_components(links: DataFrame, remainder_links: int = 1_000_000) ->
             parents = steps[-1].toDF(end, "parent")
             links = links.join(parents, end).drop(end).withColumnRenamed("parent", end)
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(links.distinct())
+        # A written table, unlike a checkpoint, also resets size estimates, which joins inflate.
+        links = store(links.distinct(), output_folder(links.sparkSession, None, "links"))
 
     roots = links.groupBy().applyInArrow(_roots_of_remainder, "node bigint, root bigint")
     for step in reversed(steps):

@@ -53,7 +53,9 @@ class NeighborIndex:
     """A table of points that can be searched any number of times.
 
     ``id_column`` holds unique whole numbers, and ``features`` equally long lists of finite numbers
-    in points and queries alike. ``label`` is a number to hand back with each neighbour.
+    in points and queries alike. ``label`` is a number to hand back with each neighbour. Both
+    tables may be read more than once, so checkpoint one that would not give the same rows again.
+
     ``size`` saves counting the points again. ``serving`` prepares a large table for many small
     searches: it is stored once in order of cell, and a search reads only the cells that it visits.
     """

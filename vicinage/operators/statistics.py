@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.functions.aggregates import pearson
+from vicinage.functions.aggregates import correlation_from, deviation, pearson
 from vicinage.functions.vectors import elements
 
 
@@ -24,17 +24,20 @@ def column_means(points: DataFrame, label: str, width: int, by: Sequence[str] =
 
 def feature_correlations(points: DataFrame, label: str, width: int) -> DataFrame:
     """Pearson's r for every pair among the label (number 0) and the features, in one pass."""
-    columns = enumerate([F.col(label), *elements("features", width)])
-    pairs = [
-        F.struct(
-            F.lit(first_no).alias("first_no"),
-            F.lit(second_no).alias("second_no"),
-            F.count("*").alias("n_points"),
-            pearson(first, second).alias("pearson_r"),
-        )
-        for (first_no, first), (second_no, second) in combinations(columns, 2)
-    ]
-    return points.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    columns = [F.col(label), *elements("features", width)]
+    pairs = (
+        F.struct(F.lit(first_no), F.lit(second_no), F.covar_pop(first, second))
+        for (first_no, first), (second_no, second) in combinations(enumerate(columns), 2)
+    )
+    moments = points.agg(
+        F.count("*").alias("n_points"),
+        F.array(*map(deviation, columns)).alias("deviations"),
+        F.array(*pairs).alias("pairs"),
+    )
+    numbers = ("first_no", "second_no")
+    r = correlation_from(F.col("covariance"), *(F.get("deviations", number) for number in numbers))
+    by_pair = moments.select("*", F.inline("pairs").alias(*numbers, "covariance"))
+    return by_pair.select(*numbers, "n_points", r.alias("pearson_r"))
 
 
 def correlation_weights(
@@ -96,7 +99,7 @@ def exact_quantiles(
         {"reached": F.sum("count").over(so_far), "total": F.max("total").over(so_far)}
     )
 
-    def first_to_reach(fraction: Fraction):
+    def first_to_reach(fraction: Fraction) -> Column:
         enough = F.col("reached") * fraction.denominator >= F.col("total") * fraction.numerator
         return F.min(F.when(enough, F.col(column)))
 

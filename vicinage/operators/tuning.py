@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from vicinage.operators.experiments import Experiment
 
+Weights = tuple[float, ...]
+
 
 def select_features(experiment: Experiment, k: int) -> list[tuple[int, float, float]]:
     """Add the most helpful feature for as long as that lowers the error in its fourth decimal.
@@ -14,8 +17,8 @@ def select_features(experiment: Experiment, k: int) -> list[tuple[int, float, fl
     Returns the feature's position, the mae and the mape for each one added.
     """
     features = range(experiment.index.width)
-    added, error_to_beat = [], math.inf
-    while unused := [feature for feature in features if feature not in {f for f, *_ in added}]:
+    added, unused, error_to_beat = [], list(features), math.inf
+    while unused:
         candidates = [[float(f == new or f not in unused) for f in features] for new in unused]
         errors = dict(zip(unused, experiment.errors_of_weights(candidates, k)))
         if errors[unused[0]][0] is None:
@@ -24,54 +27,46 @@ def select_features(experiment: Experiment, k: int) -> list[tuple[int, float, fl
         if error >= error_to_beat:
             break
         added.append((best, *errors[best]))
+        unused.remove(best)
         error_to_beat = error
     return added
 
 
 def learn_weights(
-    experiment: Experiment, width: int, k: int, min_gain: float = 0.008
+    experiment: Experiment, width: int, k: int, min_gain: float = 0.005
 ) -> tuple[list[float], float | None, float | None]:
     """Double and halve weights until no such move lowers the error by the share ``min_gain``.
 
-    Returns weights that add up to 1, their mae, and the mae with all weights 1. Each step also
-    tries the helpful moves of the step before all at once, which saves most of the steps.
+    Returns weights that add up to 1, their mae, and the mae with all weights 1. A step makes all
+    helpful moves at once, and falls back on the best single one if that turns out better.
     """
+    errors: dict[Weights, float | None] = {}
     plain = (1.0,) * width
-    errors: dict[tuple[float, ...], float] = {}
-
-    def measure(*candidates: tuple[float, ...]) -> None:
-        if unknown := [weights for weights in dict.fromkeys(candidates) if weights not in errors]:
-            measured = experiment.errors_of_weights(unknown, k)
-            errors.update((weights, mae) for weights, (mae, _) in zip(unknown, measured))
-
-    current = _normalised(plain)
+    current = best_move = _normalised(plain)
     while True:
-        moves = [
-            [_scaled(current, {feature: factor}) for factor in (0.5, 2)] for feature in range(width)
-        ]
-        measure(plain, current, *(move for pair in moves for move in pair))
+        moves = {move: _scaled(current, dict([move])) for move in product(range(width), (0.5, 2))}
+        unknown = sorted({plain, current, *moves.values()} - errors.keys())
+        errors.update(zip(unknown, (mae for mae, _ in experiment.errors_of_weights(unknown, k))))
         if errors[plain] is None:
             break
-        best = min((move for pair in moves for move in pair), key=errors.get)
+        if errors[current] > errors[best_move]:
+            current = best_move
+            continue
+        worst_first = sorted(moves, key=lambda move: errors[moves[move]], reverse=True)
+        best_move = moves[worst_first[-1]]
         # Dividing weights by their sum can break ties otherwise, so even weights may start out a
         # shade worse than plain ones. Until that is made up for, any gain is worth a step.
         needed = min_gain if errors[current] <= errors[plain] else 0
-        if errors[best] >= (1 - needed) * errors[current]:
+        if errors[best_move] >= (1 - needed) * errors[current]:
             break
-        helpful = {
-            feature: 0.5 if errors[halved] < errors[doubled] else 2
-            for feature, (halved, doubled) in enumerate(moves)
-            if min(errors[halved], errors[doubled]) < errors[current]
-        }
-        combined = _scaled(current, helpful)
-        measure(combined)
-        current = min(best, combined, key=errors.get)
+        helpful = dict(move for move in worst_first if errors[moves[move]] < errors[current])
+        current = _scaled(current, helpful)
     return list(current), errors[current], errors[plain]
 
 
-def _scaled(weights: Sequence[float], factors: dict[int, float]) -> tuple[float, ...]:
+def _scaled(weights: Sequence[float], factors: dict[int, float]) -> Weights:
     return _normalised([weight * factors.get(place, 1) for place, weight in enumerate(weights)])
 
 
-def _normalised(weights: Sequence[float]) -> tuple[float, ...]:
+def _normalised(weights: Sequence[float]) -> Weights:
     return tuple(weight / math.fsum(weights) for weight in weights)
