@@ -7,7 +7,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DRAW_RANGE = 1 << 32
 SEED = 42
 
 
@@ -36,10 +35,21 @@ def default_k(count: Column | str) -> Column:
 
 
 def draw(id_column: str, number: int, seed: int = SEED) -> Column:
-    """A row's random number below DRAW_RANGE in the given draw.
+    """A row's random number below 2^32 in the given draw.
 
-    It comes from the MD5 of ``seed:number:id``. Unlike a sample, it is the same after a retry,
-    under another partitioning and in any other tool.
+    It is the first eight hex digits of the MD5 of ``seed:number:id``. Unlike a sample, it is the
+    same after a retry, under another partitioning and in any other tool.
     """
-    digest = f"md5(concat('{seed:d}:{number:d}:', string(`{id_column}`)))"
-    return F.expr(f"bigint(conv(left({digest}, 8), 16, 10))")
+    return F.expr(f"bigint(conv(left({_digest(id_column, number, seed)}, 8), 16, 10))")
+
+
+def is_drawn(id_column: str, number: int, chance: float, seed: int = SEED) -> Column:
+    """Whether ``draw`` over 2^32 is below ``chance``. Comparing as text takes half the time."""
+    limit = math.ceil(chance * 2**32)
+    if limit >= 2**32:
+        return F.lit(True)
+    return F.expr(f"{_digest(id_column, number, seed)} < '{limit:08x}'")
+
+
+def _digest(id_column: str, number: int, seed: int) -> str:
+    return f"md5(concat('{seed:d}:{number:d}:', string(`{id_column}`)))"

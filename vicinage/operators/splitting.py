@@ -8,13 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.numbers import DRAW_RANGE, SEED, draw
+from vicinage.functions.numbers import SEED, is_drawn
 from vicinage.operators.joins import join_by_value
 from vicinage.sources.folders import materialize
 
 # One bit of a 64-bit number stands for each run.
 MAX_RUNS = 63
-MAX_BROADCAST_ROWS = 65_000
+MAX_BROADCAST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Holdout:
         chance = self.fraction
         if self.test_rows and size:
             chance = min(self.test_rows / size, chance)
-        return draw(id_column, run, self.seed) < chance * DRAW_RANGE
+        return is_drawn(id_column, run, chance, self.seed)
 
 
 class Splits:
@@ -93,12 +93,12 @@ class Splits:
 
     def _screened_for_twins(self) -> DataFrame:
         """The held-out rows with the bits ``tested``. If they are few, the rest is not shuffled."""
-        few, twins = self._n_held <= MAX_BROADCAST_ROWS, self.flagged
-        if few:
-            values = F.broadcast(self._held.select(self.on))
-            twins = join_by_value(twins, values, self.on, "left_semi")
+        twins = self.flagged
+        if self._n_held <= MAX_BROADCAST_ROWS:
+            hashes = F.broadcast(self._held.select(F.xxhash64(*self.on).alias("held_hash")))
+            twins = twins.join(hashes, F.xxhash64(*self.on) == F.col("held_hash"), "left_semi")
         tested = twins.groupBy(self.on).agg(F.bit_and("held_out").alias("tested"))
-        return join_by_value(self._held, F.broadcast(tested) if few else tested, self.on)
+        return join_by_value(self._held, tested, self.on)
 
     def _by_run(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", F.posexplode(F.lit(list(self.runs))).alias("run_bit", "run"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions.lists import vote
-from vicinage.functions.numbers import DRAW_RANGE, draw
+from vicinage.functions.numbers import is_drawn
 from vicinage.functions.times import month_start
 from vicinage.operators.experiments import (
     Experiment,
@@ -55,14 +55,10 @@ def learning_curve(
 ) -> DataFrame:
     """Score one holdout on nested training sets that keep one sale in 1, 2, 4 and so on."""
     splits, one_in = sales_splits(sales(spark, data_dir)), [2**step for step in range(halvings + 1)]
-    each_run = F.explode(F.lit(one_in))
-    training = (
-        splits.training()
-        .withColumn("lot", draw("point_id", 1))
-        .withColumn("run", each_run)
-        .where(F.col("lot") * F.col("run") < DRAW_RANGE)
-    )
-    tests = splits.tests().withColumn("run", each_run).withColumnRenamed("price", "expected")
+    kept_in = F.array(*(F.when(is_drawn("point_id", 1, 1 / run), run) for run in one_in))
+    training = splits.training().withColumn("run", F.explode(kept_in)).dropna(subset="run")
+    tests = splits.tests().withColumnRenamed("price", "expected")
+    tests = tests.withColumn("run", F.explode(F.lit(one_in)))
     experiment = side_by_side(training, tests, "point_id", "price")
     errors = experiment.regression_errors([Setting(k, run=run) for run in one_in])
     return errors.select(F.col("run").alias("one_in"), "n_train", *ERRORS)

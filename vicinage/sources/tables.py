@@ -34,7 +34,7 @@ SCHEMAS = {
 
 # Per core: below the first size a shuffle costs more than it gains, above the second the scan
 # keeps every core busy by itself.
-SPREAD_BYTES = (1 << 18, 128 << 20)
+SPREAD_BYTES = (256 << 10, 32 << 20)
 
 
 def table_path(data_dir: str, name: str) -> str:
