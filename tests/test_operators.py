@@ -7,9 +7,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, distance, same_value
+from tests.support import assert_same_rows, distance, lumpy_vectors, same_value
 from vicinage.functions.aggregates import pearson, pearson_around
 from vicinage.operators import knn
+from vicinage.operators.approximate import approx_nearest_others
 from vicinage.operators.clustering import choose_prototypes
 from vicinage.operators.components import connected_components
 from vicinage.operators.joins import as_of_join, subtract_rows
@@ -193,3 +194,11 @@ def test_prototypes_keep_their_spacing_over_several_passes(spark):
     for row in rows:
         assert row.distance == distance(row.features, vectors[row.prototype_id]) <= 0.1
     assert all(distance(vectors[a], vectors[b]) > 0.09 for a in chosen for b in chosen - {a})
+
+
+def test_approximate_lists_are_full_and_repeatable_even_beside_tiny_buckets(spark):
+    vectors = [*lumpy_vectors(300, 20, seed=5), *([100.0 * far] * 20 for far in range(1, 9))]
+    table = small_table(spark, enumerate(vectors), "id bigint, features array<double>")
+    found = approx_nearest_others(table, "id", 10).collect()
+    assert [len(set(row.neighbor_ids) - {row.id}) for row in found] == [10] * len(vectors)
+    assert_same_rows(approx_nearest_others(table.repartition(3), "id", 10).collect(), found)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 SEED = 42
 
 
+def sql_double(value: float) -> str:
+    """A number as SQL text that keeps every bit, NaN and infinities included."""
+    return f"double('{float(value)}')"
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN, which Spark ranks above infinity, and for both infinities."""
     return F.abs(value) < math.inf

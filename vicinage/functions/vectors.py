@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vicinage.functions.numbers import sql_double
+
 # The name of an array column, or constant values.
 Vector = str | Sequence[float]
 
@@ -37,6 +39,4 @@ def distance(first: Vector, second: Vector, width: int, weights: Vector | None =
 
 
 def _element(vector: Vector, place: int) -> str:
-    if isinstance(vector, str):
-        return f"`{vector}`[{place}]"
-    return f"double('{float(vector[place])}')"
+    return f"`{vector}`[{place}]" if isinstance(vector, str) else sql_double(vector[place])

@@ -47,7 +47,7 @@ def approx_nearest_others(
         sizes[bucket] = count
     index = NeighborIndex(filed, "id", rules=[same("bucket")], size=size)
 
-    sample = vectors.sample(min(TRIAL_VECTORS / max(size, 1), 1.0), seed=1)
+    sample = vectors.where(is_drawn("id", 1, TRIAL_VECTORS / max(size, 1)))
     needed = _buckets_needed(index, sample, landmarks, k + 1, max_excess)
     visits = _visit_buckets(vectors, landmarks, needed, sizes, k + 1)
     parts = index.nearest(visits, k + 1, lists=IDS_AND_DISTANCES)
@@ -77,8 +77,8 @@ def _choose_landmarks(vectors: DataFrame, size: int, width: int) -> np.ndarray:
     affordable = Limits.of(vectors.sparkSession).sample_bytes / (SAMPLED_PER_BUCKET * 8 * width)
     # Buckets are large, since sending a vector to one costs as much as thousands of comparisons.
     count = math.ceil(min(math.sqrt(size) / 8, affordable, MAX_BUCKETS))
-    fraction = min(max(count, 4) * SAMPLED_PER_BUCKET / size, 1.0)
-    sample = vectors.sample(fraction, seed=0).select("features").distinct().toArrow()
+    drawn = is_drawn("id", 0, max(count, 4) * SAMPLED_PER_BUCKET / size)
+    sample = vectors.where(drawn).select("features").distinct().toArrow()
     sample = np.unique(matrix(sample["features"]).T, axis=0)
     landmarks = np.random.default_rng(0).permutation(sample)[:count]
     for _ in range(4):

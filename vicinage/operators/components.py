@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, remainder_links: int = 1_000_000) ->
         steps.append(materialize(choices.groupBy("node").agg(preferred)))
         for end in ("a", "b"):
             parents = steps[-1].toDF(end, "parent")
-            links = links.join(parents, end).drop(end).withColumnRenamed("parent", end)
+            links = join_by_value(links, parents, [end]).drop(end).withColumnRenamed("parent", end)
         links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         # A written table, unlike a checkpoint, also resets size estimates, which joins inflate.
         links = store(links.distinct(), output_folder(links.sparkSession, None, "links"))

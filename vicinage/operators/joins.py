@@ -73,12 +73,13 @@ def as_of_join(
 
     ``time`` is a whole number and never null; a null key is a key like any other. Among right rows
     of one time the greatest wins, compared column by column. No window spans all rows of a key:
-    rows are ordered within stretches of ``period`` time units, and one summary row per stretch
-    carries the answer from earlier stretches.
+    its distinct times are ordered within stretches of ``period`` units, and one summary row per
+    stretch carries the answer from earlier stretches.
     """
     values = [name for name in right.columns if name not in (*keys, time)]
     stretch = F.floor(F.col(time) / period)
-    asking = left.withColumns({"stretch": stretch, "is_left": F.lit(True)})
+    moments = left.select(time, *keys).distinct()
+    asking = moments.withColumns({"stretch": stretch, "is_left": F.lit(True)})
     latest = F.max(F.struct(time, *values)).alias("latest")
     marks = right.groupBy(time, *keys).agg(latest).withColumn("stretch", stretch)
     before = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
@@ -91,10 +92,11 @@ def as_of_join(
     )
     # Nulls sort first, so the carried row opens its stretch and right rows precede left ones.
     so_far = Window.partitionBy("stretch", *keys).orderBy(time, "is_left")
-    return (
+    answered = (
         asking.unionByName(marks, allowMissingColumns=True)
         .unionByName(carried, allowMissingColumns=True)
         .withColumn("latest", F.max("latest").over(so_far))
         .where("is_left")
-        .select(*left.columns, "latest")
+        .select(time, *keys, "latest")
     )
+    return join_by_value(left, answered, [time, *keys])

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vicinage.functions.numbers import sql_double
 from vicinage.functions.vectors import elements
 from vicinage.sources.small import collect_small, small_table
 from vicinage.sources.stored import store
@@ -32,7 +33,8 @@ class LogLinearModel:
     coefficients: Sequence[float] = ()
 
     def predicted(self) -> Column:
-        products = [f"{c!r}D * ({term})" for term, c in zip(self.terms, self.coefficients)]
+        pairs = zip(self.terms, self.coefficients, strict=True)
+        products = [f"{sql_double(coefficient)} * ({term})" for term, coefficient in pairs]
         return F.expr(f"exp({' + '.join(products) or 'NULL'})")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -113,4 +115,5 @@ def fit_terms(
 
 def _ramp(place: int, low: float, high: float) -> str:
     """A term that rises from 0 to 1 as the feature goes from ``low`` to ``high``."""
-    return f"least(greatest((features[{place}] - ({low!r}D)) / {high - low!r}D, 0D), 1D)"
+    rise = f"(features[{place}] - {sql_double(low)}) / {sql_double(high - low)}"
+    return f"least(greatest({rise}, 0D), 1D)"

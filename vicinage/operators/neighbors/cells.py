@@ -51,7 +51,7 @@ class Cells:
 
         wanted = SAMPLED_PER_CELL * math.ceil(size / limits.cell_points)
         affordable = max(limits.sample_bytes // self.point_bytes, SAMPLED_PER_CELL)
-        sample = points.sample(min(wanted, affordable, size) / size, seed=0).toArrow()
+        sample = points.sample(fraction=min(wanted, affordable, size) / size, seed=0).toArrow()
         capacity = min(SAMPLED_PER_CELL, limits.cell_points)
         outline = Regions(Points.from_arrow(sample), rules, capacity)
         placed = _with_cells(points, outline)

@@ -16,7 +16,7 @@ cells by id, so neither side suffers when one vector makes up much of a table.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property, reduce
 
 from pyspark import Broadcast
@@ -45,8 +45,8 @@ from vicinage.operators.neighbors.questions import (
 from vicinage.operators.neighbors.rules import Rule
 from vicinage.sources.folders import materialize
 
-# Cells that a probe may visit in the first and second pass. A last pass visits all it needs.
-REACHES = (1, 16)
+# Each pass over the cells lets a probe visit this many times as many as the pass before.
+REACH_GROWTH = 16
 
 
 class NeighborIndex:
@@ -220,7 +220,7 @@ class NeighborIndex:
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
         next_bound = F.when(~settled, F.least("bound", F.when(full, _key_at(k))))
         answers, pending = [], probes.rows
-        for reach in (*(reach for reach in REACHES if reach < cells.count), cells.count):
+        for reach in _reaches(probes.total_k / max(probes.count, 1) / self.size, cells.count):
             found = cells.ask(pending, question, reach)
             if (parts := reach * int(cells.shards.max())) > 1:
                 keys = [*PROBE_KEY, "bound", "horizon"]
@@ -233,6 +233,15 @@ class NeighborIndex:
         return reduce(DataFrame.unionByName, answers)
 
 
+def _reaches(wanted_share: float, n_cells: int) -> Iterator[int]:
+    """How many cells a probe may visit in each pass, if it wants that share of all points."""
+    reach = max(math.ceil(2 * wanted_share * n_cells), 1)
+    while reach < n_cells:
+        yield reach
+        reach = REACH_GROWTH * reach if 2 * REACH_GROWTH * reach < n_cells else n_cells
+    yield n_cells
+
+
 def _all_present(names: Sequence[str]) -> Column:
     return reduce(lambda present, name: present & F.isnotnull(name), names, F.lit(True))
 
