@@ -56,7 +56,7 @@ def test_the_weighting_report_is_in_run_order(spark, folders, tmp_path, resample
     mae = {(row.trial, row.scheme): row.mae for row in rows}
     header, *written = report_rows(tmp_path)
     assert header == ["Test", "Average Error", "Average Percent Error"]
-    expected = [(scheme, mae[trial, scheme]) for trial in (0, 1) for scheme in evaluation.SCHEMES]
+    expected = [(name, mae[trial, name]) for trial in (0, 1) for name, *_ in evaluation.SCHEMES]
     assert [(line[0], float(line[1])) for line in written] == expected
     assert (len({(row.trial, row.n_train) for row in rows}) > 2) == resample
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +31,24 @@ from vicinage.sources.small import collect_small
 from vicinage.sources.stored import VersionedTable, store
 from vicinage.vehicles import PRICE_BANDS, PRICE_K, VEHICLE, VOTE_K, WIDTH
 
-# The headers of the two CSV reports, and the weighting schemes in report order, each with its way
-# to average and whether features are weighted by their correlation with price.
+
+class Scheme(NamedTuple):
+    """How to average the neighbours, and whether features count by their correlation with price."""
+
+    name: str
+    averaging: str
+    by_correlation: bool
+
+
+# The headers of the two CSV reports, and the weighting schemes in report order.
 K_HEADER = ("K", "Average Error", "Average Percent Error")
 WEIGHTING_HEADER = ("Test", "Average Error", "Average Percent Error")
-SCHEMES = {
-    "No Weights": ("plain", False),
-    "Positional Weight": ("rank", False),
-    "Correlation Weight": ("plain", True),
-    "Correlation & Positional Weight": ("rank", True),
-}
+SCHEMES = (
+    Scheme("No Weights", "plain", by_correlation=False),
+    Scheme("Positional Weight", "rank", by_correlation=False),
+    Scheme("Correlation Weight", "plain", by_correlation=True),
+    Scheme("Correlation & Positional Weight", "rank", by_correlation=True),
+)
 SWEEP_SCHEMA = "trial int, k int, n_test bigint, mae double, mape double"
 
 
@@ -117,7 +126,12 @@ def sweep_k(
     check_header(header, len(K_HEADER))
     rows = list(product(range(first_k, last_k + 1, step), range(trials)))
     settings = [Setting(k, run=row if resample else trial) for row, (k, trial) in enumerate(rows)]
-    errors = _score_runs(Crawl(spark, source, compat=compat), Holdout(test_rows), settings)
+
+    def settings_for(splits: Splits) -> list[Setting]:
+        return [setting for setting in settings if setting.run in splits.runs]
+
+    n_runs = len({setting.run for setting in settings})
+    errors = _score_runs(Crawl(spark, source, compat=compat), test_rows, n_runs, settings_for)
     _write_report(errors, "k", ["k", "run"], header, output_folder(spark, output, "sweep_k"))
     return errors.select("k", "n_train", "n_test", "mae", "mape")
 
@@ -140,25 +154,28 @@ def compare_weightings(
     They keep their sign unless ``signed`` is off. ``resample`` is as in ``sweep_k``.
     """
     check_header(header, len(WEIGHTING_HEADER))
-    settings = [
-        Setting(1, SCHEMES[scheme][0], run=row if resample else trial, name=scheme)
-        for row, (trial, scheme) in enumerate(product(range(trials), SCHEMES))
-    ]
+    rows = enumerate(product(range(trials), SCHEMES))
+    planned = [(row if resample else trial, scheme) for row, (trial, scheme) in rows]
 
-    def fit(splits: Splits, drafts: list[Setting]) -> list[Setting]:
-        weighted_runs = [draft.run for draft in drafts if SCHEMES[draft.name][1]]
+    def settings_for(splits: Splits) -> list[Setting]:
+        weighted_runs = [run for run, scheme in planned if scheme.by_correlation]
         training = splits.training().where(F.col("run").isin(weighted_runs))
         fitted = correlation_weights(training, "price", WIDTH, signed=signed, by=["run"])
-        weights = dict(fitted.collect())
+        weights_of = dict(collect_small(fitted))
         return [
-            draft._replace(
-                k=default_k(splits.n_train[draft.run]),
-                weights=weights.get(draft.run) if SCHEMES[draft.name][1] else None,
+            Setting(
+                k=default_k(splits.n_train[run]),
+                method=scheme.averaging,
+                weights=weights_of.get(run) if scheme.by_correlation else None,
+                run=run,
+                name=scheme.name,
             )
-            for draft in drafts
+            for run, scheme in planned
+            if run in splits.runs
         ]
 
-    errors = _score_runs(Crawl(spark, source, compat=compat), Holdout(test_rows), settings, fit)
+    n_runs = len({run for run, _ in planned})
+    errors = _score_runs(Crawl(spark, source, compat=compat), test_rows, n_runs, settings_for)
     folder = output_folder(spark, output, "compare_weightings")
     _write_report(errors, "name", ["run", "setting"], header, folder)
     trial = F.floor(F.col("run") / (len(SCHEMES) if resample else 1)).cast("int").alias("trial")
@@ -236,19 +253,17 @@ def _predict_holdout(
 
 def _score_runs(
     crawl: Crawl,
-    holdout: Holdout,
-    settings: list[Setting],
-    fit: Callable[[Splits, list[Setting]], list[Setting]] | None = None,
+    test_rows: int | None,
+    n_runs: int,
+    settings_for: Callable[[Splits], list[Setting]],
 ) -> DataFrame:
-    """The errors of all settings, as many runs to a search as fit. ``fit`` may complete them."""
-    if not settings:
+    """Draw a holdout for each run and score its settings, with as many runs to a search as fit."""
+    if n_runs < 1:
         raise ValueError("there is nothing to run: no k or no trials")
-    runs, scores = range(max(setting.run for setting in settings) + 1), []
+    runs, scores = range(n_runs), []
     for first in runs[::MAX_RUNS]:
-        splits = crawl.splits(holdout, runs[first : first + MAX_RUNS])
-        chosen = [setting for setting in settings if setting.run in splits.runs]
-        chosen = fit(splits, chosen) if fit else chosen
-        scores.append(on_holdouts(splits, "price").regression_errors(chosen))
+        splits = crawl.splits(Holdout(test_rows), runs[first : first + MAX_RUNS])
+        scores.append(on_holdouts(splits, "price").regression_errors(settings_for(splits)))
     return materialize(reduce(DataFrame.unionByName, scores))
 
 
