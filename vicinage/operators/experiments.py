@@ -66,13 +66,14 @@ class Experiment:
             weights=F.col("weights") if weighted else None,
             lists=["labels"],
         )
-        nearest = F.slice("labels", 1, F.col("use.k"))
         by_method = (
-            F.when(F.col("use.method") == method, METHODS[method](nearest))
+            F.when(F.col("use.method") == method, METHODS[method]("nearest"))
             for method in sorted({setting.method for setting in settings} or AVERAGES)
         )
-        return found.withColumn("use", F.explode("uses")).select(
-            *self.tests.columns, "use.setting", F.coalesce(*by_method).alias("predicted")
+        return (
+            found.withColumn("use", F.explode("uses"))
+            .withColumn("nearest", F.slice("labels", 1, F.col("use.k")))
+            .select(*self.tests.columns, "use.setting", F.coalesce(*by_method).alias("predicted"))
         )
 
     def regression_errors(self, settings: Sequence[Setting]) -> DataFrame:

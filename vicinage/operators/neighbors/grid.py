@@ -20,6 +20,7 @@ class Grid:
 
     def __init__(self, points: Points, rules: Sequence[Rule]):
         self.rules, self.size = rules, len(points.ids)
+        self.sampled_tags = points.tags[:, :: 1 + self.size // 128].copy()
         self.regions = Regions(points, rules, REGION_POINTS)
         region = self.regions.locate(points)
         sizes, slots = np.bincount(region)[:, None], np.arange(REGION_POINTS)
@@ -40,21 +41,16 @@ class Grid:
         best, bound = np.full((len(probes.k), length), NO_KEY), probes.bound.copy()
         k = np.minimum(probes.k, length)
         to_prove = np.minimum(np.ceil(exact_share * probes.k).astype(int), k)
-        widths = 2 + 3 * to_prove // REGION_POINTS
+        widths = 2 + (3 * to_prove / REGION_POINTS / self._admitted_share(probes)).astype(int)
         widest, settled = 3 * widths + self.size // SCREENED_PER_REGION, np.zeros(len(k), bool)
         while (going_on := ~settled & (widths <= widest)).any():
             width = widths[going_on].min()
             now = np.flatnonzero(going_on & (widths == width))
             for rows in chunks(now, CACHED // (FAN_OUT * width)):
-                some = probes.take(rows)._replace(bound=bound[rows])
+                some = probes.take(rows)._replace(k=k[rows], bound=bound[rows])
                 regions, horizon = self.regions.most_promising(some, width)
-                for part in chunks(np.arange(len(rows)), CACHED // REGION_POINTS // len(regions.T)):
-                    keys = self._keys(some.take(part), regions[part])
-                    kept = min(k[rows[part]].max(), keys.shape[1])
-                    keys.partition(kept - 1, axis=1)
-                    best[rows[part], :kept] = np.sort(keys[:, :kept], axis=1)
-                    best[rows[part], kept:] = NO_KEY
-                last, proven = best[rows, k[rows] - 1], best[rows, to_prove[rows] - 1] < horizon
+                best[rows] = self._lowest_keys(some, regions, length)
+                last, proven = best[rows, some.k - 1], best[rows, to_prove[rows] - 1] < horizon
                 settled[rows] = (horizon == NO_KEY) | (proven & (last <= some.bound))
                 bound[rows] = np.minimum(some.bound, last)
             widths[now] *= 3
@@ -92,6 +88,26 @@ class Grid:
             waiting.extend(chunks(np.column_stack(below), CACHED // 8))
         return [total for *_, total in tables]
 
+    def _admitted_share(self, probes: Probes) -> np.ndarray:
+        """A guess at how much of a nearby region the rules let each probe use.
+
+        Rules that shaped the regions admit nearly all of a region or none, so they do not count.
+        """
+        if not self.rules or any(rule.span < np.inf for rule in self.rules):
+            return np.ones(len(probes.k))
+        admitted = probes.admit(self.rules, self.sampled_tags, self.sampled_tags)
+        return np.maximum(admitted.mean(axis=1), 0.1)
+
+    def _lowest_keys(self, probes: Probes, regions: np.ndarray, length: int) -> np.ndarray:
+        """At least the k lowest keys in each probe's regions, in order, in rows of ``length``."""
+        lowest, width = np.full((len(regions), length), NO_KEY), regions.shape[1] * REGION_POINTS
+        kept = min(probes.k.max(), width)
+        for rows in chunks(np.arange(len(regions)), CACHED // width):
+            keys = self._keys(probes.take(rows), regions[rows])
+            keys.partition(kept - 1, axis=1)
+            lowest[rows, :kept] = np.sort(keys[:, :kept], axis=1)
+        return lowest
+
     def _keys(self, probes: Probes, regions: np.ndarray) -> np.ndarray:
         """The keys of all points in each probe's regions."""
         shape = (len(regions), regions.shape[1] * REGION_POINTS)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.operators import cleaning
-from vicinage.operators.cleaning import assess_lines, names
+from vicinage.operators.cleaning import names
 from vicinage.operators.repair import repair_records
-from vicinage.plans.inputs import crawled_lines, vehicle_spec
+from vicinage.plans.inputs import assessed_lines, crawled_lines, vehicle_spec
 from vicinage.sources.folders import output_folder
 from vicinage.sources.stored import store
 from vicinage.sources.text import read_lines
@@ -71,7 +71,7 @@ def audit_rejected_lines(spark: SparkSession, source: str) -> DataFrame:
     """Count each export file's lines by outcome: kept, or the first reason to reject them."""
     file_lines = F.sum("n_lines").over(Window.partitionBy("file_name"))
     return (
-        assess_lines(crawled_lines(spark, source), vehicle_spec(spark, source))
+        assessed_lines(spark, source, vehicle_spec(spark, source))
         .groupBy("file_name", "outcome")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
         .withColumn("file_share", F.col("n_lines") / file_lines)

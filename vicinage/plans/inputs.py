@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,17 +35,30 @@ def vehicle_spec(spark: SparkSession, data_dir: str) -> RecordSpec:
     return VEHICLE
 
 
-def crawled_lines(spark: SparkSession, source: str) -> DataFrame:
+def crawled_lines(
+    spark: SparkSession, source: str, digest: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """The ``listing_lines`` of a data folder; any other path is read as raw text files."""
     if has_table(spark, source, "listing_lines"):
-        return read_table(spark, source, "listing_lines", spread=True)
-    return read_numbered_lines(spark, source)
+        return digest(read_table(spark, source, "listing_lines", spread=True))
+    return read_numbered_lines(spark, source, digest)
 
 
-def parsed_lines(lines: DataFrame, spec: RecordSpec, quoted: bool = False) -> DataFrame:
+def assessed_lines(
+    spark: SparkSession, source: str, spec: RecordSpec, quoted: bool = False
+) -> DataFrame:
+    """Every crawled line's converted fields and ``outcome``, without its text."""
+    return crawled_lines(
+        spark, source, lambda lines: assess_lines(lines, spec, quoted=quoted).drop("line_text")
+    )
+
+
+def parsed_lines(
+    spark: SparkSession, source: str, spec: RecordSpec, quoted: bool = False
+) -> DataFrame:
     """The converted fields of lines whose numbers parse, and ``kept`` if they are clean too."""
-    assessed = assess_lines(lines, spec, quoted=quoted).dropna(subset=names(spec.numbers))
-    return assessed.select("line_id", *names(spec.fields), (F.col("outcome") == KEPT).alias("kept"))
+    parsed = assessed_lines(spark, source, spec, quoted).dropna(subset=names(spec.numbers))
+    return parsed.select("line_id", *names(spec.fields), (F.col("outcome") == KEPT).alias("kept"))
 
 
 def line_ranges(parsed: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -71,7 +85,7 @@ class Crawl:
     ):
         self.spec = replace(vehicle_spec(spark, source), floor=floor, ceiling=ceiling)
         self.scope = "parsed" if compat else KEPT
-        parsed = materialize(parsed_lines(crawled_lines(spark, source), self.spec, quoted))
+        parsed = materialize(parsed_lines(spark, source, self.spec, quoted))
         self.records = parsed.where("kept").drop("kept")
         fitted = line_ranges(parsed, self.spec).collect()
         self.size: int = next(row.n_rows for row in fitted if row.scope == KEPT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vicinage.functions.numbers import SEED
 from vicinage.operators.cleaning import convert_fields, names, project_fields
 from vicinage.operators.splitting import Holdout, Splits
-from vicinage.plans.inputs import Crawl, crawled_lines, line_ranges, parsed_lines, vehicle_spec
+from vicinage.plans.inputs import Crawl, line_ranges, parsed_lines, vehicle_spec
 from vicinage.sources.folders import output_folder
 from vicinage.sources.small import small_table
 from vicinage.sources.stored import store
@@ -25,7 +25,7 @@ def fit_ranges(spark: SparkSession, source: str) -> DataFrame:
     The gap between the two shows how far rejected lines would stretch the scales and bands.
     """
     spec = vehicle_spec(spark, source)
-    ranges = line_ranges(parsed_lines(crawled_lines(spark, source), spec), spec)
+    ranges = line_ranges(parsed_lines(spark, source, spec), spec)
     return ranges.withColumnsRenamed({"scope": "line_scope", "n_rows": "n_lines"})
 
 

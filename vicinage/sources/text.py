@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,23 +15,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(
+    spark: SparkSession, path: str, digest: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """The lines with ``file_name`` and a ``line_id`` that counts from 1 through the sorted files.
 
     Splits and tie-breaks depend on the ids, so they must not depend on how the files are cut into
-    tasks. Each line gets its place within its split, and only one row per split is then summed up.
+    tasks. Each line is stored with its place in its task, and a running sum over one row per split
+    turns places into ids. ``digest`` may first replace the text by something smaller, so that no
+    copy of it is stored; it must keep all rows and all other columns.
     """
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
+    placed = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
     )
+    lines = materialize(digest(placed))
     split = ["file_name", "split_start"]
     sizes = lines.groupBy(split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
     shift = F.sum("size").over(Window.orderBy(split)) - F.col("last")
-    return lines.join(sizes.select(*split, shift.alias("shift")), split).select(
-        (F.col("place") + F.col("shift")).alias("line_id"), "file_name", "line_text"
+    return (
+        lines.join(sizes.select(*split, shift.alias("shift")), split)
+        .select((F.col("place") + F.col("shift")).alias("line_id"), *lines.columns)
+        .drop("split_start", "place")
     )
