@@ -29,6 +29,8 @@ from vicinage.sources.stored import store
 SAMPLED_PER_CELL = 48
 VISITS_AT_ONCE = 1 << 17
 MAX_PARTITIONS_PER_TASK = 16
+# A task makes working copies of its points but not of its answers, so those get more room.
+ANSWER_ROOM = 4
 # Up to this many visited cells are named in a filter, which lets a stored table skip the others.
 MAX_LISTED_CELLS = 4096
 
@@ -117,7 +119,8 @@ class Cells:
         answer_bytes = F.sum(F.col("probe.k").cast("bigint") * NEIGHBOR_BYTES + self.point_bytes)
         visited = visits.groupBy("cell").agg(answer_bytes.alias("load")).toArrow()
         cells, loads = (part.to_numpy() for part in visited.sort_by([("load", "descending")]))
-        salts = _parts(loads, min(self.limits.task_bytes, loads.sum() / self.limits.tasks))
+        fair_share = loads.sum() / self.limits.tasks
+        salts = _parts(loads, min(ANSWER_ROOM * self.limits.task_bytes, fair_share))
         counts = salts * self.shards[cells]
         tiles = {"cell": cells, "shards": self.shards[cells], "salts": salts}
         return pa.table({**tiles, "first_tile": counts.cumsum() - counts})

@@ -26,7 +26,7 @@ class DistinctProbes:
         """Join the one answer of each probe to its queries; ``small`` answers are broadcast."""
         if small:
             return self._queries.join(F.broadcast(answers), PROBE_KEY)
-        own_columns = F.struct(*self._queries.drop("probe", "bound").columns).cast("string")
-        return salted_join(
-            self._queries, answers, PROBE_KEY, spread_by=own_columns, counts=self._counted
-        )
+        # Maps cannot be hashed; the other columns tell equal queries apart well enough.
+        own = self._queries.drop("probe", "bound").dtypes
+        row = F.struct(*(name for name, kind in own if "map<" not in kind))
+        return salted_join(self._queries, answers, PROBE_KEY, spread_by=row, counts=self._counted)

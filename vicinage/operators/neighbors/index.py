@@ -47,6 +47,7 @@ from vicinage.sources.folders import materialize
 
 # Each pass over the cells lets a probe visit this many times as many as the pass before.
 REACH_GROWTH = 16
+USUAL_K = 100
 
 
 class NeighborIndex:
@@ -86,6 +87,7 @@ class NeighborIndex:
             width = size and self.points.select(F.size("features")).first()[0]
         self.size: int = size
         self.width: int = width or 0
+        self._cells: Cells | None = None
 
     def nearest(
         self,
@@ -136,8 +138,8 @@ class NeighborIndex:
         if self._is_small:
             answered = self._ask_in_place(asking, question)
         else:
-            probes = DistinctProbes(asking)
-            parts = self._cells.ask(probes.rows, question, self._cells.count)
+            probes, cells = DistinctProbes(asking), self._cells_for(USUAL_K)
+            parts = cells.ask(probes.rows, question, cells.count)
             answered = probes.hand_back(merge_totals(parts, PROBE_KEY))
         return answered.select(*queries.columns, *question.columns).fillna({"n_close": 0})
 
@@ -154,9 +156,15 @@ class NeighborIndex:
         block = Block(Points.from_arrow(self.points.toArrow()), self.rules)
         return broadcast(self.points.sparkSession, block)
 
-    @cached_property
-    def _cells(self) -> Cells:
-        return Cells(self.points, self.size, self.width, self.rules, self.limits, self.serving)
+    def _cells_for(self, k: float) -> Cells:
+        """The cells, made on first use. They grow with k, so that few lists cross their borders."""
+        if self._cells is None:
+            grown = self.limits.cell_points * k / USUAL_K
+            grown = int(min(grown, self.limits.task_bytes / self._point_bytes / 2))
+            limits = self.limits._replace(cell_points=max(self.limits.cell_points, grown))
+            shape = self.size, self.width
+            self._cells = Cells(self.points, *shape, self.rules, limits, clustered=self.serving)
+        return self._cells
 
     def _with_probes(
         self,
@@ -214,13 +222,14 @@ class NeighborIndex:
         results: Sequence[Column],
     ) -> DataFrame:
         """Search ever more cells for ever fewer probes, each bounded by what it found before."""
-        cells, k = self._cells, F.col("probe.k")
+        mean_k = probes.total_k / max(probes.count, 1)
+        cells, k = self._cells_for(mean_k), F.col("probe.k")
         full = F.size("neighbor_ids") == k
         proven = full & (_key_at(F.ceil(exact_share * k)) < F.col("horizon"))
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
         next_bound = F.when(~settled, F.least("bound", F.when(full, _key_at(k))))
         answers, pending = [], probes.rows
-        for reach in _reaches(probes.total_k / max(probes.count, 1) / self.size, cells.count):
+        for reach in _reaches(mean_k / self.size, cells.count):
             found = cells.ask(pending, question, reach)
             if (parts := reach * int(cells.shards.max())) > 1:
                 keys = [*PROBE_KEY, "bound", "horizon"]

@@ -14,8 +14,8 @@ class Limits(NamedTuple):
 
     broadcast_bytes: the largest table of points, or of answers, that is sent to every executor.
     sample_bytes: the largest sample from which cell borders are drawn; it bounds their number.
-    cell_points: the points that a cell should hold.
-    task_bytes: the most points, and the most answers, that one task holds at a time.
+    cell_points: the points that a cell should hold, for k up to about 100.
+    task_bytes: the most points in one task at a time. Its answers may take four times that.
     tasks: the number of tasks that keeps the cluster busy.
     """
 

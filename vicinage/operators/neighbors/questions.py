@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
-from vicinage.operators.neighbors.batches import Probes, chunks
+from vicinage.operators.neighbors.batches import Probes, chunks, list_array
 from vicinage.operators.neighbors.block import Block
 
 LISTS = {
@@ -75,13 +76,31 @@ def merge_lists(
 
     A key with very many parts is merged in stages, so no group outgrows GROUP_NEIGHBORS by much.
     """
-    lists = [name for name in LISTS if name in parts.columns]
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("entries"))), 1, k).alias("entries")
     fan_in = max(GROUP_NEIGHBORS // max(max_k, 1), 4)
-    merged = parts.select(*keys, F.arrays_zip(*lists).alias("entries"))
     while max_parts > fan_in:
         max_parts = math.ceil(max_parts / fan_in)
-        stage = F.pmod(F.hash(F.get("entries", 0), F.lit(max_parts)), F.lit(max_parts))
-        merged = merged.groupBy(*keys, stage.alias("stage")).agg(nearest).drop("stage")
-    merged = merged.groupBy(*keys).agg(nearest)
-    return merged.select(*keys, *(F.col("entries")[name].alias(name) for name in lists))
+        bundle = F.pmod(F.hash(F.get("neighbor_ids", 0), F.lit(max_parts)), F.lit(max_parts))
+        parts = _merge_once(parts.withColumn("bundle", bundle), [*keys, "bundle"], k)
+    return _merge_once(parts, keys, k)
+
+
+def _merge_once(parts: DataFrame, keys: Sequence[str], k: Column) -> DataFrame:
+    """Spark gathers each key's lists, and NumPy sorts them far faster than ``sort_array`` would."""
+    lists = [name for name in LISTS if name in parts.columns]
+    gathered = F.collect_list(F.when(F.size("neighbor_ids") > 0, F.struct(*lists)))
+    joined = parts.groupBy(*keys).agg(*(F.flatten(gathered[name]).alias(name) for name in lists))
+
+    def keep_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {name: batch[name].values.to_numpy() for name in lists}
+            ids, distances = values["neighbor_ids"], values["distances"]
+            spans = pairwise(batch["distances"].offsets.to_pylist())
+            kept = [
+                start + np.lexsort([ids[start:end], distances[start:end]])[:length]
+                for (start, end), length in zip(spans, batch["length"].to_pylist())
+            ]
+            order, lengths = np.concatenate(kept), np.array([len(places) for places in kept])
+            merged = [list_array(values[name][order], lengths) for name in lists]
+            yield pa.record_batch([*batch.select(keys).columns, *merged], names=[*keys, *lists])
+
+    return joined.withColumn("length", k).mapInArrow(keep_nearest, joined.schema)
