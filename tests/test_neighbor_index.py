@@ -1,12 +1,14 @@
 """Every plan of the neighbour search against sorting all points."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import distance, lumpy_vectors, nearest, same_value, session_settings
-from vicinage.operators.neighbors import NeighborIndex, between, different, same
+from vicinage.operators.neighbors import NeighborIndex, between, different, questions, same
 
 SCHEMA = "id bigint, label double, features array<double>, market bigint, day bigint"
 WIDTH = 4
@@ -116,6 +118,30 @@ def test_empty_sides(search_plan, points, queries):
     assert NeighborIndex(points, "id").nearest(queries.limit(0), 7).collect() == []
 
 
+def test_very_many_partial_lists_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(questions, "GROUP_NEIGHBORS", 1)
+    candidates = [(point[0], point[2]) for point in POINTS]
+    weights = {"plain": None, "signed": [0.4, -0.5, 0.3, -0.1], "negative": [-1.0] * 4}
+    parts = [("nothing", [], [])] * 3
+    for name, start in product(weights, range(0, len(candidates) + 20, 10)):
+        found = nearest([0.5] * 4, candidates[start : start + 10], 7, weights[name])
+        parts.append((name, [point_id for point_id, _ in found], [gap for _, gap in found]))
+    schema = "name string, neighbor_ids array<bigint>, distances array<double>"
+    table = spark.createDataFrame(parts, schema)
+    merged = questions.merge_lists(table, ["name"], F.lit(7), max_k=7, max_parts=42).collect()
+    lists = {row.name: list(zip(row.neighbor_ids, row.distances)) for row in merged}
+    assert len(merged) == 4 and lists.pop("nothing") == []
+    for name, found in lists.items():
+        assert same_value(found, nearest([0.5] * 4, candidates, 7, weights[name]), tolerance=0)
+
+
+def test_other_columns_of_any_type_pass_through(search_plan, points, queries):
+    extras = "map('a', id) AS pairs", "struct(day, array(market)) AS deep", "date'2024-03-10' AS d"
+    asking = queries.selectExpr("id", "features", *extras)
+    found = NeighborIndex(points, "id").nearest(asking, 1).select(asking.columns)
+    assert found.orderBy("id").collect() == asking.orderBy("id").collect()
+
+
 def test_bad_arguments_are_refused(points, queries):
     index = NeighborIndex(points, "id")
     with pytest.raises(ValueError, match="at least 1"):

@@ -41,6 +41,7 @@ class Grid:
         best, bound = np.full((len(probes.k), length), NO_KEY), probes.bound.copy()
         k = np.minimum(probes.k, length)
         to_prove = np.minimum(np.ceil(exact_share * probes.k).astype(int), k)
+        # Regions are about two thirds full, and those that a ball touches hold twice its points.
         widths = 2 + (3 * to_prove / REGION_POINTS / self._admitted_share(probes)).astype(int)
         widest, settled = 3 * widths + self.size // SCREENED_PER_REGION, np.zeros(len(k), bool)
         while (going_on := ~settled & (widths <= widest)).any():
