@@ -47,7 +47,10 @@ from vicinage.sources.folders import materialize
 
 # Each pass over the cells lets a probe visit this many times as many as the pass before.
 REACH_GROWTH = 16
+# Larger cells for a larger k save merging. That pays only if each point is in many lists; fewer
+# probes gain more from small cells, of which they can skip more.
 USUAL_K = 100
+CROWDED_LISTS_PER_POINT = 32
 
 
 class NeighborIndex:
@@ -223,7 +226,8 @@ class NeighborIndex:
     ) -> DataFrame:
         """Search ever more cells for ever fewer probes, each bounded by what it found before."""
         mean_k = probes.total_k / max(probes.count, 1)
-        cells, k = self._cells_for(mean_k), F.col("probe.k")
+        crowded = probes.total_k > CROWDED_LISTS_PER_POINT * self.size
+        cells, k = self._cells_for(mean_k if crowded else USUAL_K), F.col("probe.k")
         full = F.size("neighbor_ids") == k
         proven = full & (_key_at(F.ceil(exact_share * k)) < F.col("horizon"))
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
