@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import PLANS, session_settings
+from tests.support import PLANS
 from tests.tables import AwkwardRows, write_tables
-from vicinage.session import build_session
+from vicinage.session import build_session, session_settings
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Brute-force versions of the operators, and helpers to compare results."""
 
 import math
-from contextlib import contextmanager
 
 import numpy as np
 
@@ -17,21 +16,6 @@ PLANS = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def distance(first, second, weights=None):
     total = 0.0
     for a, b, weight in zip(first, second, weights or [1.0] * len(first), strict=True):

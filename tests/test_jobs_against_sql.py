@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 from tests.tables import connect
 from vicinage.cli import jobs
+from vicinage.session import session_settings
 
 JOBS = jobs()
 DUCKDB_TYPES = {

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import distance, lumpy_vectors, nearest, same_value, session_settings
+from tests.support import distance, lumpy_vectors, nearest, same_value
 from vicinage.operators.neighbors import NeighborIndex, between, different, questions, same
+from vicinage.session import session_settings
 
 SCHEMA = "id bigint, label double, features array<double>, market bigint, day bigint"
 WIDTH = 4

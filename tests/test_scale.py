@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 from vicinage.operators.joins import join_by_value, salted_join, subtract_rows
 from vicinage.operators.neighbors import NeighborIndex
 from vicinage.operators.neighbors.cells import Cells
 from vicinage.plans import appraisals, archive, preparation
+from vicinage.session import session_settings
 
 ROWS = 60_000
 NOTHING_IS_SMALL = {

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 from vicinage.plans.ingest import scan_delimited
+from vicinage.session import session_settings
 from vicinage.sources.folders import shared_folder
 from vicinage.sources.reports import read_results_csv, write_results_csv
 from vicinage.sources.small import as_literal, collect_small, small_table

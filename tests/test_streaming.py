@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 from tests.tables import connect, write_tables
 from tests.test_jobs_against_sql import JOBS, statement
+from vicinage.session import session_settings
 from vicinage.sources.stored import VersionedTable
 
 STREAMED_TABLES = {

@@ -48,11 +48,10 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """A table under its declared schema, which saves the job that would infer it.
 
-    ``spread`` is for work that is costly per row. It deals a table of few, modest files out to all
-    cores, since Parquet cannot divide a row group among tasks. Large tables are left alone.
+    ``spread`` is for work that is costly per row; see ``spread_out``.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return _spread(rows, table_path(data_dir, name)) if spread else rows
+    return spread_out(rows, table_path(data_dir, name)) if spread else rows
 
 
 def stream_table(
@@ -66,7 +65,11 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal a table of few, modest files out to all cores. Large tables are left alone.
+
+    Parquet cannot divide a row group among tasks, so such a table would keep few cores busy.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores:
