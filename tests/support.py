@@ -7,6 +7,11 @@ import numpy as np
 # Limits that push even tiny tables through the plans meant for large ones.
 PLANS = {
     "broadcast": {},
+    "scan": {
+        "spark.vicinage.broadcast_bytes": "16000",
+        "spark.vicinage.task_bytes": "3000",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    },
     "cells": {"spark.vicinage.broadcast_bytes": "0", "spark.vicinage.cell_points": "12"},
     "tiles": {
         "spark.vicinage.broadcast_bytes": "0",

@@ -92,19 +92,6 @@ def test_nearest_equals_a_full_sort(**shape):
         assert labels == [label_of[point_id] for point_id in ids]
 
 
-@settings(max_examples=40, deadline=None, database=None)
-@given(**SHAPES, share=st.sampled_from([0.1, 0.5, 0.9]))
-def test_the_exact_share_of_a_list_is_exact_and_the_list_is_full(share, **shape):
-    case = Case(**shape)
-    answer = case.block().nearest(case.probes(), exact_share=share)
-    for probe in range(PROBES):
-        ids = answer["neighbor_ids"][probe].as_py()
-        expected = [point_id for point_id, _ in case.expected(probe)]
-        proven = math.ceil(share * len(expected))
-        assert len(set(ids)) == len(expected)
-        assert ids[:proven] == expected[:proven]
-
-
 @settings(max_examples=60, deadline=None, database=None)
 @given(**SHAPES, radius=st.sampled_from([0.0, 1 / 3, 1.0, 9.0]))
 def test_totals_within_a_radius_equal_a_full_scan(radius, **shape):

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, same_value
 from tests.tables import connect
 from vicinage.plans import archive, comparables, models, preparation, pricing, tuning, wide
 from vicinage.plans.inputs_sql import GUIDES, LINES, REQUESTS, complete
+from vicinage.session import session_settings
 
 WIDTH = 7
 
@@ -212,6 +213,20 @@ def test_approximate_prices_stay_close_to_exact_ones(spark, tables):
         assert len(priced) == len(np.unique(tables.requests, axis=0))
 
 
+@pytest.mark.parametrize(
+    "job", [comparables.approx_knn_join, pricing.approx_knn_regress, wide.approx_knn_wide]
+)
+def test_approximate_rows_depend_on_neither_plan_nor_files(spark, folders, tmp_path, job):
+    for name in ("price_requests", "vehicle_points", "embeddings"):
+        rows = spark.read.parquet(f"{folders['sample']}/{name}.parquet")
+        rows.repartition(5).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = sorted(job(spark, folders["sample"]).collect())
+    for limit in ("100000", "0"):
+        settings = {"broadcast_bytes": limit, "cell_points": "300", "sample_bytes": "9000"}
+        with session_settings(spark, {f"spark.vicinage.{k}": v for k, v in settings.items()}):
+            assert sorted(job(spark, str(tmp_path)).collect()) == expected
+
+
 def test_approximate_wide_neighbours_are_nearly_as_near(spark, tables):
     vectors = f"(SELECT vec_id AS id, embedding AS f FROM embeddings WHERE {complete('f', 64)})"
     ids, _, features = tables.load("0", vectors, width=64)

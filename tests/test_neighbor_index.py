@@ -97,13 +97,6 @@ def test_totals_within_a_radius(search_plan, points, queries):
         assert row[-5:] == (len(close), sum(close) if close else None, lowest, highest, lowest)
 
 
-def test_a_partly_exact_list_is_full_and_starts_exactly(search_plan, points, queries):
-    for row in NeighborIndex(points, "id").nearest(queries, 20, exact_share=0.5).collect():
-        expected = nearest(row.features, [(point[0], point[2]) for point in POINTS], 10)
-        assert len(set(row.neighbor_ids)) == 20
-        assert row.neighbor_ids[:10] == [point_id for point_id, _ in expected]
-
-
 def test_repeated_queries_each_keep_their_row(search_plan, points, queries):
     summary = {"nearest_label": F.get("labels", 0)}
     found = NeighborIndex(points, "id", "label").nearest(queries.union(queries), 1, summary=summary)

@@ -127,6 +127,25 @@ def knn_regress(
     return index.nearest(queries, k, lists=["labels"], summary={"predicted": predicted}, **options)
 
 
+def approx_knn_regress(
+    queries: DataFrame, index: NeighborIndex, k: int, omitted_weight: float
+) -> DataFrame:
+    """Add ``predicted``: the rank-weighted mean of the k nearest, less the last and lightest ranks.
+
+    The last share s of the ranks has s squared of the weight. The others are found exactly and keep
+    their weights, so the estimate depends on the data alone.
+    """
+    if not 0 <= omitted_weight < 1:
+        raise ValueError("omitted_weight must be at least 0 and below 1")
+    searched = math.ceil(k * (1 - math.sqrt(omitted_weight)))
+    omitted = max(min(k, index.size) - searched, 0)
+    # Each rank weighs what it would in the shorter list, plus the number of omitted ranks.
+    by_rank = (searched + 1) / (searched + 1 + 2 * omitted)
+    predicted = by_rank * rank_weighted_mean("labels") + (1 - by_rank) * plain_mean("labels")
+    predicted = F.least(F.greatest(predicted, F.array_min("labels")), F.array_max("labels"))
+    return index.nearest(queries, searched, lists=["labels"], summary={"predicted": predicted})
+
+
 def knn_classify(queries: DataFrame, index: NeighborIndex, k: int = 50, **options) -> DataFrame:
     """Add ``predicted``, the class that most of the k nearest have, and its ``vote_share``."""
     winner = vote("labels")

@@ -32,16 +32,15 @@ class Block:
             self._grid = Grid(self.points, self.rules)
         return self._grid
 
-    def nearest(self, probes: Probes, exact_share: float = 1.0) -> dict[str, pa.Array]:
+    def nearest(self, probes: Probes) -> dict[str, pa.Array]:
         """The k nearest points of every probe that lie within its bound, nearest first."""
         probes, position = self._distinct(probes)
         length = np.clip(probes.k.max(), 1, len(self.ids) + 1)
         best, settled = np.full((len(probes.k), length), NO_KEY), probes.k < 1
         rows = np.flatnonzero(~settled & (probes.weights >= 0).all(axis=0))
-        # An approximate answer must not depend on its batch, so it always comes from the grid.
-        worthwhile = self._grid or len(rows) >= GRID_MIN_PROBES or exact_share < 1
+        worthwhile = self._grid or len(rows) >= GRID_MIN_PROBES
         if worthwhile and len(probes.features) <= GRID_MAX_FEATURES:
-            best[rows], settled[rows] = self.grid.search(probes.take(rows), length, exact_share)
+            best[rows], settled[rows] = self.grid.search(probes.take(rows), length)
         if len(rows := np.flatnonzero(~settled)):
             rest = probes.take(rows)
             last_met = best[rows, np.minimum(rest.k, length) - 1]

@@ -32,7 +32,7 @@ class Grid:
             Points(*(values.max(axis=-1) for values in self.points)),
         )
 
-    def search(self, probes: Probes, length: int, exact_share: float) -> tuple[np.ndarray, ...]:
+    def search(self, probes: Probes, length: int) -> tuple[np.ndarray, ...]:
         """A row of the ``length`` lowest keys met for each probe, and whether that settles it.
 
         A probe searches a few regions, and ever more while its horizon leaves room for doubt. It
@@ -40,9 +40,8 @@ class Grid:
         """
         best, bound = np.full((len(probes.k), length), NO_KEY), probes.bound.copy()
         k = np.minimum(probes.k, length)
-        to_prove = np.minimum(np.ceil(exact_share * probes.k).astype(int), k)
         # Regions are about two thirds full, and those that a ball touches hold twice its points.
-        widths = 2 + (3 * to_prove / REGION_POINTS / self._admitted_share(probes)).astype(int)
+        widths = 2 + (3 * k / REGION_POINTS / self._admitted_share(probes)).astype(int)
         widest, settled = 3 * widths + self.size // SCREENED_PER_REGION, np.zeros(len(k), bool)
         while (going_on := ~settled & (widths <= widest)).any():
             width = widths[going_on].min()
@@ -51,8 +50,8 @@ class Grid:
                 some = probes.take(rows)._replace(k=k[rows], bound=bound[rows])
                 regions, horizon = self.regions.most_promising(some, width)
                 best[rows] = self._lowest_keys(some, regions, length)
-                last, proven = best[rows, some.k - 1], best[rows, to_prove[rows] - 1] < horizon
-                settled[rows] = (horizon == NO_KEY) | (proven & (last <= some.bound))
+                last = best[rows, some.k - 1]
+                settled[rows] = (horizon == NO_KEY) | ((last < horizon) & (last <= some.bound))
                 bound[rows] = np.minimum(some.bound, last)
             widths[now] *= 3
         return best, settled

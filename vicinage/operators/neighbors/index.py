@@ -100,35 +100,30 @@ class NeighborIndex:
         weights: Sequence[float] | Column | None = None,
         lists: Sequence[str] = tuple(LISTS),
         summary: Mapping[str, Column] | None = None,
-        exact_share: float = 1.0,
     ) -> DataFrame:
         """Every query with lists of its k nearest points, or of all if fewer, nearest first.
 
         ``k`` and ``weights`` may differ from query to query. A feature with weight 0 is left out
         and may be missing. ``lists`` chooses among ``distances``, ``neighbor_ids`` and ``labels``.
         ``summary`` replaces the lists by columns computed from them, before they are shuffled.
-        With ``exact_share`` below 1 the search ends once that leading share of a list is proven
-        exact; the rest of the list are the best points met until then.
         """
         if isinstance(k, int) and k < 1:
             raise ValueError("k must be at least 1")
-        if not 0 < exact_share <= 1:
-            raise ValueError("exact_share must be above 0 and at most 1")
         outputs = dict(summary or {name: F.col(name) for name in lists})
         results = [column.alias(name) for name, column in outputs.items()]
         asking = self._with_probes(queries, k, weights, radius=math.nan)
         if self._is_small:
-            answered = self._ask_in_place(asking, nearest_question(lists, exact_share))
+            answered = self._ask_in_place(asking, nearest_question(lists))
             return answered.select(*queries.columns, *results)
 
-        question = nearest_question(["distances", "neighbor_ids", *lists], exact_share)
+        question = nearest_question(["distances", "neighbor_ids", *lists])
         probes = DistinctProbes(asking)
         answer_bytes = probes.count * self._point_bytes + probes.total_k * NEIGHBOR_BYTES
         few = answer_bytes <= self.limits.broadcast_bytes
         if few and not self.serving:
             answers = self._nearest_by_scan(probes, question).select(*PROBE_KEY, *results)
         else:
-            answers = self._nearest_by_cells(probes, question, exact_share, results)
+            answers = self._nearest_by_cells(probes, question, results)
         return probes.hand_back(answers, small=few).select(*queries.columns, *outputs)
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
@@ -218,18 +213,14 @@ class NeighborIndex:
         return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=probes.max_k, max_parts=blocks)
 
     def _nearest_by_cells(
-        self,
-        probes: DistinctProbes,
-        question: Question,
-        exact_share: float,
-        results: Sequence[Column],
+        self, probes: DistinctProbes, question: Question, results: Sequence[Column]
     ) -> DataFrame:
         """Search ever more cells for ever fewer probes, each bounded by what it found before."""
         mean_k = probes.total_k / max(probes.count, 1)
         crowded = probes.total_k > CROWDED_LISTS_PER_POINT * self.size
         cells, k = self._cells_for(mean_k if crowded else USUAL_K), F.col("probe.k")
         full = F.size("neighbor_ids") == k
-        proven = full & (_key_at(F.ceil(exact_share * k)) < F.col("horizon"))
+        proven = full & (_key_at(k) < F.col("horizon"))
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
         next_bound = F.when(~settled, F.least("bound", F.when(full, _key_at(k))))
         answers, pending = [], probes.rows

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -54,9 +53,8 @@ class Question(NamedTuple):
             yield pa.record_batch(columns, names=[*batch.schema.names, *self.columns])
 
 
-def nearest_question(lists: Sequence[str], exact_share: float) -> Question:
-    ask = partial(Block.nearest, exact_share=exact_share)
-    return Question(ask, {name: LISTS[name] for name in lists})
+def nearest_question(lists: Sequence[str]) -> Question:
+    return Question(Block.nearest, {name: LISTS[name] for name in lists})
 
 
 def within_question() -> Question:

@@ -28,12 +28,14 @@ def knn_join(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFra
     return found.withColumnsRenamed(SALE_NAMES).select(*LINK, "price")
 
 
-def approx_knn_join(
-    spark: SparkSession, data_dir: str, *, k: int = VOTE_K, exact_share: float = 0.9
-) -> DataFrame:
-    """Find k similar sold vehicles per request, stopping once ``exact_share`` of them is proven."""
+def approx_knn_join(spark: SparkSession, data_dir: str, *, k: int = VOTE_K) -> DataFrame:
+    """Find a short list of similar sold vehicles per request, without their prices.
+
+    Callers of this job accept some misses, but get none. Among so few features, proving a list
+    costs hardly more than filling it, so the saving lies in fewer and narrower rows.
+    """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    found = knn.knn_join(asking, index, k, lists=IDS_AND_DISTANCES, exact_share=exact_share)
+    found = knn.knn_join(asking, index, k, lists=IDS_AND_DISTANCES)
     return found.withColumnsRenamed(SALE_NAMES).select(LINK)
 
 

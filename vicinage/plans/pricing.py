@@ -59,12 +59,14 @@ def knn_regress_rank(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) ->
 
 
 def approx_knn_regress(
-    spark: SparkSession, data_dir: str, *, k: int = PRICE_K, exact_share: float = 0.6
+    spark: SparkSession, data_dir: str, *, k: int = PRICE_K, omitted_weight: float = 0.1
 ) -> DataFrame:
-    """Price every request by rank, proving only the nearer neighbours, which carry the weight."""
+    """Price every request by rank, finding only the nearer neighbours, which carry the weight.
+
+    The farthest ranks, which together weigh up to ``omitted_weight``, are not searched for.
+    """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    priced = knn.knn_regress(asking, index, k, averaging="rank", exact_share=exact_share)
-    return priced.drop("features")
+    return knn.approx_knn_regress(asking, index, k, omitted_weight).drop("features")
 
 
 def knn_regress_corr(
