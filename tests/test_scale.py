@@ -1,15 +1,20 @@
 """What matters on a cluster: hot values are spread, little is read, and large tables stay put."""
 
+import math
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from vicinage.operators.joins import join_by_value, salted_join, subtract_rows
-from vicinage.operators.neighbors import NeighborIndex
+from vicinage.operators.neighbors import NeighborIndex, cells
+from vicinage.operators.neighbors.batches import Points
 from vicinage.operators.neighbors.cells import Cells
-from vicinage.plans import appraisals, archive, preparation
+from vicinage.operators.neighbors.grid import Grid
+from vicinage.plans import appraisals, archive, evaluation, preparation
 from vicinage.session import session_settings
 
 ROWS = 60_000
@@ -83,6 +88,53 @@ def test_a_large_self_join_visits_few_cells_and_stays_balanced(skewed, monkeypat
     assert found.where("key = 0").groupBy("neighbor_ids").count().collect() == [([0, 3, 6], 20_000)]
 
 
+def test_no_probe_visits_a_cell_twice(skewed, monkeypatch):
+    passes = []
+
+    def recording_visits(cells, visits, plan_tiles=Cells._plan_tiles):
+        passes.append(visits.select("probe_hash", "cell").collect())
+        return plan_tiles(cells, visits)
+
+    monkeypatch.setattr(Cells, "_plan_tiles", recording_visits)
+    NeighborIndex(skewed, "id").nearest(skewed.where("id < 300"), 20, weights=[1.0, -1.0])
+    visits = [visit for visits in passes for visit in visits]
+    assert len(passes) > 1 and len(visits) == len(set(visits))
+
+
+def test_routing_batches_do_not_shrink_as_cells_are_added():
+    features = np.random.default_rng(0).random((2, 40_000))
+    points = Points(np.arange(40_000), np.zeros(40_000), features, np.zeros((0, 40_000), int))
+    probes = [{"features": x, "weights": [1.0, 1.0], "terms": [0], "k": 1} for x in features.T[:4000]]
+    rows = [{"probe": probe, "bound": {"distance": 0.005, "id": math.inf}} for probe in probes]
+    batch, outline = pa.RecordBatch.from_pylist(rows), Grid(points, []).regions
+    for n_cells in (outline.count, 100_000):
+        assert [*map(len, cells._route_rows(outline, batch, cells.FIRST_WIDTH, n_cells))] == [4000]
+
+
+@pytest.mark.parametrize("job", [evaluation.sweep_k, evaluation.compare_weightings])
+def test_an_experiment_scans_its_points_once_and_makes_no_cells(spark, folders, monkeypatch, job):
+    scans = []
+
+    def counting_scans(index, *arguments, scan=NeighborIndex._scan):
+        scans.append(index.size)
+        return scan(index, *arguments)
+
+    expected = job(spark, folders["sample"], test_rows=40).collect()
+    monkeypatch.setattr(NeighborIndex, "_scan", counting_scans)
+    monkeypatch.delattr(NeighborIndex, "_cells_for")
+    with session_settings(spark, {"spark.vicinage.broadcast_bytes": "50000"}):
+        assert_same_rows(job(spark, folders["sample"], test_rows=40).collect(), expected)
+    assert len(scans) == 1
+
+
+def test_a_misleading_sample_costs_a_second_scan_but_no_neighbour(spark, monkeypatch):
+    points = spark.range(3000).select("id", F.array(F.col("id") / 1).alias("features"))
+    monkeypatch.setattr(type(points), "sample", lambda rows, *_: rows.where("id < 100"))
+    with session_settings(spark, {"spark.vicinage.broadcast_bytes": "2000"}):
+        found = NeighborIndex(points, "id").nearest(points.where("id = 0"), 500).collect()
+    assert [row.neighbor_ids for row in found] == [list(range(500))]
+
+
 def test_a_serving_index_reads_only_the_cells_that_a_search_visits(skewed, monkeypatch):
     plans = []
 

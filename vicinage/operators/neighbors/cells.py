@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vicinage.operators.neighbors.batches import Points, Probes, chunks, list_array, to_distances
+from vicinage.operators.neighbors.batches import (
+    NO_KEY,
+    Points,
+    Probes,
+    chunks,
+    list_array,
+    to_distances,
+)
 from vicinage.operators.neighbors.block import Block
 from vicinage.operators.neighbors.broadcasts import broadcast
 from vicinage.operators.neighbors.limits import Limits
@@ -28,6 +35,7 @@ from vicinage.sources.stored import store
 
 SAMPLED_PER_CELL = 48
 VISITS_AT_ONCE = 1 << 17
+FIRST_WIDTH = 32
 MAX_PARTITIONS_PER_TASK = 16
 # A task makes working copies of its points but not of its answers, so those get more room.
 ANSWER_ROOM = 4
@@ -81,18 +89,35 @@ class Cells:
         self.count = outline.count
         self.shards = _parts(contents["size"].to_numpy() * self.point_bytes, limits.task_bytes)
 
-    def ask(self, probes: DataFrame, question: Question, reach: int) -> DataFrame:
-        """Partial answers from the ``reach`` most promising cells, with each probe's horizon.
+    def route(self, probes: DataFrame, reach: int) -> DataFrame:
+        """Add each probe's ``reach`` most promising ``cells``, less the ``visited`` ones.
+
+        Nothing that the probe still wants lies in other cells and below its ``horizon``.
+        """
+        outline = self.outline
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from _route_rows(outline.value, batch, min(FIRST_WIDTH, reach), reach)
+
+        if "visited" not in probes.columns:
+            probes = probes.withColumn("visited", F.array().cast("array<bigint>"))
+        added = "cells array<bigint>, horizon struct<distance: double, id: double>"
+        schema = StructType([*probes.schema, *StructType.fromDDL(added)])
+        routed = probes.mapInArrow(route, schema)
+        return materialize(routed.withColumn("cells", F.array_except("cells", "visited")))
+
+    def ask(self, routed: DataFrame, question: Question) -> DataFrame:
+        """A partial answer from each of every probe's ``cells``.
 
         A cell with many points is split into shards and one with many visitors into salts. Each
         (shard, salt) tile is one group of bounded size, and every visitor meets every shard.
         """
-        routed = materialize(self._route(probes, reach))
         visits = routed.withColumn("cell", F.explode("cells")).drop("cells")
         plan = self._plan_tiles(visits)
         n_tiles = np.dot(plan["shards"].to_numpy(), plan["salts"].to_numpy())
         partitions = int(np.clip(n_tiles, 1, MAX_PARTITIONS_PER_TASK * self.limits.tasks))
-        points, tiles = self.points, F.broadcast(probes.sparkSession.createDataFrame(plan))
+        points, tiles = self.points, F.broadcast(routed.sparkSession.createDataFrame(plan))
         if len(plan) <= MAX_LISTED_CELLS:
             points = points.where(F.col("cell").isin(plan["cell"].to_pylist()))
         visitors = _tiled(visits.join(tiles, "cell"), "salt", "probe_hash", "shard", partitions)
@@ -125,30 +150,29 @@ class Cells:
         tiles = {"cell": cells, "shards": self.shards[cells], "salts": salts}
         return pa.table({**tiles, "first_tile": counts.cumsum() - counts})
 
-    def _route(self, probes: DataFrame, reach: int) -> DataFrame:
-        outline, at_once = self.outline, VISITS_AT_ONCE // reach
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in (part for batch in batches for part in chunks(batch, at_once)):
-                with np.errstate(invalid="ignore", over="ignore"):
-                    cells, horizon = outline.value.most_promising(Probes.from_arrow(rows), reach)
-                # A probe that no cell can serve fetches its empty answer from the first one.
-                cells[:, 0] = np.maximum(cells[:, 0], 0)
-                visited = cells != NOWHERE
-                lists = list_array(cells[visited], visited.sum(axis=1))
-                edge = [to_distances(horizon), horizon.imag.copy()]
-                edge = pa.StructArray.from_arrays(edge, ["distance", "id"])
-                yield rows.append_column("cells", lists).append_column("horizon", edge)
-
-        added = "cells array<bigint>, horizon struct<distance: double, id: double>"
-        return probes.mapInArrow(route, StructType([*probes.schema, *StructType.fromDDL(added)]))
-
 
 def point_bytes(width: int, rules: Sequence[Rule]) -> int:
     """The size of one point: id, label, features and tags."""
     return 8 * (2 + width + len(rules))
 
 
+def _route_rows(
+    outline: Regions, batch: pa.RecordBatch, width: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """Route many probes at a time to few cells. Only those that need more go on, fewer at a time."""
+    for rows in chunks(batch, VISITS_AT_ONCE // width):
+        with np.errstate(invalid="ignore", over="ignore"):
+            cells, horizon = outline.most_promising(Probes.from_arrow(rows), width)
+        # A probe that no cell can serve fetches its empty answer from the first one.
+        cells[:, 0] = np.maximum(cells[:, 0], 0)
+        chosen, done = cells != NOWHERE, (horizon == NO_KEY) | (width == reach)
+        lists = list_array(cells[chosen], chosen.sum(axis=1))
+        edge = [to_distances(horizon), horizon.imag.copy()]
+        edge = pa.StructArray.from_arrays(edge, ["distance", "id"])
+        yield rows.append_column("cells", lists).append_column("horizon", edge).filter(done)
+        yield from _route_rows(outline, rows.filter(~done), min(8 * width, reach), reach)
+
+
 def _parts(sizes: np.ndarray, limit: float) -> np.ndarray:
     return np.ceil(sizes / limit).astype(np.int64)
 

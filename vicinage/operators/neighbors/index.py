@@ -5,7 +5,8 @@ lower id wins ties. Under negative weights a sum can be negative; its distance i
 after all others. Three plans give the same rows, and measured sizes choose between them:
 
 1. Few points: broadcast them and stream the queries past.
-2. Few distinct queries: broadcast those, stream the points past and merge the partial lists.
+2. Few distinct queries, whatever their k: broadcast those, stream the points past once and merge
+   the partial lists.
 3. Both large: partition the points into cells of feature space. Each query visits its nearest
    cell, and goes on to others only if they could hold something nearer than what it found.
 
@@ -118,13 +119,15 @@ class NeighborIndex:
 
         question = nearest_question(["distances", "neighbor_ids", *lists])
         probes = DistinctProbes(asking)
-        answer_bytes = probes.count * self._point_bytes + probes.total_k * NEIGHBOR_BYTES
-        few = answer_bytes <= self.limits.broadcast_bytes
-        if few and not self.serving:
-            answers = self._nearest_by_scan(probes, question).select(*PROBE_KEY, *results)
-        else:
+        probe_bytes, limit = probes.count * self._point_bytes, self.limits.broadcast_bytes
+        small_answers = probe_bytes + probes.total_k * NEIGHBOR_BYTES <= limit
+        if self.serving or probe_bytes > limit:
             answers = self._nearest_by_cells(probes, question, results)
-        return probes.hand_back(answers, small=few).select(*queries.columns, *outputs)
+        elif small_answers:
+            answers = self._scan(probes.rows, question, probes.max_k).select(*PROBE_KEY, *results)
+        else:
+            answers = self._scan_within_guesses(probes, question, results)
+        return probes.hand_back(answers, small=small_answers).select(*queries.columns, *outputs)
 
     def within(self, queries: DataFrame, radius: float) -> DataFrame:
         """Every query with totals over all points at a distance of ``radius`` or less.
@@ -137,7 +140,8 @@ class NeighborIndex:
             answered = self._ask_in_place(asking, question)
         else:
             probes, cells = DistinctProbes(asking), self._cells_for(USUAL_K)
-            parts = cells.ask(probes.rows, question, cells.count)
+            routed = cells.route(probes.rows, cells.count)
+            parts = cells.ask(routed.drop("visited", "horizon"), question)
             answered = probes.hand_back(merge_totals(parts, PROBE_KEY))
         return answered.select(*queries.columns, *question.columns).fillna({"n_close": 0})
 
@@ -195,43 +199,79 @@ class NeighborIndex:
 
     def _ask_in_place(self, asking: DataFrame, question: Question) -> DataFrame:
         if self.size == 0:
-            nothing = {
-                name: (F.array() if name in LISTS else F.lit(None)).cast(kind)
-                for name, kind in question.columns.items()
-            }
-            return asking.drop("probe").withColumns(nothing)
-        # Searching costs far more than reading, so the size of the input says little about it.
-        return ask_broadcast_points(asking.repartition(self.limits.tasks), self._block, question)
-
-    def _nearest_by_scan(self, probes: DistinctProbes, question: Question) -> DataFrame:
+            return asking.drop("probe").withColumns(question.no_answer())
+        # Searching costs far more than reading, so even a small input should keep all cores busy.
+        if len(asking.inputFiles()) < 2 * self.limits.tasks:
+            asking = asking.repartition(self.limits.tasks)
+        return ask_broadcast_points(asking, self._block, question)
+
+    def _scan(self, probes: DataFrame, question: Question, max_k: int) -> DataFrame:
         block_points, points = max(self.limits.task_bytes // self._point_bytes, 1), self.points
         if self.size < block_points * self.limits.tasks:
             # So few points may lie in fewer files or row groups than there are cores.
             points = points.repartition(self.limits.tasks, "id")
-        parts = ask_with_broadcast_probes(probes.rows, points, self.rules, question, block_points)
+        parts = ask_with_broadcast_probes(probes, points, self.rules, question, block_points)
+        parts = parts.where(F.size("neighbor_ids") > 0)
+        parts = parts.unionByName(probes.withColumns(question.no_answer()))
         blocks = self.size // min(block_points, self.limits.cell_points) + self.limits.tasks
-        return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=probes.max_k, max_parts=blocks)
+        return merge_lists(parts, PROBE_KEY, F.col("probe.k"), max_k=max_k, max_parts=blocks)
+
+    def _scan_within_guesses(
+        self, probes: DistinctProbes, question: Question, results: Sequence[Column]
+    ) -> DataFrame:
+        """Keep partial lists short by a bound on each k-th distance, guessed from a sample.
+
+        The guess lies five deviations beyond the rank that the k-th point should have in the
+        sample. The rare probe that finds too few points within it scans again without a bound.
+        """
+        share = self.limits.broadcast_bytes / 2 / (self.size * self._point_bytes)
+        sample, guessed, k = self.points.sample(share, 0).toArrow(), probes.rows, F.col("probe.k")
+        if len(sample):
+            block = broadcast(self.points.sparkSession, Block(Points.from_arrow(sample), self.rules))
+            rank = F.least(k, F.ceil(share * k + 5 * F.sqrt(share * k) + 4).cast("int"))
+            trial = F.col("probe").withField("k", rank)
+            trials = guessed.withColumns({"wanted": F.col("probe"), "probe": trial})
+            found = ask_broadcast_points(
+                trials.repartition(self.limits.tasks), block, nearest_question(["distances"])
+            )
+            guess = F.coalesce(F.get("distances", k - 1), "bound.distance")
+            guessed = found.select("probe_hash", "wanted", _key(guess, F.lit(math.inf)))
+
+        found = self._scan(guessed.toDF(*PROBE_KEY, "bound"), question, probes.max_k)
+        is_full = (F.size("neighbor_ids") >= k).alias("is_full")
+        found = materialize(found.select(*PROBE_KEY, is_full, *results))
+        short = found.where(~F.col("is_full")).select(*PROBE_KEY, _no_bound().alias("bound"))
+        if short.isEmpty():
+            return found.drop("is_full")
+        again = self._scan(short, question, probes.max_k).select(*PROBE_KEY, *results)
+        return found.where("is_full").drop("is_full").unionByName(again)
 
     def _nearest_by_cells(
         self, probes: DistinctProbes, question: Question, results: Sequence[Column]
     ) -> DataFrame:
-        """Search ever more cells for ever fewer probes, each bounded by what it found before."""
+        """Search ever more cells for ever fewer probes, which keep what they found before."""
         mean_k = probes.total_k / max(probes.count, 1)
         crowded = probes.total_k > CROWDED_LISTS_PER_POINT * self.size
         cells, k = self._cells_for(mean_k if crowded else USUAL_K), F.col("probe.k")
         full = F.size("neighbor_ids") == k
         proven = full & (_key_at(k) < F.col("horizon"))
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
-        next_bound = F.when(~settled, F.least("bound", F.when(full, _key_at(k))))
-        answers, pending = [], probes.rows
+        bound = F.when(full, _key_at(k)).otherwise(_no_bound()).alias("bound")
+        progress = F.when(~settled, F.struct(bound, "visited", *question.columns)).alias("progress")
+        answers, pending, tracked = [], probes.rows, ["horizon", "visited"]
         for reach in _reaches(mean_k / self.size, cells.count):
-            found = cells.ask(pending, question, reach)
-            if (parts := reach * int(cells.shards.max())) > 1:
-                keys = [*PROBE_KEY, "bound", "horizon"]
-                found = merge_lists(found, keys, k, max_k=probes.max_k, max_parts=parts)
-            found = materialize(found.select(*PROBE_KEY, next_bound.alias("bound"), *results))
-            answers.append(found.where(F.isnull("bound")).drop("bound"))
-            pending = found.where(F.isnotnull("bound")).select(*PROBE_KEY, "bound")
+            routed = cells.route(pending, reach).withColumn("visited", F.concat("visited", "cells"))
+            if not answers and reach * cells.shards.max() == 1:
+                found = cells.ask(routed, question)
+            else:
+                earlier = routed if answers else routed.withColumns(question.no_answer())
+                parts = cells.ask(routed.select(*PROBE_KEY, "bound", "cells"), question)
+                parts = parts.unionByName(earlier.drop("cells"), allowMissingColumns=True)
+                sizes = {"max_k": probes.max_k, "max_parts": 1 + reach * int(cells.shards.max())}
+                found = merge_lists(parts, PROBE_KEY, k, carried=tracked, **sizes)
+            found = materialize(found.select(*PROBE_KEY, progress, *results))
+            answers.append(found.where(F.isnull("progress")).drop("progress"))
+            pending = found.where(F.isnotnull("progress")).select(*PROBE_KEY, "progress.*")
             if reach == cells.count or pending.isEmpty():
                 break
         return reduce(DataFrame.unionByName, answers)
@@ -254,6 +294,10 @@ def _key(distance: Column, point_id: Column) -> Column:
     return F.struct(distance.cast("double").alias("distance"), point_id.cast("double").alias("id"))
 
 
+def _no_bound() -> Column:
+    return _key(F.lit(math.nan), F.lit(math.inf))
+
+
 def _key_at(rank: Column) -> Column:
     position = (rank - 1).cast("int")
     return _key(F.get("distances", position), F.get("neighbor_ids", position))

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
@@ -43,6 +43,13 @@ class Question(NamedTuple):
     def schema_after(self, rows: DataFrame) -> StructType:
         return StructType([*rows.schema, *(StructField(*item) for item in self.columns.items())])
 
+    def no_answer(self) -> dict[str, Column]:
+        """The columns for a probe that meets no points."""
+        return {
+            name: (F.array() if name in LISTS else F.lit(None)).cast(kind)
+            for name, kind in self.columns.items()
+        }
+
     def answer(self, block: Block, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """``rows`` with the answer's columns added, in batches of a bounded size."""
         longest = min(rows["probe"].field("k").to_numpy().max(initial=1), len(block.ids))
@@ -68,37 +75,48 @@ def merge_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_lists(
-    parts: DataFrame, keys: Sequence[str], k: Column, *, max_k: int, max_parts: int
+    parts: DataFrame,
+    keys: Sequence[str],
+    k: Column,
+    *,
+    max_k: int,
+    max_parts: int,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the partial neighbour lists of each key into its k nearest.
 
     A key with very many parts is merged in stages, so no group outgrows GROUP_NEIGHBORS by much.
+    The ``carried`` columns need to be set in only one part of a key.
     """
     fan_in = max(GROUP_NEIGHBORS // max(max_k, 1), 4)
     while max_parts > fan_in:
         max_parts = math.ceil(max_parts / fan_in)
         bundle = F.pmod(F.hash(F.get("neighbor_ids", 0), F.lit(max_parts)), F.lit(max_parts))
-        parts = _merge_once(parts.withColumn("bundle", bundle), [*keys, "bundle"], k)
-    return _merge_once(parts, keys, k)
+        parts = _merge_once(parts.withColumn("bundle", bundle), [*keys, "bundle"], k, carried)
+    return _merge_once(parts, keys, k, carried)
 
 
-def _merge_once(parts: DataFrame, keys: Sequence[str], k: Column) -> DataFrame:
-    """Spark gathers each key's lists, and NumPy sorts them far faster than ``sort_array`` would."""
-    lists = [name for name in LISTS if name in parts.columns]
+def _merge_once(
+    parts: DataFrame, keys: Sequence[str], k: Column, carried: Sequence[str]
+) -> DataFrame:
+    """Spark gathers each key's lists, and Arrow sorts them far faster than ``sort_array`` would."""
+    lists, others = [name for name in LISTS if name in parts.columns], [*keys, *carried]
     gathered = F.collect_list(F.when(F.size("neighbor_ids") > 0, F.struct(*lists)))
-    joined = parts.groupBy(*keys).agg(*(F.flatten(gathered[name]).alias(name) for name in lists))
+    joined = parts.groupBy(*keys).agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in carried),
+        *(F.flatten(gathered[name]).alias(name) for name in lists),
+    )
 
     def keep_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_rank = [(name, "ascending") for name in ("row", "distances", "neighbor_ids")]
         for batch in batches:
-            values = {name: batch[name].values.to_numpy() for name in lists}
-            ids, distances = values["neighbor_ids"], values["distances"]
-            spans = pairwise(batch["distances"].offsets.to_pylist())
-            kept = [
-                start + np.lexsort([ids[start:end], distances[start:end]])[:length]
-                for (start, end), length in zip(spans, batch["length"].to_pylist())
-            ]
-            order, lengths = np.concatenate(kept), np.array([len(places) for places in kept])
-            merged = [list_array(values[name][order], lengths) for name in lists]
-            yield pa.record_batch([*batch.select(keys).columns, *merged], names=[*keys, *lists])
+            sizes = batch["distances"].value_lengths().to_numpy()
+            lengths = np.clip(batch["length"].to_numpy(), 0, sizes)
+            values = {name: batch[name].flatten() for name in lists}
+            entries = pa.table({"row": np.arange(len(batch)).repeat(sizes), **values})
+            kept = np.arange(len(entries)) < (sizes.cumsum() - sizes + lengths).repeat(sizes)
+            order = pc.sort_indices(entries, by_rank).filter(kept)
+            merged = [list_array(values[name].take(order), lengths) for name in lists]
+            yield pa.record_batch([*batch.select(others).columns, *merged], [*others, *lists])
 
     return joined.withColumn("length", k).mapInArrow(keep_nearest, joined.schema)

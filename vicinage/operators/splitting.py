@@ -73,9 +73,9 @@ class Splits:
         self._n_held, *counts = self._held.selectExpr("count(*)", *by_run).first()
         self.n_train = {run: self.size - count for run, count in zip(runs, counts)}
 
-    def training(self) -> DataFrame:
-        """Every row once for each ``run`` in which it trains."""
-        rows = self._by_run(self.flagged).where("getbit(held_out, run_bit) = 0")
+    def training(self, runs: Sequence[int] | None = None) -> DataFrame:
+        """Every row once for each ``run``, of those given or of all, in which it trains."""
+        rows = self._by_run(self.flagged, runs).where("getbit(held_out, run_bit) = 0")
         return rows.drop("held_out", "run_bit")
 
     def tests(self) -> DataFrame:
@@ -100,8 +100,10 @@ class Splits:
         tested = twins.groupBy(self.on).agg(F.bit_and("held_out").alias("tested"))
         return join_by_value(self._held, tested, self.on)
 
-    def _by_run(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode(F.lit(list(self.runs))).alias("run_bit", "run"))
+    def _by_run(self, rows: DataFrame, runs: Sequence[int] | None = None) -> DataFrame:
+        chosen = [(bit, run) for bit, run in enumerate(self.runs) if runs is None or run in runs]
+        pairs = F.array(*(F.struct(F.lit(bit), F.lit(run)) for bit, run in chosen))
+        return rows.select("*", F.inline(pairs.cast("array<struct<run_bit: int, run: int>>")))
 
 
 def holdout_split(

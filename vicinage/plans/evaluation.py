@@ -159,7 +159,7 @@ def compare_weightings(
 
     def settings_for(splits: Splits) -> list[Setting]:
         weighted_runs = [run for run, scheme in planned if scheme.by_correlation]
-        training = splits.training().where(F.col("run").isin(weighted_runs))
+        training = splits.training(weighted_runs)
         fitted = correlation_weights(training, "price", WIDTH, signed=signed, by=["run"])
         weights_of = dict(collect_small(fitted))
         return [
