@@ -4,6 +4,8 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -202,3 +204,24 @@ def test_approximate_lists_are_full_and_repeatable_even_beside_tiny_buckets(spar
     found = approx_nearest_others(table, "id", 10).collect()
     assert [len(set(row.neighbor_ids) - {row.id}) for row in found] == [10] * len(vectors)
     assert_same_rows(approx_nearest_others(table.repartition(3), "id", 10).collect(), found)
+
+
+@pytest.mark.parametrize("oddity", ["one outlier", "a remote cloud", "mostly copies"])
+def test_approximate_wide_search_keeps_its_bound_on_uneven_tables(spark, oddity):
+    generator = np.random.default_rng(1)
+    vectors = generator.normal(size=(20_000, 16)) @ generator.normal(size=(16, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    if oddity == "one outlier":
+        vectors[303] *= 300
+    elif oddity == "a remote cloud":
+        vectors[:100] = 1000 * generator.normal(size=(100, 3)) @ generator.normal(size=(3, 64))
+    else:
+        vectors[1500:] = vectors[0]
+    table = spark.createDataFrame(pa.table({"id": range(len(vectors)), "features": list(vectors)}))
+    found = approx_nearest_others(table, "id", 10).toArrow()["distances"].combine_chunks().flatten()
+
+    least, norms = 0.0, np.square(vectors).sum(axis=1)
+    for rows in np.array_split(np.arange(len(vectors)), 100):
+        squares = norms[rows, None] - 2 * vectors[rows] @ vectors.T + norms
+        least += np.sqrt(np.partition(squares, 10)[:, :11].clip(0)).sum()
+    assert len(found) == 10 * len(vectors) and found.to_numpy().sum() <= 1.05 * least

@@ -2,7 +2,8 @@
 
 Vectors are filed under their nearest of some landmarks, and each searches only the few buckets
 nearest to it: an inverted file (Jégou, Douze and Schmid, TPAMI 2011). How many buckets are enough
-depends on the data, so that is measured on a sample instead of being guessed.
+depends on the data, so that is measured on a sample instead of being guessed. Samples and tiles
+follow from hashes of the data, and no session setting or file layout changes a result.
 """
 
 from __future__ import annotations
@@ -12,21 +13,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions.numbers import is_drawn
+from vicinage.operators.joins import join_by_value
 from vicinage.operators.knn import IDS_AND_DISTANCES, without_itself
-from vicinage.operators.neighbors import NeighborIndex, same
 from vicinage.operators.neighbors.batches import chunks, list_array, matrix
-from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import merge_lists
+from vicinage.session import task_count
 from vicinage.sources.folders import materialize
 
-MAX_BUCKETS = 8192
-SAMPLED_PER_BUCKET = 24
-TRIAL_VECTORS = 200
-SCORES_AT_ONCE = 1 << 22
+SAMPLED_PER_BUCKET = 48
+SAMPLE_BYTES = 128 << 20
+TRIAL_VECTORS = 300
+TILE_ROWS = 32_768
+SCORES_AT_ONCE = 1 << 19
 
 
 def approx_nearest_others(
@@ -34,54 +36,126 @@ def approx_nearest_others(
 ) -> DataFrame:
     """``id_column``, and ``neighbor_ids`` and true ``distances`` of k near other vectors.
 
-    On the sample, the distances found add up to at most 1 + ``max_excess`` times the least
-    possible. Every vector gets k neighbours if there are as many others.
+    The distances found add up to at most 1 + ``max_excess`` times the least possible, with a margin
+    of three standard errors on the sample. Every vector gets k neighbours if there are as many.
     """
     vectors = vectors.select(
         F.col(id_column).cast("bigint").alias("id"), F.col("features").cast("array<double>")
     )
-    size, width = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
-    landmarks = _choose_landmarks(vectors, size, width)
-    filed = _visit_buckets(vectors, landmarks, 1)
-    sizes = np.zeros(len(landmarks), int)
-    for bucket, count in filed.groupBy("bucket").count().collect():
-        sizes[bucket] = count
-    index = NeighborIndex(filed, "id", rules=[same("bucket")], size=size)
-
-    sample = vectors.where(is_drawn("id", 1, TRIAL_VECTORS / max(size, 1)))
-    needed = _buckets_needed(index, sample, landmarks, k + 1, max_excess)
-    visits = _visit_buckets(vectors, landmarks, needed, sizes, k + 1)
-    parts = index.nearest(visits, k + 1, lists=IDS_AND_DISTANCES)
-    found = merge_lists(parts, ["id"], F.lit(k + 1), max_k=k + 1, max_parts=max(needed, k + 1))
+    buckets = _InvertedFile(vectors, k + 1)
+    depth = buckets.depth_for(max_excess)
+    parts = buckets.search(buckets.originals, depth)
+    found = merge_lists(parts, ["id"], F.lit(k + 1), max_k=k + 1, max_parts=max(depth, k + 1))
+    if buckets.has_copies:
+        shared = found.join(buckets.originals, "id").drop("id")
+        found = join_by_value(vectors, shared, ["features"])
     others = (without_itself(name, "id", k).alias(name) for name in IDS_AND_DISTANCES)
     return found.select(F.col("id").alias(id_column), *others)
 
 
-def _buckets_needed(
-    index: NeighborIndex, sample: DataFrame, landmarks: np.ndarray, k: int, max_excess: float
-) -> int:
-    """Let the sample search all buckets, and see how few of them would have done."""
-    count = len(landmarks)
-    budgets = sorted({min(math.ceil(1.5**step), count) for step in range(2 * count.bit_length())})
-    parts = index.nearest(_visit_buckets(sample, landmarks, count), k, lists=IDS_AND_DISTANCES)
-    parts = parts.withColumn("budget", F.explode(F.lit(budgets))).where("order < budget")
-    found = merge_lists(parts, ["budget", "id"], F.lit(k), max_k=k, max_parts=count)
-    distances = found.select("budget", F.explode("distances").alias("distance"))
-    mean = dict(distances.groupBy("budget").avg("distance").collect())
-    return min((b for b in mean if mean[b] <= (1 + max_excess) * mean[count]), default=count)
-
-
-def _choose_landmarks(vectors: DataFrame, size: int, width: int) -> np.ndarray:
-    """Centres from a few k-means steps on a sample that keeps to the session's sample limit."""
-    if not size:
-        return np.zeros((1, 0))
-    affordable = Limits.of(vectors.sparkSession).sample_bytes / (SAMPLED_PER_BUCKET * 8 * width)
-    # Buckets are large, since sending a vector to one costs as much as thousands of comparisons.
-    count = math.ceil(min(math.sqrt(size) / 8, affordable, MAX_BUCKETS))
-    drawn = is_drawn("id", 0, max(count, 4) * SAMPLED_PER_BUCKET / size)
-    sample = vectors.where(drawn).select("features").distinct().toArrow()
-    sample = np.unique(matrix(sample["features"]).T, axis=0)
-    landmarks = np.random.default_rng(0).permutation(sample)[:count]
+class _InvertedFile:
+    """Vectors by bucket, for lists of ``k``. Of a vector's copies only the first k are filed."""
+
+    def __init__(self, vectors: DataFrame, k: int):
+        self.k = k
+        copy = F.row_number().over(Window.partitionBy(F.hash("features"), "features").orderBy("id"))
+        self.points = materialize(vectors.withColumn("copy", copy).where(F.col("copy") <= k))
+        self.originals = self.points.where("copy = 1").drop("copy")
+        shape = F.count("*"), F.max(F.size("features")), F.max("copy") > 1
+        size, width, self.has_copies = self.points.agg(*shape).first()
+        # Buckets are large, since sending a vector to one costs as much as thousands of comparisons.
+        affordable = SAMPLE_BYTES / (SAMPLED_PER_BUCKET * 8 * (width or 1))
+        count = math.ceil(min(math.sqrt(size) / 12, affordable))
+        drawn = is_drawn("id", 0, max(count * SAMPLED_PER_BUCKET, 4 * k) / max(size, 1))
+        sample = self.points.where(drawn).toArrow().sort_by("id")["features"]
+        self.sample = matrix(sample).T if len(sample) else np.zeros((1, width or 1))
+        self.landmarks = _landmarks(self.sample, max(count, 1))
+        self.rows_per_sampled = size / len(self.sample)
+
+    def depth_for(self, max_excess: float) -> int:
+        """Let some vectors search all buckets, and see how few of them would have done."""
+        count = len(self.landmarks)
+        steps = range(math.ceil(math.log(count, 1.25)) + 1)
+        depths = np.unique([min(math.ceil(1.25**step), count) for step in steps])
+        if count == 1:
+            return count
+        trial = self._trial_vectors()
+        asking = self.points.sparkSession.createDataFrame(trial.select(["id", "features"]))
+        step = F.size(F.filter(F.lit(depths.tolist()), lambda depth: depth <= F.col("order")))
+        parts = self.search(asking, count, crowded=False).withColumn("step", step)
+        found = merge_lists(parts, ["id", "step"], F.lit(self.k), max_k=self.k, max_parts=count)
+
+        lists = np.full((len(trial), len(depths), self.k), np.inf)
+        place = {row_id: place for place, row_id in enumerate(trial["id"].to_pylist())}
+        for row_id, step, distances in found.select("id", "step", "distances").collect():
+            lists[place[row_id], step, : len(distances)] = distances
+        sums = [
+            np.sort(lists[:, :reached].reshape(len(trial), -1))[:, : self.k].sum(axis=1)
+            for reached in range(1, len(depths) + 1)
+        ]
+        stands_for = trial["stands_for"].to_numpy()
+        enough = (_excess(found, sums[-1], stands_for) <= max_excess for found in sums)
+        return next((int(depth) for depth, is_enough in zip(depths, enough) if is_enough), count)
+
+    def search(self, queries: DataFrame, depth: int, crowded: bool = True) -> DataFrame:
+        """``id, order`` and the lists from each query's nearest buckets, in tiles of bounded size.
+
+        A query goes beyond ``depth`` buckets until even their sampled vectors would fill its list.
+        """
+        sampled, k = self._sampled_visits(1), self.k
+        shards = self._tiles(sampled)
+        salts = self._tiles(self._sampled_visits(depth)) if crowded else F.lit(1)
+        visitors = _visit(queries, self.landmarks, depth, sampled, k)
+        residents = _visit(self.points, self.landmarks, 1, sampled, 0)
+
+        def answer(asking: pa.Table, filed: pa.Table) -> pa.Table:
+            return _nearest_in_tile(asking, filed, k) if len(asking) and len(filed) else pa.table({})
+
+        tiles = _tiled(visitors, ("salt", salts), ("shard", shards))
+        tiles = tiles.cogroup(_tiled(residents, ("shard", shards), ("salt", salts)))
+        schema = "id bigint, order int, neighbor_ids array<bigint>, distances array<double>"
+        return tiles.applyInArrow(answer, schema)
+
+    def _trial_vectors(self) -> pa.Table:
+        """Distinct vectors, drawn by priority sampling (Duffield, Lund and Thorup, 2007).
+
+        Remote vectors can outweigh all others in a sum of distances, so they are likelier drawn.
+        """
+        centre = np.median(self.sample, axis=0)
+        usual = np.linalg.norm(self.sample - centre, axis=1)
+        gaps = F.zip_with("features", F.lit(centre), lambda x, middle: F.abs(x - middle))
+        weight = F.array_max(gaps) + float(np.median(usual) / len(centre) ** 0.5 + 1e-300)
+        priority = weight / (F.hash("features") / 2.0**32 + 0.5 + 2.0**-33)
+        drawn = self.originals.withColumns({"weight": weight, "priority": priority})
+        drawn = drawn.orderBy(F.desc("priority"), "id").limit(TRIAL_VECTORS).toArrow()
+        stands_for = np.maximum(drawn["priority"][-1].as_py() / drawn["weight"].to_numpy(), 1)
+        return drawn.append_column("stands_for", pa.array(stands_for))
+
+    def _sampled_visits(self, depth: int) -> np.ndarray:
+        orders = (order[:, :depth].ravel() for order in _orders(self.sample, self.landmarks))
+        return sum(np.bincount(order, minlength=len(self.landmarks)) for order in orders)
+
+    def _tiles(self, sampled: np.ndarray) -> Column:
+        """Into how many parts a row's bucket is cut, if it has that many sampled rows."""
+        parts = (sampled * self.rows_per_sampled // TILE_ROWS + 1).astype(np.int32)
+        return F.lit(parts)[F.col("bucket")]
+
+
+def _excess(found: np.ndarray, exact: np.ndarray, stands_for: np.ndarray) -> float:
+    """A high estimate of the relative excess, both per vector and in the table's sum."""
+    if not np.isfinite(found).all():
+        return math.inf
+    found, exact, stands_for = (values[exact > 0] for values in (found, exact, stands_for))
+    excess, estimates = found / exact - 1, [0.0]
+    for weights in (np.ones(len(exact)), exact * stands_for) if len(exact) else ():
+        shares = weights / weights.sum()
+        estimates.append(shares @ excess + 3 * np.linalg.norm(shares * (excess - shares @ excess)))
+    return max(estimates)
+
+
+def _landmarks(sample: np.ndarray, count: int) -> np.ndarray:
+    """Centres from a few k-means steps."""
+    landmarks = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:count]
     for _ in range(4):
         parts = chunks(sample, SCORES_AT_ONCE // count)
         nearest = np.concatenate([_scores(part, landmarks).argmin(axis=1) for part in parts])
@@ -92,28 +166,53 @@ def _choose_landmarks(vectors: DataFrame, size: int, width: int) -> np.ndarray:
     return landmarks
 
 
-def _visit_buckets(
-    vectors: DataFrame,
-    landmarks: np.ndarray,
-    count: int,
-    sizes: np.ndarray | None = None,
-    min_points: int = 0,
+def _visit(
+    vectors: DataFrame, landmarks: np.ndarray, depth: int, sizes: np.ndarray, min_points: int
 ) -> DataFrame:
-    """Each vector with its ``count`` nearest buckets, and more until those hold ``min_points``."""
+    """Each vector with its ``depth`` nearest buckets, and more until those hold ``min_points``."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch, SCORES_AT_ONCE // len(landmarks)):
-                order = _scores(matrix(rows["features"]).T, landmarks).argsort(axis=1)
-                held = np.zeros_like(order) if sizes is None else sizes[order]
-                taken = (np.arange(len(landmarks)) < count) | (held.cumsum(1) - held < min_points)
+            orders = _orders(matrix(batch["features"]).T, landmarks)
+            for rows, order in zip(chunks(batch, SCORES_AT_ONCE // len(landmarks)), orders):
+                held = sizes[order]
+                taken = (np.arange(len(landmarks)) < depth) | (held.cumsum(1) - held < min_points)
                 yield rows.append_column("buckets", list_array(order[taken], taken.sum(axis=1)))
 
     schema = "id bigint, features array<double>, buckets array<bigint>"
-    visiting = materialize(vectors.mapInArrow(visit, schema))
+    visiting = vectors.select("id", "features").mapInArrow(visit, schema)
     return visiting.select("id", "features", F.posexplode("buckets").alias("order", "bucket"))
 
 
+def _tiled(rows: DataFrame, divided: tuple[str, Column], copied: tuple[str, Column]):
+    rows = rows.withColumn(divided[0], F.pmod(F.hash("id"), divided[1]))
+    rows = rows.withColumn(copied[0], F.explode(F.sequence(F.lit(0), copied[1] - 1)))
+    tile = ["bucket", "shard", "salt"]
+    return rows.repartition(2 * task_count(rows.sparkSession), *tile).groupBy(tile)
+
+
+def _nearest_in_tile(asking: pa.Table, filed: pa.Table, k: int) -> pa.Table:
+    """Pick by one matrix product, then measure only the picks exactly, in feature order."""
+    asking, filed = asking.sort_by("id"), filed.sort_by("id")
+    queries, points, k = matrix(asking["features"]), matrix(filed["features"]), min(k, len(filed))
+    centre = np.median(points, axis=1, keepdims=True)
+    offered = np.vstack([-2 * (points - centre), np.square(points - centre).sum(axis=0)])
+    asked = np.vstack([queries - centre, np.ones(len(asking))]).T
+    parts = chunks(asked, SCORES_AT_ONCE // len(filed))
+    picks = np.vstack([(part @ offered).argpartition(k - 1)[:, :k].copy() for part in parts])
+    squares = sum(np.square(x[picks] - own[:, None]) for x, own in zip(points, queries))
+    lists = {"neighbor_ids": filed["id"].to_numpy()[picks], "distances": np.sqrt(squares)}
+    lists = {name: list_array(v.ravel(), np.full(len(asking), k)) for name, v in lists.items()}
+    return pa.table({"id": asking["id"], "order": asking["order"], **lists})
+
+
+def _orders(rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
+    """Each row's buckets, nearest first. Rounding keeps ties from hanging on a product's last bit."""
+    for part in chunks(rows, SCORES_AT_ONCE // len(landmarks)):
+        yield _scores(part, landmarks).astype(np.float32).argsort(axis=1, kind="stable")
+
+
 def _scores(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     """Squared distances, less a constant for each row."""
-    return np.square(landmarks).sum(axis=1) - 2 * rows @ landmarks.T
+    offsets = landmarks - landmarks[0]
+    return np.square(offsets).sum(axis=1) - 2 * (rows - landmarks[0]) @ offsets.T
