@@ -101,10 +101,10 @@ def test_the_operators_serve_other_records_and_a_constant_scales_to_zero(spark):
     assert scaled.collect() == [(900, [0, 1]), (700, [0, 0.5])]
 
 
-def repaired(spark, texts, ids=None, files=None, **options):
+def repaired(spark, texts, ids=None, files=None):
     rows = zip(ids or range(len(texts)), files or "f" * len(texts), texts)
     lines = small_table(spark, rows, "line_id bigint, file_name string, line_text string")
-    found = repair_records(lines.repartition(3), FLAT, 5, **options).orderBy("line_id").collect()
+    found = repair_records(lines.repartition(3), FLAT, 5).orderBy("line_id").collect()
     assert sum(row.n_lines for row in found) == len(texts)
     return [(row.repair, row.line_text) for row in found]
 
@@ -121,11 +121,25 @@ def test_torn_records_are_rejoined_and_other_lines_left_alone(spark):
     ]
 
 
-@pytest.mark.parametrize("options", [{"files": "aab"}, {"max_record_bytes": 5}])
-def test_a_record_never_runs_into_another_file_or_beyond_the_size_limit(spark, options):
+def test_a_record_never_runs_into_another_file(spark):
     texts = ['1000001,900,50,gas,"Bright', "and", 'quiet"']
     expected = [("salvaged", texts[0] + '"'), ("stray", texts[1]), ("stray", texts[2])]
-    assert repaired(spark, texts, **options) == expected
+    assert repaired(spark, texts, files="aab") == expected
+
+
+def test_records_are_found_by_their_quotes_and_fields_whatever_their_id_or_size(spark):
+    # Made-up records, deliberately torn apart.
+    records = [
+        ["7,900,50,gas,Whole"],
+        ['8,900,50,gas,"', "with a lift, a yard, a cellar, a porch, and more", '"'],
+        ['"flat-a",900,50,gas,"Bright', 'and quiet,"'],
+        ['b,900,"5', '0",gas,"Twice', 'torn"'],
+        ['c,900,50,gas,"Long', *["x" * (1 << 20)] * 17, 'indeed"'],
+        ["d,call,50,gas,No label"],
+    ]
+    found = repaired(spark, [line for record in records for line in record])
+    assert [kind for kind, _ in found] == ["intact", *["rejoined"] * 4, "intact"]
+    assert all(text == "\n".join(record) for (_, text), record in zip(found, records))
 
 
 def test_cut_off_records_keep_only_what_can_be_trusted(spark):

@@ -103,7 +103,7 @@ def project_fields(
         split = F.when(has_quotes, quoted_fields(column)).otherwise(split)
         texts = {name: unquote(text) for name, text in texts.items()}
     return (
-        _computed_once(lines, {"split_fields": split})
+        computed_once(lines, {"split_fields": split})
         .withColumns({**texts, "is_short": F.size("split_fields") < needed})
         .drop("split_fields")
     )
@@ -111,7 +111,7 @@ def project_fields(
 
 def convert_fields(records: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Replace each field's text by its number or code, and by null where it has none."""
-    return _computed_once(records, {field.name: field.value() for field in fields})
+    return computed_once(records, {field.name: field.value() for field in fields})
 
 
 def cast_numeric(records: DataFrame, spec: RecordSpec) -> DataFrame:
@@ -156,7 +156,7 @@ def sort_out_lines(
     return assessed.where(kept).drop("outcome"), rejected
 
 
-def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """``withColumns``, except that later filters cannot copy the expressions into themselves.
 
     Pushed through a projection, a filter on eight fields would split the line eight times. It

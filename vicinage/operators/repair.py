@@ -6,28 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.text import FIELD, QUOTED_TEXT, quoted_fields
-from vicinage.operators.cleaning import RecordSpec
+from vicinage.operators.cleaning import RecordSpec, computed_once
 from vicinage.operators.joins import as_of_join, join_by_value
 from vicinage.sources.folders import materialize
 
+# A line read as the start of a record, and as the rest of a quoted field.
 ENDS_IN_QUOTES = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
-WELL_FORMED = rf"\A(?:{FIELD},)*+{FIELD}\z"
+SEVERAL_FIELDS = rf"\A(?:{FIELD},)++{FIELD}\z"
+STAYS_IN_QUOTES = rf'\A{QUOTED_TEXT}(?:",(?:{FIELD},)*+"{QUOTED_TEXT})?\z'
 LEAVES_QUOTES = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\z'
 LINES_PER_STRETCH = 1 << 16
+LARGEST_VALUE_BYTES = 2**31 - 16
 
 
-def repair_records(
-    lines: DataFrame,
-    spec: RecordSpec,
-    n_fields: int,
-    *,
-    record_start: str = r"\A\d{6,}(,|\z)",
-    max_record_bytes: int = 16 << 20,
-) -> DataFrame:
+def repair_records(lines: DataFrame, spec: RecordSpec, n_fields: int) -> DataFrame:
     """Turn ``line_id, file_name, line_text`` into records, with ``n_lines`` and a ``repair``.
 
-    Every line is part of exactly one row, and a row has the id of its first line. A record starts
-    at a line that matches ``record_start``, and its first field identifies what it describes.
+    Every line is part of exactly one row, and a row has the id of its first line. A record's first
+    field identifies what it describes.
 
     - ``intact``: it has all its fields and is unchanged.
     - ``rejoined``: a quoted field ran on over the next lines, which were joined to it.
@@ -36,41 +32,56 @@ def repair_records(
     - ``cut_off``: it is padded too, but some of those fields are lost.
     - ``stray``: a header, a blank line, or other text that is no CSV record; unchanged.
 
-    Text that would exceed ``max_record_bytes`` is not taken for one record: its lines stay apart.
+    A line that leaves a quote open takes the lines up to the one that closes it, unless a new
+    record comes first. That is a line that cannot stand in quotes, or has all fields and a label.
     """
     text = F.col("line_text")
+    has_all_fields = text.rlike(rf"\A(?:{FIELD},){{{n_fields - 1}}}")
+    label = rf'\A(?:{FIELD},){{{spec.label.position}}}"?'
+    is_record = has_all_fields & text.rlike(rf'{label}\s*+[-+.\d]++\s*+"?(,|\z)')
+    is_header = text.rlike(rf'{label}\Q{spec.label.name}\E"?(,|\z)')
     kind = (
-        F.when(~text.rlike(record_start), "loose")
-        .when(text.rlike(rf"\A(?:{FIELD},){{{n_fields - 1},}}+{FIELD}\z"), "intact")
+        F.when(is_header | text.rlike(r"\A,*+\z"), "stray")
+        .when(text.rlike(SEVERAL_FIELDS), F.when(has_all_fields, "intact").otherwise("short"))
         .when(text.rlike(ENDS_IN_QUOTES), "open")
-        .when(text.rlike(WELL_FORMED), "short")
         .otherwise("stray")
     )
-    marked = materialize(lines.select("line_id", "file_name", text, kind.alias("kind")))
-    intact = marked.where("kind = 'intact'").withColumn("n_lines", F.lit(1))
-    others = materialize(_rejoin(marked, max_record_bytes))
+    role = (
+        F.when(is_record, "starts")
+        .when(text.rlike(LEAVES_QUOTES), "closes")
+        .when(text.rlike(STAYS_IN_QUOTES), "continues")
+        .otherwise("starts")
+    )
+    lines = computed_once(lines.select("line_id", "file_name", text), {"kind": kind, "role": role})
+    is_sound = (F.col("kind") == "intact") & (F.col("role") == "starts")
+    marked = materialize(lines.withColumn("line_text", F.when(~is_sound, text)))
+    others = materialize(_rejoin(marked, materialize(marked.where(~is_sound))))
+
+    sound = lines.where(is_sound).drop("role").withColumn("n_lines", F.lit(1))
     is_broken = F.col("kind").isin("open", "short")
+    intact = sound.unionByName(others.where("kind = 'intact'"))
     mended = _mend(others.where(is_broken), intact, spec, n_fields)
-    unchanged = others.where(~is_broken).replace("loose", "stray", "kind")
-    records = intact.unionByName(unchanged).unionByName(mended)
+    records = sound.unionByName(others.where(~is_broken)).unionByName(mended)
     return records.select("line_id", "file_name", text, "n_lines", F.col("kind").alias("repair"))
 
 
-def _rejoin(marked: DataFrame, max_record_bytes: int) -> DataFrame:
-    """The lines that are not intact, each open one extended to the line that closes its quote."""
-    text, is_loose = F.col("line_text"), F.col("kind") == "loose"
-    closes = is_loose & text.rlike(LEAVES_QUOTES)
-    suspects = materialize(marked.where("kind != 'intact'"))
-    # A line that starts or closes a record decides the fate of the loose lines after it.
+def _rejoin(marked: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspect lines, each open one extended to the line that closes its quote."""
+    text, role = F.col("line_text"), F.col("role")
+    # A line that starts or closes a record decides the fate of the lines after it.
     next_line = (F.col("line_id") + 1).alias("line_id")
-    borders = marked.where(~is_loose | closes).select("file_name", next_line, "kind")
+    opens = ((role == "starts") & (F.col("kind") == "open")).alias("opens")
+    borders = marked.where(role != "continues").select("file_name", next_line, opens)
+    followers = suspects.where(role != "starts")
     continuing = materialize(
-        as_of_join(suspects.where(is_loose), borders, ["file_name"], "line_id", LINES_PER_STRETCH)
-        .where("latest.kind = 'open'")
+        as_of_join(followers, borders, ["file_name"], "line_id", LINES_PER_STRETCH)
+        .where("latest.opens")
         .withColumn("head_id", F.col("latest.line_id") - 1)
     )
-    joinable = F.bool_or(closes) & (F.sum(F.octet_length(text) + 1) <= max_record_bytes)
-    heads = continuing.groupBy("head_id").agg(joinable.alias("joinable")).where("joinable")
+    too_large = F.raise_error(F.concat(F.lit("no value can hold the record at line "), "head_id"))
+    fits = F.when(F.sum(F.octet_length(text) + 1) < LARGEST_VALUE_BYTES, True).otherwise(too_large)
+    joinable = F.when(F.bool_or(role == "closes"), fits).alias("joinable")
+    heads = continuing.groupBy("head_id").agg(joinable).where("joinable")
     absorbed = join_by_value(continuing, heads, ["head_id"], "left_semi")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
     tails = absorbed.groupBy("head_id").agg(in_order).toDF("line_id", "tail")
@@ -80,7 +91,7 @@ def _rejoin(marked: DataFrame, max_record_bytes: int) -> DataFrame:
         "kind": F.nvl2("tail", F.lit("rejoined"), "kind"),
     }
     rest = suspects.join(absorbed.select("line_id"), "line_id", "left_anti")
-    return rest.join(tails, "line_id", "left").withColumns(rejoined).drop("tail")
+    return rest.join(tails, "line_id", "left").withColumns(rejoined).drop("tail", "role")
 
 
 def _mend(broken: DataFrame, intact: DataFrame, spec: RecordSpec, n_fields: int) -> DataFrame:
