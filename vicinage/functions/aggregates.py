@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Numbers between this and its inverse can be squared and summed safely.
+SAFE_SIZE = 2.0**400
+
 
 def mean_abs_error(expected: str = "expected", predicted: str = "predicted") -> Column:
     return F.avg(F.abs(F.col(expected) - F.col(predicted)))
@@ -17,13 +23,30 @@ def mean_abs_pct_error(expected: str = "expected", predicted: str = "predicted")
 
 def pearson(x: Column, y: Column) -> Column:
     """Pearson's r, or null if either column is constant, where ``corr`` would fail the job."""
-    return correlation_from(F.covar_pop(x, y), deviation(x), deviation(y))
+
+    def at(x_scale: float, y_scale: float) -> Column:
+        covariance = F.covar_pop(x * x_scale, y * y_scale)
+        return correlation_from(covariance, deviation(x * x_scale), deviation(y * y_scale))
+
+    return _at_safe_scales(at, F.max(F.abs(x)), F.max(F.abs(y)))
 
 
 def pearson_around(x: Column, y: Column, x_centre: float, y_centre: float) -> Column:
     """Pearson's r around given centres, or null if either column never leaves its centre."""
-    dx, dy = x - x_centre, y - y_centre
-    return correlation_from(F.sum(dx * dy), F.sqrt(F.sum(dx * dx)), F.sqrt(F.sum(dy * dy)))
+    # Halving first keeps even the widest difference finite.
+    half_dx, half_dy = x / 2 - F.lit(x_centre) / 2, y / 2 - F.lit(y_centre) / 2
+
+    def at(x_scale: float, y_scale: float) -> Column:
+        dx, dy = half_dx * x_scale, half_dy * y_scale
+        return correlation_from(F.sum(dx * dy), F.sqrt(F.sum(dx * dx)), F.sqrt(F.sum(dy * dy)))
+
+    return _at_safe_scales(at, F.max(F.abs(half_dx)), F.max(F.abs(half_dy)))
+
+
+def mean(x: Column) -> Column:
+    """The mean, which neither overflow nor rounding can move outside the range of the values."""
+    value = _at_safe_scales(lambda scale: F.avg(x * scale) / scale, F.max(F.abs(x)))
+    return F.least(F.greatest(value, F.min(x)), F.max(x))
 
 
 def deviation(x: Column) -> Column:
@@ -35,3 +58,18 @@ def correlation_from(covariance: Column, x_deviation: Column, y_deviation: Colum
     """The quotient that defines r, kept from straying beyond 1 in its last bit."""
     value = F.try_divide(covariance, x_deviation * y_deviation)
     return F.signum(value) * F.least(F.abs(value), F.lit(1.0))
+
+
+def _at_safe_scales(aggregate: Callable[..., Column], *magnitudes: Column) -> Column:
+    """``aggregate`` of one scale per magnitude, under which squares neither overflow nor vanish.
+
+    A magnitude is known only at the end of the pass, so the aggregate runs at every scale.
+    """
+    if not magnitudes:
+        return aggregate()
+    shrunk, grown, plain = (
+        _at_safe_scales(partial(aggregate, scale), *magnitudes[1:])
+        for scale in (SAFE_SIZE**-1.5, SAFE_SIZE**1.5, 1.0)
+    )
+    size = magnitudes[0]
+    return F.when(size > SAFE_SIZE, shrunk).when(size < 1 / SAFE_SIZE, grown).otherwise(plain)

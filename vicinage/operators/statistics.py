@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.functions.aggregates import correlation_from, deviation, pearson
+from vicinage.functions.aggregates import SAFE_SIZE, correlation_from, deviation, mean, pearson
 from vicinage.functions.vectors import elements
+from vicinage.sources.small import collect_small, small_table
 
 
 def column_means(points: DataFrame, label: str, width: int, by: Sequence[str] = ()) -> DataFrame:
@@ -18,42 +19,60 @@ def column_means(points: DataFrame, label: str, width: int, by: Sequence[str] =
     return points.groupBy(*by).agg(
         F.count("*").alias("n_points"),
         F.avg(label).alias("mean_label"),
-        F.array(*map(F.avg, elements("features", width))).alias("mean_features"),
+        F.array(*map(mean, elements("features", width))).alias("mean_features"),
     )
 
 
 def feature_correlations(points: DataFrame, label: str, width: int) -> DataFrame:
-    """Pearson's r for every pair among the label (number 0) and the features, in one pass."""
-    columns = [F.col(label), *elements("features", width)]
-    pairs = (
-        F.struct(F.lit(first_no), F.lit(second_no), F.covar_pop(first, second))
-        for (first_no, first), (second_no, second) in combinations(enumerate(columns), 2)
-    )
-    moments = points.agg(
-        F.count("*").alias("n_points"),
-        F.array(*map(deviation, columns)).alias("deviations"),
-        F.array(*pairs).alias("pairs"),
-    )
-    numbers = ("first_no", "second_no")
-    r = correlation_from(F.col("covariance"), *(F.get("deviations", number) for number in numbers))
-    by_pair = moments.select("*", F.inline("pairs").alias(*numbers, "covariance"))
-    return by_pair.select(*numbers, "n_points", r.alias("pearson_r"))
+    """Pearson's r for every pair among the label (number 0) and the features."""
+    pairs = list(combinations(range(width + 1), 2))
+    found = _correlations(points, [F.col(label), *elements("features", width)], pairs, [])
+    by_pair = found.select("n_points", F.inline("pairs"))
+    return by_pair.select("first_no", "second_no", "n_points", "pearson_r")
 
 
 def correlation_weights(
     points: DataFrame, label: str, width: int, *, signed: bool, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, ``weights``: each feature's correlation with the label, 0 where undefined.
+    """Per group, of which there are few: ``weights``, each feature's correlation with the label.
 
-    Six decimals are kept. The last bits of a sum depend on the partitioning, and as weights they
-    would reorder equally distant neighbours from run to run.
+    An undefined one is 0. Six decimals are kept. The last bits of a sum depend on the partitioning,
+    and as weights they would reorder equally distant neighbours from run to run.
     """
-    weights = [
-        F.coalesce(F.round(pearson(feature, F.col(label)), 6), F.lit(0.0))
-        for feature in elements("features", width)
-    ]
-    weights = [F.nanvl(weight if signed else F.abs(weight), F.lit(0.0)) for weight in weights]
-    return points.groupBy(*by).agg(F.array(*weights).alias("weights"))
+
+    def weight(r: Column) -> Column:
+        return F.coalesce(F.round(r if signed else F.abs(r), 6), F.lit(0.0))
+
+    pairs = [(0, number + 1) for number in range(width)]
+    found = _correlations(points, [F.col(label), *elements("features", width)], pairs, by)
+    return found.select(*by, F.transform("pairs.pearson_r", weight).alias("weights"))
+
+
+def _correlations(
+    rows: DataFrame, columns: Sequence[Column], pairs: Sequence[tuple[int, int]], by: Sequence[str]
+) -> DataFrame:
+    """Per group: ``n_points``, and ``pairs`` of two column numbers with their ``pearson_r``.
+
+    One plain pass does, unless its deviations show that squares overflowed or vanished.
+    """
+
+    def of_pairs(aggregate: Callable[[Column, Column], Column]) -> Column:
+        each = (F.struct(F.lit(a), F.lit(b), aggregate(columns[a], columns[b])) for a, b in pairs)
+        kind = "array<struct<first_no: int, second_no: int, pearson_r: double>>"
+        return F.array(*each).cast(kind).alias("pairs")
+
+    def normalised(pair: Column) -> Column:
+        deviations = (F.get("deviations", number) for number in (pair.first_no, pair.second_no))
+        return pair.withField("pearson_r", correlation_from(pair.pearson_r, *deviations))
+
+    groups, size = rows.groupBy(*by), F.count("*").alias("n_points")
+    deviations = F.array(*map(deviation, columns)).alias("deviations")
+    moments = groups.agg(size, of_pairs(F.covar_pop), deviations)
+    found = collect_small(moments)
+    if not all(d is None or 1 / SAFE_SIZE < d < SAFE_SIZE for row in found for d in row.deviations):
+        return groups.agg(size, of_pairs(pearson))
+    moments = small_table(rows.sparkSession, found, moments.schema.toDDL())
+    return moments.withColumn("pairs", F.transform("pairs", normalised))
 
 
 def group_mode(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:

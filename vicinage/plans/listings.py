@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vicinage.functions.aggregates import pearson, pearson_around
+from vicinage.functions.aggregates import mean, pearson, pearson_around
 from vicinage.operators import cleaning, joins, statistics
 from vicinage.operators.cleaning import convert_fields, names
 from vicinage.plans.inputs import listings, priced_listings, vehicle_spec
@@ -164,8 +164,7 @@ def pearson_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = convert_fields(rows, [field for field in VEHICLE.numbers if field.name == "odometer"])
     rows = materialize(rows.dropna(subset="odometer").fillna("").drop("listing_id"))
     pair = F.col("odometer"), F.col("price")
-    # Rounding could move the mean of a constant column off that constant.
-    centres = rows.agg(*(F.least(F.greatest(F.avg(x), F.min(x)), F.max(x)) for x in pair)).first()
+    centres = rows.agg(*map(mean, pair)).first()
     return rows.groupBy("make").agg(
         F.count("*").alias("n_listings"),
         pearson(*pair).alias("r_own"),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vicinage.functions.aggregates import pearson
-from vicinage.functions.vectors import elements
+from vicinage.functions.aggregates import mean, pearson
 from vicinage.operators.knn import knn_join, knn_regress
 from vicinage.operators.neighbors import NeighborIndex, same
 from vicinage.plans.comparables import SALE_NAMES
@@ -16,7 +15,7 @@ from vicinage.sources.small import as_literal
 from vicinage.sources.stored import VersionedTable
 from vicinage.sources.tables import stream_table
 from vicinage.streaming.running import once_each, run
-from vicinage.vehicles import PRICE_K, WIDTH, has_all_features, is_usable_sale
+from vicinage.vehicles import PRICE_K, has_all_features, is_usable_sale
 
 ANSWERS_SCHEMA = "request_id bigint, outcome string, predicted double"
 COMPARABLES_SCHEMA = """guide_id bigint, market_id bigint, neighbor_rank int, point_id bigint,
@@ -64,23 +63,19 @@ def stream_feature_statistics(
 ) -> DataFrame:
     """Publish each feature's range, mean and correlation with price over all sales so far."""
     folder = output_folder(spark, output, "feature_statistics")
-    by_feature = (
-        F.struct(
-            F.lit(place + 1).alias("feature_no"),
+    value = F.col("value")
+    statistics = (
+        stream_table(spark, data_dir, "vehicle_points", files_per_batch)
+        .where(is_usable_sale())
+        .select("price", F.posexplode("features").alias("place", "value"))
+        .groupBy((F.col("place") + 1).alias("feature_no"))
+        .agg(
             F.count("*").alias("n_points"),
             F.min(value).alias("lowest"),
             F.max(value).alias("highest"),
-            F.avg(value).alias("mean_value"),
+            mean(value).alias("mean_value"),
             pearson(value, F.col("price")).alias("pearson_r"),
         )
-        for place, value in enumerate(elements("features", WIDTH))
-    )
-    statistics = (
-        stream_table(spark, data_dir, "vehicle_points", files_per_batch)
-        .where(is_usable_sale())
-        .agg(F.array(*by_feature).alias("features"))
-        .select(F.inline("features"))
-        .where("n_points > 0")
     )
     table = VersionedTable(spark, f"{folder}/statistics", statistics.schema)
     run(statistics, table.replace, folder, interval, mode="complete")
