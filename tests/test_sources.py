@@ -68,10 +68,12 @@ def test_an_export_is_replaced_unless_its_header_is_refused(spark, tmp_path):
 
 def test_a_result_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "input"):
         with pytest.raises(ValueError, match="something other"):
             store(spark.range(1), str(path))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert spark.read.parquet(str(tmp_path / "input")).count() == 5
 
 
 def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path, monkeypatch):

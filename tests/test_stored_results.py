@@ -7,7 +7,9 @@ import pytest
 
 from tests.support import assert_same_rows, same_value
 from tests.tables import AwkwardRows, connect, write_tables
+from vicinage.operators.models import Factor, LogLinearModel
 from vicinage.plans import comparables, evaluation, listings, preparation, pricing
+from vicinage.plans.comparables_sql import REFRESH_NEIGHBORS
 from vicinage.plans.evaluation_sql import EVALUATE_REGRESSION, PREDICTION_PAIRS, SWEEP_K_RESTART
 from vicinage.plans.listings_sql import MERGE_LISTING_UPDATES
 from vicinage.plans.pricing_sql import PRICE_LISTINGS
@@ -126,3 +128,28 @@ def test_rerunning_a_month_of_the_guide_replaces_only_that_month(spark, tmp_path
     assert publish("first", [(1, 5e3), (2, 6e3)]) == {1: 5e3, 2: 6e3}
     assert publish("revised", [(1, 7e3), (2, 8e3)], month="2024-02") == {1: 5e3, 2: 8e3}
     assert publish("withdrawn", [(2, 9e3)], month="2024-01") == {2: 8e3}
+
+
+def test_a_refresh_follows_new_and_withdrawn_requests(spark, folders, tmp_path):
+    tables, output = AwkwardRows(400).tables(), str(tmp_path / "lists")
+    earlier = [*tables["price_requests"][:200], (7, 1, None, datetime(2024, 1, 1), [0.0] * 7)]
+    folder = data_folder(tmp_path, "earlier", **{**tables, "price_requests": earlier})
+    comparables.refresh_neighbors(spark, folder, output=output)
+    lists = comparables.refresh_neighbors(spark, folders["awkward"], output=output)
+    assert_same_rows(lists.collect(), connect(folders["awkward"]).sql(REFRESH_NEIGHBORS).fetchall())
+
+
+def test_parquet_is_never_read_as_text(spark, folders):
+    folder = folders["small_sample"]
+    errors = evaluation.evaluate_regression(spark, f"{folder}/listing_lines.parquet")
+    assert_same_rows(errors.collect(), connect(folder).sql(EVALUATE_REGRESSION).fetchall())
+    with pytest.raises(ValueError, match="no table of crawled lines"):
+        evaluation.evaluate_regression(spark, f"{folder}/markets.parquet")
+
+
+def test_a_stored_model_holds_only_numbers(spark, tmp_path):
+    model = LogLinearModel([[], [Factor(0)], [Factor(0, 0.0, 4.0), Factor(1)]], [1.0, -1.0, 2.0])
+    model.save(spark, str(tmp_path))
+    assert "string" not in spark.read.parquet(str(tmp_path)).schema.simpleString()
+    predicted = LogLinearModel.load(spark, str(tmp_path)).predicted()
+    assert spark.sql("SELECT array(2D, 1D) AS features").select(predicted).first()[0] == 1

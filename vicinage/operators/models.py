@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +17,44 @@ from vicinage.functions.vectors import elements
 from vicinage.sources.small import collect_small, small_table
 from vicinage.sources.stored import store
 
-INTERCEPT = "1D"
-MODEL_SCHEMA = "position int, term string, coefficient double"
+MODEL_SCHEMA = """position int, term array<struct<feature: int, low: double, high: double>>,
+    coefficient double"""
 # The quantiles of a feature at which its curve may bend.
 KNOTS = (0.0, 0.005, 0.02, 0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95, 0.995, 1.0)
 
 
+class Factor(NamedTuple):
+    """A feature as it is, or else rising from 0 to 1 as it goes from ``low`` to ``high``."""
+
+    feature: int
+    low: float | None = None
+    high: float | None = None
+
+    def sql(self) -> str:
+        value = f"features[{self.feature:d}]"
+        if self.low is None:
+            return value
+        rise = f"({value} - {sql_double(self.low)}) / {sql_double(self.high - self.low)}"
+        return f"least(greatest({rise}, 0D), 1D)"
+
+
+# A product of factors. The empty one is the intercept.
+Term = Sequence[Factor]
+
+
 @dataclass(frozen=True)
 class LogLinearModel:
-    """ln(label) as a weighted sum of terms, each a SQL expression over ``features``.
+    """ln(label) as a weighted sum of terms over ``features``. It is stored as numbers only.
 
     A model fitted on no points has no terms and predicts null.
     """
 
-    terms: Sequence[str] = ()
+    terms: Sequence[Term] = ()
     coefficients: Sequence[float] = ()
 
     def predicted(self) -> Column:
         pairs = zip(self.terms, self.coefficients, strict=True)
-        products = [f"{sql_double(coefficient)} * ({term})" for term, coefficient in pairs]
+        products = [f"{sql_double(coefficient)} * ({_sql(term)})" for term, coefficient in pairs]
         return F.expr(f"exp({' + '.join(products) or 'NULL'})")
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -44,12 +64,13 @@ class LogLinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogLinearModel:
         rows = sorted(collect_small(spark.read.schema(MODEL_SCHEMA).parquet(path)))
-        return cls([row.term for row in rows], [row.coefficient for row in rows])
+        terms = [[Factor(*factor) for factor in row.term] for row in rows]
+        return cls(terms, [row.coefficient for row in rows])
 
 
 def fit_linear(points: DataFrame, label: str, width: int, penalty: float) -> LogLinearModel:
     """Ridge regression of ln(label) on the features as they are."""
-    return fit_terms(points, label, [f"features[{place}]" for place in range(width)], penalty)
+    return fit_terms(points, label, [[Factor(place)] for place in range(width)], penalty)
 
 
 def fit_curved(points: DataFrame, label: str, width: int, reweightings: int = 2) -> LogLinearModel:
@@ -64,9 +85,9 @@ def fit_curved(points: DataFrame, label: str, width: int, reweightings: int = 2)
     if not size:
         return LogLinearModel()
     knots = {place: sorted(set(values)) for place, values in enumerate(knots)}
-    pieces = [_ramp(place, *ends) for place, values in knots.items() for ends in pairwise(values)]
-    wholes = [_ramp(place, ends[0], ends[-1]) for place, ends in knots.items() if len(ends) > 1]
-    terms = pieces + [f"({first}) * ({second})" for first, second in combinations(wholes, 2)]
+    pieces = [[Factor(place, *ends)] for place, own in knots.items() for ends in pairwise(own)]
+    wholes = [Factor(place, ends[0], ends[-1]) for place, ends in knots.items() if len(ends) > 1]
+    terms = [*pieces, *combinations(wholes, 2)]
     penalty = 1 / size
     model = fit_terms(points, label, terms, penalty)
     for _ in range(reweightings):
@@ -79,7 +100,7 @@ def fit_curved(points: DataFrame, label: str, width: int, reweightings: int = 2)
 def fit_terms(
     points: DataFrame,
     label: str,
-    terms: Sequence[str],
+    terms: Sequence[Term],
     penalty: float,
     weight: Column | None = None,
 ) -> LogLinearModel:
@@ -88,10 +109,10 @@ def fit_terms(
     The intercept is free. Tasks sum up the normal equations of their own rows and Spark adds
     those, so only one matrix with a row and column per term is ever collected.
     """
-    terms = [INTERCEPT, *terms]
+    terms = [[], *terms]
     side = len(terms) + 1
     design = points.select(
-        F.expr(f"array({', '.join(terms)}, ln(`{label}`))").alias("row"),
+        F.expr(f"array({', '.join(map(_sql, terms))}, ln(`{label}`))").alias("row"),
         (F.lit(1.0) if weight is None else weight).alias("weight"),
     )
 
@@ -113,7 +134,5 @@ def fit_terms(
     return LogLinearModel(terms, np.linalg.solve(means[:-1, :-1] + ridge, means[:-1, -1]).tolist())
 
 
-def _ramp(place: int, low: float, high: float) -> str:
-    """A term that rises from 0 to 1 as the feature goes from ``low`` to ``high``."""
-    rise = f"(features[{place}] - {sql_double(low)}) / {sql_double(high - low)}"
-    return f"least(greatest({rise}, 0D), 1D)"
+def _sql(term: Term) -> str:
+    return " * ".join(factor.sql() for factor in term) or "1D"

@@ -124,8 +124,8 @@ def refresh_neighbors(
 ) -> DataFrame:
     """Keep the requests' stored neighbour lists current as sales are added and retired.
 
-    If ``output`` holds no lists yet, they are first made from the sales before ``added_from``.
-    ``is_new`` marks the neighbours that were not in those first lists.
+    A request that has no list in ``output`` yet first gets one from the sales before ``added_from``,
+    and ``is_new`` marks the neighbours that were not in it. Lists of withdrawn requests go.
     """
 
     def sold_before(day: str) -> Column:
@@ -134,12 +134,14 @@ def refresh_neighbors(
     archive = sales(spark, data_dir)
     live = archive.where(~sold_before(retired_before))
     table = VersionedTable(spark, output_folder(spark, output, "neighbor_lists"), LISTS_SCHEMA)
-    if not table.exists():
+    asking = requests(spark, data_dir)
+    newcomers = asking.join(table.read(), asking.columns, "left_anti")
+    if not (table.exists() and newcomers.isEmpty()):
         known = NeighborIndex(archive.where(sold_before(added_from)), "point_id")
-        first = known.nearest(requests(spark, data_dir), k, lists=IDS_AND_DISTANCES)
-        table.replace(first.withColumn("first_ids", F.col("neighbor_ids")))
+        first = known.nearest(newcomers, k, lists=IDS_AND_DISTANCES)
+        table.add(first.withColumn("first_ids", F.col("neighbor_ids")))
     refreshed = knn.refresh_lists(
-        table.read(),
+        table.read().join(asking, asking.columns, "left_semi"),
         "request_id",
         k,
         live=NeighborIndex(live, "point_id"),

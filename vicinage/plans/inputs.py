@@ -21,7 +21,7 @@ from vicinage.operators.cleaning import (
 from vicinage.operators.neighbors import NeighborIndex
 from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
 from vicinage.operators.splitting import Holdout, Splits
-from vicinage.sources.folders import materialize
+from vicinage.sources.folders import holds_parquet, materialize
 from vicinage.sources.small import as_literal
 from vicinage.sources.tables import has_table, read_table
 from vicinage.sources.text import read_numbered_lines
@@ -38,10 +38,15 @@ def vehicle_spec(spark: SparkSession, data_dir: str) -> RecordSpec:
 def crawled_lines(
     spark: SparkSession, source: str, digest: Callable[[DataFrame], DataFrame] = lambda lines: lines
 ) -> DataFrame:
-    """The ``listing_lines`` of a data folder; any other path is read as raw text files."""
+    """The ``listing_lines`` of a data folder, such a table itself, or raw text files."""
     if has_table(spark, source, "listing_lines"):
         return digest(read_table(spark, source, "listing_lines", spread=True))
-    return read_numbered_lines(spark, source, digest)
+    if not holds_parquet(spark, source):
+        return read_numbered_lines(spark, source, digest)
+    lines = spark.read.option("recursiveFileLookup", True).parquet(source)
+    if not {"line_id", "file_name", "line_text"} <= set(lines.columns):
+        raise ValueError(f"{source} holds Parquet, but no table of crawled lines")
+    return digest(lines)
 
 
 def assessed_lines(

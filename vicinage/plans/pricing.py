@@ -221,8 +221,9 @@ def monthly_price_guide(
         "guide_id", "territory", "sale_month", "n_points", "k", "predicted"
     )
     by_month = guide.repartition("sale_month")
-    if first_day:
-        store(by_month.drop("sale_month"), f"{folder}/sale_month={first_day}")
-    else:
-        replacing(by_month, folder, "sale_month=*").partitionBy("sale_month").parquet(folder)
+    with replacing(by_month.drop("sale_month") if first_day else by_month, folder) as writer:
+        if first_day:
+            writer.parquet(f"{folder}/sale_month={first_day}")
+        else:
+            writer.partitionBy("sale_month").parquet(folder)
     return spark.read.schema(guide.schema).parquet(folder).select(guide.columns)

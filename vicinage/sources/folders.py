@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vicinage.session import is_local
 
+RESULT_MARKER = "_VICINAGE_RESULT"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,16 +41,22 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def replacing(rows: DataFrame, path: str, own_entries: str = "part-*") -> DataFrameWriter:
+@contextmanager
+def replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
     """A writer that takes the place of an earlier result at ``path``, and of nothing else.
 
-    Overwriting empties the folder first, so a mistyped path must not get that far.
+    Overwriting empties the folder first, so a mistyped path must not get that far. A result carries
+    a marker file, which also covers the folders of its partitions.
     """
-    file_system, location = _resolve(rows.sparkSession, path)
-    visible, own = (len(_glob(rows.sparkSession, f"{path}/{p}")) for p in ("[!_.]*", own_entries))
-    if visible > own or file_system.isFile(location):
-        raise ValueError(f"{path} holds something other than an earlier result")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    file_system, marker = _resolve(rows.sparkSession, f"{path}/{RESULT_MARKER}")
+    if file_system.exists(marker.getParent()) and not file_system.exists(marker):
+        held = (entry.getPath().getName() for entry in file_system.listStatus(marker.getParent()))
+        if any(name != "_temporary" for name in held):
+            raise ValueError(f"{path} holds something other than an earlier result")
+    try:
+        yield rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    finally:
+        file_system.create(marker).close()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -64,6 +75,16 @@ def entries(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern) or ())
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a file, or the first file of a folder or pattern, begins as Parquet does."""
+    files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    if not files:
+        return False
+    file_system, location = _resolve(spark, unquote(min(files)))
+    with closing(file_system.open(location)) as file:
+        return file.readNBytes(4) == b"PAR1"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()

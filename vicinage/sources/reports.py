@@ -29,7 +29,8 @@ def check_header(header: Sequence[str], width: int) -> None:
 def write_results_csv(results: DataFrame, header: Sequence[str], path: str) -> None:
     """Replace the CSV folder at ``path``. A header of the wrong width leaves it untouched."""
     check_header(header, len(results.columns))
-    replacing(results.toDF(*header), path).options(**DIALECT).csv(path)
+    with replacing(results.toDF(*header), path) as writer:
+        writer.options(**DIALECT).csv(path)
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -14,7 +14,8 @@ from vicinage.sources.folders import finished_folders, replacing
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
-    replacing(rows, path).parquet(path)
+    with replacing(rows, path) as writer:
+        writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
