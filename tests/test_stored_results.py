@@ -2,8 +2,10 @@
 
 import csv
 from datetime import datetime
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, same_value
 from tests.tables import AwkwardRows, connect, write_tables
@@ -153,3 +155,31 @@ def test_a_stored_model_holds_only_numbers(spark, tmp_path):
     assert "string" not in spark.read.parquet(str(tmp_path)).schema.simpleString()
     predicted = LogLinearModel.load(spark, str(tmp_path)).predicted()
     assert spark.sql("SELECT array(2D, 1D) AS features").select(predicted).first()[0] == 1
+
+
+def test_a_sweep_row_equals_the_regression_under_the_same_options(spark, folders):
+    source = folders["small_sample"]
+    options = {"floor": 3000, "ceiling": 40_000, "fraction": 0.3, "seed": 5}
+    options |= {"quoted": True, "compat": True}
+    expected = evaluation.evaluate_regression(spark, source, k=600, **options).first()
+    assert expected.n_train < 600
+    assert same_value(evaluation.sweep_k(spark, source, first_k=600, **options).first()[1:], expected)
+    assert evaluation.prediction_pairs(spark, source, **options).count() == expected.n_test
+    schemes = evaluation.compare_weightings(spark, source, trials=1, resample=False, **options)
+    assert {(row.n_train, row.n_test) for row in schemes.collect()} == {expected[:2]}
+
+
+def test_repeated_sweeps_name_their_trials(spark, folders):
+    rows = evaluation.sweep_k(spark, folders["small_sample"], first_k=5, last_k=15, step=1, trials=3)
+    assert sorted(row[:2] for row in rows.collect()) == list(product(range(3), range(5, 16)))
+
+
+def test_a_sweep_resumes_however_much_is_stored_and_only_its_own_trials(spark, folders, tmp_path):
+    source, options = folders["small_sample"], {"output": str(tmp_path), "first_k": 5, "last_k": 5}
+    first = evaluation.resume_sweep(spark, source, trials=1, **options).collect()
+    stored = spark.read.parquet(f"{tmp_path}/*")
+    more = stored.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(12_000))))
+    more.write.parquet(str(tmp_path / "0000000001-changes"))
+    assert evaluation.resume_sweep(spark, source, trials=12_002, **options).count() == 12_002
+    reseeded = evaluation.resume_sweep(spark, source, trials=1, seed=1, **options).collect()
+    assert len(reseeded) == 1 and reseeded != first

@@ -22,13 +22,17 @@ METHODS = {**AVERAGES, "vote": vote}
 
 
 class Setting(NamedTuple):
-    """One way to predict the tests of one run. ``name`` tells it from others in the results."""
+    """One way to predict the tests of one run. ``name`` tells it from others in the results.
+
+    With ``compat``, a mean over fewer than k points counts the missing ones as zeros.
+    """
 
     k: int
     method: str = "rank"
     weights: Sequence[float] | None = None
     run: int = 0
     name: str = ""
+    compat: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,13 @@ class Experiment:
             if setting.k < 1 and self.n_train.get(setting.run):
                 raise ValueError("k must be at least 1")
             weights = tuple(setting.weights or [1.0] * self.index.width)
-            variants[setting.run, weights].append((number, setting.k, setting.method))
+            use = number, setting.k, setting.method, setting.compat
+            variants[setting.run, weights].append(use)
         searches = small_table(
             self.tests.sparkSession,
-            [(*search, max(k for _, k, _ in uses), uses) for search, uses in variants.items()],
+            [(*search, max(use[1] for use in uses), uses) for search, uses in variants.items()],
             "run int, weights array<double>, longest int,"
-            "uses array<struct<setting: int, k: int, method: string>>",
+            "uses array<struct<setting: int, k: int, method: string, compat: boolean>>",
         )
         weighted = any(setting.weights for setting in settings)
         found = self.index.nearest(
@@ -70,9 +75,13 @@ class Experiment:
             F.when(F.col("use.method") == method, METHODS[method]("nearest"))
             for method in sorted({setting.method for setting in settings} or AVERAGES)
         )
+        k, length = F.col("use.k"), F.size("labels")
+        padded = F.concat("labels", F.array_repeat(F.lit(0.0), k - length))
+        is_padded = F.col("use.compat") & length.between(1, k - 1)
+        nearest = F.when(is_padded, padded).otherwise(F.slice("labels", 1, k))
         return (
             found.withColumn("use", F.explode("uses"))
-            .withColumn("nearest", F.slice("labels", 1, F.col("use.k")))
+            .withColumn("nearest", nearest)
             .select(*self.tests.columns, "use.setting", F.coalesce(*by_method).alias("predicted"))
         )
 

@@ -49,7 +49,7 @@ SCHEMES = (
     Scheme("Correlation Weight", "plain", by_correlation=True),
     Scheme("Correlation & Positional Weight", "rank", by_correlation=True),
 )
-SWEEP_SCHEMA = "trial int, k int, n_test bigint, mae double, mape double"
+SWEEP_SCHEMA = "trial int, k int, n_test bigint, mae double, mape double, options string"
 
 
 def evaluate_regression(
@@ -77,10 +77,21 @@ def evaluate_regression(
 
 
 def prediction_pairs(
-    spark: SparkSession, source: str, *, test_rows: int | None = 1000, k: int = PRICE_K
+    spark: SparkSession,
+    source: str,
+    *,
+    k: int = PRICE_K,
+    floor: float = VEHICLE.floor,
+    ceiling: float = VEHICLE.ceiling,
+    test_rows: int | None = 1000,
+    fraction: float = 0.2,
+    seed: int = SEED,
+    quoted: bool = False,
+    compat: bool = False,
 ) -> DataFrame:
     """List each held-out listing's true price beside its predicted price."""
-    return _predict_holdout(Crawl(spark, source), Holdout(test_rows), k)[0]
+    crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
+    return _predict_holdout(crawl, Holdout(test_rows, fraction, seed), k, compat)[0]
 
 
 def evaluate_classification(
@@ -113,7 +124,12 @@ def sweep_k(
     step: int = 55,
     trials: int = 1,
     resample: bool = True,
+    floor: float = VEHICLE.floor,
+    ceiling: float = VEHICLE.ceiling,
     test_rows: int | None = 1000,
+    fraction: float = 0.2,
+    seed: int = SEED,
+    quoted: bool = False,
     compat: bool = False,
     header: tuple[str, ...] = K_HEADER,
     output: str | None = None,
@@ -121,19 +137,25 @@ def sweep_k(
     """Measure the price error for a range of k and write it as a CSV report, a row per trial.
 
     With ``resample`` every row draws a holdout of its own. Without, all k of a trial share one,
-    which keeps sampling noise out of the comparison and needs one search per trial.
+    which keeps sampling noise out of the comparison and needs one search per trial. With several
+    trials, the rows begin with their ``trial``.
     """
     check_header(header, len(K_HEADER))
     rows = list(product(range(first_k, last_k + 1, step), range(trials)))
-    settings = [Setting(k, run=row if resample else trial) for row, (k, trial) in enumerate(rows)]
+    settings = [
+        Setting(k, run=row if resample else trial, compat=compat)
+        for row, (k, trial) in enumerate(rows)
+    ]
 
     def settings_for(splits: Splits) -> list[Setting]:
         return [setting for setting in settings if setting.run in splits.runs]
 
     n_runs = len({setting.run for setting in settings})
-    errors = _score_runs(Crawl(spark, source, compat=compat), test_rows, n_runs, settings_for)
+    crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
+    errors = _score_runs(crawl, Holdout(test_rows, fraction, seed), n_runs, settings_for)
     _write_report(errors, "k", ["k", "run"], header, output_folder(spark, output, "sweep_k"))
-    return errors.select("k", "n_train", "n_test", "mae", "mape")
+    trial = [(F.col("run") % trials).alias("trial")] if trials > 1 else []
+    return errors.select(*trial, "k", "n_train", "n_test", "mae", "mape")
 
 
 def compare_weightings(
@@ -143,7 +165,12 @@ def compare_weightings(
     trials: int = 3,
     resample: bool = True,
     signed: bool = True,
+    floor: float = VEHICLE.floor,
+    ceiling: float = VEHICLE.ceiling,
     test_rows: int | None = 1000,
+    fraction: float = 0.2,
+    seed: int = SEED,
+    quoted: bool = False,
     compat: bool = False,
     header: tuple[str, ...] = WEIGHTING_HEADER,
     output: str | None = None,
@@ -169,13 +196,15 @@ def compare_weightings(
                 weights=weights_of.get(run) if scheme.by_correlation else None,
                 run=run,
                 name=scheme.name,
+                compat=compat,
             )
             for run, scheme in planned
             if run in splits.runs
         ]
 
     n_runs = len({run for run, _ in planned})
-    errors = _score_runs(Crawl(spark, source, compat=compat), test_rows, n_runs, settings_for)
+    crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
+    errors = _score_runs(crawl, Holdout(test_rows, fraction, seed), n_runs, settings_for)
     folder = output_folder(spark, output, "compare_weightings")
     _write_report(errors, "name", ["run", "setting"], header, folder)
     trial = F.floor(F.col("run") / (len(SCHEMES) if resample else 1)).cast("int").alias("trial")
@@ -192,21 +221,37 @@ def resume_sweep(
     last_k: int = 15,
     trials: int = 3,
     stop_after: int | None = None,
+    floor: float = VEHICLE.floor,
+    ceiling: float = VEHICLE.ceiling,
+    test_rows: int | None = 1000,
+    fraction: float = 0.2,
+    seed: int = SEED,
+    quoted: bool = False,
+    compat: bool = False,
 ) -> DataFrame:
     """Run the trials of a sweep over k that ``output`` does not hold yet, storing each at its end.
 
     A trial is stored whole or not at all. ``stop_after`` ends the job after that many new trials.
+    Trials that were stored under other options are neither counted nor returned.
     """
-    table = VersionedTable(spark, output, SWEEP_SCHEMA, key=["trial", "k"])
-    ks = range(first_k, last_k + 1)
-    stored = set(collect_small(table.read().select("trial", "k")))
-    missing = [trial for trial in range(trials) if any((trial, k) not in stored for k in ks)]
-    crawl = Crawl(spark, source) if missing else None
-    for trial in missing[:stop_after]:
-        experiment = on_holdouts(crawl.splits(runs=range(trial, trial + 1)), "price")
-        errors = experiment.regression_errors([Setting(k, run=trial) for k in ks])
-        table.add(errors.selectExpr("run AS trial", "k", "n_test", "mae", "mape").coalesce(1))
-    return table.read()
+    holdout, ks = Holdout(test_rows, fraction, seed), range(first_k, last_k + 1)
+    options = F.lit(repr((float(floor), float(ceiling), holdout, quoted, compat))).alias("options")
+    table = VersionedTable(spark, output, SWEEP_SCHEMA, key=["options", "trial", "k"])
+
+    def stored() -> DataFrame:
+        return table.read().where(F.col("options") == options).drop("options")
+
+    counts = stored().where(F.col("k").between(first_k, last_k)).groupBy("trial").count()
+    finished = counts.where((F.col("count") == len(ks)) & (F.col("trial") < trials))
+    missing = sorted(set(range(trials)) - {row.trial for row in finished.collect()})[:stop_after]
+    if missing:
+        crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
+    for trial in missing:
+        experiment = on_holdouts(crawl.splits(holdout, range(trial, trial + 1)), "price")
+        errors = experiment.regression_errors([Setting(k, run=trial, compat=compat) for k in ks])
+        errors = errors.select(F.col("run").alias("trial"), "k", "n_test", "mae", "mape", options)
+        table.add(errors.coalesce(1))
+    return stored()
 
 
 def sweep_k_restart(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -243,7 +288,7 @@ def compare_scalings(spark: SparkSession, source: str, *, k: int = PRICE_K) -> D
 
 
 def _predict_holdout(
-    crawl: Crawl, holdout: Holdout, k: int, compat: bool = False
+    crawl: Crawl, holdout: Holdout, k: int, compat: bool
 ) -> tuple[DataFrame, int]:
     """``line_id, expected, predicted`` for the test lines, and the number of training lines."""
     experiment = on_holdouts(crawl.splits(holdout), "price")
@@ -253,7 +298,7 @@ def _predict_holdout(
 
 def _score_runs(
     crawl: Crawl,
-    test_rows: int | None,
+    holdout: Holdout,
     n_runs: int,
     settings_for: Callable[[Splits], list[Setting]],
 ) -> DataFrame:
@@ -262,7 +307,7 @@ def _score_runs(
         raise ValueError("there is nothing to run: no k or no trials")
     runs, scores = range(n_runs), []
     for first in runs[::MAX_RUNS]:
-        splits = crawl.splits(Holdout(test_rows), runs[first : first + MAX_RUNS])
+        splits = crawl.splits(holdout, runs[first : first + MAX_RUNS])
         scores.append(on_holdouts(splits, "price").regression_errors(settings_for(splits)))
     return materialize(reduce(DataFrame.unionByName, scores))
 
