@@ -14,9 +14,10 @@ from vicinage.operators.cleaning import (
 )
 from vicinage.operators.repair import repair_records
 from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
-from vicinage.plans import ingest
+from vicinage.plans import ingest, inputs
 from vicinage.plans.inputs import Crawl
 from vicinage.sources.small import small_table
+from vicinage.streaming import listings
 from vicinage.vehicles import VEHICLE
 
 # Made-up listings, most of them deliberately broken, with what cleaning should say of each.
@@ -163,5 +164,35 @@ def test_repair_accounts_for_every_sample_line_and_saves_some(spark, folders):
     assert records.agg(F.sum("n_lines")).first()[0] == lines.count()
     assert records.where("repair = 'rejoined'").count() > 0
     assert records.where("repair = 'stray' AND contains(line_text, '\"')").count() == 0
-    before, after = (sort_out_lines(rows, VEHICLE)[0] for rows in (lines, records))
+    assessed = (assess_lines(rows, VEHICLE) for rows in (lines, records))
+    before, after = (sort_out_lines(rows, VEHICLE)[0] for rows in assessed)
     assert set(before.select("line_id").collect()) <= set(after.select("line_id").collect())
+
+
+@pytest.mark.parametrize(
+    ("job", "module", "reader", "versions"),
+    [
+        (ingest.clean_records, inputs, "read_table", ""),
+        (listings.stream_clean_records, listings, "stream_table", "/*"),
+    ],
+)
+def test_cleaning_reads_each_line_once(
+    spark, folders, tmp_path, monkeypatch, job, module, reader, versions
+):
+    seen, read = spark.sparkContext.accumulator(0), getattr(module, reader)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted(spark, folder, name, *arguments, **options):
+        rows = read(spark, folder, name, *arguments, **options)
+        return rows.mapInArrow(count, rows.schema) if name == "listing_lines" else rows
+
+    monkeypatch.setattr(module, reader, counted)
+    clean = job(spark, folders["small_sample"], output=str(tmp_path))
+    lines = spark.read.parquet(f"{folders['small_sample']}/listing_lines.parquet")
+    assert seen.value == lines.count()
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine{versions}").drop("reason")
+    assert_same_rows(quarantine.collect(), lines.join(clean, "line_id", "left_anti").collect())

@@ -147,13 +147,16 @@ def assess_lines(lines: DataFrame, spec: RecordSpec, *, quoted: bool = False) ->
     return converted.withColumn("outcome", outcome).drop("is_short")
 
 
-def sort_out_lines(
-    lines: DataFrame, spec: RecordSpec, *, quoted: bool = False
-) -> tuple[DataFrame, DataFrame]:
+def without_kept_text(assessed: DataFrame) -> DataFrame:
+    """Assessed lines, small enough to store: only the rejected ones still need their text."""
+    return assessed.withColumn("line_text", F.when(F.col("outcome") != KEPT, F.col("line_text")))
+
+
+def sort_out_lines(assessed: DataFrame, spec: RecordSpec) -> tuple[DataFrame, DataFrame]:
     """The kept lines with their converted fields, and the others unchanged with a ``reason``."""
-    assessed, kept = assess_lines(lines, spec, quoted=quoted), F.col("outcome") == KEPT
-    rejected = assessed.where(~kept).select(*lines.columns, F.col("outcome").alias("reason"))
-    return assessed.where(kept).drop("outcome"), rejected
+    kept = F.col("outcome") == KEPT
+    rejected = assessed.where(~kept).drop(*names(spec.fields))
+    return assessed.where(kept).drop("outcome"), rejected.withColumnRenamed("outcome", "reason")
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -9,7 +9,7 @@ from vicinage.operators import cleaning
 from vicinage.operators.cleaning import names
 from vicinage.operators.repair import repair_records
 from vicinage.plans.inputs import assessed_lines, crawled_lines, vehicle_spec
-from vicinage.sources.folders import output_folder
+from vicinage.sources.folders import materialize, output_folder
 from vicinage.sources.stored import store
 from vicinage.sources.text import read_lines
 from vicinage.vehicles import DESCRIPTIVE_FIELDS, LINE_FIELDS, VEHICLE
@@ -60,8 +60,13 @@ def clean_records(
     Writes ``clean``, which is returned, and ``quarantine``, where each rejected line lies
     unchanged beside the ``reason``.
     """
-    folder, lines = output_folder(spark, output, "clean_records"), crawled_lines(spark, source)
-    kept, rejected = cleaning.sort_out_lines(lines, vehicle_spec(spark, source), quoted=quoted)
+    folder, spec = output_folder(spark, output, "clean_records"), vehicle_spec(spark, source)
+
+    def assess(lines: DataFrame) -> DataFrame:
+        return cleaning.without_kept_text(cleaning.assess_lines(lines, spec, quoted=quoted))
+
+    assessed = materialize(crawled_lines(spark, source, assess))
+    kept, rejected = cleaning.sort_out_lines(assessed, spec)
     store(rejected, f"{folder}/quarantine")
     clean = kept.select("line_id", *names(VEHICLE.fields))
     return store(clean.withColumnsRenamed(CODE_COLUMNS), f"{folder}/clean")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.operators.cleaning import names, sort_out_lines
+from vicinage.operators.cleaning import assess_lines, names, sort_out_lines, without_kept_text
 from vicinage.plans.inputs import vehicle_spec
-from vicinage.sources.folders import output_folder
+from vicinage.sources.folders import materialize, output_folder
 from vicinage.sources.stored import VersionedTable
 from vicinage.sources.tables import stream_table
 from vicinage.streaming.running import run
@@ -25,10 +25,11 @@ def stream_clean_records(
     """Append arriving lines to ``clean`` as typed listings, or to ``quarantine`` with a reason."""
     folder, spec = output_folder(spark, output, "clean_stream"), vehicle_spec(spark, data_dir)
     lines = stream_table(spark, data_dir, "listing_lines", files_per_batch)
+    lines = without_kept_text(assess_lines(lines, spec))
     codes = F.array(*names(spec.categories)).alias("codes")
 
-    def sort_out(rows: DataFrame) -> dict[str, DataFrame]:
-        kept, rejected = sort_out_lines(rows, spec)
+    def sort_out(assessed: DataFrame) -> dict[str, DataFrame]:
+        kept, rejected = sort_out_lines(assessed, spec)
         clean = kept.select("line_id", "file_name", *names(spec.numbers), codes)
         return {"quarantine": rejected, "clean": clean}
 
@@ -38,7 +39,7 @@ def stream_clean_records(
     }
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        for name, rows in sort_out(batch).items():
+        for name, rows in sort_out(materialize(batch)).items():
             tables[name].add(rows, number)
 
     run(lines, write_batch, folder, interval)
