@@ -88,6 +88,16 @@ def test_a_keyed_table_keeps_the_newest_row_across_compactions(spark, tmp_path,
     assert len(list(tmp_path.glob("*-whole"))) == 2
 
 
+def test_appended_rows_are_merged_into_ever_fewer_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(VersionedTable, "MAX_CHANGES", 3)
+    table = VersionedTable(spark, str(tmp_path), "id bigint")
+    for version in [*range(12), 11, 12]:
+        table.add(spark.range(version, version + 1, numPartitions=1), version)
+    assert sorted(row.id for row in table.read().collect()) == list(range(13))
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"0000000008-whole", "0000000011-since-9", "0000000012-changes"}
+
+
 def test_a_write_that_fails_midway_leaves_the_earlier_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(3))

@@ -96,3 +96,17 @@ def test_lateness_ignores_only_what_comes_later_still(spark, tmp_path, name, row
         options = {"output": str(tmp_path / "out"), "lateness": "30 days"}
         counts.append(JOBS[name](spark, str(landing.folder), **options).count())
     assert counts == [rows_per_event, 2 * rows_per_event, 2 * rows_per_event]
+
+
+def test_a_hot_listing_is_matched_by_many_tasks_with_state_on_disk(spark, tmp_path):
+    day = datetime(2024, 6, 1)
+    folder = write_tables(
+        tmp_path,
+        price_quotes=[(n, n if n % 3 else 0, 1, "a", day, day, 5e3, 6e3) for n in range(9000)],
+        closed_deals=[(n, n, day, day, 5e3) for n in range(9000)],
+    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        pairs = JOBS["stream_match_deals"](spark, folder, output=str(tmp_path / "out"))
+    sizes = [row["count"] for row in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 9000 and max(sizes) < 1.7 * 9000 / 8
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/progress/offsets/0").read_text()

@@ -24,11 +24,12 @@ class VersionedTable:
 
     A folder counts once Spark has marked it complete, so a write that stops midway leaves the
     earlier table readable. Writing a version again replaces it, which makes a repeated streaming
-    batch harmless. There must be one writer at a time. Nothing is ever deleted; the folders before
-    the newest ``whole`` one are no longer read and may be expired.
+    batch harmless. There must be one writer at a time. Nothing is ever deleted; folders that a
+    later ``whole`` or ``since`` folder covers are no longer read and may be expired.
     """
 
-    # A keyed table is written whole after this many changes, which keeps reading it cheap.
+    # This many changes are merged into one folder, as are this many of those, and so on. Reading
+    # stays cheap, and a row is written again only once per level.
     MAX_CHANGES = 32
 
     def __init__(
@@ -41,46 +42,61 @@ class VersionedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the given version."""
-        folders = self._current_folders(before)
-        changes = [name for name in folders if name.endswith("changes")]
-        if not (self.key and changes):
-            return self._load(folders)
-        changed = self._load(changes)
-        newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
-        changed = changed.groupBy(self.key).agg(newest).select("row.*")
-        return self._upserted(self._load(folders[: -len(changes)]), changed)
+        return self._combined(self._current_folders(before))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, version, "whole")
+        self._write(rows, self._next_version() if version is None else version, "whole")
 
     def add(self, rows: DataFrame, version: int | None = None) -> None:
         """Append ``rows``. In a keyed table they take the place of earlier rows with their key."""
-        if self.key and len(self._current_folders(version)) > self.MAX_CHANGES:
-            self.replace(self._upserted(self.read(version), rows), version)
-        else:
-            self._write(rows, version, "changes")
+        version, span = self._next_version() if version is None else version, 1
+        while (version + 1) % (span * self.MAX_CHANGES) == 0:
+            span *= self.MAX_CHANGES
+        if span == 1:
+            return self._write(rows, version, "changes")
+        merged = [name for name in self._current_folders(version) if _version(name) > version - span]
+        first = _first_version(merged[0]) if merged else version
+        rows = self._upserted(self._combined(merged), rows)
+        self._write(rows, version, f"since-{first}" if first else "whole")
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        changes = [name for name in folders if not name.endswith("whole")]
+        if not (self.key and changes):
+            return self._load(folders)
+        changed = self._load(changes)
+        newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
+        changed = changed.groupBy(self.key).agg(newest).select("row.*")
+        return self._upserted(self._load(folders[: -len(changes)]), changed)
 
     def _upserted(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
-        return subtract_rows(earlier, later, self.key).unionByName(later)
+        return (subtract_rows(earlier, later, self.key) if self.key else earlier).unionByName(later)
 
     def _current_folders(self, before: int | None = None) -> list[str]:
-        names = sorted(finished_folders(self.spark, self.path))
-        names = [name for name in names if before is None or _version(name) < before]
-        wholes = [place for place, name in enumerate(names) if name.endswith("whole")]
-        return names[max(wholes, default=0) :]
+        current = []
+        for name in sorted(finished_folders(self.spark, self.path), reverse=True):
+            if before is None or _version(name) < before:
+                current.insert(0, name)
+                before = _first_version(name)
+        return current
+
+    def _next_version(self) -> int:
+        return max(map(_version, self._current_folders()), default=-1) + 1
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         paths = (f"{self.path}/{name}" for name in folders)
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        if version is None:
-            version = max(map(_version, self._current_folders()), default=-1) + 1
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
 
 
 def _version(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _first_version(folder: str) -> int:
+    """The earliest version that a folder covers."""
+    return 0 if folder.endswith("whole") else int(folder.removesuffix("-changes").split("-")[-1])

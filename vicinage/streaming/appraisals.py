@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from vicinage.functions.numbers import is_finite
 from vicinage.functions.times import DAY_MICROS
 from vicinage.operators.metrics import error_columns
+from vicinage.session import task_count
 from vicinage.sources.folders import output_folder
 from vicinage.sources.stored import VersionedTable
-from vicinage.sources.tables import stream_table
+from vicinage.sources.tables import read_table, stream_table
 from vicinage.streaming.running import once_each, run
 from vicinage.vehicles import VEHICLE, is_scorable_quote
 
+SHARES_PER_TASK = 8
+MIN_SHARE = 32
+
 
 def stream_rolling_errors(
     spark: SparkSession,
@@ -51,7 +55,6 @@ def stream_match_deals(
     data_dir: str,
     *,
     days: int = 30,
-    salts: int = 4,
     lateness: str | None = None,
     output: str | None = None,
     interval: str | None = None,
@@ -60,13 +63,14 @@ def stream_match_deals(
     """Pair each estimate with the deals on its listing that close up to ``days`` days after it.
 
     Either side may arrive first. The join is keyed by period as well as listing, so a deal never
-    meets a listing's whole history, and the quotes of a period are dealt out over ``salts`` tasks.
+    meets a listing's whole history. The quotes of a hot listing are dealt out over several tasks.
     """
     folder, span = output_folder(spark, output, "matched_deals"), days * DAY_MICROS
 
     def period(micros: Column) -> Column:
         return F.floor(micros / span)
 
+    salts = _salts_by_listing(spark, data_dir, f"{folder}/salts")
     quoted, closed = F.unix_micros("quoted_at"), F.unix_micros("closed_at")
     quotes = (
         stream_table(spark, data_dir, "price_quotes", files_per_batch)
@@ -74,7 +78,7 @@ def stream_match_deals(
         .selectExpr("quote_id", "listing_id", "quoted_at", "quoted_price AS predicted")
         .dropna()
         .transform(once_each, "quote_id", "quoted_at", lateness)
-        .withColumns({"period": period(quoted), "salt": F.pmod(F.hash("quote_id"), F.lit(salts))})
+        .withColumns({"period": period(quoted), "salt": F.pmod(F.hash("quote_id"), salts)})
     )
     deals = (
         stream_table(spark, data_dir, "closed_deals", files_per_batch)
@@ -83,7 +87,7 @@ def stream_match_deals(
         .dropna()
         .transform(once_each, "deal_id", "closed_at", lateness)
         .withColumn("period", F.explode(F.array(period(closed - span), period(closed))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
     # Spark reads from a condition on intervals when state may go, but counts their days in the
     # session's zone. So that one has a day to spare, and the exact test follows the join.
@@ -96,3 +100,20 @@ def stream_match_deals(
     table = VersionedTable(spark, f"{folder}/pairs", pairs.schema)
     run(pairs, table.add, folder, interval)
     return table.read()
+
+
+def _salts_by_listing(spark: SparkSession, data_dir: str, path: str) -> Column:
+    """A salt for each share of the quotes that a listing holds, which is one for nearly all.
+
+    Salts are part of the stream's state. They are therefore measured at its first start, and stored.
+    """
+    table = VersionedTable(spark, path, "listing_id bigint, salts int")
+    if not table.exists():
+        quotes = read_table(spark, data_dir, "price_quotes").dropna(subset="listing_id")
+        share = max(quotes.count() / (SHARES_PER_TASK * task_count(spark)), MIN_SHARE)
+        salts = F.ceil(F.count("*") / share).cast("int").alias("salts")
+        table.replace(quotes.groupBy("listing_id").agg(salts).where("salts > 1"))
+    hot = dict(table.read().collect())
+    by_listing = F.create_map(*(F.lit(number) for entry in hot.items() for number in entry))
+    own = by_listing.cast("map<bigint, int>")[F.col("listing_id")]
+    return F.when(F.col("listing_id").isin(list(hot)), own).otherwise(1)

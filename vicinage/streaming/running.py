@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.functions.times import as_instant
-from vicinage.session import task_count
+from vicinage.session import session_settings, task_count
+
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Settings belong to the session, so streams in different threads start one at a time.
+_STARTING = threading.Lock()
 
 
 def once_each(stream: DataFrame, id_column: str, time: str, lateness: str | None) -> DataFrame:
@@ -40,7 +49,8 @@ def run(
     """Feed the stream to ``write_batch``, which sees a batch again if the job stopped within it."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
-    with _state_sized_for_the_cluster(stream.sparkSession):
+    spark = stream.sparkSession
+    with _STARTING, session_settings(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{folder}/progress").start()
     try:
         query.awaitTermination()
@@ -48,15 +58,10 @@ def run(
         query.stop()
 
 
-@contextmanager
-def _state_sized_for_the_cluster(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partitions of its first start for good, so they are not left to chance."""
-    setting = "spark.sql.shuffle.partitions"
-    unchosen = spark.conf.get(setting, None) is None
-    if unchosen:
-        spark.conf.set(setting, task_count(spark))
-    try:
-        yield
-    finally:
-        if unchosen:
-            spark.conf.unset(setting)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps the store and partitions of its first start, so they are not left to chance.
+
+    State that grows with the ids belongs on disk. What the session has chosen itself stays.
+    """
+    wanted = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
