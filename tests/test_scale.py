@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows
 from vicinage.operators.joins import join_by_value, salted_join, subtract_rows
@@ -101,12 +103,18 @@ def test_no_probe_visits_a_cell_twice(skewed, monkeypatch):
     assert len(passes) > 1 and len(visits) == len(set(visits))
 
 
-def test_routing_batches_do_not_shrink_as_cells_are_added():
+def test_routing_batches_do_not_shrink_as_cells_are_added(spark):
     features = np.random.default_rng(0).random((2, 40_000))
     points = Points(np.arange(40_000), np.zeros(40_000), features, np.zeros((0, 40_000), int))
-    probes = [{"features": x, "weights": [1.0, 1.0], "terms": [0], "k": 1} for x in features.T[:4000]]
+    asked = {"weights": [1.0, 1.0], "terms": [0], "k": 1}
+    probes = [{"features": vector, **asked} for vector in features.T[:4000]]
     rows = [{"probe": probe, "bound": {"distance": 0.005, "id": math.inf}} for probe in probes]
-    batch, outline = pa.RecordBatch.from_pylist(rows), Grid(points, []).regions
+    schema = StructType.fromDDL(
+        """probe struct<features: array<double>, weights: array<double>, terms: array<bigint>,
+        k: int>, bound struct<distance: double, id: double>"""
+    )
+    batch = pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+    outline = Grid(points, []).regions
     for n_cells in (outline.count, 100_000):
         assert [*map(len, cells._route_rows(outline, batch, cells.FIRST_WIDTH, n_cells))] == [4000]
 

@@ -163,14 +163,16 @@ def test_a_sweep_row_equals_the_regression_under_the_same_options(spark, folders
     options |= {"quoted": True, "compat": True}
     expected = evaluation.evaluate_regression(spark, source, k=600, **options).first()
     assert expected.n_train < 600
-    assert same_value(evaluation.sweep_k(spark, source, first_k=600, **options).first()[1:], expected)
+    swept = evaluation.sweep_k(spark, source, first_k=600, **options).first()
+    assert same_value(swept[1:], expected)
     assert evaluation.prediction_pairs(spark, source, **options).count() == expected.n_test
     schemes = evaluation.compare_weightings(spark, source, trials=1, resample=False, **options)
     assert {(row.n_train, row.n_test) for row in schemes.collect()} == {expected[:2]}
 
 
 def test_repeated_sweeps_name_their_trials(spark, folders):
-    rows = evaluation.sweep_k(spark, folders["small_sample"], first_k=5, last_k=15, step=1, trials=3)
+    source = folders["small_sample"]
+    rows = evaluation.sweep_k(spark, source, first_k=5, last_k=15, step=1, trials=3)
     assert sorted(row[:2] for row in rows.collect()) == list(product(range(3), range(5, 16)))
 
 

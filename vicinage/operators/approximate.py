@@ -63,7 +63,7 @@ class _InvertedFile:
         self.originals = self.points.where("copy = 1").drop("copy")
         shape = F.count("*"), F.max(F.size("features")), F.max("copy") > 1
         size, width, self.has_copies = self.points.agg(*shape).first()
-        # Buckets are large, since sending a vector to one costs as much as thousands of comparisons.
+        # Buckets are large, since a visit to one costs as much as thousands of comparisons.
         affordable = SAMPLE_BYTES / (SAMPLED_PER_BUCKET * 8 * (width or 1))
         count = math.ceil(min(math.sqrt(size) / 12, affordable))
         drawn = is_drawn("id", 0, max(count * SAMPLED_PER_BUCKET, 4 * k) / max(size, 1))
@@ -109,7 +109,9 @@ class _InvertedFile:
         residents = _visit(self.points, self.landmarks, 1, sampled, 0)
 
         def answer(asking: pa.Table, filed: pa.Table) -> pa.Table:
-            return _nearest_in_tile(asking, filed, k) if len(asking) and len(filed) else pa.table({})
+            if not (len(asking) and len(filed)):
+                return pa.table({})
+            return _nearest_in_tile(asking, filed, k)
 
         tiles = _tiled(visitors, ("salt", salts), ("shard", shards))
         tiles = tiles.cogroup(_tiled(residents, ("shard", shards), ("salt", salts)))
@@ -207,7 +209,7 @@ def _nearest_in_tile(asking: pa.Table, filed: pa.Table, k: int) -> pa.Table:
 
 
 def _orders(rows: np.ndarray, landmarks: np.ndarray) -> Iterator[np.ndarray]:
-    """Each row's buckets, nearest first. Rounding keeps ties from hanging on a product's last bit."""
+    """Each row's buckets, nearest first. Rounding keeps a product's last bit from breaking ties."""
     for part in chunks(rows, SCORES_AT_ONCE // len(landmarks)):
         yield _scores(part, landmarks).astype(np.float32).argsort(axis=1, kind="stable")
 

@@ -110,7 +110,7 @@ class Experiment:
             scores.sparkSession,
             [
                 (number, name, run, k, method, self.n_train.get(run, 0))
-                for number, (k, method, _, run, name) in enumerate(settings)
+                for number, (k, method, _, run, name, _) in enumerate(settings)
             ],
             "setting int, name string, run int, k int, method string, n_train bigint",
         )

@@ -159,7 +159,7 @@ def point_bytes(width: int, rules: Sequence[Rule]) -> int:
 def _route_rows(
     outline: Regions, batch: pa.RecordBatch, width: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """Route many probes at a time to few cells. Only those that need more go on, fewer at a time."""
+    """Route many probes at a time to few cells. Those that need more go on, fewer at a time."""
     for rows in chunks(batch, VISITS_AT_ONCE // width):
         with np.errstate(invalid="ignore", over="ignore"):
             cells, horizon = outline.most_promising(Probes.from_arrow(rows), width)

@@ -227,7 +227,8 @@ class NeighborIndex:
         share = self.limits.broadcast_bytes / 2 / (self.size * self._point_bytes)
         sample, guessed, k = self.points.sample(share, 0).toArrow(), probes.rows, F.col("probe.k")
         if len(sample):
-            block = broadcast(self.points.sparkSession, Block(Points.from_arrow(sample), self.rules))
+            block = Block(Points.from_arrow(sample), self.rules)
+            block = broadcast(self.points.sparkSession, block)
             rank = F.least(k, F.ceil(share * k + 5 * F.sqrt(share * k) + 4).cast("int"))
             trial = F.col("probe").withField("k", rank)
             trials = guessed.withColumns({"wanted": F.col("probe"), "probe": trial})

@@ -38,7 +38,8 @@ def repair_records(lines: DataFrame, spec: RecordSpec, n_fields: int) -> DataFra
     text = F.col("line_text")
     has_all_fields = text.rlike(rf"\A(?:{FIELD},){{{n_fields - 1}}}")
     label = rf'\A(?:{FIELD},){{{spec.label.position}}}"?'
-    is_record = has_all_fields & text.rlike(rf'{label}\s*+[-+.\d]++\s*+"?(,|\z)')
+    has_label = text.rlike(rf'{label}\s*+[-+.\d]++\s*+"?(,|\z)')
+    is_record = has_all_fields & (has_label | text.rlike(ENDS_IN_QUOTES))
     is_header = text.rlike(rf'{label}\Q{spec.label.name}\E"?(,|\z)')
     kind = (
         F.when(is_header | text.rlike(r"\A,*+\z"), "stray")

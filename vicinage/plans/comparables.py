@@ -124,7 +124,7 @@ def refresh_neighbors(
 ) -> DataFrame:
     """Keep the requests' stored neighbour lists current as sales are added and retired.
 
-    A request that has no list in ``output`` yet first gets one from the sales before ``added_from``,
+    A request without a list in ``output`` first gets one from the sales before ``added_from``,
     and ``is_new`` marks the neighbours that were not in it. Lists of withdrawn requests go.
     """
 

@@ -55,7 +55,8 @@ class VersionedTable:
             span *= self.MAX_CHANGES
         if span == 1:
             return self._write(rows, version, "changes")
-        merged = [name for name in self._current_folders(version) if _version(name) > version - span]
+        earlier = self._current_folders(version)
+        merged = [name for name in earlier if _version(name) > version - span]
         first = _first_version(merged[0]) if merged else version
         rows = self._upserted(self._combined(merged), rows)
         self._write(rows, version, f"since-{first}" if first else "whole")

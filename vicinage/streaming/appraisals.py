@@ -105,7 +105,7 @@ def stream_match_deals(
 def _salts_by_listing(spark: SparkSession, data_dir: str, path: str) -> Column:
     """A salt for each share of the quotes that a listing holds, which is one for nearly all.
 
-    Salts are part of the stream's state. They are therefore measured at its first start, and stored.
+    Salts are part of the stream's state, so they are measured at its first start and stored.
     """
     table = VersionedTable(spark, path, "listing_id bigint, salts int")
     if not table.exists():
