@@ -12,6 +12,8 @@ from vicinage.cli import jobs
 from vicinage.session import session_settings
 
 JOBS = jobs()
+# Brute force for these sorts every pair dozens of times.
+MANY_SEARCHES = {"feature_price_curves", "tune_regression"}
 DUCKDB_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -38,7 +40,7 @@ def check(spark, name, folder):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if statement(name)])
 def test_job_equals_its_sql(spark, folders, name):
-    kinds = ("sample", "awkward", "one_row", "empty")
+    kinds = ("small_sample" if name in MANY_SEARCHES else "sample", "awkward", "one_row", "empty")
     with ThreadPoolExecutor(len(kinds)) as pool:
         checks = {kind: pool.submit(check, spark, name, folders[kind]) for kind in kinds}
     for kind, finished in checks.items():

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from vicinage.plans import (
     appraisals,
     archive,
+    calibration,
     comparables,
     evaluation,
     ingest,
@@ -31,7 +32,7 @@ from vicinage.streaming import pricing as pricing_streams
 
 JOB_MODULES = (
     *(evaluation, ingest, preparation, listings, appraisals, comparables, pricing, models),
-    *(tuning, archive, wide, listing_streams, pricing_streams, appraisal_streams),
+    *(calibration, tuning, archive, wide, listing_streams, pricing_streams, appraisal_streams),
 )
 
 

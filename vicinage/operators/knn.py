@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vicinage.functions.lists import plain_mean, rank_weighted_mean, share_of, vote
 from vicinage.operators.joins import join_by_value
-from vicinage.operators.neighbors import NeighborIndex
+from vicinage.operators.neighbors import NeighborIndex, different
 from vicinage.operators.statistics import correlation_weights
 from vicinage.sources.folders import materialize
 
@@ -65,6 +65,14 @@ def without_itself(name: str, id_column: str, k: int) -> Column:
     return F.concat(F.slice(name, 1, own - 1), F.slice(name, own + 1, k))
 
 
+def without_twins(points: DataFrame, id_column: str, label: str) -> tuple[DataFrame, NeighborIndex]:
+    """The points, and an index in which none finds those equal to it in label and features."""
+    values = [label, "features"]
+    originals = points.groupBy(values).agg(F.min(id_column).alias("original_id"))
+    points = materialize(join_by_value(points, originals, values))
+    return points, NeighborIndex(points, id_column, label, rules=[different("original_id")])
+
+
 def knn_graph(points: DataFrame, id_column: str, k: int) -> DataFrame:
     """Links from each point to its k nearest others; ``is_mutual`` if one leads back."""
     links = unnest_lists(nearest_others(points[id_column, "features"], id_column, k))

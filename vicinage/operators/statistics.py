@@ -93,7 +93,22 @@ def group_mode(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 def exact_quantiles(
     rows: DataFrame, column: str, fractions: Mapping[str, Fraction], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, for each named fraction f, the value at ascending position ceil(f n), from 1.
+    """Per group, for each named fraction f, the value at ascending position ceil(f n), from 1."""
+
+    def position(fraction: Fraction) -> Callable[[Column], Column]:
+        return lambda n: F.ceil(n * fraction.numerator / fraction.denominator)
+
+    positions = {name: position(fraction) for name, fraction in fractions.items()}
+    return values_at(rows, column, positions, by).drop("n_values")
+
+
+def values_at(
+    rows: DataFrame,
+    column: str,
+    positions: Mapping[str, Callable[[Column], Column]],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Per group, ``n_values``, and the value at each named ascending position, given that number.
 
     ``percentile`` would gather a group's values in one task. Here equal values are counted first,
     and running counts are taken within narrow slices of the value range, each opened by a row
@@ -117,10 +132,8 @@ def exact_quantiles(
     running = counts.unionByName(openers, allowMissingColumns=True).withColumns(
         {"reached": F.sum("count").over(so_far), "total": F.max("total").over(so_far)}
     )
-
-    def first_to_reach(fraction: Fraction) -> Column:
-        enough = F.col("reached") * fraction.denominator >= F.col("total") * fraction.numerator
-        return F.min(F.when(enough, F.col(column)))
-
-    values = (first_to_reach(fraction).alias(name) for name, fraction in fractions.items())
-    return running.groupBy(*by).agg(*values)
+    values = (
+        F.min(F.when(F.col("reached") >= position(F.col("total")), F.col(column))).alias(name)
+        for name, position in positions.items()
+    )
+    return running.groupBy(*by).agg(F.max("total").alias("n_values"), *values)

@@ -9,11 +9,15 @@ from vicinage.functions import aggregates
 from vicinage.functions.numbers import is_finite
 from vicinage.functions.times import HOUR_MICROS, epoch_micros
 from vicinage.operators import metrics
-from vicinage.operators.joins import as_of_join, salted_join
-from vicinage.plans.inputs import quotes
+from vicinage.operators.cleaning import KEPT, convert_fields, names
+from vicinage.operators.joins import as_of_join, join_by_value, salted_join
+from vicinage.operators.knn import knn_regress
+from vicinage.operators.neighbors import NeighborIndex
+from vicinage.operators.scaling import minmax_scale
+from vicinage.plans.inputs import Crawl, listings, quotes
 from vicinage.sources.folders import materialize
 from vicinage.sources.tables import read_table
-from vicinage.vehicles import VEHICLE, is_scorable_quote, price_band
+from vicinage.vehicles import PRICE_K, VEHICLE, has_all_features, is_scorable_quote, price_band
 
 
 def mean_abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,30 +71,66 @@ def precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quotes_on_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every appraiser's last estimate before a deal against the price that was paid."""
-    estimates = (
-        read_table(spark, data_dir, "price_quotes")
-        .where(is_finite("quoted_price"))
-        .dropna(subset=["listing_id", "quoted_at"])
-        .withColumn("time", epoch_micros("quoted_at"))
-        .select("listing_id", "appraiser", "time", "quote_id", "quoted_price")
+    pairs = _with_last_quotes(spark, data_dir, _deals(spark, data_dir))
+    return pairs.groupBy("appraiser").agg(*metrics.error_columns("n_deals"))
+
+
+def compare_with_appraisers(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
+    """Tell whether each appraiser, or the k most similar crawled lines, came nearer the price paid.
+
+    A sold listing is priced as it stood at closing. Both are scored on the deals that both priced.
+    """
+    crawl, deals = Crawl(spark, data_dir), _deals(spark, data_dir)
+    fields = names(crawl.spec.features)
+    changes = read_table(spark, data_dir, "listing_updates").where("change_kind = 'upsert'")
+    changes = changes.withColumn("time", epoch_micros("changed_at"))
+    changes = changes.select("listing_id", "time", "update_id", *fields)
+    sold = as_of_join(deals, changes, ["listing_id"], "time", HOUR_MICROS)
+    sold = join_by_value(sold, listings(spark, data_dir, *fields), ["listing_id"], "left")
+    sold = sold.withColumns({name: F.nvl2("latest", f"latest.{name}", name) for name in fields})
+    sold = minmax_scale(convert_fields(sold, crawl.spec.features), crawl.spec, crawl.ranges[KEPT])
+    sold = materialize(sold.select(*deals.columns, "features"))
+
+    index = NeighborIndex(crawl.points(), "line_id", "price", size=crawl.size)
+    priced = knn_regress(sold.where(has_all_features()), index, k, averaging="rank")
+    priced = priced.unionByName(sold.where(~has_all_features()), allowMissingColumns=True)
+    priced = materialize(priced.drop("features").withColumnRenamed("predicted", "model"))
+    pairs = _with_last_quotes(spark, data_dir, priced)
+    pairs = pairs.withColumn("predicted", F.when(F.isnotnull("model"), F.col("predicted")))
+    return pairs.groupBy("appraiser").agg(
+        F.count("*").alias("n_deals"),
+        F.count("model").alias("n_priced"),
+        aggregates.mean_abs_error().alias("appraiser_mae"),
+        aggregates.mean_abs_error(predicted="model").alias("model_mae"),
+        aggregates.mean_abs_pct_error().alias("appraiser_mape"),
+        aggregates.mean_abs_pct_error(predicted="model").alias("model_mape"),
     )
-    deals = materialize(
+
+
+def _deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(
         read_table(spark, data_dir, "closed_deals")
         .where(VEHICLE.in_bounds("final_price"))
         .dropna(subset=["listing_id", "closed_at"])
         .select("deal_id", "listing_id", epoch_micros("closed_at").alias("time"), "final_price")
         .distinct()
     )
+
+
+def _with_last_quotes(spark: SparkSession, data_dir: str, deals: DataFrame) -> DataFrame:
+    """Each deal's price as ``expected``, once for every appraiser who ``predicted`` it in time."""
+    estimates = (
+        read_table(spark, data_dir, "price_quotes")
+        .where(is_finite("quoted_price"))
+        .dropna(subset=["listing_id", "quoted_at"])
+        .withColumn("time", epoch_micros("quoted_at"))
+        .select("listing_id", "appraiser", "time", "quote_id", "quoted_price")
+    )
     keys = ["listing_id", "appraiser"]
     appraisers = estimates.select(keys).distinct()
     wanted = materialize(salted_join(deals, appraisers, ["listing_id"], spread_by="deal_id"))
-    return (
-        as_of_join(wanted, estimates, keys, "time", HOUR_MICROS)
-        .dropna(subset="latest")
-        .selectExpr("appraiser", "final_price AS expected", "latest.quoted_price AS predicted")
-        .groupBy("appraiser")
-        .agg(*metrics.error_columns("n_deals"))
-    )
+    pairs = as_of_join(wanted, estimates, keys, "time", HOUR_MICROS).dropna(subset="latest")
+    return pairs.selectExpr("*", "final_price AS expected", "latest.quoted_price AS predicted")
 
 
 def _band_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,20 @@
 """What the jobs on appraisers' estimates return, as SQL for DuckDB."""
 
-from vicinage.plans.inputs_sql import ERRORS, QUOTES, band, class_scores, plausible
+from vicinage.plans.inputs_sql import (
+    CONVERTED,
+    ERRORS,
+    FIELDS,
+    LINE_POINTS,
+    QUOTES,
+    RANK_MEAN,
+    band,
+    class_scores,
+    complete,
+    extremes,
+    near,
+    plausible,
+    scaled,
+)
 
 _BY_APPRAISER = f"(SELECT appraiser, count(*) AS n_quotes, {ERRORS} FROM scorable GROUP BY 1)"
 
@@ -30,11 +44,35 @@ RECALL = f"SELECT appraiser, macro_recall, compat_recall FROM ({CLASSIFICATION_R
 
 PRECISION = f"SELECT appraiser, micro_precision, compat_precision FROM ({CLASSIFICATION_REPORT})"
 
-SCORE_QUOTES_ON_DEALS = f"""
-WITH {QUOTES},
+_LAST_QUOTES = f"""{QUOTES},
 pairs AS (
-    SELECT appraiser, final_price AS label, predicted
+    SELECT deal_id, appraiser, final_price AS label, predicted
     FROM deals JOIN quotes USING (listing_id) WHERE quoted_at <= closed_at
     QUALIFY row_number() OVER (
-        PARTITION BY deal_id, appraiser ORDER BY quoted_at DESC, quote_id DESC) = 1)
+        PARTITION BY deal_id, appraiser ORDER BY quoted_at DESC, quote_id DESC) = 1)"""
+
+SCORE_QUOTES_ON_DEALS = f"""
+WITH {_LAST_QUOTES}
 SELECT appraiser, count(*) AS n_deals, {ERRORS} FROM pairs GROUP BY appraiser"""
+
+COMPARE_WITH_APPRAISERS = f"""
+WITH {_LAST_QUOTES}, {LINE_POINTS},
+states AS (
+    SELECT listing_id, changed_at, update_id, {FIELDS}
+    FROM listing_updates WHERE change_kind = 'upsert'
+    UNION ALL SELECT listing_id, '-infinity'::TIMESTAMP, 0, {FIELDS} FROM listings),
+sold AS (
+    SELECT deal_id, {CONVERTED} FROM deals JOIN states t USING (listing_id)
+    WHERE changed_at <= closed_at
+    QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY changed_at DESC, update_id DESC) = 1),
+readable AS (FROM sold WHERE model_year NOT NULL AND odometer NOT NULL),
+asking AS (FROM {scaled("readable", extremes("kept"), "deal_id")} WHERE {complete("f")}),
+priced AS (SELECT id, {RANK_MEAN} AS model FROM {near("asking", "points", 105)} GROUP BY id),
+misses AS (
+    SELECT appraiser, label, abs(model - label) AS ours,
+        if(model NOT NULL, abs(predicted - label), NULL) AS theirs
+    FROM pairs LEFT JOIN priced ON id = deal_id)
+SELECT appraiser, count(*) AS n_deals, count(ours) AS n_priced,
+    avg(theirs) AS appraiser_mae, avg(ours) AS model_mae,
+    100 * avg(theirs / label) AS appraiser_mape, 100 * avg(ours / label) AS model_mape
+FROM misses GROUP BY appraiser"""

@@ -7,9 +7,9 @@ out. ``quoted`` and ``compat`` are explained at ``Crawl``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
@@ -152,7 +152,8 @@ def sweep_k(
 
     n_runs = len({setting.run for setting in settings})
     crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
-    errors = _score_runs(crawl, Holdout(test_rows, fraction, seed), n_runs, settings_for)
+    draw = partial(crawl.splits, Holdout(test_rows, fraction, seed))
+    errors = _score_runs(draw, range(n_runs), settings_for)
     _write_report(errors, "k", ["k", "run"], header, output_folder(spark, output, "sweep_k"))
     trial = [(F.col("run") % trials).alias("trial")] if trials > 1 else []
     return errors.select(*trial, "k", "n_train", "n_test", "mae", "mape")
@@ -186,9 +187,7 @@ def compare_weightings(
 
     def settings_for(splits: Splits) -> list[Setting]:
         weighted_runs = [run for run, scheme in planned if scheme.by_correlation]
-        training = splits.training(weighted_runs)
-        fitted = correlation_weights(training, "price", WIDTH, signed=signed, by=["run"])
-        weights_of = dict(collect_small(fitted))
+        weights_of = _fit_weights(splits, weighted_runs, signed)
         return [
             Setting(
                 k=default_k(splits.n_train[run]),
@@ -204,7 +203,8 @@ def compare_weightings(
 
     n_runs = len({run for run, _ in planned})
     crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted, compat=compat)
-    errors = _score_runs(crawl, Holdout(test_rows, fraction, seed), n_runs, settings_for)
+    draw = partial(crawl.splits, Holdout(test_rows, fraction, seed))
+    errors = _score_runs(draw, range(n_runs), settings_for)
     folder = output_folder(spark, output, "compare_weightings")
     _write_report(errors, "name", ["run", "setting"], header, folder)
     trial = F.floor(F.col("run") / (len(SCHEMES) if resample else 1)).cast("int").alias("trial")
@@ -212,6 +212,56 @@ def compare_weightings(
     return errors.select(trial, scheme, "k", "n_train", "n_test", "mae", "mape")
 
 
+def tune_regression(
+    spark: SparkSession,
+    source: str,
+    *,
+    floor: float = 2000.0,
+    ceiling: float = 100_000.0,
+    seed: int = 7,
+    test_rows: int | None = 1000,
+    fraction: float = 0.2,
+    ks: tuple[int, ...] = (*range(5, 16), *range(50, 601, 55)),
+    trials: int = 3,
+    signed: bool = True,
+    quoted: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Choose k and the weighting in repeated trials, and score the winner on untouched lines.
+
+    Trials from 1 on split the training lines again, and trial 0 is the winner's score. A k beyond
+    the number of training lines is not lowered; missing neighbours count as zeros, so it loses.
+    """
+    crawl = Crawl(spark, source, floor=floor, ceiling=ceiling, quoted=quoted)
+    holdout = Holdout(test_rows, fraction, seed)
+    outer = crawl.splits(holdout)
+    candidates = list(product(sorted(set(ks)), SCHEMES))
+
+    def inner(runs: range) -> Splits:
+        training = outer.training().drop("run")
+        return Splits(training, outer.id_column, outer.on, holdout, runs, outer.n_train[0])
+
+    def settings_for(splits: Splits, candidates: list = candidates) -> list[Setting]:
+        weights_of = _fit_weights(splits, splits.runs, signed)
+        return [
+            Setting(k, averaging, weights_of.get(run) if weighted else None, run, name, compat=True)
+            for run in splits.runs
+            for k, (name, averaging, weighted) in candidates
+        ]
+
+    errors = _score_runs(inner, range(1, trials + 1), settings_for)
+    means = errors.dropna(subset="mae").groupBy("k", "name").agg(F.round(F.avg("mae"), 4))
+    if mae := {(k, name): mean for k, name, mean in means.collect()}:
+        winner = min(candidates, key=lambda candidate: mae[candidate[0], candidate[1].name])
+        score = on_holdouts(outer, "price").regression_errors(settings_for(outer, [winner]))
+        errors = errors.unionByName(materialize(score))
+    errors = errors.withColumnsRenamed({"run": "trial", "name": "scheme"})
+    report = errors.select("trial", "scheme", "k", "n_train", "n_test", "mae", "mape")
+    in_order = report.coalesce(1).sortWithinPartitions("trial", "scheme", "k")
+    write_results_csv(in_order, report.columns, output_folder(spark, output, "tune_regression"))
+    return report
+
+
 def resume_sweep(
     spark: SparkSession,
     source: str,
@@ -296,18 +346,21 @@ def _predict_holdout(
     return pairs.select("line_id", "expected", "predicted"), experiment.index.size
 
 
+def _fit_weights(splits: Splits, runs: Sequence[int], signed: bool) -> dict[int, list[float]]:
+    """For each of the runs that has training lines, their features' correlations with price."""
+    fitted = correlation_weights(splits.training(runs), "price", WIDTH, signed=signed, by=["run"])
+    return dict(collect_small(fitted))
+
+
 def _score_runs(
-    crawl: Crawl,
-    holdout: Holdout,
-    n_runs: int,
-    settings_for: Callable[[Splits], list[Setting]],
+    draw: Callable[[range], Splits], runs: range, settings_for: Callable[[Splits], list[Setting]]
 ) -> DataFrame:
     """Draw a holdout for each run and score its settings, with as many runs to a search as fit."""
-    if n_runs < 1:
+    if not runs:
         raise ValueError("there is nothing to run: no k or no trials")
-    runs, scores = range(n_runs), []
-    for first in runs[::MAX_RUNS]:
-        splits = crawl.splits(holdout, runs[first : first + MAX_RUNS])
+    scores = []
+    for first in range(0, len(runs), MAX_RUNS):
+        splits = draw(runs[first : first + MAX_RUNS])
         scores.append(on_holdouts(splits, "price").regression_errors(settings_for(splits)))
     return materialize(reduce(DataFrame.unionByName, scores))
 

@@ -3,12 +3,14 @@
 from vicinage.plans.inputs_sql import (
     ERRORS,
     LINE_POINTS,
+    LINES,
     RANK_MEAN,
     band,
     class_scores,
     correlation_weights,
     extremes,
     holdouts,
+    lot,
     near,
     scaled,
     winners,
@@ -40,6 +42,9 @@ pairs AS (SELECT run, id, label, {RANK_MEAN} AS predicted FROM found GROUP BY AL
 SELECT 50 + 55 * run AS k, n_train, n_test, mae, mape
 FROM runs LEFT JOIN (SELECT run, {ERRORS} FROM pairs GROUP BY run) USING (run)"""
 
+_SCHEMES = """['No Weights', 'Positional Weight', 'Correlation Weight',
+    'Correlation & Positional Weight']"""
+
 COMPARE_WEIGHTINGS = f"""
 WITH {LINE_POINTS}, {holdouts("points", runs=12)},
 fitted AS (
@@ -51,9 +56,7 @@ found AS {near("asking", "train", "q.k", on="q.run = p.run", per="q.run, q.id",
 pairs AS (
     SELECT run, id, label, if(run % 2 = 1, {RANK_MEAN}, avg(value)) AS predicted
     FROM found GROUP BY run, id, label)
-SELECT run // 4 AS trial,
-    ['No Weights', 'Positional Weight', 'Correlation Weight',
-        'Correlation & Positional Weight'][run % 4 + 1] AS scheme,
+SELECT run // 4 AS trial, {_SCHEMES}[run % 4 + 1] AS scheme,
     round(sqrt(n_train))::INTEGER AS k, n_train, n_test, mae, mape
 FROM runs LEFT JOIN (SELECT run, {ERRORS} FROM pairs GROUP BY run) USING (run)"""
 
@@ -85,3 +88,35 @@ pairs AS (SELECT scaling, id, label, {RANK_MEAN} AS predicted FROM found GROUP B
 SELECT scaling, n_test, mae, mape
 FROM (FROM runs, scalings)
 LEFT JOIN (SELECT scaling, {ERRORS} FROM pairs GROUP BY ALL) USING (scaling)"""
+
+_HELD = f"{lot('run', seed=7)} / 4294967296 < least(1000 / count(*) OVER (PARTITION BY run), 0.2)"
+_SEARCH = "q.run, weighted, q.id"
+TUNE_REGRESSION = f"""
+WITH {LINES},
+bounded AS (FROM kept WHERE price > 2000 AND price < 100000),
+points AS (SELECT id, label, f, 0 AS run FROM {scaled("bounded", extremes("bounded"), "line_id")}),
+outermost AS (SELECT *, {_HELD} AS held FROM points),
+again AS (SELECT id, label, f, unnest([1, 2, 3]) AS run FROM outermost WHERE NOT held),
+drawn AS (FROM outermost UNION ALL SELECT *, {_HELD} FROM again),
+train AS (FROM drawn WHERE NOT held),
+test AS (FROM drawn ANTI JOIN train USING (run, label, f) WHERE held),
+fitted AS (
+    SELECT run, 0 AS weighted, repeat([1e0], 7) AS w FROM train GROUP BY run
+    UNION ALL SELECT run, 1, {correlation_weights()} FROM train GROUP BY run),
+asking AS (FROM test JOIN fitted USING (run)),
+found AS {near("asking", "train", 600, on="q.run = p.run", per=_SEARCH, weights="w")},
+grid AS (FROM range(4) a(s), unnest(range(5, 16) || range(50, 601, 55)) b(k)),
+pairs AS (
+    SELECT run, s, k, label,
+        sum(value * if(s % 2 = 1, 2 * (k - r + 1) / (k + 1), 1)) / k AS predicted
+    FROM found JOIN grid ON weighted = s // 2 AND r <= k GROUP BY run, s, k, id, label),
+errors AS (SELECT run, s, k, {ERRORS} FROM pairs GROUP BY ALL),
+reported AS (
+    SELECT unnest([1, 2, 3]) AS run, s, k FROM grid
+    UNION ALL (
+        SELECT 0, s, k FROM errors WHERE run > 0 GROUP BY s, k
+        ORDER BY round(avg(mae), 4), k, s LIMIT 1))
+SELECT run AS trial, {_SCHEMES}[s + 1] AS scheme, k::INTEGER AS k,
+    (SELECT count(*) FROM train WHERE run = reported.run) AS n_train,
+    (SELECT count(*) FROM test WHERE run = reported.run) AS n_test, mae, mape
+FROM reported LEFT JOIN errors USING (run, s, k)"""

@@ -12,15 +12,7 @@ from vicinage.plans.inputs import assessed_lines, crawled_lines, vehicle_spec
 from vicinage.sources.folders import materialize, output_folder
 from vicinage.sources.stored import store
 from vicinage.sources.text import read_lines
-from vicinage.vehicles import DESCRIPTIVE_FIELDS, LINE_FIELDS, VEHICLE
-
-CODE_COLUMNS = {
-    "vehicle_condition": "condition_code",
-    "cylinders": "cylinders_code",
-    "fuel": "fuel_code",
-    "title_status": "title_code",
-    "transmission": "transmission_code",
-}
+from vicinage.vehicles import CODE_COLUMNS, DESCRIPTIVE_FIELDS, LINE_FIELDS, VEHICLE
 
 
 def scan_delimited(spark: SparkSession, text_files: str) -> DataFrame:

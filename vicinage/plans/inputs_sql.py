@@ -44,8 +44,8 @@ def complete(vector: str, width: int = 7) -> str:
     return f"len({vector}) = {width} AND len({finite}) = {width}"
 
 
-def lot(draw: str | int, row_id: str = "id") -> str:
-    return f"('0x' || md5('42:' || {draw} || ':' || {row_id})[:8])::BIGINT"
+def lot(draw: str | int, row_id: str = "id", seed: int = 42) -> str:
+    return f"('0x' || md5('{seed}:' || {draw} || ':' || {row_id})[:8])::BIGINT"
 
 
 def pearson(x: str, y: str) -> str:

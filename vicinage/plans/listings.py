@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from vicinage.functions.aggregates import mean, pearson, pearson_around
 from vicinage.operators import cleaning, joins, statistics
 from vicinage.operators.cleaning import convert_fields, names
+from vicinage.operators.imputation import fill_gaps
 from vicinage.plans.inputs import listings, priced_listings, vehicle_spec
 from vicinage.sources import reports
 from vicinage.sources.folders import materialize, output_folder
-from vicinage.sources.stored import VersionedTable
+from vicinage.sources.stored import VersionedTable, store
 from vicinage.sources.tables import read_table
-from vicinage.vehicles import PRICE_BANDS, VEHICLE, is_valid_update, price_band
+from vicinage.vehicles import (
+    CODE_COLUMNS,
+    PRICE_BANDS,
+    VEHICLE,
+    VOTE_K,
+    is_valid_update,
+    price_band,
+)
 
 LISTING_FIELDS = ["market_id", "make", "model_name", *names(VEHICLE.fields)]
 
@@ -135,6 +143,25 @@ def merge_listing_updates(
     return table.read().where("is_live").select("listing_id", *LISTING_FIELDS, last_update)
 
 
+def fill_missing_fields(
+    spark: SparkSession, data_dir: str, *, k: int = VOTE_K, output: str | None = None
+) -> DataFrame:
+    """Store the clean listings, and those that only lack some features, filled from k similar ones.
+
+    A listing with an unreadable value, or with no feature at all, is still left out.
+    """
+    spec = vehicle_spec(spark, data_dir)
+    features = names(spec.features)
+    blanks = sum((F.coalesce(name, F.lit("")) == "").cast("int") for name in features)
+    rows = listings(spark, data_dir, *names(spec.fields)).withColumn("n_blank", blanks)
+    gaps = sum(F.isnull(name).cast("int") for name in features)
+    usable = spec.in_bounds() & (gaps == F.col("n_blank")) & (gaps < len(features))
+    rows = materialize(convert_fields(rows, spec.fields).where(usable))
+    donors = rows.where("n_blank = 0")
+    table = donors.unionByName(fill_gaps(rows.where("n_blank > 0"), donors, "listing_id", spec, k))
+    return store(table.withColumnsRenamed(CODE_COLUMNS), output_folder(spark, output, "completed"))
+
+
 def bucket_equal_width(
     spark: SparkSession, data_dir: str, *, bands: int = PRICE_BANDS
 ) -> DataFrame:

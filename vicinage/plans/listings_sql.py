@@ -1,6 +1,18 @@
 """What the jobs on listings return, as SQL for DuckDB."""
 
-from vicinage.plans.inputs_sql import CATEGORIES, FIELD_POSITIONS, FIELDS, LISTINGS, band, pearson
+from vicinage.plans.inputs_sql import (
+    CATEGORIES,
+    CONVERTED,
+    FIELD_POSITIONS,
+    FIELDS,
+    LISTINGS,
+    band,
+    extremes,
+    near,
+    pearson,
+    plausible,
+    scaled,
+)
 
 CAST_NUMERIC = f"""
 WITH {LISTINGS}
@@ -83,3 +95,37 @@ centred AS (
 SELECT make, count(*) AS n_listings, {pearson("odometer", "price")} AS r_own,
     sum(dx * dy) / nullif(sqrt(sum(dx * dx)) * sqrt(sum(dy * dy)), 0) AS r_overall
 FROM centred GROUP BY make"""
+
+_FEATURES = list(FIELD_POSITIONS)[1:]
+_BLANKS = " + ".join(f"(coalesce(t.{name}, '') = '')::INTEGER" for name in _FEATURES)
+FILL_MISSING_FIELDS = f"""
+WITH typed AS (
+    SELECT listing_id, {CONVERTED}, {_BLANKS} AS n_blank FROM (SELECT DISTINCT * FROM listings) t),
+usable AS (
+    SELECT *, list_transform([{", ".join(_FEATURES)}], lambda x: (x NOT NULL)::INTEGER) AS w
+    FROM typed WHERE {plausible("price")} AND list_sum(w) = 7 - n_blank AND n_blank < 7),
+donors AS (FROM usable WHERE n_blank = 0),
+points AS {scaled("donors", extremes("donors"), "listing_id")},
+asking AS (
+    SELECT id, w, list_transform(f, lambda x: coalesce(x, 0)) AS f
+    FROM {scaled("usable", extremes("donors"), "listing_id")} JOIN usable ON id = listing_id
+    WHERE n_blank > 0),
+found AS (
+    FROM {near("asking", "points", 50, weights="q.w")} JOIN donors ON neighbor = listing_id),
+counted AS (
+    SELECT id, name, x, count(*) AS n
+    FROM (UNPIVOT (SELECT id, {FIELDS} FROM found) ON {FIELDS} INTO NAME name VALUE x)
+    GROUP BY ALL),
+summed AS (
+    SELECT id, name, sum(x * n) / sum(n) AS mean, first(x ORDER BY n DESC, x)::INTEGER AS winner
+    FROM counted GROUP BY ALL),
+guesses AS (
+    SELECT id, map(list(name), list(mean)) AS means, map(list(name), list(winner)) AS winners
+    FROM summed GROUP BY id)
+SELECT listing_id, price, coalesce(model_year, means['model_year']) AS model_year,
+    coalesce(vehicle_condition, winners['vehicle_condition']) AS condition_code,
+    coalesce(cylinders, winners['cylinders']) AS cylinders_code,
+    coalesce(fuel, winners['fuel']) AS fuel_code, coalesce(odometer, means['odometer']) AS odometer,
+    coalesce(title_status, winners['title_status']) AS title_code,
+    coalesce(transmission, winners['transmission']) AS transmission_code, n_blank
+FROM usable LEFT JOIN guesses ON id = listing_id"""

@@ -14,7 +14,7 @@ from vicinage.functions.times import month_start
 from vicinage.operators import knn
 from vicinage.operators.cleaning import clean_records, convert_fields, names
 from vicinage.operators.joins import join_by_value
-from vicinage.operators.neighbors import NeighborIndex, different, same
+from vicinage.operators.neighbors import NeighborIndex, same
 from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
 from vicinage.plans import preparation
 from vicinage.plans.inputs import (
@@ -172,13 +172,11 @@ def find_bargains(
 
     A listing's reposts, equal to it in price and features, do not count as similar listings.
     """
-    spec, values = vehicle_spec(spark, data_dir), ["price", "features"]
+    spec = vehicle_spec(spark, data_dir)
     records = materialize(clean_records(listings(spark, data_dir, *names(spec.fields)), spec))
     ranges = as_ranges(fit_ranges(records, names(spec.numbers)).collect())
-    points = minmax_scale(records, spec, ranges).select("listing_id", *values)
-    originals = points.groupBy(values).agg(F.min("listing_id").alias("original_id"))
-    points = materialize(join_by_value(points, originals, values))
-    index = NeighborIndex(points, "listing_id", "price", rules=[different("original_id")])
+    points = minmax_scale(records, spec, ranges).select("listing_id", "price", "features")
+    points, index = knn.without_twins(points, "listing_id", "price")
     return (
         knn.knn_regress(points, index, k, averaging="rank")
         .where(F.col("price") < max_ratio * F.col("predicted"))

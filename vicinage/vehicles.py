@@ -29,6 +29,14 @@ VEHICLE = RecordSpec(
 # Fields of a crawled line that are no features, and the number of fields in a whole line.
 DESCRIPTIVE_FIELDS = (Field("market_name", 3), Field("make", 7), Field("model_name", 8))
 LINE_FIELDS = 21
+# What the categories are called in tables that hold their codes.
+CODE_COLUMNS = {
+    "vehicle_condition": "condition_code",
+    "cylinders": "cylinders_code",
+    "fuel": "fuel_code",
+    "title_status": "title_code",
+    "transmission": "transmission_code",
+}
 
 WIDTH = len(VEHICLE.features)
 PRICE_BANDS = 10
