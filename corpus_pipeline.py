@@ -48,7 +48,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources within the same number of words. A document used twice is two rows."""
     wrapped = _wrapped(docs, "doc_id", "source", "text")
-    return mix_sources(wrapped, target_entropy=TARGET_ENTROPY, max_epochs=MAX_EPOCHS).select("row.*")
+    mixed = mix_sources(wrapped, target_entropy=TARGET_ENTROPY, max_epochs=MAX_EPOCHS)
+    return mixed.select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
