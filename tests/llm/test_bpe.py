@@ -10,11 +10,17 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 from vicinage.llm import jobs
 from vicinage.llm.bpe import decode_ids, encode_texts
-from vicinage.llm.transducer import StreamDecoder, StreamEncoder, compile_rules, sufficient_lookahead
+from vicinage.llm.transducer import (
+    StreamDecoder,
+    StreamEncoder,
+    compile_rules,
+    sufficient_lookahead,
+)
 from vicinage.llm.vocabulary import Vocabulary, load_vocabulary
 from vicinage.sources.small import small_table
 
-FRAGMENTS = [*"'slrev d1.!\n\té漢😀\u00a0", "  ", "the", "<|endoftext|>", "<|end", "=" * 70, "ing" * 20]
+FRAGMENTS = [*"'slrev d1.!\n\té漢😀\u00a0", "  ", "the", "=" * 70, "ing" * 20]
+FRAGMENTS += ["<|endoftext|>", "<|end"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text(max_size=40)
 
 
@@ -38,7 +44,9 @@ def test_any_chunking_gives_the_library_s_ids(rules, library, text, size):
     assert streamed(rules, text, size) == library.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("alphabet", ["a", " ", "\n", "0123456789", "etaoinshr", "-=_*.", "ÃÂ", "漢字の"])
+@pytest.mark.parametrize(
+    "alphabet", ["a", " ", "\n", "0123456789", "etaoinshr", "-=_*.", "ÃÂ", "漢字の"]
+)
 def test_endless_pieces_need_bounded_memory(rules, library, alphabet):
     text = "".join(random.Random(1).choices(alphabet, k=8000))
     assert streamed(rules, text, 333) == library.encode(text, add_special_tokens=False).ids
@@ -47,7 +55,7 @@ def test_endless_pieces_need_bounded_memory(rules, library, alphabet):
 def test_characters_are_classed_as_the_library_does(rules, library):
     text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x34000)]))
     pieces = library.pre_tokenizer.pre_tokenize_str(text)
-    assert [len(piece) for piece in rules.split(text)] == [end - start for _, (start, end) in pieces]
+    assert [*map(len, rules.split(text))] == [end - start for _, (start, end) in pieces]
 
 
 def test_the_lookahead_spans_a_chain_of_merges():
@@ -66,7 +74,8 @@ def test_unsuitable_tokenizers_are_refused(vocabulary, tmp_path):
     with pytest.raises(ValueError, match="earlier"):
         sufficient_lookahead([(b"ab", b"c"), (b"a", b"b")])
     path = tmp_path / "lowercase.json"
-    path.write_text(json.dumps(json.loads(vocabulary.source) | {"normalizer": {"type": "Lowercase"}}))
+    spec = json.loads(vocabulary.source) | {"normalizer": {"type": "Lowercase"}}
+    path.write_text(json.dumps(spec))
     with pytest.raises(ValueError, match="byte-level"):
         load_vocabulary(str(path))
 

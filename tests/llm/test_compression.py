@@ -43,9 +43,10 @@ def test_counts_of_odd_long_and_repeated_rows(spark):
 
 def test_each_band_rejects_its_kind_of_text(spark):
     numbered = " ".join(f"entry number {n} follows" for n in range(400))
-    texts = [prose(20, 1), prose(3000, 2), numbered, noise(200), f"{prose(900, 3)} {noise(100)} {numbered}"]
-    rows = judge_quality(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [row.reason for row in rows] == [None, None, "repetitive", "incompressible", "odd_chunks"]
+    patchwork = f"{prose(900, 3)} {noise(100)} {numbered}"
+    docs = documents(spark, [prose(20, 1), prose(3000, 2), numbered, noise(200), patchwork])
+    reasons = [row.reason for row in judge_quality(docs).orderBy("doc_id").collect()]
+    assert reasons == [None, None, "repetitive", "incompressible", "odd_chunks"]
 
 
 def test_limits_depend_on_the_length(spark):

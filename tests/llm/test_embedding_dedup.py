@@ -43,7 +43,8 @@ def test_traversal_reports_each_linked_pair_once(width, threshold):
     for left, right in linked_nodes(first, second, threshold):
         for a, b in zip(left, right):
             found[first.low[a] : first.high[a], second.low[b] : second.high[b]] += 1
-    assert (found == (first.vectors[first.order] @ second.vectors[second.order].T >= threshold)).all()
+    cosine = first.vectors[first.order] @ second.vectors[second.order].T
+    assert (found == (cosine >= threshold)).all()
 
 
 def test_near_copies_link_as_one_pair_of_nodes():
@@ -69,7 +70,8 @@ def test_classes_and_pairs_equal_brute_force(spark):
 def test_extreme_sizes_null_ids_and_repeated_rows(spark):
     rows = [(4, [1e300, 1e300]), (2, [1e-320, 1e-320]), (2, [1e-320, 1e-320]), (None, [1.0, 1.0])]
     found = embedding_classes(small_table(spark, [*rows, (None, [-1.0, -0.0])], SCHEMA)).collect()
-    expected = [(4, 3, 2, False), *[(2, 3, 2, True)] * 2, (None, 3, 2, False), (None, 0, None, False)]
+    expected = [(4, 3, 2, False), (2, 3, 2, True), (2, 3, 2, True)]
+    expected += [(None, 3, 2, False), (None, 0, None, False)]
     assert_same_rows(found, expected)
 
 

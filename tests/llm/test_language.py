@@ -41,7 +41,8 @@ def test_the_whole_text_counts(model, monkeypatch):
 
 
 def test_odd_and_repeated_rows(spark, model):
-    docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "x"), (None, "42 ?!"), (20, prose(300_000, 1))])
+    more = [(3, "x"), (None, "42 ?!"), (20, prose(300_000, 1))]
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *more])
     rows = identify_languages(with_clashes(docs, "score", "lang", "_language"), model).collect()
     assert len(rows) == len(ODD_TEXTS) + 3
     for row in rows:

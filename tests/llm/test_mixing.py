@@ -34,7 +34,8 @@ def tokens_by_source(rows):
 
 def test_bisection_meets_the_entropy_or_else_the_repetition_limit():
     total = SIZES.sum()
-    assert entropy(weights(SIZES, solve_exponent(SIZES, ONE_EACH, total, 0.8))) == pytest.approx(0.8)
+    unlimited = weights(SIZES, solve_exponent(SIZES, ONE_EACH, total, 0.8))
+    assert entropy(unlimited) == pytest.approx(0.8)
     limited = weights(SIZES, solve_exponent(SIZES, ONE_EACH, total, 0.8, max_epochs=3))
     assert (limited * total / SIZES).max() == pytest.approx(3) and entropy(limited) < 0.8
     assert solve_exponent(SIZES, ONE_EACH, total, 0.01) == 1
@@ -66,7 +67,7 @@ def test_quotas_are_filled_by_permuted_epochs(spark):
 
 
 def test_odd_rows_and_given_token_counts(spark):
-    rows = [*((n, "s", text) for n, text in enumerate(ODD_TEXTS)), *[(None, "s", "w " * 200_000)] * 2]
+    rows = [(n, "s", text) for n, text in enumerate(ODD_TEXTS)] + [(None, "s", "w " * 200_000)] * 2
     docs = with_clashes(small_table(spark, rows, SCHEMA), "epoch", "quota", "_plan", "n_tokens")
     found = mix_sources(docs).collect()
     assert Counter(row[:3] for row in found) == Counter(rows[3:])

@@ -9,8 +9,8 @@ PASSAGE = prose(70, 1000)
 
 def corpus():
     """Eighty clean documents, then planted cases from id 100 on, then odd rows."""
-    langs = list(SYLLABLES) * 20
-    rows = [(n, prose(600, n, lang), lang, "big" if n % 5 else "small") for n, lang in enumerate(langs)]
+    langs = enumerate(list(SYLLABLES) * 20)
+    rows = [(n, prose(600, n, lang), lang, "big" if n % 5 else "small") for n, lang in langs]
     planted = [
         rows[0][1],
         f"{rows[4][1]} ending",

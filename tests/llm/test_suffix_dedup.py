@@ -63,7 +63,8 @@ def test_regrouping_splits_no_key(keys, batch_size, size):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(batch_size)
     groups = [table["key"].to_pylist() for table in whole_groups(batches, "key", size)]
     assert sum(groups, []) == keys and all(groups)
-    assert all(a[-1] != b[0] and a.index(a[-1]) < size <= len(a) for a, b in zip(groups, groups[1:]))
+    for group, following in zip(groups, groups[1:]):
+        assert group[-1] != following[0] and group.index(group[-1]) < size <= len(group)
 
 
 @pytest.mark.parametrize("min_bytes, collection_size", [(100, 1000), (100, 4), (7, 50), (300, 20)])
@@ -80,10 +81,12 @@ def test_removal_equals_brute_force(spark, min_bytes, collection_size):
         f"{prose(9000, 3)} {passage} {prose(300, 3)}",
     ]
     docs = with_clashes(documents(spark, texts), "start", "spans", "_doc", "anchor", "kept_text")
-    rows = remove_repeats(docs, min_bytes, collection_size=collection_size).orderBy("doc_id").collect()
+    found = remove_repeats(docs, min_bytes, collection_size=collection_size)
+    rows = found.orderBy("doc_id").collect()
     assert [(row.kept_bytes, len(row.spans)) for row in rows] == without_repeats(texts, min_bytes)
     for row in rows:
-        assert row.n_bytes - len(row.kept_bytes) == row.n_removed == sum(e - s for s, e in row.spans)
+        assert row.n_removed == row.n_bytes - len(row.kept_bytes)
+        assert row.n_removed == sum(end - start for start, end in row.spans)
         assert row.start == "extra" and "\ufffd" not in row.kept_text
 
 

@@ -18,9 +18,13 @@ def tokens(url):
     return {f"{p}:{w}" for n, p in places for w in re.findall("[a-z][a-z0-9]*", parts[n].lower())}
 
 
+def without_one(subset):
+    return combinations(subset, len(subset) - 1)
+
+
 def listed_rule(url):
-    found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
-    host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), found[1]), found[2]) if found else ("", "")
+    found = re.search(r"://([^/?#]*)([^?#]*)", url or "") or [""] * 3
+    host, path = re.sub("[A-Z]", lambda letter: letter[0].lower(), found[1]), found[2]
     fitting = [
         (domain + prefix, verdict)
         for domain, prefix, verdict in jobs.URL_RULES
@@ -64,7 +68,7 @@ def test_mined_rules_equal_counting_all_combinations(mined):
         (list(subset), verdict, counts[subset, verdict], confidence)
         for (subset, verdict), confidence in sure.items()
         if confidence >= 0.8
-        and all(sure.get((s, verdict), 0) < confidence for s in combinations(subset, len(subset) - 1))
+        if confidence > max(sure.get((s, verdict), 0) for s in without_one(subset))
     ]
     assert_same_rows(mined.drop("key").collect(), expected)
     assert ["host:free", "path:win"] in [rule[0] for rule in expected if rule[1] == "block"]
@@ -94,11 +98,13 @@ def test_odd_and_repeated_urls(spark):
     urls = [
         *(None, "", "example.net/en/", "://", "http://a.net", "http://net/", "http://planet/"),
         *["HTTP://WWW.Example.NET/en/x?u=http://b.org/fr/#z"] * 2,
-        *("http://example.net/EN/", "http://myexample.net/en/", "http://a.net:80/", "x://É.ORG/fr/\n"),
+        *("http://example.net/EN/", "http://myexample.net/en/"),
+        *("http://a.net:80/", "x://É.ORG/fr/\n"),
         *("http://a.org?/fr/", "http://" + "a." * 20_000 + "example.com/de/" + "b/" * 20_000),
     ]
     rows = judged(spark, urls, jobs.URL_RULES, small_table(spark, [], MINED_RULES)).collect()
-    assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == [*map(listed_rule, urls)]
+    found = [(row.host, row.path, row.rule, row.verdict) for row in rows]
+    assert found == [listed_rule(url) for url in urls]
 
 
 def test_many_shared_tokens_no_tokens_and_no_rows(spark):

@@ -18,11 +18,15 @@ IMPOSTOR = "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
 
 
 def record(kind, block):
-    header = f"WARC/1.0\r\nwarc-type: {kind}\r\nNote: a\r\n b\r\nContent-Length: {len(block)}\r\n\r\n"
-    return header.encode() + block + b"\r\n\r\n"
+    fields = f"warc-type: {kind}\r\nNote: a\r\n b\r\nContent-Length: {len(block)}"
+    return f"WARC/1.0\r\n{fields}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-RECORDS = [record("warcinfo", b""), record("resource", bytes(range(256)) * 9000), record("metadata", IMPOSTOR.encode())]
+RECORDS = [
+    record("warcinfo", b""),
+    record("resource", bytes(range(256)) * 9000),
+    record("metadata", IMPOSTOR.encode()),
+]
 
 
 def archived(spark, pages):
@@ -48,7 +52,9 @@ def test_normalising_makes_every_record_a_member(spark, tmp_path):
     assert [(row.payload, row.headers["note"]) for row in found] == [(IMPOSTOR.encode(), "a b")] * 2
 
 
-@pytest.mark.parametrize("damaged", [RECORDS[1][:20], RECORDS[1][:900], b"<html>", b"WARC/1.0\r\n\r\n"])
+@pytest.mark.parametrize(
+    "damaged", [RECORDS[1][:20], RECORDS[1][:900], b"<html>", b"WARC/1.0\r\n\r\n"]
+)
 def test_damage_is_reported(damaged):
     with pytest.raises(ValueError):
         list(repack(io.BytesIO(RECORDS[0] + damaged), io.BytesIO(), 1))
@@ -65,7 +71,8 @@ def test_odd_pages_round_trip(spark):
 
 def test_repeated_rows_and_null_ids(spark):
     html = prose(50, 1)
-    records = archived(spark, small_table(spark, [(n, "u", html) for n in (1, 1, 2, 2, None)], PAGES))
+    pages = small_table(spark, [(n, "u", html) for n in (1, 1, 2, 2, None)], PAGES)
+    records = archived(spark, pages)
     payload = (len(html), hashlib.sha256(html.encode()).hexdigest())
     expected = [(1, *payload, "response", None), (2, *payload, "revisit", 1)] * 2
     found = warc.page_payloads(records).collect()

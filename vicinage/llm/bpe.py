@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from itertools import starmap
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,8 +28,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(value: pa.StringScalar) -> np.ndarray:
         text, encoder = value.as_py() or "", StreamEncoder(rules.value)
-        chunks = (encoder.feed(text[at : at + CHUNK], at + CHUNK >= len(text)) for at in _cuts(text))
-        return np.frombuffer(b"".join(chunks), np.int32)
+        return np.frombuffer(b"".join(starmap(encoder.feed, _chunks(text))), np.int32)
 
     return docs.withColumn("token_ids", per_value(encode, "array<int>")(F.make_valid_utf8("text")))
 
@@ -41,11 +43,12 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def decode(value: pa.ListScalar) -> str:
         ids = value.values.drop_null().to_numpy() if value.is_valid else ()
-        decoder = StreamDecoder(tokens.value)
-        return "".join(decoder.feed(ids[at : at + CHUNK], at + CHUNK >= len(ids)) for at in _cuts(ids))
+        return "".join(starmap(StreamDecoder(tokens.value).feed, _chunks(ids)))
 
     return rows.withColumn("decoded", per_value(decode, "string")("token_ids"))
 
 
-def _cuts(values) -> range:
-    return range(0, len(values), CHUNK)
+def _chunks(values: Sequence) -> Iterator[tuple[Sequence, bool]]:
+    """Each chunk, and whether it is the last."""
+    for start in range(0, len(values), CHUNK):
+        yield values[start : start + CHUNK], start + CHUNK >= len(values)

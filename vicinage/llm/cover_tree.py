@@ -100,7 +100,8 @@ def linked_nodes(
         left, right, live = tile
         cosine = first.vectors[first.centre[left]] @ second.vectors[second.centre[right]].T
         widest = reach + first.radius[left].max() + second.radius[right].max() + MARGIN
-        left, right, live, cosine = _compact(left, right, live & (cosine >= 1 - widest**2 / 2), cosine)
+        live = live & (cosine >= 1 - widest**2 / 2)
+        left, right, live, cosine = _compact(left, right, live, cosine)
         if not len(left):
             continue
 

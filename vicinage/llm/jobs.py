@@ -90,7 +90,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, min_confidence: float =
     return url_filter.judge_urls(pages, listed, mined).drop("url")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     vocabulary = load_vocabulary(tokenizer)
     encoded = encode_texts(_texts(spark, data_dir), vocabulary).drop("text")
@@ -139,8 +141,9 @@ def temperature_mix(
 ) -> DataFrame:
     """List each use of a document in a mixture that evens out the sources' shares of the words."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(docs, budget, target_entropy=target_entropy, max_epochs=max_epochs, seed=seed)
-    return mixed.drop("text")
+    return mix_sources(
+        docs, budget, target_entropy=target_entropy, max_epochs=max_epochs, seed=seed
+    ).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:

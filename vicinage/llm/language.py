@@ -92,7 +92,8 @@ def train_language_model(
     usable = labelled.where(_has_letter("text") & (F.col("lang") != UNDETERMINED))
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     usable = usable.select("lang", F.make_valid_utf8("text").alias("text"), draw.alias("draw"))
-    sizes = collect_small(usable.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw")))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw"))
+    sizes = collect_small(sizes)
 
     family_of = {lang: family for family, members in families.items() for lang in members}
     members: dict[str, list[str]] = {}
@@ -165,7 +166,7 @@ def ngram_profile(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_machine(profiles: Sequence[tuple], signs: Sequence[int], cost: float) -> np.ndarray:
-    """A linear machine with hinge loss, by dual coordinate descent (Hsieh and others, ICML 2008)."""
+    """A linear machine with hinge loss, by dual coordinate descent (Hsieh and others, 2008)."""
     weights, duals = np.zeros(1 << FEATURE_BITS, np.float32), [0.0] * len(signs)
     shuffle = np.random.default_rng(0)
     for _ in range(30):

@@ -46,6 +46,8 @@ def solve_exponent(
     def within_limit(exponent: float) -> bool:
         return (weights(exponent) * budget / sizes).max() <= max_epochs
 
+    if not len(sizes):
+        return 1.0
     if budget > max_epochs * (n_sources @ sizes):
         raise ValueError(f"{max_epochs} passes over the corpus cannot fill {budget} tokens")
     return max(_turning_point(too_uneven)[0], _turning_point(within_limit)[1])
@@ -60,7 +62,7 @@ def plan_mixture(
     tokens: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """A row for each source with tokens: its ``weight``, its ``quota``, and where its reading stops.
+    """For each source with tokens: its ``weight``, its ``quota``, and where its reading stops.
 
     ``budget`` defaults to the tokens of the corpus, and ``tokens`` to the words of the text. See
     ``solve_exponent`` for the weights and ``mix_sources`` for how they are realised.
@@ -75,7 +77,7 @@ def plan_mixture(
     histogram = sources.groupBy("available").count().toArrow().sort_by("available")
     sizes, counts = (column.to_numpy().astype(float) for column in histogram.columns)
     budget = float(counts @ sizes) if budget is None else budget
-    exponent = solve_exponent(sizes, counts, budget, target_entropy, max_epochs) if len(sizes) else 1.0
+    exponent = solve_exponent(sizes, counts, budget, target_entropy, max_epochs)
     weight = F.pow("available", exponent) / float(counts @ sizes**exponent)
     plan = sources.withColumns({"exponent": F.lit(exponent), "weight": weight}).withColumns(
         {

@@ -54,7 +54,7 @@ def mine_url_rules(
     max_rule_tokens: int = 3,
     max_url_tokens: int = 10,
 ) -> DataFrame:
-    """``tokens, verdict, support, confidence, key`` of the rules that ``url, verdict`` rows bear out.
+    """``tokens, verdict, support, confidence, key`` of the rules in a table of ``url, verdict``.
 
     A rule needs ``min_count`` URLs and the share ``min_support`` of all of them, and must be more
     confident than each rule that lacks one of its tokens. Its ``key`` is its rarest token.

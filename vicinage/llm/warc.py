@@ -30,7 +30,11 @@ from vicinage.session import session_settings, task_count
 INDEX_SUFFIX = ".idx"
 INDEX = """archive string, offset bigint, length bigint, record_type string, record_id string,
     url string"""
-INDEXED_FIELDS = {"record_type": "warc-type", "record_id": "warc-record-id", "url": "warc-target-uri"}
+INDEXED_FIELDS = {
+    "record_type": "warc-type",
+    "record_id": "warc-record-id",
+    "url": "warc-target-uri",
+}
 RECORD = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()})
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SPLIT_BYTES = 16 << 20
@@ -56,7 +60,8 @@ def write_archives(
     pages = pages.select("page_id", "url", utf8("html").alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     large = pages.where(F.length("payload") >= min_revisit_bytes)
-    shared = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+    ends = F.min("page_id").alias("first"), F.max("page_id").alias("last")
+    shared = large.groupBy("digest").agg(*ends)
     shared = stage(shared.where("first < last").drop("last"), "payloads")
     record = _record((captured_at or datetime.now(UTC)).astimezone(UTC))
     records = pages.join(shared, "digest", "left").select(record)
@@ -76,7 +81,8 @@ def normalize_archives(
     """
     folder = new_folder(spark, folder, "normalized")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source)
-    stage(files.select("path").mapInArrow(partial(_normalize, folder, level), "path string"), "done")
+    finished = files.select("path").mapInArrow(partial(_normalize, folder, level), "path string")
+    stage(finished, "sources")
     return folder
 
 

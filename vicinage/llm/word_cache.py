@@ -49,8 +49,10 @@ class CachedTokenizer:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.to_numpy(False).tolist()), pa.large_binary())
+        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        words = words.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._look_up(distinct), pa.large_binary())
         ids, ends = byte_layout(packed.take(words.indices))
         return ids.view(np.uint32), ends[edges.searchsorted(offsets)] // 4
 
