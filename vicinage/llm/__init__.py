@@ -2,5 +2,6 @@
 
 They expect the usual column names: ``doc_id``, ``text``, ``lang`` and ``source`` for documents,
 ``page_id``, ``url`` and ``html`` for pages, ``vec_id`` and ``embedding`` for vectors. Where an
-operator adds columns to its input, they replace input columns of the same names.
+operator adds columns to its input, they replace input columns of the same names. Column names
+that begin with an underscore are reserved for the operators' own use.
 """

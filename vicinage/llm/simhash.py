@@ -67,12 +67,13 @@ def drop_near_duplicates(
     are equal in both.
     """
     leaders = _classes(docs, shingle_words, max_distance, tile_size)[1]
-    chosen = leaders.where("fingerprint = component").select("leader.doc_id", "leader._text_hash")
-    key = ["doc_id", "_text_hash"]
-    kept = join_by_value(docs.withColumn("_text_hash", F.xxhash64("text")), chosen, key, "semi")
-    rest = F.xxhash64(F.to_json(F.struct(*(docs[c] for c in docs.columns if c != "text"))))
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(rest))
-    return kept.withColumn("_copy", copy).where("_copy = 1").drop("_copy", "_text_hash")
+    chosen = leaders.where("fingerprint = component")
+    chosen = chosen.select(F.struct("leader._text_hash", "leader.doc_id").alias("_key"))
+    keyed = docs.withColumn("_key", F.struct(F.xxhash64("text").alias("_text_hash"), "doc_id"))
+    rest = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
+    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_copy"))
+    once = keyed.withColumn("_copy", rest).withColumn("_copy", copy).where("_copy = 1")
+    return once.join(chosen, "_key", "semi").drop("_copy", "_key")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
