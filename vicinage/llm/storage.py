@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.session import session_settings
-from vicinage.sources.folders import entries, output_folder, qualified
+from vicinage.sources.folders import entries, output_folder, qualified, shared_folder
 from vicinage.sources.tables import spread_out, table_path
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -24,14 +24,14 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_out(spark.read.parquet(path), path)
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, scratch: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new table in the shared folder, where they outlive any executor.
 
     The shuffle files that led there are released at once, and Spark learns the table's true size,
-    so it broadcasts the table only if it is small.
+    so it broadcasts the table only if it is small. A table in a ``scratch`` folder goes with that.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None, name)
+    path = f"{scratch or shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     with session_settings(spark, RELEASE_SHUFFLES):
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
@@ -47,6 +47,14 @@ def new_folder(spark: SparkSession, folder: str | None, name: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder, which is deleted when the ``with`` block succeeds."""
+    folder = new_folder(spark, None, "scratch")
+    yield folder
+    delete_folder(folder)
+
+
 def open_file(location: str, compression: str | None = None) -> pa.NativeFile:
     """Open a file for reading. It can seek unless it is compressed."""
     file_system, path = _locate(location)
