@@ -4,7 +4,7 @@ import re
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 from vicinage.llm import jobs
-from vicinage.llm.compression import COUNTS, Band, judge_quality
+from vicinage.llm.compression import COUNTS, Band, fit_bands, judge_quality
 
 
 def counts(text):
@@ -57,6 +57,14 @@ def test_limits_depend_on_the_length(spark):
 
 def test_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+    assert fit_bands(documents(spark, [None, ""])) == []
+
+
+def test_fitted_bands_are_tighter_than_those_for_all_prose(spark):
+    bands = fit_bands(documents(spark, [prose(20 + 3 * seed, seed) for seed in range(400)]))
+    docs = documents(spark, [prose(500, 999), prose(500, 999).replace(" ", "### ")])
+    assert judge_quality(docs).where("kept").count() == 2
+    assert [row.doc_id for row in judge_quality(docs, bands).where("kept").collect()] == [0]
 
 
 def test_the_job_counts_exactly_and_keeps_good_documents(spark, samples):

@@ -104,6 +104,25 @@ def judge_quality(
     return docs.withColumn("_measures", measure(utf8("text"))).withColumns(added).drop("_measures")
 
 
+def fit_bands(
+    trusted: DataFrame, *, tail: float = 0.005, slack: float = 0.03, level: int = 3
+) -> list[Band]:
+    """Bands for another kind of text, or tighter ones, from documents that are known to be good.
+
+    For each doubling of the length, the band holds all but the share ``tail`` of the ratios on each
+    side, widened by ``slack``. Repeated texts count once, and null or empty ones not at all.
+    """
+    packed = per_value(lambda text: len(zstandard.compress(text.as_py(), level)), "bigint")
+    texts = trusted.select(utf8("text").alias("text")).where(F.length("text") > 0)
+    sizes = texts.select(F.xxhash64("text"), F.length("text"), packed("text"))
+    ratio = F.col("packed") / F.col("n_bytes")
+    # A length has at most 31 doublings.
+    classes = sizes.toDF("hash", "n_bytes", "packed").distinct().groupBy(F.floor(F.log2("n_bytes")))
+    rows = classes.agg(F.avg("n_bytes"), F.percentile_approx(ratio, [tail, 1 - tail])).collect()
+    bands = (Band(round(n), low * (1 - slack), high * (1 + slack)) for _, n, (low, high) in rows)
+    return sorted(bands)
+
+
 def _limit(bands: Sequence[Band], side: str, n_bytes: Column) -> Column:
     knots = sorted((float(np.log(band.n_bytes)), getattr(band, side)) for band in bands)
     limit = F.lit(knots[0][1])
