@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 from vicinage.llm import jobs
-from vicinage.llm.bpe import decode_ids, encode_texts
+from vicinage.llm.bpe import decode_ids, encode_texts, round_trip
 from vicinage.llm.transducer import (
     StreamDecoder,
     StreamEncoder,
@@ -92,8 +92,8 @@ def test_decoding_id_by_id_equals_the_library(vocabulary, library, ids):
 def test_odd_long_and_repeated_rows_round_trip(spark, vocabulary, library):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (3, "x"), (None, prose(60_000, 1, "fr"))])
     encoded = encode_texts(with_clashes(docs, "token_ids", "decoded"), vocabulary)
-    rows = decode_ids(encoded, vocabulary).collect()
-    assert len(rows) == len(ODD_TEXTS) + 2
+    rows = decode_ids(encoded, vocabulary).collect() + round_trip(docs, vocabulary).collect()
+    assert len(rows) == 2 * (len(ODD_TEXTS) + 2)
     for row in rows:
         assert row.token_ids == library.encode(row.text or "", add_special_tokens=False).ids
         assert row.decoded == (row.text or "")

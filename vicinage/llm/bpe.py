@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.batches import per_value, share
-from vicinage.llm.transducer import StreamDecoder, StreamEncoder, compile_rules
+from vicinage.llm.transducer import Rules, StreamDecoder, StreamEncoder, compile_rules
 from vicinage.llm.vocabulary import Vocabulary
 
 CHUNK = 1 << 14
@@ -25,12 +25,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     not valid UTF-8 are read as U+FFFD.
     """
     rules = share(docs.sparkSession, compile_rules(vocabulary))
-
-    def encode(value: pa.StringScalar) -> np.ndarray:
-        text, encoder = value.as_py() or "", StreamEncoder(rules.value)
-        return np.frombuffer(b"".join(starmap(encoder.feed, _chunks(text))), np.int32)
-
-    return docs.withColumn("token_ids", per_value(encode, "array<int>")(F.make_valid_utf8("text")))
+    encode = per_value(lambda text: _encode(rules.value, text), "array<int>")
+    return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,13 +37,39 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     tokens = share(rows.sparkSession, vocabulary.tokens)
 
-    def decode(value: pa.ListScalar) -> str:
-        ids = value.values.drop_null().to_numpy() if value.is_valid else ()
-        return "".join(starmap(StreamDecoder(tokens.value).feed, _chunks(ids)))
+    def decode(ids: pa.ListScalar) -> str:
+        return _decode(tokens.value, ids.values.drop_null().to_numpy() if ids.is_valid else ())
 
     return rows.withColumn("decoded", per_value(decode, "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python process per task in place of two.
+
+    With ``packed``, the ids are the bytes of little-endian 32-bit numbers instead of a list.
+    """
+    shared = share(docs.sparkSession, (compile_rules(vocabulary), vocabulary.tokens))
+
+    def both(text: pa.StringScalar) -> tuple:
+        rules, tokens = shared.value
+        ids = _encode(rules, text)
+        return ids.astype("<u4").tobytes() if packed else ids, _decode(tokens, ids)
+
+    kind = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
+    found = docs.withColumn("_bpe", per_value(both, kind)(F.make_valid_utf8("text")))
+    added = {name: F.col("_bpe")[name] for name in ("token_ids", "decoded")}
+    return found.withColumns(added).drop("_bpe")
+
+
+def _encode(rules: Rules, text: pa.StringScalar) -> np.ndarray:
+    parts = starmap(StreamEncoder(rules).feed, _chunks(text.as_py() or ""))
+    return np.frombuffer(b"".join(parts), np.int32)
+
+
+def _decode(tokens: Sequence[bytes], ids: Sequence[int]) -> str:
+    return "".join(starmap(StreamDecoder(tokens).feed, _chunks(ids)))
+
+
 def _chunks(values: Sequence) -> Iterator[tuple[Sequence, bool]]:
     """Each chunk, and whether it is the last."""
     for start in range(0, len(values), CHUNK):
