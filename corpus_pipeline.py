@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.llm.bpe import decode_ids, encode_texts
+from vicinage.llm.bpe import round_trip
 from vicinage.llm.jobs import MAX_EPOCHS, TARGET_ENTROPY
 from vicinage.llm.language import keep_languages, train_language_model
 from vicinage.llm.mixing import mix_sources
@@ -54,9 +54,7 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and say whether its ids decode to its text again."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), vocabulary)
-    return decode_ids(encoded, vocabulary).select(
+    return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
