@@ -48,7 +48,7 @@ def transforms(collections: Sequence[pa.Array], folder: str) -> Iterator[Transfo
     is in memory at a time. The files are this call's own and are deleted when they have been read.
     """
     builders = [_Builder(strings) for strings in collections]
-    columns = range(max(builder.width for builder in builders), -1, -1)
+    columns = range(max((builder.width for builder in builders), default=-1), -1, -1)
     prefix = f"{folder}/{uuid.uuid4().hex}"
     source = pa.BufferReader(b"")
     with ExitStack() as newest_file:

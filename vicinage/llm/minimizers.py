@@ -25,7 +25,7 @@ class Segments(NamedTuple):
     start: np.ndarray  # where its first window starts in that text
     windows: np.ndarray
     anchor: np.ndarray
-    recurs: np.ndarray  # whether its own windows find the anchor in more than one place
+    periodic: np.ndarray  # whether its own windows find the anchor in more than one place
 
 
 def cut_segments(texts: pa.Array, window: int, anchor_bytes: int) -> Iterator[Segments]:

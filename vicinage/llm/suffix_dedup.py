@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.llm.batches import byte_layout, per_value, utf8, whole_groups
+from vicinage.llm.batches import per_value, utf8, whole_groups
 from vicinage.llm.bwt import Transform, transforms
 from vicinage.llm.minimizers import Segments, cut_segments
 from vicinage.llm.storage import new_folder, stage
@@ -26,6 +26,7 @@ from vicinage.session import task_count
 
 DOCUMENT = ["_doc", "_variant"]
 PLACE = "_doc bigint, _variant int, start bigint, windows bigint"
+SEGMENT = f"{PLACE}, anchor bigint, periodic boolean"
 STRIDES_PER_BATCH = 256
 COLLECTIONS_PER_FILE = 64
 
@@ -68,11 +69,11 @@ def _anchor_lengths(window: int) -> list[int]:
 def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
     """Per document, the segments whose anchor occurs more than once in the corpus."""
     sightings = texts.mapInArrow(
-        partial(_sightings, window), f"{PLACE}, anchor bigint, recurs boolean, salt bigint"
+        partial(_sightings, window), f"{SEGMENT}, recurs boolean, salt bigint"
     )
     met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
     suspects = sightings.withColumn("recurs", F.col("recurs") | met).where("recurs")
-    segment = F.struct("start", "windows", "anchor")
+    segment = F.struct("start", "windows", "anchor", "periodic")
     return suspects.groupBy(DOCUMENT).agg(F.collect_set(segment).alias("suspects"))
 
 
@@ -84,7 +85,7 @@ def _sightings(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             found = Segments(*map(np.concatenate, zip(*parts)))
             _, first, group, counts = np.unique(found.anchor, True, True, True)
             salt = np.arange(len(group)) - first[group]
-            recurs = found.recurs | (counts[group] > 1)
+            recurs = found.periodic | (counts[group] > 1)
             yield pa.record_batch(_placed(texts, found) | {"recurs": recurs, "salt": salt})
 
 
@@ -93,6 +94,7 @@ def _placed(texts: pa.RecordBatch, found: Segments) -> dict:
         "start": texts["start"].to_numpy()[found.text] + found.start,
         "windows": found.windows,
         "anchor": found.anchor,
+        "periodic": found.periodic,
     }
 
 
@@ -113,7 +115,7 @@ def _first_occurrences(segments: DataFrame, window: int, collection_size: int) -
             break
         settled.append(distinct.join(crowded, "anchor", "left_anti"))
         finer = distinct.join(crowded, "anchor", "left_semi").mapInArrow(
-            partial(_cut_finer, window, anchor_bytes), f"{PLACE}, anchor bigint, text binary"
+            partial(_cut_finer, window, anchor_bytes), f"{SEGMENT}, text binary"
         )
         distinct = _earliest_copies(finer)
 
@@ -124,8 +126,8 @@ def _first_occurrences(segments: DataFrame, window: int, collection_size: int) -
 
 def _earliest_copies(segments: DataFrame) -> DataFrame:
     earliest = F.min(F.struct(*DOCUMENT, "start")).alias("place")
-    distinct = segments.groupBy("anchor", "text").agg(earliest)
-    return stage(distinct.select("anchor", "text", "place.*"), "segments")
+    distinct = segments.groupBy("anchor", "text", "windows", "periodic").agg(earliest)
+    return stage(distinct.select("*", "place.*").drop("place"), "segments")
 
 
 def _cut_finer(
@@ -143,8 +145,13 @@ def _search(
     window: int, collection_size: int, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     corpus_order = [(name, "ascending") for name in (*DOCUMENT, "start")]
-    for tables in batched(whole_groups(batches, "anchor", collection_size), COLLECTIONS_PER_FILE):
-        collections = [table.sort_by(corpus_order).to_batches()[0] for table in tables]
+    for table in whole_groups(batches, "anchor", collection_size * COLLECTIONS_PER_FILE):
+        # Once its copies are set aside, a segment may have its anchor to itself.
+        counts = np.unique(table["anchor"], return_counts=True)[1]
+        contested = (counts > 1).repeat(counts) | table["periodic"].to_numpy()
+        yield from table.select([*DOCUMENT, "start", "windows"]).filter(~contested).to_batches()
+        groups = whole_groups(table.filter(contested).to_batches(), "anchor", collection_size)
+        collections = [group.sort_by(corpus_order).to_batches()[0] for group in groups]
         built = transforms([segments["text"] for segments in collections], folder)
         for segments, transform in zip(collections, built, strict=True):
             yield _first_windows(segments, transform, window)
@@ -153,7 +160,7 @@ def _search(
 def _first_windows(segments: pa.RecordBatch, transform: Transform, window: int) -> pa.RecordBatch:
     """Neighbouring suffixes that share a window's length begin with the same window."""
     string_at_row = np.cumsum(transform.lcp < window)
-    counts = np.diff(byte_layout(segments["text"])[1]) - window + 1
+    counts = segments["windows"].to_numpy()
     exists = np.arange(counts.max()) < counts[:, None]
     strings = np.empty(exists.shape, np.int64)
     rows, next_rows = transform.whole, transform.next_rows()
@@ -203,7 +210,8 @@ def _cut(docs: DataFrame) -> DataFrame:
         "kept_bytes": kept,
         "kept_text": F.coalesce("_kept.text", kept.cast("string")),
     }
-    return docs.withColumn("_kept", cut(F.struct(affected, "spans"))).withColumns(added).drop("_kept")
+    docs = docs.withColumn("_kept", cut(F.struct(affected, "spans")))
+    return docs.withColumns(added).drop("_kept")
 
 
 def _without_spans(row: pa.StructScalar) -> tuple[bytes | None, str | None]:
