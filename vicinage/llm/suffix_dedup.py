@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from vicinage.llm.batches import per_value, utf8, whole_groups
 from vicinage.llm.bwt import Transform, transforms
 from vicinage.llm.minimizers import Segments, cut_segments
-from vicinage.llm.storage import new_folder, stage
+from vicinage.llm.storage import scratch_folder, stage
 from vicinage.session import task_count
 
 DOCUMENT = ["_doc", "_variant"]
-PLACE = "_doc bigint, _variant int, start bigint, windows bigint"
+PLACE = "_doc bigint, _variant bigint, start bigint, windows bigint"
 SEGMENT = f"{PLACE}, anchor bigint, periodic boolean"
 STRIDES_PER_BATCH = 256
 COLLECTIONS_PER_FILE = 64
@@ -48,18 +48,25 @@ def remove_repeats(
     if min_bytes < 1 or collection_size < 1:
         raise ValueError("min_bytes and collection_size must be positive")
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
-    docs = docs.withColumns({"_doc": doc, "_variant": F.hash(utf8("text"))})
+    docs = docs.withColumns({"_doc": doc, "_variant": F.xxhash64(utf8("text"))})
     texts = docs.select(*DOCUMENT, F.lit(0).alias("start"), utf8("text").alias("text"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        spans = stage(_repeated_spans(texts, min_bytes, collection_size, scratch), "spans")
+    return _cut(docs.drop("spans").join(spans, DOCUMENT, "left").drop(*DOCUMENT))
+
 
-    suspects = stage(_suspect_segments(texts, min_bytes), "suspects")
+def _repeated_spans(texts: DataFrame, window: int, collection_size: int, scratch: str) -> DataFrame:
+    suspects = stage(_suspect_segments(texts, window), "suspects", scratch)
     segments = texts.join(suspects, DOCUMENT).select(*DOCUMENT, "text", F.inline("suspects"))
-    firsts = _first_occurrences(segments, min_bytes, collection_size)
+    own_text = F.col("text").substr(F.col("start") + 1, F.col("windows") + window - 1)
+    # Overlapping segments compress well, and storing them frees the shuffle of the whole texts.
+    segments = stage(segments.withColumn("text", own_text), "segments", scratch)
+    firsts = _first_occurrences(segments, window, collection_size, scratch)
     runs = F.collect_list(F.struct("start", "windows")).alias("firsts")
     evidence = suspects.join(firsts.groupBy(DOCUMENT).agg(runs), DOCUMENT, "left")
-    find_spans = per_value(partial(_spans, min_bytes), "array<struct<start: bigint, end: bigint>>")
+    find_spans = per_value(partial(_spans, window), "array<struct<start: bigint, end: bigint>>")
     spans = evidence.select(*DOCUMENT, find_spans(F.struct("suspects", "firsts")).alias("spans"))
-    spans = stage(spans.where(F.size("spans") > 0), "spans")
-    return _cut(docs.drop("spans").join(spans, DOCUMENT, "left").drop(*DOCUMENT))
+    return spans.where(F.size("spans") > 0)
 
 
 def _anchor_lengths(window: int) -> list[int]:
@@ -98,11 +105,12 @@ def _placed(texts: pa.RecordBatch, found: Segments) -> dict:
     }
 
 
-def _first_occurrences(segments: DataFrame, window: int, collection_size: int) -> DataFrame:
+def _first_occurrences(
+    segments: DataFrame, window: int, collection_size: int, scratch: str
+) -> DataFrame:
     """The runs of windows, among those of ``segments``, that start nowhere earlier."""
     spark = segments.sparkSession
-    own_text = F.col("text").substr(F.col("start") + 1, F.col("windows") + window - 1)
-    distinct = _earliest_copies(segments.withColumn("text", own_text))
+    distinct = _earliest_copies(segments, scratch)
     tasks = max(task_count(spark), distinct.count() // (collection_size * COLLECTIONS_PER_FILE))
 
     # A common phrase anchors many different segments. Those are cut anew around longer anchors,
@@ -110,24 +118,24 @@ def _first_occurrences(segments: DataFrame, window: int, collection_size: int) -
     settled = []
     for anchor_bytes in _anchor_lengths(window)[1:]:
         sizes = distinct.groupBy("anchor").count()
-        crowded = stage(sizes.where(F.col("count") > collection_size), "crowded")
+        crowded = stage(sizes.where(F.col("count") > collection_size), "crowded", scratch)
         if crowded.isEmpty():
             break
         settled.append(distinct.join(crowded, "anchor", "left_anti"))
         finer = distinct.join(crowded, "anchor", "left_semi").mapInArrow(
             partial(_cut_finer, window, anchor_bytes), f"{SEGMENT}, text binary"
         )
-        distinct = _earliest_copies(finer)
+        distinct = _earliest_copies(finer, scratch)
 
     dealt = reduce(DataFrame.unionByName, settled, distinct).repartition(tasks, "anchor")
-    search = partial(_search, window, collection_size, new_folder(spark, None, "transforms"))
+    search = partial(_search, window, collection_size, scratch)
     return dealt.sortWithinPartitions("anchor").mapInArrow(search, PLACE)
 
 
-def _earliest_copies(segments: DataFrame) -> DataFrame:
+def _earliest_copies(segments: DataFrame, scratch: str) -> DataFrame:
     earliest = F.min(F.struct(*DOCUMENT, "start")).alias("place")
     distinct = segments.groupBy("anchor", "text", "windows", "periodic").agg(earliest)
-    return stage(distinct.select("*", "place.*").drop("place"), "segments")
+    return stage(distinct.select("*", "place.*").drop("place"), "distinct", scratch)
 
 
 def _cut_finer(
