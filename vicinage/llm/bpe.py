@@ -23,6 +23,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Nothing is cut off or padded, and the string of a special token becomes that token. Every row is
     encoded alone, repeated ones alike. A null text counts as empty and has no ids. Bytes that are
     not valid UTF-8 are read as U+FFFD.
+    Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     rules = share(docs.sparkSession, compile_rules(vocabulary))
     encode = per_value(lambda text: _encode(rules.value, text), "array<int>")

@@ -71,6 +71,7 @@ def judge_quality(
 
     Every row is judged alone, repeated ones alike. A null text counts as empty: its counts are
     zero, its ratio is null and it goes. A ratio equal to a limit is inside the band.
+    Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     if chunk_bytes < 1 or not bands:
         raise ValueError("at least one band and a positive chunk size are needed")

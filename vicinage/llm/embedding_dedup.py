@@ -46,6 +46,7 @@ def embedding_classes(
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with
     nothing, and vectors of different lengths do not link. Repeated rows count separately. A row
     with a null id links like any other, but is never kept and names no component.
+    No rows give no rows, and other columns are ignored.
     """
     rows, distinct = _distinct_vectors(vectors)
     schema = "node bigint, root bigint, n_links bigint"

@@ -120,6 +120,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. Every row is judged alone,
     repeated ones alike, and a perfect tie goes to the name that the model lists first.
+    Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     shared = share(docs.sparkSession, model)
     predict = per_value(
@@ -140,6 +141,7 @@ def keep_languages(
     """The unchanged rows whose language is determined, is ``wanted`` and reaches ``min_score``.
 
     Guessing at both steps scores 0.25, and guessing only within a certain family scores 0.5.
+    Long texts are read whole, no rows give no rows, and other columns pass through unchanged.
     """
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

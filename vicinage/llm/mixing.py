@@ -105,7 +105,8 @@ def mix_sources(
     into that reading a block comes; sorting by it interleaves the sources at their weights.
 
     A null source is a source like any other. Documents without tokens, such as null texts, are
-    never used. Repeated rows all count, and are used or left together. No rows give no rows.
+    never used. Repeated rows all count, and are used or left together.
+    Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     plan = plan_mixture(
         docs, budget, target_entropy=target_entropy, max_epochs=max_epochs, tokens=tokens, seed=seed

@@ -51,6 +51,7 @@ def simhash_classes(
     its lowest id. A text with fewer words than a shingle is one shingle. A null or blank text has
     fingerprint zero and links like any other. Repeated rows get the same result. A null id names
     no component. ``tile_size`` bounds the work at a crowded anchor and does not affect the result.
+    Long texts are read whole, no rows give no rows, and other columns are ignored.
     """
     rows, leaders = _classes(docs, shingle_words, max_distance, tile_size)
     return join_by_value(rows, leaders, ["fingerprint"]).select(
@@ -65,6 +66,7 @@ def drop_near_duplicates(
 
     Null ids come last. Different texts under one id are ordered by a hash, and so are rows that
     are equal in both.
+    Long texts are read whole, no rows give no rows, and other columns pass through unchanged.
     """
     leaders = _classes(docs, shingle_words, max_distance, tile_size)[1]
     chosen = leaders.where("fingerprint = component")

@@ -44,6 +44,7 @@ def remove_repeats(
     A null text counts as empty. Null ids come last, and different texts under one id are ordered
     by a hash. Rows equal in id and text are one document listed twice, and get the same result.
     ``collection_size``, the segments transformed together, does not affect the result.
+    Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     if min_bytes < 1 or collection_size < 1:
         raise ValueError("min_bytes and collection_size must be positive")

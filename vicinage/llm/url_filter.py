@@ -133,6 +133,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
 
     A URL that no rule fits is allowed. One that is null or has no ``://`` has an empty host and
     path, and no tokens. Every row is kept, repeated ones with the same result.
+    Long URLs are read whole, no rows give no rows, and added columns replace their namesakes.
     """
     by_list = apply_listed_rules(pages, listed)
     by_mining = apply_mined_rules(pages, mined)

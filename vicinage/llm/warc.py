@@ -54,6 +54,7 @@ def write_archives(
     response and the others are revisits of it, without a payload. Null html counts as empty. A null
     URL is written as ``about:blank``, and line breaks in a URL are percent-encoded. Repeated rows
     each get a record, and a page with a null id is always a response.
+    Long pages are written whole, no rows give no records, and other columns are ignored.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, folder, "archives")
