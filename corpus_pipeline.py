@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by language, deduplicate twice, mix and encode.
 
 Run it with ``python corpus_pipeline.py DATA_DIR OUTPUT``. Every stage but the last returns the
-columns that it was given. The operators state what they do with nulls, ties and repeated rows, and
-an empty table passes through as one.
+columns that it was given, whatever they are called. Every stage reads texts whole, however long,
+and passes an empty table through as one.
 """
 
 from __future__ import annotations
@@ -24,17 +24,27 @@ from vicinage.session import build_session
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus's own labels teach."""
+    """Drop documents whose text is in no language that the corpus's own labels teach.
+
+    That includes null texts and those without a letter. A null label only teaches nothing, and
+    repeated rows stay or go together.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group with close SimHash fingerprints."""
+    """Keep the first document of each group with close SimHash fingerprints.
+
+    One of repeated rows stays, null ids come last, and null or blank texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that occurred earlier; drop what that empties."""
+    """Cut out passages of 100 bytes or more that occurred earlier; drop what that empties.
+
+    Null and empty texts stay as they are, null ids come last, and repeated rows are cut alike.
+    """
     cut = remove_repeats(_wrapped(docs, "doc_id", "text"), min_bytes=100)
     untouched = F.col("n_removed") == 0
     shortened = F.col("row").withField("text", F.col("kept_text"))
@@ -46,14 +56,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources within the same number of words. A document used twice is two rows."""
+    """Even out the sources within the same number of words. A document used twice is two rows.
+
+    A null source is one more source, texts without a word go, and repeated rows are used alike.
+    """
     wrapped = _wrapped(docs, "doc_id", "source", "text")
     mixed = mix_sources(wrapped, target_entropy=TARGET_ENTROPY, max_epochs=MAX_EPOCHS)
     return mixed.select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, and say whether its ids decode to its text again."""
+    """Encode every row, and say whether its ids decode to its text again.
+
+    A null or empty text has no ids, and repeated rows each keep their row.
+    """
     return round_trip(docs, load_vocabulary()).select(
         "doc_id",
         "lang",
