@@ -2,27 +2,17 @@
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 
 from vicinage.operators.neighbors.batches import Points
 from vicinage.operators.neighbors.block import Block
 from vicinage.operators.neighbors.questions import Question
 from vicinage.operators.neighbors.rules import Rule
-
-
-def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object together with its code, which executors may not have installed."""
-
-    class Parcel:
-        def __reduce__(self):
-            return pickle.loads, (cloudpickle.dumps(value),)
-
-    return spark.sparkContext.broadcast(Parcel())
+from vicinage.session import broadcast
 
 
 def ask_broadcast_points(probes: DataFrame, block: Broadcast, question: Question) -> DataFrame:

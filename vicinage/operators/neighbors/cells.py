@@ -25,11 +25,11 @@ from vicinage.operators.neighbors.batches import (
     to_distances,
 )
 from vicinage.operators.neighbors.block import Block
-from vicinage.operators.neighbors.broadcasts import broadcast
 from vicinage.operators.neighbors.limits import Limits
 from vicinage.operators.neighbors.questions import NEIGHBOR_BYTES, Question
 from vicinage.operators.neighbors.regions import NOWHERE, Regions
 from vicinage.operators.neighbors.rules import Rule
+from vicinage.session import broadcast
 from vicinage.sources.folders import materialize, output_folder
 from vicinage.sources.stored import store
 

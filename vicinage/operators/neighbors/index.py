@@ -26,11 +26,7 @@ from pyspark.sql import functions as F
 
 from vicinage.operators.neighbors.batches import Points
 from vicinage.operators.neighbors.block import Block
-from vicinage.operators.neighbors.broadcasts import (
-    ask_broadcast_points,
-    ask_with_broadcast_probes,
-    broadcast,
-)
+from vicinage.operators.neighbors.broadcasts import ask_broadcast_points, ask_with_broadcast_probes
 from vicinage.operators.neighbors.cells import Cells, point_bytes
 from vicinage.operators.neighbors.distinct import PROBE_KEY, DistinctProbes
 from vicinage.operators.neighbors.limits import Limits
@@ -44,6 +40,7 @@ from vicinage.operators.neighbors.questions import (
     within_question,
 )
 from vicinage.operators.neighbors.rules import Rule
+from vicinage.session import broadcast
 from vicinage.sources.folders import materialize
 
 # Each pass over the cells lets a probe visit this many times as many as the pass before.

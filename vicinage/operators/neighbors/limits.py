@@ -12,7 +12,7 @@ from vicinage.session import task_count
 class Limits(NamedTuple):
     """Each can be set on the session as ``spark.vicinage.<name>``.
 
-    broadcast_bytes: the largest table of points, or of answers, that is sent to every executor.
+    broadcast_bytes: the largest table of points, queries or answers that is sent to every executor.
     sample_bytes: the largest sample from which cell borders are drawn; it bounds their number.
     cell_points: the points that a cell should hold, for k up to about 100.
     task_bytes: the most points in one task at a time. Its answers may take four times that.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -43,6 +45,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its code, which executors may not have installed.
+
+    Each Python worker unpacks it once, so a cache inside it serves all of that worker's tasks.
+    """
+
+    class Parcel:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
