@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vicinage.llm import stream_vbyte
 from vicinage.llm.batches import portions, share
-from vicinage.llm.storage import delete_folder, new_folder, open_file, publish_file, stage
+from vicinage.llm.storage import new_folder, open_file, publish_file, scratch_folder, stage
 from vicinage.llm.vocabulary import Vocabulary
 from vicinage.llm.word_cache import CachedTokenizer
 from vicinage.session import task_count
@@ -33,6 +33,7 @@ MAGIC = b"SVB1"
 HEADER = "<4sqqq"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("no_id", "?")])
 RANKS_FILE = "ranks.u32"
+COUNTING_TASKS = 128
 
 
 def write_token_files(
@@ -53,7 +54,7 @@ def write_token_files(
     if not 0 <= end_id < len(vocabulary.tokens):
         raise ValueError("end_id must be an id of the vocabulary")
     spark = docs.sparkSession
-    folder, drafts = new_folder(spark, folder, "tokens"), new_folder(spark, None, "drafts")
+    folder = new_folder(spark, folder, "tokens")
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     ordered = (
@@ -63,24 +64,21 @@ def write_token_files(
         .withColumn("part", F.spark_partition_id())
     )
     tokenizer = share(spark, CachedTokenizer(vocabulary))
-    shards = ordered.mapInArrow(
-        partial(_write_drafts, tokenizer, end_id, shard_tokens, drafts),
-        "part bigint, name string, n_tokens bigint, ids array<bigint>, counts array<bigint>",
-    )
-    shards = stage(shards, "shards")
-
-    counts = np.zeros(len(vocabulary.tokens), np.int64)
-    totals = shards.select(F.inline(F.arrays_zip("ids", "counts"))).groupBy("ids").sum("counts")
-    ids, sums = (column.to_numpy() for column in totals.toArrow().columns)
-    counts[ids] = sums
-    by_rank = np.argsort(-counts, kind="stable").astype("<u4")
-
-    ranks = share(spark, np.argsort(by_rank).astype(np.uint32))
-    placed = _with_starts(shards).repartition(task_count(spark), "name")
-    stage(placed.mapInArrow(partial(_rank_drafts, ranks, drafts, folder), "name string"), "written")
+    with scratch_folder(spark) as drafts:
+        shards = ordered.mapInArrow(
+            partial(_write_drafts, tokenizer, end_id, shard_tokens, drafts),
+            "part bigint, name string, n_tokens bigint, ids array<bigint>, counts array<bigint>",
+        )
+        shards = stage(shards, "shards", drafts)
+        counts = _total_counts(shards, len(vocabulary.tokens))
+        by_rank = np.argsort(-counts, kind="stable").astype("<u4")
+
+        ranks = share(spark, np.argsort(by_rank).astype(np.uint32))
+        placed = _with_starts(shards).repartition(task_count(spark), "name")
+        written = placed.mapInArrow(partial(_rank_drafts, ranks, drafts, folder), "name string")
+        stage(written, "written", drafts)
     with publish_file(f"{folder}/{RANKS_FILE}") as file:
         file.write(by_rank)
-    delete_folder(drafts)
     return folder
 
 
@@ -94,13 +92,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             start, documents, ranks = _read_shard(location)
             edges = np.concatenate([[0], documents["n_tokens"].cumsum(dtype=np.int64)])
             buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(by_rank.value[ranks])]
+            ids = pa.Array.from_buffers(pa.large_binary(), len(documents), buffers)
             columns = {
                 "doc_id": pa.array(documents["doc_id"].copy(), mask=documents["no_id"].copy()),
                 "start": start + edges[:-1],
                 "n_tokens": np.diff(edges),
-                "ids": pa.Array.from_buffers(pa.large_binary(), len(documents), buffers),
+                "ids": ids.cast(pa.binary()),
             }
-            yield from portions(pa.record_batch(columns | {"ids": columns["ids"].cast(pa.binary())}))
+            yield from portions(pa.record_batch(columns))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.svb").load(folder)
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -110,14 +109,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_drafts(
     tokenizer: Broadcast, end_id: int, shard_tokens: int, folder: str, batches: Iterator
 ) -> Iterator[pa.RecordBatch]:
-    for number, (part, documents, ids) in enumerate(_shards(tokenizer, end_id, shard_tokens, batches)):
+    shards = _shards(tokenizer, end_id, shard_tokens, batches)
+    for number, (part, documents, ids) in enumerate(shards):
         name = f"tokens-{part:07d}-{number:06d}.svb"
         _write_shard(f"{folder}/{name}", 0, documents, ids, "zstd")
         counts = np.zeros(len(tokenizer.value.lengths), np.int64)
         np.add.at(counts, ids, 1)
         seen = np.flatnonzero(counts)
-        row = {"part": part, "name": name, "n_tokens": len(ids), "ids": seen, "counts": counts[seen]}
-        yield pa.RecordBatch.from_pylist([row])
+        row = {"part": part, "name": name, "n_tokens": len(ids)}
+        yield pa.RecordBatch.from_pylist([row | {"ids": seen, "counts": counts[seen]}])
 
 
 def _shards(tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Iterator) -> Iterator:
@@ -138,6 +138,20 @@ def _shards(tokenizer: Broadcast, end_id: int, shard_tokens: int, batches: Itera
         yield part, *map(np.concatenate, zip(*held))
 
 
+def _total_counts(shards: DataFrame, n_ids: int) -> np.ndarray:
+    """Each task adds up its shards' counts, so at most COUNTING_TASKS vectors are collected."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(n_ids, np.int64)
+        for batch in batches:
+            np.add.at(totals, *(lists.flatten().to_numpy() for lists in batch.columns))
+        yield pa.record_batch({"totals": [totals]})
+
+    parts = shards.select("ids", "counts").coalesce(COUNTING_TASKS)
+    parts = parts.mapInArrow(add_up, "totals array<bigint>").toArrow()["totals"]
+    return parts.combine_chunks().flatten().to_numpy().reshape(-1, n_ids).sum(axis=0)
+
+
 def _with_starts(shards: DataFrame) -> DataFrame:
     """``name, start``: a running total within each partition, on top of one over the partitions."""
 
