@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.batches import per_value, share
+from vicinage.llm.batches import per_value
 from vicinage.llm.transducer import Rules, StreamDecoder, StreamEncoder, compile_rules
 from vicinage.llm.vocabulary import Vocabulary
+from vicinage.session import broadcast
 
 CHUNK = 1 << 14
 
@@ -25,7 +26,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     not valid UTF-8 are read as U+FFFD.
     Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
-    rules = share(docs.sparkSession, compile_rules(vocabulary))
+    rules = broadcast(docs.sparkSession, compile_rules(vocabulary))
     encode = per_value(lambda text: _encode(rules.value, text), "array<int>")
     return docs.withColumn("token_ids", encode(F.make_valid_utf8("text")))
 
@@ -36,7 +37,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list counts as empty, null and unknown ids are skipped, and bytes that form no character
     become U+FFFD.
     """
-    tokens = share(rows.sparkSession, vocabulary.tokens)
+    tokens = broadcast(rows.sparkSession, vocabulary.tokens)
 
     def decode(ids: pa.ListScalar) -> str:
         return _decode(tokens.value, ids.values.drop_null().to_numpy() if ids.is_valid else ())
@@ -49,7 +50,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False)
 
     With ``packed``, the ids are the bytes of little-endian 32-bit numbers instead of a list.
     """
-    shared = share(docs.sparkSession, (compile_rules(vocabulary), vocabulary.tokens))
+    shared = broadcast(docs.sparkSession, (compile_rules(vocabulary), vocabulary.tokens))
 
     def both(text: pa.StringScalar) -> tuple:
         rules, tokens = shared.value

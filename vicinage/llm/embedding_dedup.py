@@ -19,13 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.batches import share
 from vicinage.llm.cover_tree import MARGIN, TILE, CoverTree, build_tree, linked_nodes
 from vicinage.llm.forest import Forest
 from vicinage.llm.storage import stage
 from vicinage.operators.components import connected_components
 from vicinage.operators.joins import join_by_value
-from vicinage.session import task_count
+from vicinage.session import broadcast, task_count
 from vicinage.sources.small import collect_small, small_table
 
 # The most that the centres of all cells may take. Beyond that, cells grow and get more shards.
@@ -108,7 +107,7 @@ def _traverse(
         raise ValueError("the threshold must be a cosine, and below 1 by more than rounding")
     spark = distinct.sparkSession
     centres = _choose_centres(distinct, shard_size)
-    assign = partial(_assign_cells, share(spark, centres))
+    assign = partial(_assign_cells, broadcast(spark, centres))
     members = distinct.select("node", "copies", "embedding").mapInArrow(
         assign, "node bigint, copies bigint, unit array<double>, width int, cell int, away double"
     )
@@ -129,7 +128,7 @@ def _traverse(
     layout = small_table(spark, layout, "width int, cell int, start bigint, end bigint")
     shard = F.col("start") + F.pmod(F.xxhash64("node"), F.col("end") - F.col("start"))
     members = members.join(F.broadcast(layout), ["width", "cell"]).withColumn("shard", shard)
-    crowns = share(spark, crowns)
+    crowns = broadcast(spark, crowns)
 
     def plant(rows: pa.Table) -> pa.Table:
         return _plant(rows, crowns.value, threshold)

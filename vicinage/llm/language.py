@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.llm.batches import per_value, share
+from vicinage.llm.batches import per_value
+from vicinage.session import broadcast
 from vicinage.sources.small import collect_small, small_table
 
 UNDETERMINED = "und"
@@ -122,7 +123,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated ones alike, and a perfect tie goes to the name that the model lists first.
     Long texts are read whole, no rows give no rows, and added columns replace their namesakes.
     """
-    shared = share(docs.sparkSession, model)
+    shared = broadcast(docs.sparkSession, model)
     predict = per_value(
         lambda text: shared.value.predict(text.as_py()),
         "struct<family_pred: string, lang_pred: string, score: double>",

@@ -22,11 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vicinage.llm import stream_vbyte
-from vicinage.llm.batches import portions, share
+from vicinage.llm.batches import portions
 from vicinage.llm.storage import new_folder, open_file, publish_file, scratch_folder, stage
 from vicinage.llm.vocabulary import Vocabulary
 from vicinage.llm.word_cache import CachedTokenizer
-from vicinage.session import task_count
+from vicinage.session import broadcast, task_count
 from vicinage.sources.folders import qualified
 
 MAGIC = b"SVB1"
@@ -63,7 +63,7 @@ def write_token_files(
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
     )
-    tokenizer = share(spark, CachedTokenizer(vocabulary))
+    tokenizer = broadcast(spark, CachedTokenizer(vocabulary))
     with scratch_folder(spark) as drafts:
         shards = ordered.mapInArrow(
             partial(_write_drafts, tokenizer, end_id, shard_tokens, drafts),
@@ -73,7 +73,7 @@ def write_token_files(
         counts = _total_counts(shards, len(vocabulary.tokens))
         by_rank = np.argsort(-counts, kind="stable").astype("<u4")
 
-        ranks = share(spark, np.argsort(by_rank).astype(np.uint32))
+        ranks = broadcast(spark, np.argsort(by_rank).astype(np.uint32))
         placed = _with_starts(shards).repartition(task_count(spark), "name")
         written = placed.mapInArrow(partial(_rank_drafts, ranks, drafts, folder), "name string")
         stage(written, "written", drafts)
@@ -85,7 +85,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids`` for every document; ``ids`` is little-endian uint32."""
     with open_file(f"{qualified(spark, folder)}/{RANKS_FILE}") as file:
-        by_rank = share(spark, np.frombuffer(file.read(), "<u4"))
+        by_rank = broadcast(spark, np.frombuffer(file.read(), "<u4"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in (path for batch in batches for path in batch["path"].to_pylist()):
