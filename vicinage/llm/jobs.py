@@ -5,14 +5,11 @@ Run them with ``python -m vicinage.llm JOB DATA_DIR``.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.llm import language, url_filter, warc
-from vicinage.llm.batches import per_value
-from vicinage.llm.bpe import decode_ids, encode_texts
+from vicinage.llm.bpe import round_trip
 from vicinage.llm.compression import judge_quality
 from vicinage.llm.embedding_dedup import embedding_classes
 from vicinage.llm.mixing import mix_sources
@@ -94,15 +91,10 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = encode_texts(_texts(spark, data_dir), vocabulary).drop("text")
-    digest = per_value(
-        lambda ids: hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest(), "string"
-    )
-    return decode_ids(encoded, vocabulary).select(
+    return round_trip(_texts(spark, data_dir), load_vocabulary(tokenizer), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
