@@ -43,6 +43,23 @@ def labelled_urls(count, seed):
         yield url, "block" if blocked else "allow"
 
 
+def counted_rules(labelled, min_count):
+    counts = Counter(
+        (subset, outcome)
+        for url, verdict in labelled
+        for size in (1, 2, 3)
+        for subset in combinations(sorted(tokens(url)), size)
+        for outcome in (verdict, None)
+    )
+    sure = {(s, v): n / counts[s, None] for (s, v), n in counts.items() if v and n >= min_count}
+    return [
+        (list(subset), verdict, counts[subset, verdict], confidence)
+        for (subset, verdict), confidence in sure.items()
+        if confidence >= 0.8
+        if confidence > max(sure.get((s, verdict), 0) for s in without_one(subset))
+    ]
+
+
 def judged(spark, urls, listed, mined):
     pages = small_table(spark, enumerate(urls), "page_id bigint, url string")
     pages = with_clashes(pages, "host", "verdict", "tokens", "key")
@@ -56,24 +73,24 @@ def mined(spark):
 
 
 def test_mined_rules_equal_counting_all_combinations(mined):
-    counts = Counter(
-        (subset, outcome)
-        for url, verdict in labelled_urls(900, 1)
-        for size in (1, 2, 3)
-        for subset in combinations(sorted(tokens(url)), size)
-        for outcome in (verdict, None)
-    )
-    sure = {(s, v): n / counts[s, None] for (s, v), n in counts.items() if v and n >= 20}
-    expected = [
-        (list(subset), verdict, counts[subset, verdict], confidence)
-        for (subset, verdict), confidence in sure.items()
-        if confidence >= 0.8
-        if confidence > max(sure.get((s, verdict), 0) for s in without_one(subset))
-    ]
+    expected = counted_rules(labelled_urls(900, 1), 20)
     assert_same_rows(mined.drop("key").collect(), expected)
     assert ["host:free", "path:win"] in [rule[0] for rule in expected if rule[1] == "block"]
 
 
+@pytest.mark.parametrize("tree_depth", [0, 3, 10])
+def test_long_urls_take_part_with_all_their_tokens(spark, tree_depth):
+    draw = random.Random(3)
+    shared = "/".join(f"s{n}" for n in range(12))
+    rows = list(labelled_urls(200, 3))
+    for url, verdict in labelled_urls(60, 4):
+        own = "/".join(f"w{n}" for n in range(14) if draw.random() < 0.6)
+        rows.append((url.replace(".test/", f".test/{shared}/{own}/"), verdict))
+    labelled = small_table(spark, rows, "url string, verdict string")
+    found = mine_url_rules(labelled, min_count=15, tree_depth=tree_depth)
+    assert_same_rows(found.drop("key").collect(), counted_rules(rows, 15))
+
+
 def test_the_index_finds_the_most_confident_rule(spark, mined):
     rules, unseen = mined.collect(), list(labelled_urls(300, 2))
     rows = judged(spark, [url for url, _ in unseen], [], mined).collect()
@@ -112,8 +129,8 @@ def test_many_shared_tokens_no_tokens_and_no_rows(spark):
         rows = [(url, "block") for url in urls]
         return mine_url_rules(small_table(spark, rows, "url string, verdict string"), min_count=1)
 
-    deep = "/".join(f"d{n}" for n in range(60))
-    assert rules(f"http://a.test/{deep}/{n}" for n in range(9)).count() == 10
+    deep = "/".join(f"d{n}" for n in range(600))
+    assert rules(f"http://a.test/{deep}/{n}" for n in range(9)).count() == 602
     assert rules([None, "123"]).collect() == []
     assert judged(spark, [], jobs.URL_RULES, rules([])).collect() == []
 

@@ -6,7 +6,9 @@ association (Liu, Hsu and Ma, KDD 1998), the most confident rule that fits a URL
 
 from __future__ import annotations
 
+import math
 import string
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from vicinage.sources.small import small_table
 ALLOW, BLOCK = "allow", "block"
 LISTED_RULES = "host string, path string, verdict string"
 MINED_RULES = "tokens array<string>, verdict string, support bigint, confidence double, key string"
+SUPPORTS = "tokens array<string>, verdict string, support bigint"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 URL_WORD = r"\p{L}[\p{L}\p{N}]*"
 
@@ -52,43 +55,44 @@ def mine_url_rules(
     min_count: int = 5,
     min_confidence: float = 0.8,
     max_rule_tokens: int = 3,
-    max_url_tokens: int = 10,
+    tree_depth: int = 10,
 ) -> DataFrame:
     """``tokens, verdict, support, confidence, key`` of the rules in a table of ``url, verdict``.
 
     A rule needs ``min_count`` URLs and the share ``min_support`` of all of them, and must be more
     confident than each rule that lacks one of its tokens. Its ``key`` is its rarest token.
 
-    FP-growth lists every frequent subset of a URL's tokens. So that this ends, a labelled URL is
-    described by its ``max_url_tokens`` frequent tokens that say most about the verdict. Repeated
-    rows count once, rows with another verdict than allow or block are ignored, and no rows give no
-    rules.
+    FP-growth lists every frequent subset of a URL's tokens, however large. So a URL with more than
+    ``tree_depth`` frequent tokens stays out of its trees and lists only the combinations that are
+    short enough for a rule; ``tree_depth`` does not affect the result. Repeated rows count once,
+    rows with another verdict than allow or block are ignored, and no rows give no rules.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     examples = stage(examples.distinct().withColumn("tokens", url_tokens("url")), "examples")
-    blocks = F.count_if(F.col("verdict") == BLOCK)
-    total, blocked = examples.agg(F.count("*"), blocks).first()
+    total = examples.count()
     least = max(min_count, min_support * total)
     if total < max(least, 1):
         return small_table(labelled.sparkSession, [], MINED_RULES)
 
     uses = examples.select("url", "verdict", F.explode("tokens").alias("token"))
-    surprise = F.abs(blocks - F.count("*") * blocked / total) / F.sqrt(F.count("*"))
-    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), surprise.alias("surprise"))
+    users = F.bit_xor(F.xxhash64("url", "verdict")).alias("users")
+    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), users)
     frequent = stage(frequent.where(F.col("uses") >= least), "tokens")
-    telling = F.sort_array(F.collect_list(F.struct("surprise", "token")), asc=False).token
-    baskets = uses.join(frequent, "token").groupBy("url", "verdict").agg(telling.alias("items"))
-    items = F.array_append(F.slice("items", 1, max_url_tokens), F.col("verdict"))
-    baskets = stage(baskets.select(items.alias("items")), "baskets")
-    if (size := baskets.count()) == 0:
-        return small_table(labelled.sparkSession, [], MINED_RULES)
-
-    itemsets = FPGrowth(minSupport=(least - 0.5) / size).fit(baskets).freqItemsets
-    rules = stage(_rules(itemsets, max_rule_tokens).where(F.col("support") >= least), "rules")
+    items = F.sort_array(F.collect_list(F.struct("users", "token"))).alias("items")
+    baskets = uses.join(frequent, "token").groupBy("url", "verdict").agg(items)
+    baskets = stage(baskets.drop("url"), "baskets")
+
+    is_long = F.size("items") > tree_depth
+    if baskets.where(is_long).isEmpty():
+        supports = _grow_itemsets(baskets, least, max_rule_tokens)
+    else:
+        # A frequent combination has at least half of its support in one of the two parts.
+        grown = _grow_itemsets(baskets.where(~is_long), least / 2, max_rule_tokens)
+        listed = _list_combinations(baskets.where(is_long), least / 2, max_rule_tokens)
+        supports = _count_supports(_keyed(listed.union(grown.select("tokens")), frequent), baskets)
+    rules = stage(_rules(supports).where(F.col("support") >= least), "rules")
     rules = _without_redundant(rules.where(F.col("confidence") >= min_confidence))
-    rarest = F.min(F.struct("uses", "token")).token.alias("key")
-    keyed = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
-    return stage(keyed.groupBy(rules.columns).agg(rarest), "rules")
+    return stage(_keyed(rules, frequent), "rules")
 
 
 def apply_listed_rules(pages: DataFrame, listed: DataFrame) -> DataFrame:
@@ -118,11 +122,7 @@ def apply_mined_rules(pages: DataFrame, mined: DataFrame) -> DataFrame:
     The rules' keys form an inverted index: a URL looks up each of its tokens, and only the rules
     listed there are tested. Ties in confidence go to more support, then fewer tokens, then allow.
     """
-    index = mined.groupBy("key").agg(F.collect_list(F.struct(*mined.columns)).alias("postings"))
-    urls = pages.select("url").distinct().withColumn("own", url_tokens("url"))
-    hits = urls.withColumn("key", F.explode("own")).join(stage(index, "index"), "key")
-    fitting = hits.select("url", "own", F.inline("postings"))
-    fitting = fitting.where(F.size(F.array_except("tokens", "own")) == 0)
+    fitting = _look_up(pages.select("url").distinct().withColumn("own", url_tokens("url")), mined)
     merit = ("confidence", "support", -F.size("tokens"), F.col("verdict") == ALLOW)
     best = fitting.groupBy("url").agg(F.max(F.struct(*merit, "tokens", "verdict")).alias("best"))
     return best.select("url", "best.tokens", "best.confidence", "best.verdict")
@@ -155,16 +155,66 @@ def _part(url: Column | str, pattern: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, group)
 
 
-def _rules(itemsets: DataFrame, max_tokens: int) -> DataFrame:
-    """Relate each itemset that holds a verdict to the same itemset without it."""
+def _grow_itemsets(baskets: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """``tokens, verdict, support`` by FP-growth. A null verdict stands for either one."""
+    if (size := baskets.count()) < max(least, 1):
+        return small_table(baskets.sparkSession, [], SUPPORTS)
+    baskets = baskets.select(F.array_append("items.token", F.col("verdict")).alias("items"))
+    itemsets = FPGrowth(minSupport=max(math.ceil(least) - 0.5, 0) / size).fit(baskets).freqItemsets
     verdicts = F.lit([ALLOW, BLOCK])
-    itemsets = itemsets.select(
+    return itemsets.select(
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
         F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
         F.col("freq").alias("support"),
     ).where(F.size("tokens").between(1, max_tokens))
+
+
+def _list_combinations(baskets: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """The ``tokens`` that at least ``least`` baskets hold together.
+
+    Tokens with the same ``users`` occur in the same URLs, so one adds nothing to a rule that has
+    the other. They are never combined, which keeps a long shared path or query cheap.
+    """
+    level = baskets.groupBy("items").count().withColumn("tokens", F.array().cast("array<string>"))
+    extended = {
+        "tokens": F.sort_array(F.array_append("tokens", F.col("next.token"))),
+        "items": F.filter("items", lambda item: item.users > F.col("next.users")),
+    }
+    levels = []
+    for _ in range(max_tokens):
+        level = level.withColumn("next", F.explode("items")).withColumns(extended)
+        levels.append(level.select("tokens", "count"))
+    totals = reduce(DataFrame.union, levels).groupBy("tokens").agg(F.sum("count").alias("count"))
+    return totals.where(F.col("count") >= least).select("tokens")
+
+
+def _count_supports(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
+    """As ``_grow_itemsets``, for given combinations. Equal baskets are looked up once."""
+    distinct = baskets.groupBy(F.col("items.token").alias("own"), "verdict").count()
+    either = F.explode(F.array("verdict", F.lit(None)))
+    found = _look_up(distinct, combinations).withColumn("verdict", either)
+    return found.groupBy("tokens", "verdict").agg(F.sum("count").alias("support"))
+
+
+def _keyed(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each distinct row with its rarest token as ``key``."""
+    rarest = F.min(F.struct("uses", "token")).token.alias("key")
+    tokens = rules.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    return tokens.groupBy(rules.columns).agg(rarest)
+
+
+def _look_up(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each URL beside each rule whose tokens are all among its ``own``."""
+    index = rules.groupBy("key").agg(F.collect_list(F.struct(*rules.columns)).alias("postings"))
+    hits = urls.withColumn("key", F.explode("own")).join(stage(index, "index"), "key")
+    tested = hits.select(*urls.columns, F.inline("postings"))
+    return tested.where(F.size(F.array_except("tokens", "own")) == 0)
+
+
+def _rules(supports: DataFrame) -> DataFrame:
+    """Relate each itemset that holds a verdict to the same itemset without it."""
     outcomes = F.collect_list(F.struct("verdict", "support")).alias("outcomes")
-    grouped = itemsets.groupBy("tokens").agg(outcomes, F.max("support").alias("uses"))
+    grouped = supports.groupBy("tokens").agg(outcomes, F.max("support").alias("uses"))
     rules = grouped.select("tokens", F.inline("outcomes"), "uses").dropna()
     return rules.withColumn("confidence", F.col("support") / F.col("uses")).drop("uses")
 
