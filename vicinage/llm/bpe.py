@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.batches import per_value
+from vicinage.llm.columns import working_columns
 from vicinage.llm.transducer import Rules, StreamDecoder, StreamEncoder, compile_rules
 from vicinage.llm.vocabulary import Vocabulary
 from vicinage.session import broadcast
@@ -45,6 +46,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", per_value(decode, "string")("token_ids"))
 
 
+@working_columns("_bpe")
 def round_trip(docs: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
     """``encode_texts`` and then ``decode_ids``, with one Python process per task in place of two.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.batches import per_value, utf8
+from vicinage.llm.columns import working_columns
 
 
 class Band(NamedTuple):
@@ -51,6 +52,7 @@ NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+@working_columns("_measures")
 def judge_quality(
     docs: DataFrame,
     bands: Sequence[Band] = PROSE_BANDS,

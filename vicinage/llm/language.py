@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vicinage.llm.batches import per_value
+from vicinage.llm.columns import working_columns
 from vicinage.session import broadcast
 from vicinage.sources.small import collect_small, small_table
 
@@ -116,6 +117,7 @@ def train_language_model(
     return LanguageModel(Contest(list(members), parts[0]), languages)
 
 
+@working_columns("_language")
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``family_pred``, ``lang_pred`` and a ``score`` from 0 to 1, going by the whole text only.
 

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vicinage.llm.columns import working_columns
 from vicinage.llm.storage import stage
 
 BISECTIONS = 60
@@ -89,6 +90,7 @@ def plan_mixture(
     return _with_stops(plan, sized, seed)
 
 
+@working_columns("_key", "_plan")
 def mix_sources(
     docs: DataFrame,
     budget: int | None = None,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vicinage.llm.batches import per_value, utf8, whole_groups
 from vicinage.llm.bwt import Transform, transforms
+from vicinage.llm.columns import working_columns
 from vicinage.llm.minimizers import Segments, cut_segments
 from vicinage.llm.storage import scratch_folder, stage
 from vicinage.session import task_count
@@ -31,6 +32,7 @@ STRIDES_PER_BATCH = 256
 COLLECTIONS_PER_FILE = 64
 
 
+@working_columns("_doc", "_variant", "_kept")
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 100, *, collection_size: int = 1000
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vicinage.llm.columns import working_columns
 from vicinage.llm.storage import stage
 from vicinage.operators.joins import join_by_value
 from vicinage.sources.small import small_table
@@ -128,6 +129,7 @@ def apply_mined_rules(pages: DataFrame, mined: DataFrame) -> DataFrame:
     return best.select("url", "best.tokens", "best.confidence", "best.verdict")
 
 
+@working_columns("_decision", "value_hash", "joined_value")
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``verdict``, and what decided: ``rule``, or else ``mined_rule``.
 
