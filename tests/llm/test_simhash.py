@@ -8,6 +8,8 @@ import xxhash
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, stored_rows, with_clashes
 from vicinage.llm import jobs
 from vicinage.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_classes
+from vicinage.llm.storage import stage
+from vicinage.session import session_settings
 from vicinage.sources.small import small_table
 
 
@@ -62,6 +64,18 @@ def test_one_row_of_each_class_stays(spark):
     assert len(found) == 4 and set(found) == {(3, first), (None, second), (3, third), (9, None)}
 
 
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("10MB", 0), ("-1", 2)])
+def test_texts_are_shuffled_once_at_most(spark, capsys, broadcast_limit, shuffles):
+    docs = documents(spark, [prose(50, number % 3) for number in range(6)])
+    docs = stage(with_clashes(docs, "_key", "_text_hash", "stays"), "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = drop_near_duplicates(docs)
+        kept.explain()
+        assert sorted(kept.collect()) == sorted(docs.collect())[:3]
+    # A join that cannot broadcast shuffles each of its two sides.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == shuffles
+
+
 def test_no_rows(spark):
     assert simhash_classes(documents(spark, [])).collect() == []
 

@@ -40,6 +40,7 @@ MAX_DISTANCE = 7
 SHINGLES_AT_ONCE = 1 << 15
 VISITS_AT_ONCE = 100_000
 VISITS_PER_TASK = 4_000_000
+IDENTITY = ["doc_id", "_text_hash"]
 
 
 def simhash_classes(
@@ -65,17 +66,19 @@ def drop_near_duplicates(
     """Exactly one row of each class of ``simhash_classes``: the one with the lowest id.
 
     Null ids come last. Different texts under one id are ordered by a hash, and so are rows that
-    are equal in both.
+    are equal in both. The texts are not shuffled while the list of rows that go is small.
     Long texts are read whole, no rows give no rows, and other columns pass through unchanged.
     """
-    leaders = _classes(docs, shingle_words, max_distance, tile_size)[1]
-    chosen = leaders.where("fingerprint = component")
-    chosen = chosen.select(F.struct("leader._text_hash", "leader.doc_id").alias("_key"))
-    keyed = docs.withColumn("_key", F.struct(F.xxhash64("text").alias("_text_hash"), "doc_id"))
-    rest = F.xxhash64(F.to_json(F.struct("*").dropFields("text")))
-    copy = F.row_number().over(Window.partitionBy("_key").orderBy("_copy"))
-    once = keyed.withColumn("_copy", rest).withColumn("_copy", copy).where("_copy = 1")
-    return once.join(chosen, "_key", "semi").drop("_copy", "_key")
+    rows, leaders = _classes(docs, shingle_words, max_distance, tile_size)
+    chosen = leaders.where("fingerprint = component").select("leader.*", F.lit(True).alias("stays"))
+    fates = join_by_value(rows.groupBy(IDENTITY).count(), chosen, IDENTITY, "left")
+    surplus = fates.where("stays IS NULL OR count > 1").select(*IDENTITY, "stays")
+    surplus = stage(surplus, "surplus")
+    single = _matching(docs, surplus, "left_anti")
+    if surplus.where("stays").isEmpty():
+        return single
+    repeated = _matching(docs, stage(surplus.where("stays"), "repeated"), "left_semi")
+    return single.union(_first_copies(repeated))
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
@@ -128,6 +131,20 @@ def _classes(
     return rows, join_by_value(linked.drop("leader"), leaders, ["component"])
 
 
+def _matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    same_id = docs["doc_id"].eqNullSafe(listed["doc_id"])
+    return docs.join(listed, (F.xxhash64(docs["text"]) == listed["_text_hash"]) & same_id, how)
+
+
+def _first_copies(docs: DataFrame) -> DataFrame:
+    """One of the rows with equal id and text. Each task keeps only its own first to shuffle."""
+    row = F.struct("*")
+    rest = F.xxhash64(F.to_json(row.dropFields("text")))
+    rows = docs.select("doc_id", F.xxhash64("text"), rest, row).toDF(*IDENTITY, "rest", "row")
+    copy = F.row_number().over(Window.partitionBy(IDENTITY).orderBy("rest"))
+    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+
+
 def _fingerprint(shingle_words: int, text: pa.BinaryScalar) -> int:
     words = text.as_py().lower().split()
     length = min(shingle_words, len(words))
