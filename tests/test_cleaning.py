@@ -17,6 +17,7 @@ from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
 from vicinage.plans import ingest, inputs
 from vicinage.plans.inputs import Crawl
 from vicinage.sources.small import small_table
+from vicinage.sources.stored import load
 from vicinage.streaming import listings
 from vicinage.vehicles import VEHICLE
 
@@ -71,7 +72,7 @@ def test_every_line_is_kept_or_quarantined_and_a_rerun_replaces_both(spark, text
         clean = ingest.clean_records(spark, text_file, output=str(tmp_path / "out"))
     assert sorted(clean.collect())[0] == (2, 5000, 2000, 4, 0, 0, 200000, 1, 1)
     assert clean.count() == 3
-    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_text", "reason")
+    quarantine = load(spark, str(tmp_path / "out/quarantine")).select("line_text", "reason")
     assert_same_rows(quarantine.collect(), [item for item in LINES.items() if item[1] != "kept"])
 
 
@@ -170,15 +171,13 @@ def test_repair_accounts_for_every_sample_line_and_saves_some(spark, folders):
 
 
 @pytest.mark.parametrize(
-    ("job", "module", "reader", "versions"),
+    ("job", "module", "reader"),
     [
-        (ingest.clean_records, inputs, "read_table", ""),
-        (listings.stream_clean_records, listings, "stream_table", "/*"),
+        (ingest.clean_records, inputs, "read_table"),
+        (listings.stream_clean_records, listings, "stream_table"),
     ],
 )
-def test_cleaning_reads_each_line_once(
-    spark, folders, tmp_path, monkeypatch, job, module, reader, versions
-):
+def test_cleaning_reads_each_line_once(spark, folders, tmp_path, monkeypatch, job, module, reader):
     seen, read = spark.sparkContext.accumulator(0), getattr(module, reader)
 
     def count(batches):
@@ -194,5 +193,5 @@ def test_cleaning_reads_each_line_once(
     clean = job(spark, folders["small_sample"], output=str(tmp_path))
     lines = spark.read.parquet(f"{folders['small_sample']}/listing_lines.parquet")
     assert seen.value == lines.count()
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine{versions}").drop("reason")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/*").drop("reason")
     assert_same_rows(quarantine.collect(), lines.join(clean, "line_id", "left_anti").collect())

@@ -1,6 +1,7 @@
 """The command line."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from vicinage.cli import build_parser, main
 from vicinage.plans import evaluation
@@ -23,6 +24,9 @@ def test_an_option_without_a_default_is_required(capsys):
 
 def test_a_job_prints_and_saves_its_table(spark, folders, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("vicinage.cli.build_session", lambda: spark)
-    main(["isolated_points", folders["small_sample"], "--top", "3", "--save", str(tmp_path)])
+    saved = str(tmp_path / "saved")
+    main(["isolated_points", folders["small_sample"], "--top", "3", "--save", saved])
     assert "isolation_rank" in capsys.readouterr().out
-    assert spark.read.parquet(str(tmp_path)).count() == 3
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["default_k", folders["small_sample"], "--save", saved])
+    assert spark.read.parquet(saved).count() == 3

@@ -12,6 +12,7 @@ from tests.tables import connect
 from vicinage.plans import archive, comparables, models, preparation, pricing, tuning, wide
 from vicinage.plans.inputs_sql import GUIDES, LINES, REQUESTS, complete
 from vicinage.session import session_settings
+from vicinage.sources.stored import load
 
 WIDTH = 7
 
@@ -113,7 +114,7 @@ def test_learned_weights_are_a_local_optimum_with_true_errors(spark, tables, tmp
     errors = [tables.errors(*split, w)[0] for w in (row.weights, None) for split in (inner, outer)]
     assert same_value(row[1:], errors)
     assert min(row.weights) >= 0 and sum(row.weights) == pytest.approx(1)
-    assert spark.read.parquet(str(tmp_path)).collect() == [("learned", row.weights)]
+    assert load(spark, str(tmp_path)).collect() == [("learned", row.weights)]
     if row.tuning_mae is not None:
         assert row.tuning_mae <= row.plain_tuning_mae
         for feature in range(WIDTH):
@@ -188,7 +189,7 @@ def test_prototypes_cover_all_points_and_keep_apart(spark, tables, tmp_path):
     for place, row in enumerate(rows):
         assert row.distance == apart[place, own[place]] <= 0.1
         assert row.prototype_price == pytest.approx(tables.prices[own == own[place]].mean())
-    stored = spark.read.parquet(str(tmp_path)).select("prototype_id", "features", "n_points")
+    stored = load(spark, str(tmp_path)).select("prototype_id", "features", "n_points")
     sizes = np.bincount(own)[chosen].tolist()
     expected = zip(tables.ids[chosen].tolist(), tables.features[chosen].tolist(), sizes)
     assert_same_rows(stored.collect(), expected)

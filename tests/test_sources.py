@@ -14,7 +14,7 @@ from vicinage.session import session_settings
 from vicinage.sources.folders import shared_folder
 from vicinage.sources.reports import read_results_csv, write_results_csv
 from vicinage.sources.small import as_literal, collect_small, small_table
-from vicinage.sources.stored import VersionedTable, store
+from vicinage.sources.stored import VersionedTable, load, store
 from vicinage.sources.text import read_numbered_lines
 
 PAIRS = "name string, value int"
@@ -63,7 +63,30 @@ def test_an_export_is_replaced_unless_its_header_is_refused(spark, tmp_path):
         write_results_csv(small_table(spark, [("a", value)], PAIRS), ["Name", "A B"], str(tmp_path))
     with pytest.raises(ValueError, match="1 names for 2 columns"):
         write_results_csv(small_table(spark, [("a", 3)], PAIRS), ["Name"], str(tmp_path))
-    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["Name,A B\na,2\n"]
+    editions = [file.read_text() for file in sorted(tmp_path.glob("*/*.csv"))]
+    assert editions == ["Name,A B\na,1\n", "Name,A B\na,2\n"]
+    assert read_results_csv(spark, str(tmp_path), PAIRS).collect() == [("a", 2)]
+
+
+def test_a_rerun_deletes_nothing_and_counts_only_if_it_finishes(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load(spark, str(tmp_path))
+    first = store(spark.range(3), str(tmp_path))
+    with pytest.raises(PySparkException):
+        store(spark.range(100).where(F.assert_true(F.col("id") < 90).isNull()), str(tmp_path))
+    assert load(spark, str(tmp_path)).count() == 3
+    store(first.union(first), str(tmp_path))
+    assert (first.count(), load(spark, str(tmp_path)).count()) == (3, 6)
+
+
+def test_a_version_that_is_written_again_supersedes_its_earlier_files(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, key=["name"])
+    table.add(small_table(spark, [("a", 0), ("b", 0)], PAIRS), 0)
+    for name in "abc":
+        files = set(tmp_path.glob("*/*"))
+        table.add(small_table(spark, [(name, 1)], PAIRS), 1)
+        assert files < set(tmp_path.glob("*/*"))
+    assert sorted(table.read().collect()) == [("a", 0), ("b", 0), ("c", 1)]
 
 
 def test_a_result_never_replaces_other_files(spark, tmp_path):
@@ -95,7 +118,7 @@ def test_appended_rows_are_merged_into_ever_fewer_folders(spark, tmp_path, monke
         table.add(spark.range(version, version + 1, numPartitions=1), version)
     assert sorted(row.id for row in table.read().collect()) == list(range(13))
     folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders == {"0000000008-whole", "0000000011-since-9", "0000000012-changes"}
+    assert folders == {"0000000008-whole", "0000000011.0001-since-9", "0000000012-changes"}
 
 
 def test_a_write_that_fails_midway_leaves_the_earlier_table(spark, tmp_path):

@@ -15,10 +15,11 @@ from vicinage.plans.comparables_sql import REFRESH_NEIGHBORS
 from vicinage.plans.evaluation_sql import EVALUATE_REGRESSION, PREDICTION_PAIRS, SWEEP_K_RESTART
 from vicinage.plans.listings_sql import MERGE_LISTING_UPDATES
 from vicinage.plans.pricing_sql import PRICE_LISTINGS
+from vicinage.sources.stored import load
 
 
 def report_rows(folder):
-    [file] = folder.glob("*.csv")
+    [file] = max(folder.glob("edition-*")).glob("*.csv")
     return list(csv.reader(file.read_text().splitlines()))
 
 
@@ -36,7 +37,7 @@ def test_text_files_give_the_same_errors_and_pairs_as_the_table(spark, folders,
     pairs = str(tmp_path / "pairs")
     errors = evaluation.evaluate_regression(spark, str(tmp_path / "vehicles.csv"), output=pairs)
     assert_same_rows(errors.collect(), table.sql(EVALUATE_REGRESSION).fetchall())
-    assert_same_rows(spark.read.parquet(pairs).collect(), table.sql(PREDICTION_PAIRS).fetchall())
+    assert_same_rows(load(spark, pairs).collect(), table.sql(PREDICTION_PAIRS).fetchall())
 
 
 def test_sweep_reports_for_separate_and_for_shared_holdouts(spark, folders, tmp_path):
@@ -74,10 +75,11 @@ def test_a_sweep_resumes_with_the_trials_that_are_not_stored_whole(spark, folder
     half_written = first.selectExpr("1 AS trial", "k", "n_test", "0D AS mae", "mape").write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     half_written.parquet(str(tmp_path / "0000000001-changes"))
+    abandoned = set(tmp_path.glob("*/*.parquet")) - stored
     resumed = evaluation.resume_sweep(spark, source, output=output)
     assert_same_rows(resumed.collect(), connect(source).sql(SWEEP_K_RESTART).fetchall())
     finished = set(tmp_path.glob("*/*.parquet"))
-    assert stored < finished and len(finished) == 3
+    assert stored | abandoned < finished and len(finished - abandoned) == 3
 
     assert evaluation.resume_sweep(spark, source, output=output).count() == 33
     assert set(tmp_path.glob("*/*.parquet")) == finished
@@ -86,7 +88,7 @@ def test_a_sweep_resumes_with_the_trials_that_are_not_stored_whole(spark, folder
 def test_the_split_is_stored_as_two_tables(spark, folders, tmp_path):
     roles = preparation.holdout_split(spark, folders["awkward"], output=str(tmp_path)).collect()
     for role in ("train", "test"):
-        stored = spark.read.parquet(str(tmp_path / role)).select("line_id").collect()
+        stored = load(spark, str(tmp_path / role)).select("line_id").collect()
         assert_same_rows(stored, [row[:1] for row in roles if row.split_role == role])
 
 
@@ -152,7 +154,7 @@ def test_parquet_is_never_read_as_text(spark, folders):
 def test_a_stored_model_holds_only_numbers(spark, tmp_path):
     model = LogLinearModel([[], [Factor(0)], [Factor(0, 0.0, 4.0), Factor(1)]], [1.0, -1.0, 2.0])
     model.save(spark, str(tmp_path))
-    assert "string" not in spark.read.parquet(str(tmp_path)).schema.simpleString()
+    assert "string" not in load(spark, str(tmp_path)).schema.simpleString()
     predicted = LogLinearModel.load(spark, str(tmp_path)).predicted()
     assert spark.sql("SELECT array(2D, 1D) AS features").select(predicted).first()[0] == 1
 

@@ -25,7 +25,6 @@ from vicinage.plans import (
     wide,
 )
 from vicinage.session import build_session
-from vicinage.sources.stored import store
 from vicinage.streaming import appraisals as appraisal_streams
 from vicinage.streaming import listings as listing_streams
 from vicinage.streaming import pricing as pricing_streams
@@ -55,7 +54,7 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("input", help="the data folder, or text files for jobs on raw lines")
-        command.add_argument("--save", help="also write the returned table here, as Parquet")
+        command.add_argument("--save", help="a new folder for the returned table, as Parquet")
         command.add_argument("--show", type=int, default=40, help="rows to print (default: 40)")
         hints = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
@@ -70,7 +69,10 @@ def main(
     options = vars(build_parser(modules).parse_args(arguments))
     job, source, save, show = (options.pop(name) for name in ("job", "input", "save", "show"))
     result = job(build_session(), source, **options)
-    (store(result, save) if save else result).show(show, truncate=False)
+    if save:
+        result.write.parquet(save)
+        result = result.sparkSession.read.schema(result.schema).parquet(save)
+    result.show(show, truncate=False)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vicinage.functions.numbers import sql_double
 from vicinage.functions.vectors import elements
 from vicinage.sources.small import collect_small, small_table
-from vicinage.sources.stored import store
+from vicinage.sources.stored import load, store
 
 MODEL_SCHEMA = """position int, term array<struct<feature: int, low: double, high: double>>,
     coefficient double"""
@@ -63,7 +63,7 @@ class LogLinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogLinearModel:
-        rows = sorted(collect_small(spark.read.schema(MODEL_SCHEMA).parquet(path)))
+        rows = sorted(collect_small(load(spark, path, MODEL_SCHEMA)))
         terms = [[Factor(*factor) for factor in row.term] for row in rows]
         return cls(terms, [row.coefficient for row in rows])
 

@@ -26,9 +26,9 @@ from vicinage.plans.inputs import (
     vehicle_spec,
     with_each,
 )
-from vicinage.sources.folders import materialize, output_folder, replacing
+from vicinage.sources.folders import finished_folders, materialize, output_folder
 from vicinage.sources.small import collect_small
-from vicinage.sources.stored import store
+from vicinage.sources.stored import load, store
 from vicinage.sources.tables import read_table
 from vicinage.vehicles import PRICE_K, VOTE_K, WIDTH, has_all_features, price_band
 
@@ -155,8 +155,8 @@ def price_with_model(
     A listing with an unreadable feature gets null. Its own price plays no part.
     """
     spec = vehicle_spec(spark, data_dir)
-    ranges = collect_small(spark.read.schema(preparation.RANGES_SCHEMA).parquet(f"{model}/ranges"))
-    points = spark.read.schema(preparation.POINTS_SCHEMA).parquet(f"{model}/points")
+    ranges = collect_small(load(spark, f"{model}/ranges", preparation.RANGES_SCHEMA))
+    points = load(spark, f"{model}/points", preparation.POINTS_SCHEMA)
     records = convert_fields(listings(spark, data_dir, *names(spec.features)), spec.features)
     vehicles = materialize(minmax_scale(records, spec, as_ranges(ranges))["listing_id", "features"])
     index = NeighborIndex(points, "line_id", "price")
@@ -189,7 +189,7 @@ def monthly_price_guide(
 ) -> DataFrame:
     """Publish what each guide vehicle was worth by territory and month, a folder for each month.
 
-    With ``month``, such as ``2024-03``, only that month is computed and replaced.
+    With ``month``, such as ``2024-03``, only that month is computed; the others are carried over.
     """
     folder = output_folder(spark, output, "price_guide")
     territories = (
@@ -218,10 +218,7 @@ def monthly_price_guide(
     guide = knn.knn_regress(asking, index, F.col("k"), averaging="rank").select(
         "guide_id", "territory", "sale_month", "n_points", "k", "predicted"
     )
-    by_month = guide.repartition("sale_month")
-    with replacing(by_month.drop("sale_month") if first_day else by_month, folder) as writer:
-        if first_day:
-            writer.parquet(f"{folder}/sale_month={first_day}")
-        else:
-            writer.partitionBy("sale_month").parquet(folder)
-    return spark.read.schema(guide.schema).parquet(folder).select(guide.columns)
+    if first_day and finished_folders(spark, folder):
+        other_months = load(spark, folder, guide.schema).where(F.col("sale_month") != first_day)
+        guide = guide.unionByName(other_months)
+    return store(guide.repartition("sale_month"), folder, ["sale_month"]).select(guide.columns)

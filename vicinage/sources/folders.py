@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from vicinage.session import is_local
 
-RESULT_MARKER = "_VICINAGE_RESULT"
+EDITION = re.compile(r"edition-([0-9]{6})")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,22 +41,38 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
     return output or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-@contextmanager
-def replacing(rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
-    """A writer that takes the place of an earlier result at ``path``, and of nothing else.
+def next_edition(spark: SparkSession, path: str) -> str:
+    """The folder for a result that is to replace the one at ``path``.
 
-    Overwriting empties the folder first, so a mistyped path must not get that far. A result carries
-    a marker file, which also covers the folders of its partitions.
+    Each run writes a numbered edition, and the newest complete one is the result. Nothing is
+    deleted, so a run that fails leaves the earlier result, and no reader loses its files. A path
+    that holds anything but editions is refused, since it is probably mistyped.
     """
-    file_system, marker = _resolve(rows.sparkSession, f"{path}/{RESULT_MARKER}")
-    if file_system.exists(marker.getParent()) and not file_system.exists(marker):
-        held = (entry.getPath().getName() for entry in file_system.listStatus(marker.getParent()))
-        if any(name != "_temporary" for name in held):
-            raise ValueError(f"{path} holds something other than an earlier result")
-    try:
-        yield rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    finally:
-        file_system.create(marker).close()
+    held = names_in(spark, path)
+    if not all(map(EDITION.fullmatch, held)):
+        raise ValueError(f"{path} holds something other than an earlier result")
+    last = max((int(EDITION.fullmatch(name)[1]) for name in held), default=0)
+    return f"{path}/edition-{last + 1:06d}"
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete edition of the result at ``path``."""
+    finished = list(filter(EDITION.fullmatch, finished_folders(spark, path)))
+    if not finished:
+        raise FileNotFoundError(f"{path} holds no complete result")
+    return f"{path}/{max(finished)}"
+
+
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that needs a new folder and marks it complete, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if there is no such folder."""
+    file_system, location = _resolve(spark, path)
+    listed = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in listed]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -72,7 +88,11 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def entries(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a pattern."""
-    return len(_glob(spark, pattern) or ())
+    return len(_glob(spark, pattern))
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    return [entry.getPath().getName() for entry in _glob(spark, pattern)]
 
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
@@ -97,7 +117,7 @@ def finished_folders(spark: SparkSession, path: str) -> list[str]:
 
 def _glob(spark: SparkSession, pattern: str):
     file_system, location = _resolve(spark, pattern)
-    return file_system.globStatus(location)
+    return file_system.globStatus(location) or ()
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vicinage.sources.folders import replacing
+from vicinage.sources.folders import current_edition, marking_writer, next_edition
 
 # RFC 4180 quoting. Spark's defaults would escape by backslash, trim spaces and drop NUL characters.
 DIALECT = {
@@ -27,12 +27,13 @@ def check_header(header: Sequence[str], width: int) -> None:
 
 
 def write_results_csv(results: DataFrame, header: Sequence[str], path: str) -> None:
-    """Replace the CSV folder at ``path``. A header of the wrong width leaves it untouched."""
+    """Replace the export at ``path`` by a new edition, unless the header has the wrong width."""
     check_header(header, len(results.columns))
-    with replacing(results.toDF(*header), path) as writer:
-        writer.options(**DIALECT).csv(path)
+    folder = next_edition(results.sparkSession, path)
+    marking_writer(results.toDF(*header)).options(**DIALECT).csv(folder)
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """An export under the given names and types. Empty text comes back as null."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """The current export under the given names and types. Empty text comes back as null."""
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(current_edition(spark, path))

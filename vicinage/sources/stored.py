@@ -9,23 +9,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vicinage.operators.joins import subtract_rows
-from vicinage.sources.folders import finished_folders, replacing
+from vicinage.sources.folders import (
+    current_edition,
+    finished_folders,
+    marking_writer,
+    matching_names,
+    next_edition,
+)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return what it now holds."""
-    with replacing(rows, path) as writer:
-        writer.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``path`` by a new edition, and return what that holds."""
+    folder = next_edition(rows.sparkSession, path)
+    marking_writer(rows).partitionBy(list(partition_by)).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def load(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The table that was last stored whole at ``path``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(current_edition(spark, path))
 
 
 class VersionedTable:
     """A table kept as numbered Parquet folders, each the whole table or only what changed.
 
     A folder counts once Spark has marked it complete, so a write that stops midway leaves the
-    earlier table readable. Writing a version again replaces it, which makes a repeated streaming
-    batch harmless. There must be one writer at a time. Nothing is ever deleted; folders that a
-    later ``whole`` or ``since`` folder covers are no longer read and may be expired.
+    earlier table readable. A version that is written again gets a new folder, which supersedes the
+    old one, so a repeated streaming batch is harmless. There must be one writer at a time. Nothing
+    is ever deleted; folders that a later one covers are no longer read and may be expired.
     """
 
     # This many changes are merged into one folder, as are this many of those, and so on. Reading
@@ -90,14 +102,23 @@ class VersionedTable:
         return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        name = f"{version:010d}"
+        if tried := matching_names(self.spark, f"{self.path}/{name}*"):
+            name += f".{max(map(_attempt, tried)) + 1:04d}"
+        marking_writer(rows).parquet(f"{self.path}/{name}-{kind}")
 
 
 def _version(folder: str) -> int:
-    return int(folder.partition("-")[0])
+    return int(folder.partition("-")[0].partition(".")[0])
+
+
+def _attempt(folder: str) -> int:
+    """How often the folder's version had been written before."""
+    return int(folder.partition("-")[0].partition(".")[2] or 0)
 
 
 def _first_version(folder: str) -> int:
     """The earliest version that a folder covers."""
-    return 0 if folder.endswith("whole") else int(folder.removesuffix("-changes").split("-")[-1])
+    if folder.endswith("changes"):
+        return _version(folder)
+    return 0 if folder.endswith("whole") else int(folder.rpartition("-")[2])
