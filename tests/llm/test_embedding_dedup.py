@@ -67,6 +67,13 @@ def test_classes_and_pairs_equal_brute_force(spark):
     assert_same_rows(embedding_pairs(vectors.limit(550), shard_size=90).collect(), pairs)
 
 
+def test_many_small_shards_meet_in_squares(spark):
+    vectors = small_table(spark, enumerate(clustered(300, 16, 5).tolist()), SCHEMA)
+    database = duckdb.connect().register("embeddings", vectors.toArrow())
+    expected = database.sql(jobs_sql.EMBEDDING_DEDUP).fetchall()
+    assert_same_rows(embedding_classes(vectors, shard_size=5).collect(), expected)
+
+
 def test_extreme_sizes_null_ids_and_repeated_rows(spark):
     rows = [(4, [1e300, 1e300]), (2, [1e-320, 1e-320]), (2, [1e-320, 1e-320]), (None, [1.0, 1.0])]
     found = embedding_classes(small_table(spark, [*rows, (None, [-1.0, -0.0])], SCHEMA)).collect()

@@ -2,8 +2,9 @@
 
 Copies of a vector are counted once. The distinct vectors are partitioned into cells around sampled
 centres, and each cell, in shards of bounded size, builds its tree. A tree over the cells themselves
-tells which can hold linked vectors, and only those meet in a task. How much is pruned depends on
-the data: vectors spread evenly over many dimensions leave nothing for any exact method to prune.
+tells which can hold linked vectors, and only those meet in a task. Each tree is stored once in the
+shared folder, so shuffle and disk grow with the vectors and not with the meetings. How much is
+pruned depends on the data: vectors spread evenly over many dimensions leave no cells to prune.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vicinage.llm.cover_tree import MARGIN, TILE, CoverTree, build_tree, linked_nodes
 from vicinage.llm.forest import Forest
-from vicinage.llm.storage import stage
+from vicinage.llm.storage import open_file, publish_file, scratch_folder, stage
 from vicinage.operators.components import connected_components
 from vicinage.operators.joins import join_by_value
 from vicinage.session import broadcast, task_count
@@ -29,6 +30,8 @@ from vicinage.sources.small import collect_small, small_table
 
 # The most that the centres of all cells may take. Beyond that, cells grow and get more shards.
 CENTRE_BYTES = 32 << 20
+# The most that a task keeps of trees that it will need again.
+HELD_BYTES = 64 << 20
 
 type Shard = tuple[np.ndarray, np.ndarray, CoverTree]
 
@@ -49,7 +52,7 @@ def embedding_classes(
     """
     rows, distinct = _distinct_vectors(vectors)
     schema = "node bigint, root bigint, n_links bigint"
-    found = stage(_traverse(distinct, threshold, shard_size, _count_links, schema), "links")
+    found = _traverse(distinct, threshold, shard_size, _count_links, schema)
     counts = found.groupBy("node").agg((F.sum("n_links") - 1).alias("n_links"))
     components = connected_components(found.where("node != root").select("node", "root"))
     nodes = distinct.select("node", "lowest_id").join(counts, "node")
@@ -106,12 +109,37 @@ def _traverse(
     if not -1 <= threshold <= 1 - 1e-9:
         raise ValueError("the threshold must be a cosine, and below 1 by more than rounding")
     spark = distinct.sparkSession
-    centres = _choose_centres(distinct, shard_size)
+    centres, tasks = _choose_centres(distinct, shard_size), task_count(spark)
+    with scratch_folder(spark) as folder:
+        members, crowns, n_shards = _divide(distinct, centres, shard_size, folder)
+
+        def plant(rows: pa.Table) -> pa.Table:
+            return _plant(rows, crowns.value, threshold, folder)
+
+        shards = members.repartition(tasks, "shard").groupBy("shard")
+        meetings = shards.applyInArrow(plant, "shard bigint, partner bigint")
+        meetings = stage(meetings, "meetings", folder)
+
+        # A square of meetings needs only the trees along two of its sides.
+        tree_bytes = 8 * shard_size * max(centres, default=1)
+        side = max(min(HELD_BYTES // tree_bytes, n_shards // math.isqrt(32 * tasks)), 1)
+        square = [F.floor(F.col(name) / side) for name in meetings.columns]
+        meetings = meetings.repartition(max(tasks, n_shards), *square)
+        meetings = meetings.sortWithinPartitions(*square, "shard", "partner")
+        meet = partial(_meet, report, threshold, folder, side)
+        return stage(meetings.mapInArrow(meet, schema), "links")
+
+
+def _divide(
+    distinct: DataFrame, centres: dict[int, np.ndarray], shard_size: int, scratch: str
+) -> tuple[DataFrame, Broadcast, int]:
+    """The vectors with their ``shard``, a tree over each length's cells, and the shards' number."""
+    spark = distinct.sparkSession
     assign = partial(_assign_cells, broadcast(spark, centres))
     members = distinct.select("node", "copies", "embedding").mapInArrow(
         assign, "node bigint, copies bigint, unit array<double>, width int, cell int, away double"
     )
-    members = stage(members, "cells")
+    members = stage(members, "cells", scratch)
     cells = members.groupBy("width", "cell").agg(F.count("*").alias("size"), F.max("away"))
     cells = sorted(cells.collect())
 
@@ -128,25 +156,7 @@ def _traverse(
     layout = small_table(spark, layout, "width int, cell int, start bigint, end bigint")
     shard = F.col("start") + F.pmod(F.xxhash64("node"), F.col("end") - F.col("start"))
     members = members.join(F.broadcast(layout), ["width", "cell"]).withColumn("shard", shard)
-    crowns = broadcast(spark, crowns)
-
-    def plant(rows: pa.Table) -> pa.Table:
-        return _plant(rows, crowns.value, threshold)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        if len(rows) == 2 or rows[0]["low"] == rows[0]["high"]:
-            sides = [_unpack(row["tree"]) for row in rows]
-            yield from report(sides[0], sides[-1], threshold)
-
-    tasks = task_count(spark)
-    trees = members.repartition(tasks, "shard").groupBy("shard")
-    trees = trees.applyInArrow(plant, "shard bigint, partners array<bigint>, tree binary")
-    meetings = trees.select("shard", F.explode("partners").alias("partner"), "tree").selectExpr(
-        "least(shard, partner) AS low", "greatest(shard, partner) AS high", "tree"
-    )
-    meetings = meetings.repartition(max(tasks, borders[-1]), "low", "high")
-    return meetings.groupBy("low", "high").applyInArrow(meet, schema)
+    return members, broadcast(spark, crowns), borders[-1]
 
 
 def _choose_centres(distinct: DataFrame, shard_size: int) -> dict[int, np.ndarray]:
@@ -193,25 +203,38 @@ def _assign_cells(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             )
 
 
-def _plant(rows: pa.Table, crowns: dict, threshold: float) -> pa.Table:
-    """One row with a shard's tree, and the shards of all cells within reach of its own."""
+def _plant(rows: pa.Table, crowns: dict, threshold: float, folder: str) -> pa.Table:
+    """Store a shard's tree, and pair the shard with itself and each later one within its reach."""
     shard, width = rows["shard"][0].as_py(), rows["width"][0].as_py()
     crown, borders = crowns[width]
     cell = borders.searchsorted(shard, "right") - 1
     leaf = (crown.centre == cell) & (crown.n_children == 0)
     ball = build_tree(crown.vectors[[cell]], crown.radius[leaf])
     near = np.concatenate([nodes for _, nodes in linked_nodes(ball, crown, threshold)])
-    partners = [n for other in crown.members(near)[1] for n in range(*borders[other : other + 2])]
+    partners = (n for other in crown.members(near)[1] for n in range(*borders[other : other + 2]))
+    partners = [partner for partner in partners if partner >= shard]
 
+    rows = rows.sort_by("node")
     tree = build_tree(rows["unit"].combine_chunks().flatten().to_numpy().reshape(-1, width))
     packed = io.BytesIO()
     np.savez(packed, rows["node"].to_numpy(), rows["copies"].to_numpy(), *tree)
-    return pa.table({"shard": [shard], "partners": [partners], "tree": [packed.getvalue()]})
+    with publish_file(f"{folder}/{shard}.npz") as file:
+        file.write(packed.getbuffer())
+    return pa.table({"shard": [shard] * len(partners), "partner": partners})
 
 
-def _unpack(packed: bytes) -> Shard:
-    nodes, copies, *tree = np.load(io.BytesIO(packed)).values()
-    return nodes, copies, CoverTree(*tree)
+def _meet(
+    report: Callable, threshold: float, folder: str, side: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    @lru_cache(side + 2)
+    def load(shard: int) -> Shard:
+        with open_file(f"{folder}/{shard}.npz") as file:
+            nodes, copies, *tree = np.load(io.BytesIO(file.read())).values()
+        return nodes, copies, CoverTree(*tree)
+
+    for batch in batches:
+        for meeting in batch.to_pylist():
+            yield from report(load(meeting["shard"]), load(meeting["partner"]), threshold)
 
 
 def _count_links(first: Shard, second: Shard, threshold: float) -> Iterator[pa.RecordBatch]:
