@@ -92,7 +92,8 @@ class Cells:
     def route(self, probes: DataFrame, reach: int) -> DataFrame:
         """Add each probe's ``reach`` most promising ``cells``, less the ``visited`` ones.
 
-        Nothing that the probe still wants lies in other cells and below its ``horizon``.
+        Nothing that the probe still wants lies in other cells and below its ``horizon``. Its
+        ``ticket`` is a number that can stand for it among these rows.
         """
         outline = self.outline
 
@@ -105,10 +106,11 @@ class Cells:
         added = "cells array<bigint>, horizon struct<distance: double, id: double>"
         schema = StructType([*probes.schema, *StructType.fromDDL(added)])
         routed = probes.mapInArrow(route, schema)
+        routed = routed.withColumn("ticket", F.monotonically_increasing_id())
         return materialize(routed.withColumn("cells", F.array_except("cells", "visited")))
 
-    def ask(self, routed: DataFrame, question: Question) -> DataFrame:
-        """A partial answer from each of every probe's ``cells``.
+    def ask(self, routed: DataFrame, question: Question, kept: Sequence[str]) -> DataFrame:
+        """A partial answer from each of every probe's ``cells``, beside its ``kept`` columns.
 
         A cell with many points is split into shards and one with many visitors into salts. Each
         (shard, salt) tile is one group of bounded size, and every visitor meets every shard.
@@ -122,19 +124,19 @@ class Cells:
             points = points.where(F.col("cell").isin(plan["cell"].to_pylist()))
         visitors = _tiled(visits.join(tiles, "cell"), "salt", "probe_hash", "shard", partitions)
         residents = _tiled(points.join(tiles, "cell"), "shard", "id", "salt", partitions)
-        asked, rules = visits.drop("cell"), self.rules
-        names = asked.columns
+        rules, names = self.rules, [*kept, *question.columns]
 
         def answer(probe_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
             if not (len(probe_rows) and len(point_rows)):
                 return pa.table({})
             block = Block(Points.from_arrow(point_rows), rules)
-            batches = probe_rows.select(names).combine_chunks().to_batches()
+            batches = probe_rows.combine_chunks().to_batches()
             return pa.Table.from_batches(
-                part for batch in batches for part in question.answer(block, batch)
+                part.select(names) for batch in batches for part in question.answer(block, batch)
             )
 
-        return visitors.cogroup(residents).applyInArrow(answer, question.schema_after(asked))
+        schema = question.schema_after(routed.select(*kept))
+        return visitors.cogroup(residents).applyInArrow(answer, schema)
 
     def _plan_tiles(self, visits: DataFrame) -> pa.Table:
         """The ``shards``, ``salts`` and ``first_tile`` of every visited cell, busiest first.

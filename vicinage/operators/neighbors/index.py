@@ -138,7 +138,7 @@ class NeighborIndex:
         else:
             probes, cells = DistinctProbes(asking), self._cells_for(USUAL_K)
             routed = cells.route(probes.rows, cells.count)
-            parts = cells.ask(routed.drop("visited", "horizon"), question)
+            parts = cells.ask(routed.select(*PROBE_KEY, "bound", "cells"), question, PROBE_KEY)
             answered = probes.hand_back(merge_totals(parts, PROBE_KEY))
         return answered.select(*queries.columns, *question.columns).fillna({"n_close": 0})
 
@@ -256,17 +256,20 @@ class NeighborIndex:
         settled = (k == 0) | (F.col("horizon.id") == math.inf) | proven
         bound = F.when(full, _key_at(k)).otherwise(_no_bound()).alias("bound")
         progress = F.when(~settled, F.struct(bound, "visited", *question.columns)).alias("progress")
-        answers, pending, tracked = [], probes.rows, ["horizon", "visited"]
+        answers, pending, tracked = [], probes.rows, [*PROBE_KEY, "horizon", "visited"]
         for reach in _reaches(mean_k / self.size, cells.count):
             routed = cells.route(pending, reach).withColumn("visited", F.concat("visited", "cells"))
             if not answers and reach * cells.shards.max() == 1:
-                found = cells.ask(routed, question)
+                found = cells.ask(routed, question, tracked)
             else:
+                # Partial lists travel by ticket, since a probe can be far larger than its list.
+                routed, key = routed.withColumn("k", k), ["ticket", "k"]
                 earlier = routed if answers else routed.withColumns(question.no_answer())
-                parts = cells.ask(routed.select(*PROBE_KEY, "bound", "cells"), question)
+                visits = routed.select(*PROBE_KEY, *key, "bound", "cells")
+                parts = cells.ask(visits, question, key).where(F.size("neighbor_ids") > 0)
                 parts = parts.unionByName(earlier.drop("cells"), allowMissingColumns=True)
                 sizes = {"max_k": probes.max_k, "max_parts": 1 + reach * int(cells.shards.max())}
-                found = merge_lists(parts, PROBE_KEY, k, carried=tracked, **sizes)
+                found = merge_lists(parts, key, F.col("k"), carried=tracked, **sizes)
             found = materialize(found.select(*PROBE_KEY, progress, *results))
             answers.append(found.where(F.isnull("progress")).drop("progress"))
             pending = found.where(F.isnotnull("progress")).select(*PROBE_KEY, "progress.*")
