@@ -2,8 +2,10 @@ import gzip
 import hashlib
 import io
 import json
+from unittest.mock import Mock
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -60,6 +62,15 @@ def test_damage_is_reported(damaged):
         list(repack(io.BytesIO(RECORDS[0] + damaged), io.BytesIO(), 1))
 
 
+def test_records_that_lie_together_are_fetched_by_one_read():
+    data = bytes(range(251)) * 40_000
+    spans = [*((offset, 1000) for offset in range(0, 3_000_000, 1000)), *[(9_000_000, 77)] * 2]
+    file = Mock(wraps=pa.BufferReader(data))
+    members = warc.read_members(file, ({"offset": at, "length": size} for at, size in spans))
+    assert [bytes(member) for member in members] == [data[at : at + size] for at, size in spans]
+    assert [call.args[0] for call in file.read_at.call_args_list] == [2_098_000, 902_000, 77]
+
+
 def test_odd_pages_round_trip(spark):
     texts = [*ODD_TEXTS, IMPOSTOR * 5, prose(300_000, 1, "fr"), "é" * 50, "x" * 99] * 2
     urls = [None, "", "http://a.test/é\r\nWARC-Type: revisit", "http://b.test/"]

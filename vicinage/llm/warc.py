@@ -12,7 +12,7 @@ import hashlib
 import io
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -38,6 +38,8 @@ INDEXED_FIELDS = {
 RECORD = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "payload": pa.binary()})
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SPLIT_BYTES = 16 << 20
+# Reading this much costs a remote store about as long as one more request does.
+REQUEST_BYTES = 2 << 20
 
 
 def write_archives(
@@ -104,6 +106,15 @@ def read_records(index: DataFrame) -> DataFrame:
     return places.sortWithinPartitions("archive", "offset").mapInArrow(_fetch, schema)
 
 
+def read_members(file: pa.NativeFile, places: Iterable[dict]) -> Iterator[memoryview]:
+    """The bytes at each ``offset, length``. Of sorted places, those close together share a read."""
+    for _, nearby in groupby(places, lambda place: place["offset"] // REQUEST_BYTES):
+        starts, ends = zip(*((p["offset"], p["offset"] + p["length"]) for p in nearby))
+        first = min(starts)
+        data = memoryview(file.read_at(max(ends) - first, first))
+        yield from (data[start - first : end - first] for start, end in zip(starts, ends))
+
+
 def page_payloads(records: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of each page's record.
 
@@ -192,8 +203,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places = (place for batch in batches for place in batch.to_pylist())
     for archive, own in groupby(places, itemgetter("archive")):
         with open_file(archive) as file:
-            for place in own:
-                member = file.read_at(place["length"], place["offset"])
+            for member in read_members(file, own):
                 stream = io.BytesIO(zlib.decompress(member, GZIP))
                 fields = read_header(stream)[1]
                 block = stream.read(int(fields["content-length"]))
