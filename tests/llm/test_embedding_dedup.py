@@ -47,6 +47,16 @@ def test_traversal_reports_each_linked_pair_once(width, threshold):
     assert (found == (cosine >= threshold)).all()
 
 
+@pytest.mark.parametrize("width", [64, 1024])
+def test_cosines_at_the_threshold_are_decided_in_double_precision(width):
+    along, across = np.linalg.qr(np.random.default_rng(6).normal(size=(600, width, 2)))[0].T
+    cosine = 0.9 + np.resize([1e-12, -1e-12], 600)
+    turned = cosine * along + np.sqrt(1 - cosine**2) * across
+    first, second = build_tree(along.T), build_tree(turned.T)
+    linked = np.concatenate([first.centre[left] for left, _ in linked_nodes(first, second, 0.9)])
+    assert sorted(linked) == list(range(0, 600, 2))
+
+
 def test_near_copies_link_as_one_pair_of_nodes():
     vectors = 1 + np.random.default_rng(3).normal(size=(3000, 64)) / 100
     tree = build_tree(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))

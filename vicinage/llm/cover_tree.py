@@ -18,6 +18,8 @@ from vicinage.llm.batches import ranges
 TILE = 512
 # Distances come from cosines, which blurs them by about 1e-8. Bounds must hold by this margin.
 MARGIN = 1e-6
+# Comparing this many vectors costs no more than testing the bounds of the node that holds them.
+FEW_VECTORS = 8
 
 
 class CoverTree(NamedTuple):
@@ -90,6 +92,8 @@ def linked_nodes(
     and opened otherwise. Leaves with extents are reported if their balls come close enough.
     """
     reach = math.sqrt(2 - 2 * threshold)
+    # Single precision rules out most pairs first. Its cosines err by less than this.
+    blur = (first.vectors.shape[1] + 4) * float(np.finfo(np.float32).eps)
     root = np.zeros(1, np.int64)
     pending = [iter([(root, root, np.ones((1, 1), bool))])]
     while pending:
@@ -98,13 +102,13 @@ def linked_nodes(
             pending.pop()
             continue
         left, right, live = tile
-        cosine = first.vectors[first.centre[left]] @ second.vectors[second.centre[right]].T
+        rough = _cosines(first, left, second, right, np.float32)
         widest = reach + first.radius[left].max() + second.radius[right].max() + MARGIN
-        live = live & (cosine >= 1 - widest**2 / 2)
-        left, right, live, cosine = _compact(left, right, live, cosine)
+        left, right, live = _compact(left, right, live & (rough >= float(1 - widest**2 / 2 - blur)))
         if not len(left):
             continue
 
+        cosine = _cosines(first, left, second, right, np.float64)
         distance = np.sqrt(np.maximum(2 - 2 * cosine, 0))
         radii = first.radius[left, None] + second.radius[right]
         leaves = (first.n_children[left, None] == 0) & (second.n_children[right] == 0)
@@ -150,10 +154,16 @@ def _cover(offsets: np.ndarray, distances: np.ndarray, radius: float) -> np.ndar
     return owner
 
 
-def _compact(left: np.ndarray, right: np.ndarray, live: np.ndarray, *others: np.ndarray) -> tuple:
+def _cosines(first: CoverTree, left, second: CoverTree, right, precision: type) -> np.ndarray:
+    """Between the centres of each of the nodes ``left`` and each of the nodes ``right``."""
+    here, there = first.vectors[first.centre[left]], second.vectors[second.centre[right]]
+    return here.astype(precision, copy=False) @ there.astype(precision, copy=False).T
+
+
+def _compact(left: np.ndarray, right: np.ndarray, live: np.ndarray) -> tuple:
     """A tile without the rows and columns that have no live pair."""
     rows, columns = live.any(axis=1), live.any(axis=0)
-    return left[rows], right[columns], *(grid[rows][:, columns] for grid in (live, *others))
+    return left[rows], right[columns], live[rows][:, columns]
 
 
 def _descend(first: CoverTree, left, second: CoverTree, right, live) -> Iterator[tuple]:
@@ -170,8 +180,13 @@ def _descend(first: CoverTree, left, second: CoverTree, right, live) -> Iterator
 
 
 def _open(tree: CoverTree, nodes: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Replace the nodes of at least ``radius`` by their children; also say where each came from."""
-    opened = (tree.n_children[nodes] > 0) & (tree.radius[nodes] >= radius)
-    counts = np.where(opened, tree.n_children[nodes], 1)
-    starts = np.where(opened, tree.first_child[nodes], nodes)
-    return ranges(starts, counts), np.repeat(np.arange(len(nodes)), counts)
+    """Replace the nodes of at least ``radius`` by their children; also say where each came from.
+
+    A child that holds only a few vectors is opened down to its leaves.
+    """
+    origins, wanted = np.arange(len(nodes)), tree.radius[nodes] >= radius
+    while (opened := wanted & (tree.n_children[nodes] > 0)).any():
+        counts = np.where(opened, tree.n_children[nodes], 1)
+        nodes = ranges(np.where(opened, tree.first_child[nodes], nodes), counts)
+        origins, wanted = origins.repeat(counts), tree.high[nodes] - tree.low[nodes] <= FEW_VECTORS
+    return nodes, origins
