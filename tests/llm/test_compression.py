@@ -2,9 +2,12 @@ import base64
 import random
 import re
 
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 from vicinage.llm import jobs
 from vicinage.llm.compression import COUNTS, Band, fit_bands, judge_quality
+from vicinage.sources.small import small_table
 
 
 def counts(text):
@@ -29,6 +32,15 @@ def noise(n_words):
     return " ".join(base64.b64encode(draw.randbytes(30)).decode() for _ in range(n_words))
 
 
+def job_reasons(spark, folder, texts, qualities):
+    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    if qualities is not None:
+        labels = small_table(spark, enumerate(qualities), "doc_id bigint, quality int")
+        labels.write.parquet(f"{folder}/labels.parquet")
+    rows = jobs.compression_quality(spark, str(folder)).orderBy("doc_id").collect()
+    return [row.reason for row in rows]
+
+
 def test_counts_of_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, prose(200_000, 1), "a b c d e x a b c d e", "a b c d e"]
     docs = documents(spark, [*enumerate(texts), (3, "x"), (None, "no id")])
@@ -73,3 +85,19 @@ def test_the_job_counts_exactly_and_keeps_good_documents(spark, samples):
         assert tuple(rows[doc["doc_id"]][name] for name in COUNTS) == counts(doc["text"])
     good = [rows[label["doc_id"]] for label in stored_rows(samples, "labels") if label["quality"]]
     assert all(row.kept for row in good if not row.base_failed)
+
+
+def test_the_job_learns_its_limits_from_the_good_labels(spark, tmp_path):
+    good = [prose(100 + 5 * seed, seed) for seed in range(300)]
+    # Deliberately corrupted texts, made up for the test.
+    hashes = prose(500, 999).replace(" ", "### ")
+    junk = [hashes, prose(500, 998).replace(" ", " | "), f"{hashes} {noise(20)}"]
+    unlabelled = [prose(500, 997), prose(12, 996), prose(100_000, 995)]
+    reasons = job_reasons(spark, tmp_path, [*good, *junk, *unlabelled], [1] * 300 + [0] * 3)
+    assert reasons == [None] * 300 + ["repetitive", "repetitive", "odd_chunks"] + [None] * 3
+
+
+@pytest.mark.parametrize("qualities", [None, [], [None, 0]])
+def test_without_good_labels_the_job_uses_the_limits_for_all_prose(spark, tmp_path, qualities):
+    reasons = job_reasons(spark, tmp_path, [prose(500, 1), noise(200)], qualities)
+    assert reasons == [None, "incompressible"]

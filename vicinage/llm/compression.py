@@ -108,24 +108,49 @@ def judge_quality(
 
 
 def fit_bands(
-    trusted: DataFrame, *, tail: float = 0.005, slack: float = 0.03, level: int = 3
+    docs: DataFrame,
+    trusted: DataFrame | None = None,
+    *,
+    tail: float = 0.005,
+    slack: float = 0.03,
+    level: int = 3,
 ) -> list[Band]:
     """Bands for another kind of text, or tighter ones, from documents that are known to be good.
 
     For each doubling of the length, the band holds all but the share ``tail`` of the ratios on each
     side, widened by ``slack``. Repeated texts count once, and null or empty ones not at all.
+    If only some of ``docs`` are good, ``trusted`` lists their ``doc_id``.
     """
     packed = per_value(lambda text: len(zstandard.compress(text.as_py(), level)), "bigint")
-    texts = trusted.select(utf8("text").alias("text")).where(F.length("text") > 0)
-    sizes = texts.select(F.xxhash64("text"), F.length("text"), packed("text"))
+    texts = docs.withColumn("text", utf8("text")).where(F.length("text") > 0)
+    measures = {"hash": F.xxhash64("text"), "n_bytes": F.length("text"), "packed": packed("text")}
+    sizes = texts.withColumns(measures).drop("text")
+    if trusted is not None:
+        # Measuring before the join keeps the texts out of its shuffle.
+        sizes = sizes.join(trusted, "doc_id", "left_semi")
     ratio = F.col("packed") / F.col("n_bytes")
     # A length has at most 31 doublings.
-    classes = sizes.toDF("hash", "n_bytes", "packed").distinct().groupBy(F.floor(F.log2("n_bytes")))
+    classes = sizes.select(*measures).distinct().groupBy(F.floor(F.log2("n_bytes")))
     rows = classes.agg(F.avg("n_bytes"), F.percentile_approx(ratio, [tail, 1 - tail])).collect()
     bands = (Band(round(n), low * (1 - slack), high * (1 + slack)) for _, n, (low, high) in rows)
     return sorted(bands)
 
 
+def extend_bands(fitted: Sequence[Band]) -> list[Band]:
+    """Continue the result of ``fit_bands`` with ``PROSE_BANDS`` for shorter and longer texts.
+
+    The ratio keeps falling with the length, so the outermost fitted bands would reject good texts
+    far beyond them. They hold to the ends of their doublings, and the limits widen from there.
+    """
+    if not fitted:
+        return list(PROSE_BANDS)
+    first, last = min(fitted), max(fitted)
+    start, end = 1 << (first.n_bytes.bit_length() - 1), 1 << last.n_bytes.bit_length()
+    beyond = [band for band in PROSE_BANDS if not start <= band.n_bytes <= end]
+    bands = [*beyond, first._replace(n_bytes=start), last._replace(n_bytes=end), *fitted]
+    return sorted(set(bands))
+
+
 def _limit(bands: Sequence[Band], side: str, n_bytes: Column) -> Column:
     knots = sorted((float(np.log(band.n_bytes)), getattr(band, side)) for band in bands)
     limit = F.lit(knots[0][1])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vicinage.llm import language, url_filter, warc
 from vicinage.llm.bpe import round_trip
-from vicinage.llm.compression import judge_quality
+from vicinage.llm.compression import PROSE_BANDS, extend_bands, fit_bands, judge_quality
 from vicinage.llm.embedding_dedup import embedding_classes
 from vicinage.llm.mixing import mix_sources
 from vicinage.llm.simhash import simhash_classes
@@ -19,6 +19,7 @@ from vicinage.llm.suffix_dedup import remove_repeats
 from vicinage.llm.token_files import read_token_files, write_token_files
 from vicinage.llm.vocabulary import load_vocabulary
 from vicinage.sources.small import small_table
+from vicinage.sources.tables import has_table
 
 # Host, path and verdict.
 URL_RULES = (
@@ -34,8 +35,16 @@ MAX_EPOCHS = 1.5
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's words and repeats, and keep it if it compresses like prose."""
-    return judge_quality(_texts(spark, data_dir)).drop("text")
+    """Count each document's words and repeats, and keep it if it compresses like good prose.
+
+    The limits for whole texts and for chunks are fitted on all documents labelled good. The
+    generous ones for any prose apply only without such documents, and beyond their lengths.
+    """
+    docs, bands = _texts(spark, data_dir), PROSE_BANDS
+    if has_table(spark, data_dir, "labels"):
+        good = read_corpus(spark, data_dir, "labels").where(F.col("quality") == 1)
+        bands = extend_bands(fit_bands(docs, good))
+    return judge_quality(docs, bands).drop("text")
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str, *, threshold: float = 0.9) -> DataFrame:
