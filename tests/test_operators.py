@@ -206,6 +206,16 @@ def test_approximate_lists_are_full_and_repeatable_even_beside_tiny_buckets(spar
     assert_same_rows(approx_nearest_others(table.repartition(3), "id", 10).collect(), found)
 
 
+def test_approximate_wide_search_finds_nine_in_ten_true_neighbours(spark):
+    vectors = np.random.default_rng(2).normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    table = spark.createDataFrame(pa.table({"id": range(len(vectors)), "features": list(vectors)}))
+    nearest = np.argsort(-vectors @ vectors.T)[:, 1:11].tolist()
+    rows = approx_nearest_others(table, "id", 10).collect()
+    hits = sum(len(set(row.neighbor_ids) & set(nearest[row.id])) for row in rows)
+    assert hits >= 0.9 * 10 * len(vectors)
+
+
 @pytest.mark.parametrize("oddity", ["one outlier", "a remote cloud", "mostly copies"])
 def test_approximate_wide_search_keeps_its_bound_on_uneven_tables(spark, oddity):
     generator = np.random.default_rng(1)

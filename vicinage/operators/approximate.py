@@ -32,18 +32,20 @@ SCORES_AT_ONCE = 1 << 19
 
 
 def approx_nearest_others(
-    vectors: DataFrame, id_column: str, k: int, max_excess: float = 0.03
+    vectors: DataFrame, id_column: str, k: int, max_excess: float = 0.03, min_recall: float = 0.9
 ) -> DataFrame:
     """``id_column``, and ``neighbor_ids`` and true ``distances`` of k near other vectors.
 
-    The distances found add up to at most 1 + ``max_excess`` times the least possible, with a margin
-    of three standard errors on the sample. Every vector gets k neighbours if there are as many.
+    The distances found add up to at most 1 + ``max_excess`` times the least possible, and at least
+    the share ``min_recall`` of all neighbours found are no farther than the true k-th, each with a
+    margin of three standard errors on the sample. Every vector gets k neighbours if there are as
+    many.
     """
     vectors = vectors.select(
         F.col(id_column).cast("bigint").alias("id"), F.col("features").cast("array<double>")
     )
     buckets = _InvertedFile(vectors, k + 1)
-    depth = buckets.depth_for(max_excess)
+    depth = buckets.depth_for(max_excess, min_recall)
     parts = buckets.search(buckets.originals, depth)
     found = merge_lists(parts, ["id"], F.lit(k + 1), max_k=k + 1, max_parts=max(depth, k + 1))
     if buckets.has_copies:
@@ -72,7 +74,7 @@ class _InvertedFile:
         self.landmarks = _landmarks(self.sample, max(count, 1))
         self.rows_per_sampled = size / len(self.sample)
 
-    def depth_for(self, max_excess: float) -> int:
+    def depth_for(self, max_excess: float, min_recall: float) -> int:
         """Let some vectors search all buckets, and see how few of them would have done."""
         count = len(self.landmarks)
         steps = range(math.ceil(math.log(count, 1.25)) + 1)
@@ -89,12 +91,16 @@ class _InvertedFile:
         place = {row_id: place for place, row_id in enumerate(trial["id"].to_pylist())}
         for row_id, step, distances in found.select("id", "step", "distances").collect():
             lists[place[row_id], step, : len(distances)] = distances
-        sums = [
-            np.sort(lists[:, :reached].reshape(len(trial), -1))[:, : self.k].sum(axis=1)
+        nearest = [
+            np.sort(lists[:, :reached].reshape(len(trial), -1))[:, : self.k]
             for reached in range(1, len(depths) + 1)
         ]
-        stands_for = trial["stands_for"].to_numpy()
-        enough = (_excess(found, sums[-1], stands_for) <= max_excess for found in sums)
+        exact, stands_for = nearest[-1], trial["stands_for"].to_numpy()
+        enough = (
+            _excess(found.sum(axis=1), exact.sum(axis=1), stands_for) <= max_excess
+            and _recall(found, exact, stands_for) >= min_recall
+            for found in nearest
+        )
         return next((int(depth) for depth, is_enough in zip(depths, enough) if is_enough), count)
 
     def search(self, queries: DataFrame, depth: int, crowded: bool = True) -> DataFrame:
@@ -155,6 +161,16 @@ def _excess(found: np.ndarray, exact: np.ndarray, stands_for: np.ndarray) -> flo
     return max(estimates)
 
 
+def _recall(found: np.ndarray, exact: np.ndarray, stands_for: np.ndarray) -> float:
+    """A low estimate of the share of true neighbours, from sorted lists of distances.
+
+    A list starts with the vector itself, which does not count. A tie with the last true one does.
+    """
+    missed = (found > exact[:, -1:]).sum(axis=1) / max(exact.shape[1] - 1, 1)
+    shares = stands_for / stands_for.sum()
+    return 1 - shares @ missed - 3 * np.linalg.norm(shares * (missed - shares @ missed))
+
+
 def _landmarks(sample: np.ndarray, count: int) -> np.ndarray:
     """Centres from a few k-means steps."""
     landmarks = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:count]

@@ -19,11 +19,20 @@ def knn_join_wide(spark: SparkSession, data_dir: str, *, width: int = 64, k: int
 
 
 def approx_knn_wide(
-    spark: SparkSession, data_dir: str, *, width: int = 64, k: int = 10, max_excess: float = 0.03
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    width: int = 64,
+    k: int = 10,
+    max_excess: float = 0.03,
+    min_recall: float = 0.9,
 ) -> DataFrame:
-    """Find k near other vectors of every vector, about ``max_excess`` farther than the nearest."""
+    """Find k near other vectors of every vector, at most ``max_excess`` farther than the nearest.
+
+    Over all vectors, at least the share ``min_recall`` of the true neighbours is found.
+    """
     vectors = _vectors(spark, data_dir, width)
-    return unnest_lists(approx_nearest_others(vectors, "vec_id", k, max_excess))
+    return unnest_lists(approx_nearest_others(vectors, "vec_id", k, max_excess, min_recall))
 
 
 def evaluate_wide_classification(
