@@ -1,7 +1,8 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, product
 
 import pytest
 
@@ -44,19 +45,27 @@ def labelled_urls(count, seed):
 
 
 def counted_rules(labelled, min_count):
-    counts = Counter(
-        (subset, outcome)
-        for url, verdict in labelled
-        for size in (1, 2, 3)
-        for subset in combinations(sorted(tokens(url)), size)
-        for outcome in (verdict, None)
-    )
-    sure = {(s, v): n / counts[s, None] for (s, v), n in counts.items() if v and n >= min_count}
+    baskets = [(tokens(url), verdict) for url, verdict in labelled]
+    known = sorted(set().union(*(own for own, _ in baskets)))
+
+    @cache
+    def counts(subset):
+        return Counter(verdict for own, verdict in baskets if own.issuperset(subset))
+
+    def confidence(subset, verdict):
+        return counts(subset)[verdict] / counts(subset).total() if subset else 0
+
+    subsets = [(token,) for token in known]
+    for subset in subsets:
+        # A token that leaves the same URLs is redundant here and in every longer combination.
+        longer = ((*subset, token) for token in known if token > subset[-1])
+        subsets += [s for s in longer if min_count <= counts(s).total() < counts(subset).total()]
     return [
-        (list(subset), verdict, counts[subset, verdict], confidence)
-        for (subset, verdict), confidence in sure.items()
-        if confidence >= 0.8
-        if confidence > max(sure.get((s, verdict), 0) for s in without_one(subset))
+        (list(subset), verdict, support, confidence(subset, verdict))
+        for subset in subsets
+        for verdict, support in counts(subset).items()
+        if support >= min_count and confidence(subset, verdict) >= 0.8
+        if confidence(subset, verdict) > max(confidence(s, verdict) for s in without_one(subset))
     ]
 
 
@@ -91,6 +100,22 @@ def test_long_urls_take_part_with_all_their_tokens(spark, tree_depth):
     assert_same_rows(found.drop("key").collect(), counted_rules(rows, 15))
 
 
+@pytest.mark.parametrize("tree_depth", [0, 7, 10])
+def test_a_pattern_that_only_five_tokens_reveal_gets_its_rule(spark, tree_depth):
+    # Made-up URLs that are blocked only where all five folders end in 1.
+    paths = ["/".join(folders) for folders in product(*((f"{x}0", f"{x}1") for x in "abcde"))]
+    rows = [
+        (f"http://x.test/{path}/{n}{'?ref' * (n % 2)}", "allow" if "0" in path else "block")
+        for path in paths
+        for n in range(6)
+    ]
+    labelled = small_table(spark, rows, "url string, verdict string")
+    found = mine_url_rules(labelled, tree_depth=tree_depth)
+    assert_same_rows(found.drop("key").collect(), counted_rules(rows, 5))
+    [row] = judged(spark, ["http://y.test/a1/b1/c1/d1/e1/"], [], found).collect()
+    assert (row.verdict, row.mined_rule) == ("block", "path:a1 path:b1 path:c1 path:d1 path:e1")
+
+
 def test_the_index_finds_the_most_confident_rule(spark, mined):
     rules, unseen = mined.collect(), list(labelled_urls(300, 2))
     rows = judged(spark, [url for url, _ in unseen], [], mined).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.columns import working_columns
-from vicinage.llm.storage import stage
+from vicinage.llm.storage import scratch_folder, stage
 from vicinage.operators.joins import join_by_value
 from vicinage.sources.small import small_table
 
@@ -55,7 +55,6 @@ def mine_url_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.8,
-    max_rule_tokens: int = 3,
     tree_depth: int = 10,
 ) -> DataFrame:
     """``tokens, verdict, support, confidence, key`` of the rules in a table of ``url, verdict``.
@@ -63,10 +62,11 @@ def mine_url_rules(
     A rule needs ``min_count`` URLs and the share ``min_support`` of all of them, and must be more
     confident than each rule that lacks one of its tokens. Its ``key`` is its rarest token.
 
-    FP-growth lists every frequent subset of a URL's tokens, however large. So a URL with more than
-    ``tree_depth`` frequent tokens stays out of its trees and lists only the combinations that are
-    short enough for a rule; ``tree_depth`` does not affect the result. Repeated rows count once,
-    rows with another verdict than allow or block are ignored, and no rows give no rules.
+    A rule may have any number of tokens. FP-growth lists every frequent subset of a URL's tokens,
+    redundant or not. So a URL with more than ``tree_depth`` frequent tokens stays out of its trees
+    and lists only the combinations that can lead to a rule; ``tree_depth`` does not affect the
+    result. Repeated rows count once, rows with another verdict than allow or block are ignored,
+    and no rows give no rules.
     """
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     examples = stage(examples.distinct().withColumn("tokens", url_tokens("url")), "examples")
@@ -85,11 +85,11 @@ def mine_url_rules(
 
     is_long = F.size("items") > tree_depth
     if baskets.where(is_long).isEmpty():
-        supports = _grow_itemsets(baskets, least, max_rule_tokens)
+        supports = _grow_itemsets(baskets, least)
     else:
-        # A frequent combination has at least half of its support in one of the two parts.
-        grown = _grow_itemsets(baskets.where(~is_long), least / 2, max_rule_tokens)
-        listed = _list_combinations(baskets.where(is_long), least / 2, max_rule_tokens)
+        # A combination either occurs in a long URL, or has all of its support among the others.
+        grown = _grow_itemsets(baskets.where(~is_long), least)
+        listed = _list_combinations(baskets.withColumn("is_long", is_long), least)
         supports = _count_supports(_keyed(listed.union(grown.select("tokens")), frequent), baskets)
     rules = stage(_rules(supports).where(F.col("support") >= least), "rules")
     rules = _without_redundant(rules.where(F.col("confidence") >= min_confidence))
@@ -157,7 +157,7 @@ def _part(url: Column | str, pattern: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, group)
 
 
-def _grow_itemsets(baskets: DataFrame, least: float, max_tokens: int) -> DataFrame:
+def _grow_itemsets(baskets: DataFrame, least: float) -> DataFrame:
     """``tokens, verdict, support`` by FP-growth. A null verdict stands for either one."""
     if (size := baskets.count()) < max(least, 1):
         return small_table(baskets.sparkSession, [], SUPPORTS)
@@ -168,26 +168,61 @@ def _grow_itemsets(baskets: DataFrame, least: float, max_tokens: int) -> DataFra
         F.sort_array(F.array_except("items", verdicts)).alias("tokens"),
         F.get(F.array_intersect("items", verdicts), 0).alias("verdict"),
         F.col("freq").alias("support"),
-    ).where(F.size("tokens").between(1, max_tokens))
+    ).where(F.size("tokens") > 0)
 
 
-def _list_combinations(baskets: DataFrame, least: float, max_tokens: int) -> DataFrame:
-    """The ``tokens`` that at least ``least`` baskets hold together.
+def _list_combinations(baskets: DataFrame, least: float) -> DataFrame:
+    """The ``tokens`` in long baskets that may form a rule, and all their subsets.
+
+    Combinations grow by one token at a time, counted over all baskets, until none is left. One
+    whose URLs all have the same verdict cannot gain confidence, so it grows no further.
 
     Tokens with the same ``users`` occur in the same URLs, so one adds nothing to a rule that has
     the other. They are never combined, which keeps a long shared path or query cheap.
     """
-    level = baskets.groupBy("items").count().withColumn("tokens", F.array().cast("array<string>"))
-    extended = {
-        "tokens": F.sort_array(F.array_append("tokens", F.col("next.token"))),
-        "items": F.filter("items", lambda item: item.users > F.col("next.users")),
-    }
-    levels = []
-    for _ in range(max_tokens):
-        level = level.withColumn("next", F.explode("items")).withColumns(extended)
-        levels.append(level.select("tokens", "count"))
-    totals = reduce(DataFrame.union, levels).groupBy("tokens").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= least).select("tokens")
+    basket = ["basket", "verdict", "is_long", "count"]
+    distinct = baskets.groupBy("items", "verdict", "is_long").count()
+    distinct = distinct.withColumn("basket", F.monotonically_increasing_id())
+    stem = F.slice("items", 1, F.size("items") - 1).alias("stem")
+    ends = F.collect_list(F.element_at("items", -1)).alias("ends")
+    later = F.filter("ends", lambda item: item.users > F.col("end.users"))
+    with scratch_folder(baskets.sparkSession) as scratch:
+        held = stage(distinct, "baskets", scratch).withColumn("end", F.explode("items"))
+        held = held.select(*basket, F.array("end").alias("items"))
+        levels = [stage(_frequent_in_long(held, least), "combinations")]
+        while not (mixed := levels[-1].where(F.least(ALLOW, BLOCK) > 0)).isEmpty():
+            stems = held.join(mixed, "items", "left_semi").groupBy(*basket, stem).agg(ends)
+            held = stage(stems, "stems", scratch).withColumn("end", F.explode("ends"))
+            held = held.withColumn("next", F.explode(later))
+            held = held.select(*basket, F.concat("stem", F.array("end", "next")).alias("items"))
+            level = _sharper(_frequent_in_long(held, least), mixed, least)
+            levels.append(stage(level, "combinations"))
+    return reduce(DataFrame.union, levels).select(F.sort_array("items.token").alias("tokens"))
+
+
+def _frequent_in_long(held: DataFrame, least: float) -> DataFrame:
+    """The ``items`` that a long basket holds, with their URLs per verdict if one has ``least``."""
+    urls = [
+        F.sum(F.when(F.col("verdict") == verdict, F.col("count")).otherwise(0)).alias(verdict)
+        for verdict in (ALLOW, BLOCK)
+    ]
+    totals = held.groupBy("items").agg(*urls, F.bool_or("is_long").alias("is_long"))
+    return totals.where(F.col("is_long") & (F.greatest(ALLOW, BLOCK) >= least)).drop("is_long")
+
+
+def _sharper(level: DataFrame, shorter: DataFrame, least: float) -> DataFrame:
+    """The combinations in which every token shuts out some URL that contradicts their verdict.
+
+    A token that shuts out none raises the confidence neither here nor in any longer combination.
+    Each subset that lacks one token must be among ``shorter``.
+    """
+    subsets = F.transform("items", lambda item: F.array_except("items", F.array(item)))
+    general = shorter.toDF("subset", "allowed", "blocked")
+    pairs = level.withColumn("subset", F.explode(subsets)).join(general, "subset")
+    allows = (F.col(ALLOW) >= least) & (F.col(BLOCK) < F.min("blocked"))
+    blocks = (F.col(BLOCK) >= least) & (F.col(ALLOW) < F.min("allowed"))
+    useful = ((F.count("*") == F.size("items")) & (allows | blocks)).alias("useful")
+    return pairs.groupBy(level.columns).agg(useful).where("useful").drop("useful")
 
 
 def _count_supports(combinations: DataFrame, baskets: DataFrame) -> DataFrame:
