@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.lists import plain_mean, vote
 from vicinage.operators.cleaning import RecordSpec, names
-from vicinage.operators.neighbors import NeighborIndex, same
+from vicinage.operators.neighbors import NeighborIndex
 from vicinage.operators.scaling import as_ranges, fit_ranges, minmax_scale
 
 
@@ -16,23 +18,27 @@ def fill_gaps(
 ) -> DataFrame:
     """Give each null feature the mean, or for a category the vote, of the k nearest donors.
 
-    Only the features that a record has are compared, scaled by the donors' ranges. Each gap is a
-    query of its own, and its labels are the donors' values of that feature.
+    Only the features that a record has are compared, scaled by the donors' ranges. The gaps of one
+    feature share a search, and its labels are the donors' values of that feature.
     """
     features = names(spec.features)
     ranges = as_ranges(fit_ranges(donors, names(spec.fitted)).collect())
-    each_feature = F.posexplode(F.array(*features)).alias("place", "value")
-    offered, asking = (
-        minmax_scale(rows, spec, ranges).select(id_column, "features", each_feature)
-        for rows in (donors, incomplete)
-    )
-    index = NeighborIndex(offered, id_column, "value", rules=[same("place")])
-    known = F.transform("features", lambda x: F.isnotnull(x).cast("double"))
-    found = index.nearest(asking.where(F.isnull("value")), k, weights=known, lists=["labels"])
-
-    means = (plain_mean if field.codes is None else vote for field in spec.features)
-    guesses = (F.max(F.when(F.col("place") == n, mean("labels"))) for n, mean in enumerate(means))
-    guesses = F.struct(*(guess.alias(name) for guess, name in zip(guesses, features)))
+    offered, asking = (minmax_scale(rows, spec, ranges) for rows in (donors, incomplete))
+    size = donors.count()
+
+    def guesses_for(place: int) -> DataFrame:
+        name, mean = features[place], plain_mean if spec.features[place].codes is None else vote
+        # No query has this feature, so an index divided by it would scatter everyone's neighbours.
+        others = F.transform("features", lambda x, at: F.when(at == place, 0.0).otherwise(x))
+        index = NeighborIndex(offered.withColumn("features", others), id_column, name, size=size)
+        gaps = asking.where(F.isnull(name)).select(id_column, others.alias("features"))
+        known = F.transform("features", lambda x: F.isnotnull(x).cast("double"))
+        summary = {name: mean("labels")}
+        return index.nearest(gaps, k, weights=known, lists=["labels"], summary=summary)
+
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    found = reduce(union, map(guesses_for, range(len(features))))
+    guesses = F.struct(*(F.max(name).alias(name) for name in features))
     guessed = found.groupBy(id_column).agg(guesses.alias("guesses"))
     filled = incomplete.join(guessed, id_column, "left")
     values = {name: F.coalesce(name, F.col("guesses")[name]) for name in features}
