@@ -14,6 +14,7 @@ BOTH_LARGE = {
 }
 NAMES = [
     "knn_regress_corr",
+    "knn_regress_corr_rank",
 ]
 
 
