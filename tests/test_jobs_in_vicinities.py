@@ -15,6 +15,7 @@ BOTH_LARGE = {
 NAMES = [
     "knn_regress_corr",
     "knn_regress_corr_rank",
+    "feature_price_curves",
 ]
 
 
