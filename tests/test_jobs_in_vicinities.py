@@ -17,6 +17,7 @@ NAMES = [
     "knn_regress_corr_rank",
     "feature_price_curves",
     "knn_regress_by_market",
+    "calibrate_prices",
 ]
 
 
