@@ -18,6 +18,7 @@ NAMES = [
     "feature_price_curves",
     "knn_regress_by_market",
     "calibrate_prices",
+    "refresh_neighbors",
 ]
 
 
