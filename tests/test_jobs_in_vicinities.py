@@ -19,6 +19,7 @@ NAMES = [
     "knn_regress_by_market",
     "calibrate_prices",
     "refresh_neighbors",
+    "knn_join",
 ]
 
 
