@@ -20,6 +20,7 @@ NAMES = [
     "calibrate_prices",
     "refresh_neighbors",
     "knn_join",
+    "knn_regress_abs_corr",
 ]
 
 
