@@ -21,6 +21,7 @@ NAMES = [
     "refresh_neighbors",
     "knn_join",
     "knn_regress_abs_corr",
+    "compare_with_appraisers",
 ]
 
 
