@@ -22,6 +22,7 @@ NAMES = [
     "knn_join",
     "knn_regress_abs_corr",
     "compare_with_appraisers",
+    "knn_regress_rank",
 ]
 
 
