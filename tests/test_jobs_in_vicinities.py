@@ -23,6 +23,7 @@ NAMES = [
     "knn_regress_abs_corr",
     "compare_with_appraisers",
     "knn_regress_rank",
+    "neighbor_influence",
 ]
 
 
