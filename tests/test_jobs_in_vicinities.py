@@ -24,6 +24,7 @@ NAMES = [
     "compare_with_appraisers",
     "knn_regress_rank",
     "neighbor_influence",
+    "approx_knn_regress",
 ]
 
 
