@@ -26,6 +26,7 @@ NAMES = [
     "neighbor_influence",
     "approx_knn_regress",
     "backtest_by_month",
+    "knn_classify",
 ]
 
 
