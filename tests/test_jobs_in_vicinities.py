@@ -27,6 +27,7 @@ NAMES = [
     "approx_knn_regress",
     "backtest_by_month",
     "knn_classify",
+    "approx_knn_join",
 ]
 
 
