@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.operators.joins import join_by_value
@@ -67,10 +67,9 @@ def feature_price_curves(
     # Feature 0 stands for the unchanged requests.
     schema = "feature_no int, level_no int, feature_value double"
     levels = small_table(spark, [(0, 0, 0.0), *levels], schema)
-    moved = F.expr("transform(features, (x, i) -> if(i + 1 = feature_no, feature_value, x))")
-    asking = with_each(requests(spark, data_dir).groupBy("features").count(), levels)
-    index = sales_index(spark, data_dir)
-    priced = knn_regress(asking.withColumn("features", moved), index, k, averaging="rank")
+    asking, index = _variants(requests(spark, data_dir), levels), sales_index(spark, data_dir)
+    priced = knn_regress(asking, index, k, averaging="rank", keep=["uses"])
+    priced = priced.select(F.inline("uses"), "predicted")
     count = F.zeroifnull(F.sum("count"))
     means = priced.unionByName(levels, allowMissingColumns=True).groupBy(levels.columns).agg(
         count.alias("n_requests"),
@@ -78,3 +77,22 @@ def feature_price_curves(
     )
     unchanged = F.first("mean_price").over(Window.orderBy("feature_no"))
     return means.withColumn("price_ratio", F.col("mean_price") / unchanged).where("feature_no > 0")
+
+
+def _variants(vehicles: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each vector that moving a feature yields, once. Its ``uses`` count the vehicles by level.
+
+    Vehicles that differ only in the moved feature are merged before they are copied for each level.
+    """
+
+    def moved(value: str) -> Column:
+        return F.expr(f"transform(features, (x, i) -> if(i + 1 = feature_no, {value}, x))")
+
+    return materialize(
+        with_each(vehicles.groupBy("features").count(), levels.select("feature_no").distinct())
+        .groupBy("feature_no", moved("0D").alias("features"))
+        .agg(F.sum("count").alias("count"))
+        .join(F.broadcast(levels), "feature_no")
+        .groupBy(moved("feature_value").alias("features"))
+        .agg(F.collect_list(F.struct(*levels.columns, "count")).alias("uses"))
+    )
