@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from tests.support import distance, lumpy_vectors, nearest, same_value
 from vicinage.operators.neighbors import between, bit_unset, different, same
 from vicinage.operators.neighbors.batches import NO_KEY, Points, Probes
-from vicinage.operators.neighbors.block import Block
+from vicinage.operators.neighbors.block import GRID_MIN_PROBES, Block
 
 RULES = {
     "none": (None, lambda tag, a, b: True),
@@ -118,3 +118,17 @@ def test_a_block_works_where_the_package_is_not_installed(tmp_path):
     parcel = cloudpickle.dumps((case.block(), case.probes()))
     printed = subprocess.check_output([sys.executable, "-c", script], input=parcel, cwd=tmp_path)
     assert json.loads(printed) == [[i for i, _ in case.expected(n)] for n in range(PROBES)]
+
+
+def test_probes_that_come_in_small_batches_soon_stop_meeting_every_point(monkeypatch):
+    count, batch = 20_000, 50
+    line = np.arange(count, dtype=float)
+    block = Block(Points(np.arange(count), line, line[None], np.empty((0, count), int)), [])
+    none = np.empty((0, batch), int)
+    for first in range(0, 2 * GRID_MIN_PROBES, batch):
+        if first == GRID_MIN_PROBES:
+            monkeypatch.delattr("vicinage.operators.neighbors.block.screened_search")
+        places = line[None, first : first + batch] + 0.25
+        probes = Probes(places, none, none, np.full(batch, 2), np.full(batch, NO_KEY))
+        expected = [[n, n + 1] for n in range(first, first + batch)]
+        assert block.nearest(probes)["neighbor_ids"].to_pylist() == expected

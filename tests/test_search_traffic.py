@@ -8,6 +8,8 @@ from vicinage.operators.neighbors import NeighborIndex
 # For each search of a job: the columns that travel with a query, then those of its answer.
 TRAFFIC = {
     "feature_price_curves": ["uses rank_mean"],
+    "knn_regress_corr": ["request_id plain_mean"],
+    "knn_regress_corr_rank": ["request_id rank_mean"],
 }
 
 

@@ -79,7 +79,7 @@ def knn_regress_corr(
     """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
     weights = knn.label_correlations(index, signed=signed)
-    return knn.knn_regress(asking, index, averaging=averaging, weights=weights).drop("features")
+    return knn.knn_regress(asking, index, averaging=averaging, weights=weights, keep=["request_id"])
 
 
 def knn_regress_corr_rank(spark: SparkSession, data_dir: str, *, signed: bool = False) -> DataFrame:
