@@ -10,6 +10,7 @@ TRAFFIC = {
     "feature_price_curves": ["uses rank_mean"],
     "knn_regress_corr": ["request_id plain_mean"],
     "knn_regress_corr_rank": ["request_id rank_mean"],
+    "knn_regress_by_market": ["request_id n_points k rank_mean"],
 }
 
 

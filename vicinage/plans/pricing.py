@@ -117,8 +117,8 @@ def knn_regress_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("k", numbers.default_k("n_points"))
     )
     index = NeighborIndex(archive, "point_id", "price", rules=[same("market_id")])
-    priced = knn.knn_regress(asking, index, F.col("k"), averaging="rank")
-    return priced.select("request_id", "n_points", "k", "predicted")
+    keep = ["request_id", "n_points", "k"]
+    return knn.knn_regress(asking, index, F.col("k"), averaging="rank", keep=keep)
 
 
 def knn_regress_partial(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
