@@ -11,6 +11,7 @@ TRAFFIC = {
     "knn_regress_corr": ["request_id plain_mean"],
     "knn_regress_corr_rank": ["request_id rank_mean"],
     "knn_regress_by_market": ["request_id n_points k rank_mean"],
+    "calibrate_prices": ["market_id price rank_mean", "request_id market_id rank_mean"],
 }
 
 

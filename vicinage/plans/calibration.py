@@ -34,15 +34,15 @@ def calibrate_prices(
     whose own market has too few.
     """
     points, others = without_twins(sales(spark, data_dir).drop("sold_at"), "point_id", "price")
-    predicted = knn_regress(points, others, k, averaging="rank")
+    predicted = knn_regress(points, others, k, averaging="rank", keep=["market_id", "price"])
     ratios = materialize(predicted.selectExpr("market_id", "price / predicted AS ratio"))
     overall = ratios.drop("market_id")
     ratios = ratios.dropna(subset="market_id").unionByName(overall, allowMissingColumns=True)
     summary = values_at(ratios, "ratio", RATIO_POSITIONS, ["market_id"])
     stored = store(summary, output_folder(spark, output, "price_ratios"))
 
-    asking = requests(spark, data_dir, "market_id")
-    priced = knn_regress(asking, sales_index(spark, data_dir), k, averaging="rank").drop("features")
+    asking, index = requests(spark, data_dir, "market_id"), sales_index(spark, data_dir)
+    priced = knn_regress(asking, index, k, averaging="rank", keep=["request_id", "market_id"])
     enough = F.col("n_values") >= MIN_RATIOS
     priced = join_by_value(priced, stored.where(enough), ["market_id"], "left")
     if whole := stored.where(F.isnull("market_id")).first():
