@@ -9,6 +9,7 @@ from tests.test_neighbor_index import QUERIES, SCHEMA, check, make_rows
 from vicinage.operators.neighbors import NeighborIndex, between, different, same
 from vicinage.operators.neighbors.vicinities import Vicinities
 from vicinage.session import session_settings
+from vicinage.sources.folders import materialize
 
 MANY_QUERIES = {"spark.vicinage.broadcast_bytes": "90000", "spark.vicinage.scan_probes": "10"}
 POINTS = make_rows(3000, seed=5)
@@ -87,3 +88,28 @@ def test_repeated_rows_and_columns_of_any_name_and_type_pass_through(left_out, p
     asking = queries.union(queries).selectExpr("id", "features", "NULL AS nothing", *extras)
     found = NeighborIndex(points, "id").nearest(asking, 50).select(asking.columns)
     assert_same_rows(found.collect(), asking.collect(), tolerance=0)
+
+
+def test_whole_lists_are_not_stored_on_their_way_out(left_out, points, queries, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(rows.schema.simpleString())
+        return materialize(rows)
+
+    monkeypatch.setattr("vicinage.operators.neighbors.index.materialize", recording)
+    check(NeighborIndex(points, "id", "label").nearest(queries, 105), POINTS, k=lambda q: 105)
+    assert stored and not any("neighbor_ids" in schema for schema in stored)
+
+
+def test_a_summary_whose_guess_fell_short_is_searched_again(spark, left_out, monkeypatch):
+    line = spark.range(30_000).select("id", F.array(F.floor(F.col("id") / 900)).alias("features"))
+
+    def lowest_ids(rows, *positional, sample=type(line).sample, **named):
+        return rows.where("id < 700") if positional else sample(rows, **named)
+
+    monkeypatch.setattr(type(line), "sample", lowest_ids)
+    asking = spark.range(20).select("id", F.array(-F.col("id")).alias("features"))
+    options = {"lists": ["plain_mean"], "summary": {"mean": F.col("plain_mean")}, "keep": ["id"]}
+    found = NeighborIndex(line, "id", "id").nearest(asking, 3 + 600 * (F.col("id") % 2), **options)
+    assert sorted(found.collect()) == [(n, 1 + 300 * (n % 2)) for n in range(20)]
