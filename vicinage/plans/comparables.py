@@ -24,7 +24,8 @@ LISTS_SCHEMA = """request_id bigint, features array<double>, first_ids array<big
 
 def knn_join(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
     """Find exactly the k most similar sold vehicles for every request."""
-    found = knn.knn_join(requests(spark, data_dir), sales_index(spark, data_dir), k)
+    asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
+    found = knn.knn_join(asking, index, k, keep=["request_id"])
     return found.withColumnsRenamed(SALE_NAMES).select(*LINK, "price")
 
 
