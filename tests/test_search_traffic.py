@@ -13,6 +13,7 @@ TRAFFIC = {
     "knn_regress_by_market": ["request_id n_points k rank_mean"],
     "calibrate_prices": ["market_id price rank_mean", "request_id market_id rank_mean"],
     "knn_join": ["request_id distances neighbor_ids labels"],
+    "knn_regress_abs_corr": ["request_id plain_mean rank_mean"],
 }
 
 

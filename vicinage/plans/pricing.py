@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions import numbers
-from vicinage.functions.lists import plain_mean, rank_weighted_mean, value_at
+from vicinage.functions.lists import rank_weighted_mean, value_at
 from vicinage.functions.times import month_start
 from vicinage.operators import knn
 from vicinage.operators.cleaning import clean_records, convert_fields, names
@@ -90,13 +90,11 @@ def knn_regress_corr_rank(spark: SparkSession, data_dir: str, *, signed: bool =
 def knn_regress_abs_corr(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
     """Price every request by both means, weighting features by how strongly price follows them."""
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    summary = {
-        "predicted_mean": plain_mean("labels"),
-        "predicted_rank": rank_weighted_mean("labels"),
-    }
-    weights = knn.label_correlations(index)
-    priced = index.nearest(asking, k, weights=weights, lists=["labels"], summary=summary)
-    return priced.drop("features")
+    summary = {"predicted_mean": F.col("plain_mean"), "predicted_rank": F.col("rank_mean")}
+    means, weights = ["plain_mean", "rank_mean"], knn.label_correlations(index)
+    return index.nearest(
+        asking, k, weights=weights, lists=means, summary=summary, keep=["request_id"]
+    )
 
 
 def knn_classify(spark: SparkSession, data_dir: str, *, k: int = VOTE_K) -> DataFrame:
