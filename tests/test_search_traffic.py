@@ -14,6 +14,7 @@ TRAFFIC = {
     "calibrate_prices": ["market_id price rank_mean", "request_id market_id rank_mean"],
     "knn_join": ["request_id distances neighbor_ids labels"],
     "knn_regress_abs_corr": ["request_id plain_mean rank_mean"],
+    "compare_with_appraisers": ["deal_id listing_id time final_price rank_mean"],
 }
 
 

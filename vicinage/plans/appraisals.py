@@ -92,7 +92,8 @@ def compare_with_appraisers(spark: SparkSession, data_dir: str, *, k: int = PRIC
     sold = materialize(sold.select(*deals.columns, "features"))
 
     index = NeighborIndex(crawl.points(), "line_id", "price", size=crawl.size)
-    priced = knn_regress(sold.where(has_all_features()), index, k, averaging="rank")
+    complete = sold.where(has_all_features())
+    priced = knn_regress(complete, index, k, averaging="rank", keep=deals.columns)
     priced = priced.unionByName(sold.where(~has_all_features()), allowMissingColumns=True)
     priced = materialize(priced.drop("features").withColumnRenamed("predicted", "model"))
     pairs = _with_last_quotes(spark, data_dir, priced)
