@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.functions import numbers
-from vicinage.functions.lists import rank_weighted_mean, value_at
+from vicinage.functions.lists import value_at
 from vicinage.functions.times import month_start
 from vicinage.operators import knn
 from vicinage.operators.cleaning import clean_records, convert_fields, names
@@ -49,13 +49,14 @@ def knn_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_regress_rank(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
     """Price every request with nearer sales counting more, and give the range those sold in."""
     summary = {
-        "predicted": rank_weighted_mean("labels"),
+        "predicted": F.col("rank_mean"),
         "low_price": value_at("labels", Fraction(1, 10)),
         "median_price": value_at("labels", Fraction(1, 2)),
         "high_price": value_at("labels", Fraction(9, 10)),
     }
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    return index.nearest(asking, k, lists=["labels"], summary=summary).drop("features")
+    lists = ["labels", "rank_mean"]
+    return index.nearest(asking, k, lists=lists, summary=summary, keep=["request_id"])
 
 
 def approx_knn_regress(
