@@ -16,6 +16,7 @@ TRAFFIC = {
     "knn_regress_abs_corr": ["request_id plain_mean rank_mean"],
     "compare_with_appraisers": ["deal_id listing_id time final_price rank_mean"],
     "knn_regress_rank": ["request_id labels rank_mean"],
+    "neighbor_influence": ["request_id neighbor_ids"],
 }
 
 

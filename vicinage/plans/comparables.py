@@ -98,11 +98,11 @@ def radius_neighbors(spark: SparkSession, data_dir: str, *, radius: float = 1 /
 
 def neighbor_influence(spark: SparkSession, data_dir: str, *, k: int = PRICE_K) -> DataFrame:
     """Add up each sale's weight in all predictions, so that weighty prices get checked first."""
-    index = sales_index(spark, data_dir)
+    asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
     k = max(min(k, index.size), 1)
     weight = F.sum(k + 1 - F.col("neighbor_rank")) / (k * (k + 1) / 2)
     uses = (
-        knn.knn_join(requests(spark, data_dir), index, k, lists=["neighbor_ids"])
+        knn.knn_join(asking, index, k, lists=["neighbor_ids"], keep=["request_id"])
         .groupBy(F.col("neighbor_id").alias("point_id"))
         .agg(
             F.count("*").alias("n_requests"),
