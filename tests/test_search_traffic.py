@@ -17,6 +17,7 @@ TRAFFIC = {
     "compare_with_appraisers": ["deal_id listing_id time final_price rank_mean"],
     "knn_regress_rank": ["request_id labels rank_mean"],
     "neighbor_influence": ["request_id neighbor_ids"],
+    "approx_knn_regress": ["request_id labels plain_mean rank_mean"],
 }
 
 

@@ -67,7 +67,7 @@ def approx_knn_regress(
     The farthest ranks, which together weigh up to ``omitted_weight``, are not searched for.
     """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    return knn.approx_knn_regress(asking, index, k, omitted_weight).drop("features")
+    return knn.approx_knn_regress(asking, index, k, omitted_weight, keep=["request_id"])
 
 
 def knn_regress_corr(
