@@ -18,6 +18,7 @@ TRAFFIC = {
     "knn_regress_rank": ["request_id labels rank_mean"],
     "neighbor_influence": ["request_id neighbor_ids"],
     "approx_knn_regress": ["request_id labels plain_mean rank_mean"],
+    "backtest_by_month": ["month expected rank_mean"],
 }
 
 
