@@ -19,6 +19,7 @@ TRAFFIC = {
     "neighbor_influence": ["request_id neighbor_ids"],
     "approx_knn_regress": ["request_id labels plain_mean rank_mean"],
     "backtest_by_month": ["month expected rank_mean"],
+    "knn_classify": ["request_id labels"],
 }
 
 

@@ -102,7 +102,7 @@ def knn_classify(spark: SparkSession, data_dir: str, *, k: int = VOTE_K) -> Data
     """Put every request into a price band by a vote of its k nearest sales."""
     banded = sales(spark, data_dir).withColumn("band", price_band())
     index = NeighborIndex(banded, "point_id", "band")
-    voted = knn.knn_classify(requests(spark, data_dir), index, k)
+    voted = knn.knn_classify(requests(spark, data_dir), index, k, keep=["request_id"])
     return voted.select("request_id", F.col("predicted").alias("predicted_band"), "vote_share")
 
 
