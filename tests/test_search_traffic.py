@@ -20,6 +20,7 @@ TRAFFIC = {
     "approx_knn_regress": ["request_id labels plain_mean rank_mean"],
     "backtest_by_month": ["month expected rank_mean"],
     "knn_classify": ["request_id labels"],
+    "approx_knn_join": ["request_id neighbor_ids distances"],
 }
 
 

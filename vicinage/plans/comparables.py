@@ -36,7 +36,7 @@ def approx_knn_join(spark: SparkSession, data_dir: str, *, k: int = VOTE_K) -> D
     costs hardly more than filling it, so the saving lies in fewer and narrower rows.
     """
     asking, index = requests(spark, data_dir), sales_index(spark, data_dir)
-    found = knn.knn_join(asking, index, k, lists=IDS_AND_DISTANCES)
+    found = knn.knn_join(asking, index, k, lists=IDS_AND_DISTANCES, keep=["request_id"])
     return found.withColumnsRenamed(SALE_NAMES).select(LINK)
 
 
