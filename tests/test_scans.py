@@ -1,10 +1,17 @@
 """A few queries against a large table, asked again and again as tuning does."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import nearest
 from vicinage.operators.neighbors import NeighborIndex, index
+from vicinage.operators.neighbors.block import GRID_MIN_PROBES
+from vicinage.operators.neighbors.cells import point_bytes
+from vicinage.operators.neighbors.questions import nearest_question
 from vicinage.session import session_settings
 
 LIMITS = {"broadcast_bytes": "100000", "cores": "6", "tasks": "16"}
@@ -32,3 +39,53 @@ def test_repeated_scans_shuffle_no_points_and_few_neighbours(spark, monkeypatch)
     assert max(listed) < 3 * 10 * 100
     assert scanned[0] is scanned[1]
     assert "Exchange" not in scanned[0]._jdf.queryExecution().toString()
+
+
+def point_batch(first, count, width):
+    ids = np.arange(first, first + count)
+    values = np.random.default_rng(first).random(count * width)
+    features = pa.ListArray.from_arrays(np.arange(count + 1) * width, values)
+    tags = pa.ListArray.from_arrays(np.zeros(count + 1, int), ids[:0])
+    return pa.record_batch({"id": ids, "label": ids * 1.0, "features": features, "tags": tags})
+
+
+def scan_task(spark, width, block_points):
+    """What a scan runs on each partition, so that it can be watched in this process."""
+
+    class Partition:
+        def mapInArrow(self, task, schema):
+            return task
+
+    probes = spark.range(GRID_MIN_PROBES).selectExpr(
+        f"struct(array_repeat(id / {GRID_MIN_PROBES}, {width}) AS features,"
+        " array()::array<double> AS weights, array()::array<bigint> AS terms, 3 AS k) AS probe",
+        "struct(double('nan') AS distance, double('inf') AS id) AS bound",
+    )
+    question = nearest_question(["neighbor_ids"])
+    return index.ask_with_broadcast_probes(probes, Partition(), [], question, block_points)
+
+
+def test_a_scan_holds_one_block_at_a_time(spark):
+    width, block_points, batch_points = 7, 50_000, 5000
+    task, peaks = scan_task(spark, width, block_points), {}
+    for blocks in (1, 3):
+        firsts = range(0, blocks * block_points, batch_points)
+        tracemalloc.start()
+        try:
+            answers = task(point_batch(first, batch_points, width) for first in firsts)
+            assert sum(map(len, answers)) == blocks * GRID_MIN_PROBES
+            peaks[blocks] = tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+    assert peaks[3] < 1.15 * peaks[1]
+    # The points, their grid padded to twice that size, and the scratch of a search.
+    assert peaks[3] < 5 * block_points * point_bytes(width, [])
+
+
+def test_a_scan_passes_over_empty_batches_and_refuses_mixed_widths(spark):
+    task = scan_task(spark, 2, 100)
+    [answer] = task(iter([point_batch(0, 0, 2), point_batch(0, 2, 2), point_batch(2, 1, 2)]))
+    assert sorted(answer["neighbor_ids"][0].as_py()) == [0, 1, 2]
+    assert not list(task(iter([point_batch(0, 0, 2)])))
+    with pytest.raises(ValueError, match="equally long"):
+        list(task(iter([point_batch(0, 5, 2), point_batch(5, 5, 3)])))
